@@ -19,13 +19,14 @@ import pyarrow.compute as pc
 # Up to this width it pays to spell out all d * d products of a row.
 NARROW_WIDTH = 8
 
-_ROWS_PER_BLOCK = 4096
-_VALUES_PER_BLOCK = 2**19
+# Blocks are sized so that their intermediate arrays stay in the processor's cache.
+_ROWS_PER_BLOCK = 2560
+_VALUES_PER_BLOCK = 2**17
 
 
 def project(left: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``u'A`` for each row. One product per row keeps the last bit independent of its position."""
-    return (left[:, None, :] @ matrix)[:, 0, :]
+    return (np.ascontiguousarray(left)[:, None, :] @ matrix)[:, 0, :]
 
 
 class DenseBlock:
@@ -49,7 +50,8 @@ class DenseBlock:
 
     def repeatable_scores(self, matrix: np.ndarray) -> np.ndarray:
         """Slower than ``scores``, but equal rows tie exactly, as evaluation needs."""
-        return (project(self.left, matrix) * self.right).sum(axis=1)
+        terms = np.multiply(project(self.left, matrix), self.right, order="C")
+        return terms.sum(axis=1)
 
     def outer_sums(self, shares: np.ndarray) -> np.ndarray:
         if self.d <= NARROW_WIDTH:
@@ -136,8 +138,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _cut_dense(vectors: pa.Array, positions: np.ndarray, length: int) -> Iterator[tuple]:
-    for part in _parts(positions, np.full(len(positions), length)):
-        yield part, (as_matrix(vectors.take(part)),)
+    matrix = as_matrix(vectors if len(positions) == len(vectors) else vectors.take(positions))
+    # Narrow rows are laid out feature by feature, the order in which their products are formed.
+    layout = "F" if length <= NARROW_WIDTH * 2 else "C"
+    for part in _parts(np.arange(len(positions)), np.full(len(positions), length)):
+        yield positions[part], (np.asarray(matrix[part[0] : part[-1] + 1], order=layout),)
 
 
 def _cut_sparse(vectors: pa.Array, positions: np.ndarray, length: int) -> Iterator[tuple]:

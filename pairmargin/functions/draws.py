@@ -21,21 +21,23 @@ _UNIFORM_BITS = 52
 
 
 def _ticket(key: Column, seed: int, purpose: str) -> Column:
-    """The first 32 bits of the MD5 of ``<seed>:<key>:<purpose>``, which any system can redo."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string"), F.lit(purpose)))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    """The hex MD5 of ``<seed>:<key>:<purpose>``, which any other system can compute too."""
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string"), F.lit(purpose)))
 
 
 def is_training(key: Column, share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """Whether a key falls on the training side of a split. Rows with one key stay together."""
     if not 0 <= share <= 1:
         raise ValueError(f"the training share must be between 0 and 1, not {share}")
-    return _ticket(key, seed, "split") < int(share * 2**32)
+    if share == 1:
+        return F.lit(True)
+    return _ticket(key, seed, "split") < f"{int(share * 2**32):08x}"
 
 
 def fold_of(key: Column, folds: int, seed: int = DEFAULT_SEED) -> Column:
     """A key's cross-validation fold, from 0."""
-    return (_ticket(key, seed, "fold") % folds).cast("int")
+    number = F.conv(F.substring(_ticket(key, seed, "fold"), 1, 8), 16, 10).cast("bigint")
+    return (number % folds).cast("int")
 
 
 def uniform(seed: int, *keys: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.functions.scores import dense_score, hinge, predicted_class, violates
 from pairmargin.model import Model
-from pairmargin.operators.curves import curve_summary, roc_areas
+from pairmargin.operators.curves import class_counts, curve_summary, roc_areas_of_counts
 from pairmargin.operators.scoring import score_with_each
 from pairmargin.sources.models import for_all_models
 
@@ -19,21 +19,19 @@ def _per_model(values: Sequence, element_type: str) -> Column:
     return F.get(F.lit(list(values)).cast(f"array<{element_type}>"), "model_no")
 
 
-def _losses(scored: DataFrame) -> DataFrame:
-    margin = F.col("label") * F.col("score")
-    return scored.groupBy("model_no").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(violates(margin)).alias("n_violators"),
-        F.avg(hinge(margin)).alias("mean_hinge"),
-    )
-
-
 def objectives(rows: DataFrame, models: DataFrame, d: int, reg_param: float) -> DataFrame:
     """The training objective, and its parts, of every sound model of width ``d`` in a table."""
+    margin = F.col("label") * F.col("score")
 
     def evaluate(page: dict[str, Model]) -> DataFrame:
         penalty = _per_model([model.penalty(reg_param) for model in page.values()], "double")
-        return _losses(score_with_each(rows, list(page.values()), d)).select(
+        scored = score_with_each(rows, list(page.values()), d)
+        losses = scored.groupBy("model_no").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(violates(margin)).alias("n_violators"),
+            F.avg(hinge(margin)).alias("mean_hinge"),
+        )
+        return losses.select(
             _per_model(list(page), "string").alias("model_name"),
             "n_rows",
             "n_violators",
@@ -60,14 +58,17 @@ def leaderboard(rows: DataFrame, models: DataFrame, d: int) -> DataFrame:
 def ablation(rows: DataFrame, model: Model) -> DataFrame:
     """The loss and ROC area with each feature blanked in turn, next to the intact model's area."""
     variants = [*map(model.without_feature, range(model.d)), model]
-    scored = score_with_each(rows, variants, model.d)
+    score = F.col("threshold")
+    counts = class_counts(score_with_each(rows, variants, model.d), ["model_no"]).withColumn(
+        "loss", F.col("pos") * hinge(score) + F.col("neg") * hinge(-score)
+    )
     is_intact = F.col("model_no") == model.d
     base_auroc = F.max(F.when(is_intact, F.col("auroc"))).over(Window.partitionBy())
     return (
-        roc_areas(scored, ["model_no"])
+        roc_areas_of_counts(counts, ["model_no"], also_sum=["loss"])
         .withColumn("base_auroc", base_auroc)
         .where(~is_intact)
-        .join(_losses(scored), "model_no")
+        .withColumn("mean_hinge", F.col("loss") / (F.col("n_pos") + F.col("n_neg")))
         .select(F.col("model_no").alias("feature"), "mean_hinge", "auroc", "base_auroc")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairmargin.functions import rates
 from pairmargin.functions.checks import is_finite, is_positive
 from pairmargin.functions.dates import utc_day
-from pairmargin.operators.running import counts_per_score, with_running_totals
+from pairmargin.operators.running import counts_per_score, in_bucket_order, with_running_totals
 
 _Z_95 = 1.96
 
@@ -26,9 +26,10 @@ def with_outcome(log: DataFrame) -> DataFrame:
     return log.where(is_finite(score) & is_finite(F.col("label"))).withColumn("score", score + 0.0)
 
 
-def _class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def class_counts(scored: DataFrame, by: Sequence[str] = (), **conditions: Column) -> DataFrame:
+    """``counts_per_score`` of the classes, as ``pos`` and ``neg``, and of further conditions."""
     positive = is_positive(F.col("label"))
-    return counts_per_score(scored, {"pos": positive, "neg": ~positive}, by)
+    return counts_per_score(scored, {"pos": positive, "neg": ~positive, **conditions}, by)
 
 
 def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +38,7 @@ def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``point_no`` numbers the scores from the top, and ``pos`` and ``neg`` count the rows with just
     that ``threshold``. The other counts are those that ``functions.rates`` reads.
     """
-    counts = _class_counts(scored, by).withColumn("points", F.lit(1))
+    counts = class_counts(scored, by).withColumn("points", F.lit(1))
     return with_running_totals(counts, ["pos", "neg", "points"], by).select(
         *by,
         "bucket",
@@ -111,7 +112,7 @@ def summarize(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     tp, fp, pos = F.col("tp"), F.col("fp"), F.col("pos")
     earlier = F.coalesce(F.try_divide(tp - pos, tp + fp - pos - F.col("neg")), rates.precision())
-    buckets = points.groupBy(*by, "bucket").agg(
+    buckets = points.groupBy("bucket", *by).agg(
         F.sum("pos").alias("pos"),
         F.sum("neg").alias("neg"),
         F.sum(_lead(tp, fp)).alias("lead"),
@@ -142,24 +143,31 @@ def curve_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's class sizes and ROC area, at less cost than ``curve_summary``."""
-    return _roc_areas(_class_counts(scored, by), by)
+    return roc_areas_of_counts(class_counts(scored, by), by)
 
 
-def _roc_areas(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
+def roc_areas_of_counts(
+    counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()
+) -> DataFrame:
+    """``roc_areas`` from ``class_counts``, with the totals of further columns from the same pass."""
+    return _roc_areas(in_bucket_order(counts, by), by, also_sum)
+
+
+def _roc_areas(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str]) -> DataFrame:
     """Order the pairs within each bucket, then those across buckets. Scores may repeat."""
     summed = ["pos", "neg", *also_sum]
 
-    def lead_within(*keys: str, order: str) -> Column:
-        at_or_above = Window.partitionBy(*keys).orderBy(F.desc(order))
+    def lead_within(*keys: str, order: Column) -> Column:
+        at_or_above = Window.partitionBy(*keys).orderBy(order)
         return _lead(F.sum("pos").over(at_or_above), F.sum("neg").over(at_or_above))
 
     buckets = (
-        counts.withColumn("inner", lead_within(*by, "bucket", order="threshold"))
+        counts.withColumn("inner", lead_within("bucket", *by, order=F.desc("threshold")))
         .groupBy(*by, "bucket")
         .agg(*(F.sum(name).alias(name) for name in [*summed, "inner"]))
     )
     groups = (
-        buckets.withColumn("outer", lead_within(*by, order="bucket"))
+        buckets.withColumn("outer", lead_within(*by, order=F.asc("bucket")))
         .groupBy(*by)
         .agg(
             *(_count_sum(name).alias(name) for name in summed),
@@ -172,12 +180,11 @@ def _roc_areas(counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = (
 
 def rolling_roc_areas(scored: DataFrame, time: str, days: int, by: Sequence[str] = ()) -> DataFrame:
     """The ROC area of the ``days`` UTC dates up to each ``end_date`` on which a group has rows."""
-    daily = _class_counts(scored.withColumn("day", utc_day(F.col(time))), [*by, "day"])
+    daily = class_counts(scored.withColumn("day", utc_day(F.col(time))), [*by, "day"])
     # All windows share the buckets, so a day's counts are shuffled once and repeated afterwards.
-    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     age = F.col("age")
     windows = (
-        daily.repartition(partitions, *by, "bucket")
+        in_bucket_order(daily, by)
         .withColumn("age", F.explode(F.lit(list(range(days)))))
         .withColumn("end_date", F.date_from_unix_date(F.col("day") + age))
         .withColumn("on_end_date", (age == 0).cast("int"))

@@ -19,6 +19,13 @@ from pairmargin.functions.sql_text import double_array
 from pairmargin.operators.curves import summarize
 from pairmargin.operators.running import with_bucket
 
+_MAX_SKETCHES = 8192
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task builds a sketch and one task merges them, so their number needs a bound."""
+    return rows.coalesce(_MAX_SKETCHES)
+
 
 def _points_at(scored: DataFrame, edges: Sequence[float]) -> DataFrame:
     """Exact curve points for the lowest score from each edge on. The windows see a row per edge."""
@@ -51,7 +58,7 @@ def estimated_summary(scored: DataFrame, bins: int = 4000) -> DataFrame:
     between them hold at most a share ``s = 1.4 / bins`` of the positives. The ROC area is then off
     by at most ``s / 2``, the best F1 by ``2 * s`` and the precision-recall area by about ``8 * s``.
     """
-    positives = scored.where(is_positive(F.col("label")))
+    positives = _in_few_tasks(scored.where(is_positive(F.col("label"))))
     quantiles = positives.approxQuantile("score", [i / bins for i in range(bins + 1)], 0.2 / bins)
     edges = [*quantiles, *(math.nextafter(value, math.inf) for value in quantiles)]
     return summarize(_points_at(scored, edges)).where(F.col("threshold").isNotNull())
@@ -63,7 +70,7 @@ def thinned_points(scored: DataFrame, n_points: int = 1000) -> DataFrame:
     Only the choice of thresholds is approximate; all figures are exact for the chosen ones.
     """
     shares = [(n_points - number) / n_points for number in range(1, n_points + 1)]
-    thresholds = scored.approxQuantile("score", shares, 0.1 / n_points)
+    thresholds = _in_few_tasks(scored).approxQuantile("score", shares, 0.1 / n_points)
     chosen = local_frame(
         scored.sparkSession,
         ({"point_no": number, "threshold": value} for number, value in enumerate(thresholds, 1)),
@@ -89,7 +96,8 @@ def class_quantiles(
 ) -> DataFrame:
     """Score percentiles per group and class, each within ``1 / accuracy`` of its true rank."""
     shares = F.expr(double_array(percent / 100 for percent in percents))
-    groups = scored.groupBy(*by, is_positive(F.col("label")).alias("is_positive")).agg(
+    classed = _in_few_tasks(scored).withColumn("is_positive", is_positive(F.col("label")))
+    groups = classed.groupBy(*by, "is_positive").agg(
         F.count("*").alias("n_rows"), F.percentile_approx("score", shares, accuracy).alias("score")
     )
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "score"))

@@ -6,9 +6,12 @@ matrix product scores them and only each seeker's best few leave the task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmargin.functions.blocks import as_matrix, project
@@ -20,7 +23,14 @@ TILE_ROWS = 8192
 MATCH_SCHEMA = "left_id bigint, right_id bigint, score double"
 
 _SCORES_AT_ONCE = 2**17
-_TILE = ("cell", "left_tile", "right_tile")
+_TILE = ("cell", "seeker_tile", "candidate_tile")
+
+
+class Entities(NamedTuple):
+    """Ids in ascending order, and their vectors."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
 
 
 def best_in_blocks(entities: DataFrame, model: Model, top: int) -> DataFrame:
@@ -32,41 +42,57 @@ def best_in_blocks(entities: DataFrame, model: Model, top: int) -> DataFrame:
 def best_in_cells(seekers: DataFrame, candidates: DataFrame, model: Model, top: int) -> DataFrame:
     """Each seeker's ``top`` candidates, other than itself, in the cells that it is listed for.
 
-    Both sides have ``cell``, ``entity_id`` and sound ``features``. A seeker may be listed for many
-    cells, a candidate for one. A cell that is too large for a task becomes a grid of tiles.
+    Both sides have a whole-number ``cell``, ``entity_id`` and sound ``features``. A seeker may be
+    listed for many cells, a candidate for one. A cell that is too large for a task becomes a grid
+    of tiles, and small cells are bundled so that each call into Python has enough to do.
     """
-    sides = seekers.select("cell", F.lit(True).alias("seeks")).unionByName(
-        candidates.select("cell", F.lit(False).alias("seeks"))
-    )
-    grids = sides.groupBy("cell").agg(
-        F.ceil(F.count_if("seeks") / TILE_ROWS).alias("left_tiles"),
-        F.ceil(F.count_if(~F.col("seeks")) / TILE_ROWS).alias("right_tiles"),
+    seeks, columns = F.col("seeks"), ("cell", "entity_id", "features")
+    rows = seekers.select(*columns, F.lit(True).alias("seeks")).unionByName(
+        candidates.select(*columns, F.lit(False).alias("seeks"))
     )
-    n_tiles = F.col("left_tiles") * F.col("right_tiles")
-    grids = materialize(grids.where(F.greatest("left_tiles", "right_tiles") > 1))
-    # The work is in the products, not the bytes, so Spark must not merge small partitions.
-    partitions = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions += min(grids.agg(F.sum(n_tiles)).first()[0] or 0, 16 * partitions)
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_tiles, other_tiles = (F.greatest(f"{side}_tiles", F.lit(1)) for side in (own, other))
-        rows = lookup(rows.select("cell", "entity_id", "features"), grids, "cell", how="left")
-        return rows.select(
-            F.col("cell").alias("cell"),
-            F.pmod(F.xxhash64("entity_id"), own_tiles).alias(f"{own}_tile"),
-            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
-            F.col("entity_id").alias(f"{own}_id"),
-            F.col("features").alias(own),
-        ).repartition(partitions, *_TILE)
 
+    def tiles(side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(side) / TILE_ROWS), F.lit(1))
+
+    sizes = rows.groupBy("cell").agg(
+        F.count("*").alias("n_rows"), tiles(seeks).alias("down"), tiles(~seeks).alias("across")
+    )
+    sizes, down, across = materialize(sizes), F.col("down"), F.col("across")
+    n_shipped = sizes.agg(F.sum(F.col("n_rows") * F.least(down, across))).first()[0] or 0
+    grids = sizes.where(down * across > 1).drop("n_rows")
+    rows = lookup(rows, grids, "cell", how="left").fillna(1, ["down", "across"])
+
+    # A row belongs to one strip of its cell's grid, and is sent to every tile along that strip.
+    strip = F.pmod(F.xxhash64("entity_id"), F.when(seeks, down).otherwise(across))
+    strip_length, along = F.when(seeks, across).otherwise(down), F.col("along")
+    n_bundles = 4 * n_shipped // TILE_ROWS + 1
+    tiled = (
+        rows.withColumn("along", F.explode(F.sequence(F.lit(0), strip_length - 1)))
+        .withColumn("seeker_tile", F.when(seeks, strip).otherwise(along))
+        .withColumn("candidate_tile", F.when(seeks, along).otherwise(strip))
+        .withColumn("bundle", F.pmod(F.xxhash64(*_TILE), n_bundles))
+        .select("bundle", *_TILE, "seeks", "entity_id", "features")
+    )
     matrix, intercept = np.ascontiguousarray(model.matrix), model.intercept
 
-    def match_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return best_in_tile(left, right, matrix, intercept, top)
+    def match_bundle(bundle: pa.Table) -> pa.Table:
+        matches = [best_in_tile(*sides, matrix, intercept, top) for sides in _tiles_of(bundle)]
+        return pa.concat_tables(matches).combine_chunks()
+
+    # The work is in the products, not the bytes, so Spark must not merge small partitions.
+    partitions = 4 * int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = tiled.repartition(min(partitions, n_bundles), "bundle").groupBy("bundle")
+    return with_places(bundles.applyInArrow(match_bundle, MATCH_SCHEMA), top)
+
 
-    left = tiled(seekers, "left", "right").groupBy(*_TILE)
-    right = tiled(candidates, "right", "left").groupBy(*_TILE)
-    return with_places(left.cogroup(right).applyInArrow(match_tile, MATCH_SCHEMA), top)
+def _tiles_of(bundle: pa.Table) -> Iterator[tuple[Entities, Entities]]:
+    """The seekers and the candidates of each tile in a bundle."""
+    ids, vectors = bundle["entity_id"].to_numpy(), as_matrix(bundle["features"])
+    seeks, keys = bundle["seeks"].to_numpy(), np.array([bundle[name].to_numpy() for name in _TILE])
+    order = np.lexsort([ids, *keys])
+    for tile in np.split(order, np.flatnonzero(np.diff(keys[:, order]).any(axis=0)) + 1):
+        left, right = tile[seeks[tile]], tile[~seeks[tile]]
+        yield Entities(ids[left], vectors[left]), Entities(ids[right], vectors[right])
 
 
 def with_places(matches: DataFrame, top: int) -> DataFrame:
@@ -78,16 +104,14 @@ def with_places(matches: DataFrame, top: int) -> DataFrame:
 
 
 def best_in_tile(
-    left: pa.Table, right: pa.Table, matrix: np.ndarray, intercept: float, top: int
+    seekers: Entities, candidates: Entities, matrix: np.ndarray, intercept: float, top: int
 ) -> pa.Table:
-    """The ``top`` matches of each ``(left_id, left)`` row among the ``(right_id, right)`` rows."""
-    if not len(left) or not len(right):
-        no_ids = np.empty(0, np.int64)
-        return pa.table({"left_id": no_ids, "right_id": no_ids, "score": np.empty(0)})
-    right = right.sort_by("right_id")
-    left_ids, right_ids = left["left_id"].to_numpy(), right["right_id"].to_numpy()
-    queries = project(as_matrix(left["left"]).astype(np.float64), matrix)
-    vectors = as_matrix(right["right"]).astype(np.float64) + 0.0
+    """Each seeker's ``top`` matches among the candidates other than itself."""
+    (left_ids, left), (right_ids, right) = seekers, candidates
+    if not len(left_ids) or not len(right_ids):
+        return pa.table({"left_id": left_ids[:0], "right_id": right_ids[:0], "score": np.empty(0)})
+    queries = project(left.astype(np.float64), matrix)
+    vectors = right.astype(np.float64) + 0.0
     best = _highest_products(queries, vectors, min(top + 1, len(vectors)))
     # Scores are computed again pair by pair, so that they compare exactly across tiles.
     scores = np.column_stack([(queries * vectors[column]).sum(axis=1) for column in best.T])

@@ -10,13 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_PARTITION = 16
-_MAX_BUCKETS = 2**16
-_EDGE_SAMPLE = 0.05
+from pairmargin.sources.folders import materialize
+
+ROWS_PER_BUCKET = 8192
+
+_MAX_BUCKETS = 2**17
+_SAMPLE_PER_BUCKET = 16
 
 
 def with_bucket(rows: DataFrame, column: str, edges: Iterable[float]) -> DataFrame:
@@ -34,15 +38,37 @@ def with_bucket(rows: DataFrame, column: str, edges: Iterable[float]) -> DataFra
 def counts_per_score(
     scored: DataFrame, conditions: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and distinct score, as ``threshold``: its ``bucket`` and a count per condition."""
-    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(_MAX_BUCKETS, _BUCKETS_PER_PARTITION * partitions)
-    sample = scored.sample(_EDGE_SAMPLE, seed=0)
-    edges = sample.approxQuantile("score", [i / buckets for i in range(1, buckets)], 0.5 / buckets)
-    counts = scored.groupBy(*by, F.col("score").alias("threshold")).agg(
-        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    """Per group and distinct score, as ``threshold``: a count per condition, and its ``bucket``.
+
+    The highest scores have the lowest bucket number. This reads ``scored`` once, straight away.
+    """
+    counts = materialize(
+        scored.groupBy(*by, F.col("score").alias("threshold")).agg(
+            *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+        )
     )
-    return with_bucket(counts, "threshold", edges)
+    bucketed = with_bucket(counts, "threshold", _even_edges(counts))
+    return bucketed.withColumn("bucket", -F.col("bucket"))
+
+
+def _even_edges(counts: DataFrame) -> list[float]:
+    """Edges from a sample whose size is set by the number of buckets, not by that of the rows."""
+    n_rows = counts.count()
+    buckets = min(_MAX_BUCKETS, n_rows // ROWS_PER_BUCKET)
+    if buckets < 2:
+        return []
+    fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n_rows)
+    sample = counts.select("threshold").sample(fraction, seed=0).toArrow()["threshold"]
+    return np.sort(sample)[:: max(1, len(sample) // buckets)].tolist()
+
+
+def in_bucket_order(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle for a window over each group's buckets, and sort by score ahead of it.
+
+    Spark sorts by a single number far faster than by the window's several keys, and its own sort
+    then finds little left to do.
+    """
+    return counts.repartition(*by, "bucket").sortWithinPartitions(F.desc("threshold"))
 
 
 def with_running_totals(
@@ -52,7 +78,7 @@ def with_running_totals(
 
     ``running_<name>`` covers the scores at or above the row's, and ``total_<name>`` all of them.
     """
-    group = Window.partitionBy(*by).orderBy(F.desc("bucket"))
+    group = Window.partitionBy(*by).orderBy("bucket")
     above = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     buckets = counts.groupBy(*by, "bucket").agg(*(F.sum(name).alias(name) for name in names))
@@ -65,11 +91,11 @@ def with_running_totals(
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in names),
     )
     so_far = (
-        Window.partitionBy(*by, "bucket")
+        Window.partitionBy("bucket", *by)
         .orderBy(F.desc_nulls_first("threshold"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = counts.unionByName(leading, allowMissingColumns=True).select(
+    summed = in_bucket_order(counts.unionByName(leading, allowMissingColumns=True), by).select(
         *counts.columns,
         *(F.sum(name).over(so_far).alias(f"running_{name}") for name in names),
         *(F.first(f"total_{name}").over(so_far).alias(f"total_{name}") for name in names),

@@ -21,11 +21,17 @@ from pairmargin.frames import cached
 from pairmargin.functions.blocks import as_matrix
 from pairmargin.functions.draws import DEFAULT_SEED, uniform
 from pairmargin.model import Model
-from pairmargin.operators.matching import MATCH_SCHEMA, best_in_cells, best_in_tile, with_places
+from pairmargin.operators.matching import (
+    MATCH_SCHEMA,
+    Entities,
+    best_in_cells,
+    best_in_tile,
+    with_places,
+)
 from pairmargin.operators.tree_sum import tree_sum
 from pairmargin.sources.folders import materialize
 
-MIN_CELL_ROWS = 256
+MIN_CELL_ROWS = 2048
 
 _MAX_CELLS = 2**16
 _PANEL_SIZE = 512
@@ -63,7 +69,7 @@ def best_anywhere(
     """``top`` partners for each sound entity, about ``recall`` of them among its true ``top``."""
     entities = entities.select("entity_id", "features")
     n_rows = entities.count()
-    n_cells = min(_MAX_CELLS, math.isqrt(n_rows), n_rows // MIN_CELL_ROWS)
+    n_cells = min(_MAX_CELLS, 4 * math.isqrt(n_rows), n_rows // MIN_CELL_ROWS)
     if n_cells < 2:
         together = entities.withColumn("cell", F.lit(0))
         return best_in_cells(together, together, model, top)
@@ -72,7 +78,7 @@ def best_anywhere(
         draw = uniform(seed, F.col("entity_id"), F.lit(purpose))
         return entities.where(draw < size / n_rows)
 
-    panel = sample(_PANEL_SIZE, "panel").toDF("left_id", "left").toArrow().sort_by("left_id")
+    panel = _by_id(sample(_PANEL_SIZE, "panel").toArrow())
     cells = _cluster(sample(_SAMPLE_PER_CELL * n_cells, "cells"), n_cells, panel, model, top)
     depth = _depth_needed(entities, cells, panel, top, recall)
 
@@ -91,9 +97,15 @@ def best_anywhere(
     return best_in_cells(seekers, routed.withColumnRenamed("home", "cell"), model, top)
 
 
-def _cluster(sample: DataFrame, n_cells: int, panel: pa.Table, model: Model, top: int) -> _Cells:
+def _by_id(rows: pa.Table | pa.RecordBatch) -> Entities:
+    ids = rows["entity_id"].to_numpy()
+    order = np.argsort(ids)
+    return Entities(ids[order], as_matrix(rows["features"])[order])
+
+
+def _cluster(sample: DataFrame, n_cells: int, panel: Entities, model: Model, top: int) -> _Cells:
     """A few passes of k-means. Every cell that remains holds more than ``top`` entities."""
-    queries = as_matrix(panel["left"]) @ model.matrix
+    queries = panel.vectors @ model.matrix
     partitions = min(sample.sparkSession.sparkContext.defaultParallelism, n_cells // 32 + 1)
     with cached(sample.repartition(partitions, "entity_id")) as sample:
         seeds = sample.orderBy(F.xxhash64("entity_id")).limit(n_cells).toArrow()
@@ -123,19 +135,18 @@ def _cell_totals(sample: DataFrame, cells: _Cells, partitions: int) -> np.ndarra
 
 
 def _depth_needed(
-    entities: DataFrame, cells: _Cells, panel: pa.Table, top: int, recall: float
+    entities: DataFrame, cells: _Cells, panel: Entities, top: int, recall: float
 ) -> int:
     """How many cells each seeker must visit for the panel to meet ``recall`` of its partners."""
 
     def match_panel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        appeal = as_matrix(panel["left"]) @ cells.matrix @ cells.centres.T
+        appeal = panel.vectors @ cells.matrix @ cells.centres.T
         depths = np.argsort(np.argsort(-appeal)).astype(np.int32) + 1
         for batch in batches:
-            right = pa.table(batch.columns, ["right_id", "right"]).sort_by("right_id")
-            matches = best_in_tile(panel, right, cells.matrix, 0.0, top)
-            seeker = np.searchsorted(panel["left_id"], matches["left_id"])
-            partner = np.searchsorted(right["right_id"], matches["right_id"])
-            home = cells.home(as_matrix(right["right"])[partner])
+            ids, vectors = candidates = _by_id(batch)
+            matches = best_in_tile(panel, candidates, cells.matrix, 0.0, top)
+            seeker = np.searchsorted(panel.ids, matches["left_id"])
+            home = cells.home(vectors[np.searchsorted(ids, matches["right_id"])])
             yield from matches.append_column("depth", pa.array(depths[seeker, home])).to_batches()
 
     partners = with_places(entities.mapInArrow(match_panel, f"{MATCH_SCHEMA}, depth int"), top)

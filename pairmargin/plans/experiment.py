@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,9 @@ def train_and_evaluate(rows: DataFrame, output: str, experiment: Experiment) ->
 
     usable = usable_rows(rows, d, pairs)
     train, test = split(usable, experiment.key, experiment.train_share, experiment.seed)
-    scaler = fit_scaler(train, d, experiment.with_mean, experiment.with_std)
+    scaler = None
+    if experiment.with_mean or experiment.with_std:
+        scaler = fit_scaler(train, d, experiment.with_mean, experiment.with_std)
     train = train.withColumn("features", scaled(F.col("features"), scaler))
     trained = fit(train, experiment.settings, d)
     metrics = judge(test, Classifier(trained.model, scaler), output, experiment.threshold)
@@ -82,13 +84,12 @@ def train_and_evaluate(rows: DataFrame, output: str, experiment: Experiment) ->
     report = {
         **trained.as_record(),
         **reloaded.model.as_record(),
+        **(asdict(reloaded.scaler) if scaler else {}),
         **metrics,
         "n_rows": trained.n_rows + n_test + n_skipped,
         "n_train": trained.n_rows,
         "n_test": n_test,
         "n_skipped": n_skipped,
-        "means": reloaded.scaler.means,
-        "stds": reloaded.scaler.stds,
         "seconds": time.monotonic() - began,
     }
     return write_table(local_frame(spark, [report], _REPORT), f"{output}/report")

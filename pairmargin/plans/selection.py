@@ -15,11 +15,9 @@ from pairmargin.frames import collect_at_most, local_frame
 from pairmargin.functions.dates import utc_week, week_start
 from pairmargin.functions.draws import fold_of
 from pairmargin.model import Model
-from pairmargin.operators.curves import roc_areas
+from pairmargin.operators.curves import class_counts, roc_areas, roc_areas_of_counts
 from pairmargin.operators.preparation import split
 from pairmargin.operators.scoring import score_by_key, score_with_each, with_score
-from pairmargin.operators.thresholds import confusion
-from pairmargin.sources.folders import materialize
 from pairmargin.sources.models import save_model
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.fit import Run, fit, fit_runs
@@ -54,9 +52,7 @@ def fit_and_test(
     """Train on one side of the split by ``key``, and give the model's ROC area on the other."""
     train, test = split(rows, key)
     trained = fit(train, settings, d)
-    # Wide rows are costly to link and to score, and the area reads its input twice.
-    scored = materialize(with_score(test, trained.model).select("score", "label"))
-    area = roc_areas(scored).select(_n_test(), "auroc").first()
+    area = roc_areas(with_score(test, trained.model)).select(_n_test(), "auroc").first()
     schema = f"n_train bigint, n_test bigint, {_MODEL}, auroc double"
     return local_frame(rows.sparkSession, [_record(trained, **area.asDict())], schema)
 
@@ -116,12 +112,14 @@ def cross_validation(
         fits = fit_runs(data, [Run(settings, Target({*tested} - {fold})) for fold in tested])
     records = (_record(result, fold=fold) for fold, result in zip(tested, fits))
     models = local_frame(rows.sparkSession, records, f"fold int, n_train bigint, {_MODEL}")
-    scored = score_by_key(rows, models, "fold", d)
+    right = F.when(F.col("threshold") >= 0, F.col("pos")).otherwise(F.col("neg"))
+    counts = class_counts(score_by_key(rows, models, "fold", d), ["fold"])
     return (
-        roc_areas(scored, ["fold"])
-        .join(confusion(scored, ["fold"]), "fold")
+        roc_areas_of_counts(counts.withColumn("right", right), ["fold"], also_sum=["right"])
         .join(models, "fold")
-        .select("fold", "n_train", _n_test(), *_MODEL_COLUMNS, "auroc", "accuracy")
+        .select("fold", "n_train", _n_test(), *_MODEL_COLUMNS, "auroc", "right")
+        .withColumn("accuracy", F.col("right") / F.col("n_test"))
+        .drop("right")
     )
 
 

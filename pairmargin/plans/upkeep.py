@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.functions.checks import is_finite
 from pairmargin.model import Classifier
-from pairmargin.operators.curves import roc_areas, with_outcome
+from pairmargin.operators.curves import class_counts, roc_areas_of_counts
 from pairmargin.operators.scoring import classify
 from pairmargin.sources.versions import KeyedTable, latest_per_key
 
@@ -101,10 +101,9 @@ class OutcomeTable:
 
     def metrics(self) -> DataFrame:
         """Per scorer: its requests, those labelled by a report, and the ROC area."""
-        requests = self.read()
-        counts = requests.groupBy("scorer").agg(
-            F.count("*").alias("n_requests"), F.count("feedback_id").alias("n_late")
-        )
-        areas = roc_areas(with_outcome(requests), ["scorer"]).withColumnRenamed("scorer", "judged")
-        joined = counts.join(areas, F.col("scorer").eqNullSafe(F.col("judged")), "left")
-        return joined.drop("judged").fillna(0)
+        label = F.col("label")
+        requests = self.read().withColumn("label", F.when(is_finite(label), label))
+        extra = {"n_requests": F.lit(True), "n_late": F.col("feedback_id").isNotNull()}
+        counts = class_counts(requests, ["scorer"], **extra)
+        areas = roc_areas_of_counts(counts, ["scorer"], also_sum=list(extra))
+        return areas.select("scorer", *extra, "n_pos", "n_neg", "auroc")

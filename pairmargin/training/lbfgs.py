@@ -5,7 +5,8 @@
 * The rows' second moments give the first guess at the curvature, which makes up for features in
   different units or far from zero.
 * Every measurement also yields a point of the dual problem, and so a lower bound on the minimum.
-  Training stops when the exact objective is within ``gap_tol`` of that bound.
+  Training stops when the exact objective is within ``gap_tol`` of that bound. Without a penalty
+  the only bound is 0, so such a run goes on until it stalls or reaches ``max_iter``.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pairmargin.functions.blocks import NARROW_WIDTH
 from pairmargin.model import Model
 from pairmargin.training.probes import HingeSums, Probes
 from pairmargin.training.settings import Fit, Progress, TrainingSettings
 
 _CORRECTIONS = 10
-_STEP_LENGTHS = np.array([0.05, 0.3, 1.0, 2.5])
-_BACKTRACK = 0.005
+# Wide models skip the longest step: their passes are paid per probe, not per row read.
+_STEP_LENGTHS = np.array([0.25, 1.0, 2.5])
+_BACKTRACK = 0.04
 _FIRST_BAND = 0.5
 _BAND_SHRINK = 3.0
 # The band narrows once smoothing explains this much of the gap.
@@ -108,6 +111,7 @@ def minimize(
         return Progress(len(history), best.objective(settings.reg_param), best.sums.violator_share)
 
     bound, band, reach = _LowerBound(), _FIRST_BAND, 1.0
+    lengths = _STEP_LENGTHS if start.d <= NARROW_WIDTH else _STEP_LENGTHS[:-1]
     precondition = _preconditioner(moments, start.d, settings.reg_param)
     corrections: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CORRECTIONS)
     history: list[Progress] = []
@@ -119,10 +123,9 @@ def minimize(
         reg = reg_at(current)
         room = current.smoothed(reg) - bound.at(reg)
         step = reach * _direction(current.gradient(reg), corrections, precondition, room)
-        size = max(1.0, np.linalg.norm(current.params))
-        stalled = np.linalg.norm(step) <= settings.step_tol * size
+        stalled = np.linalg.norm(step) <= settings.step_tol * np.linalg.norm(current.params)
         gap_to_close = settings.gap_tol if stalled else gap_at(best)
-        points = current.params + np.outer(_STEP_LENGTHS, step)
+        points = current.params + np.outer(lengths, step)
         if current.smoothing_gap() > _BAND_SHARE_OF_GAP * gap_to_close:
             band, reach = band / _BAND_SHRINK, 1.0
             current, *trials = yield from measure(np.vstack([current.params, points]))
