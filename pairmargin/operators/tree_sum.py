@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # No task, and not the application either, receives more than this many arrays or values.
 MAX_FAN_IN = 256
 MAX_FAN_IN_VALUES = 2**23
 
-_PARTIALS = "part int, total binary"
+_PARTIALS = StructType().add("part", "integer").add("total", "binary")
 
 
 def tree_sum(

@@ -4,3 +4,30 @@ Each is a function of ``(spark, folder)`` that returns a DataFrame. Those that w
 a new folder beneath ``spark.checkpoint.dir``. Where SQL can state a result, a ``*_SQL`` constant
 beside the function does so in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pairmargin.queries import (
+    evaluation,
+    experiments,
+    models,
+    preparation,
+    scoring,
+    streams,
+    training,
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made job: the public functions of this package's job modules."""
+    return {
+        name: function
+        for module in (preparation, training, experiments, scoring, models, evaluation, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

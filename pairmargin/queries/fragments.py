@@ -20,7 +20,8 @@ def outer_product(u: str = "u", v: str = "v") -> str:
 
 
 def score(u: str = "u", v: str = "v", model: str = "m") -> str:
-    return f"({model}.intercept + list_dot_product({model}.weights, {outer_product(u, v)}))"
+    factors = f"list_zip({model}.weights, {outer_product(u, v)})"
+    return f"({model}.intercept + list_sum(list_transform({factors}, lambda f: f[1] * f[2])))"
 
 
 def model(name: str, alias: str = "m") -> str:
@@ -41,8 +42,13 @@ PAIRS = f"""(
     FROM labeled_pairs WHERE {is_sound("5, 10")})"""
 USABLE_PAIRS = f"(SELECT * FROM {PAIRS} WHERE y IS NOT NULL)"
 ENTITIES = f"""(
-    SELECT entity_id, block_id, features::DOUBLE[] AS x
+    SELECT entity_id, block_id, category, features::DOUBLE[] AS x
     FROM entity_vectors WHERE {is_sound("64")})"""
+SPARSE = f"""(
+    SELECT sparse_id, {SIGN} AS y, features.indices AS ix, features.vals AS vals
+    FROM sparse_vectors
+    WHERE features.dim = 256 AND {is_sound("len(ix)", "vals")} AND list_count(ix) = len(ix)
+      AND ix = [i::INT FOR i IN range(256) IF i::INT IN ix])"""
 READINGS = f"""(
     SELECT reading_id, {SIGN} AS y, {trains("reading_id")} AS trains,
            [x0, x1::DOUBLE, x2::DOUBLE, x3::DOUBLE, x4::DOUBLE, x5] AS features

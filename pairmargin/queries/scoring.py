@@ -66,10 +66,7 @@ def score_sparse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SCORE_SPARSE_SQL = f"""
-WITH sound AS (
-    SELECT sparse_id, features.indices AS ix, features.vals AS vals FROM sparse_vectors
-    WHERE features.dim = 256 AND {sql.is_sound("len(ix)", "vals")} AND list_count(ix) = len(ix)
-      AND ix = [i::INT FOR i IN range(256) IF i::INT IN ix]),
+WITH sound AS {sql.SPARSE},
 entries AS (SELECT sparse_id, unnest(ix) AS i, unnest(vals) AS x FROM sound),
 cells AS (
     SELECT unnest(range(65536)) AS cell, unnest(weights) AS w FROM {sql.model("sparse_live")}),

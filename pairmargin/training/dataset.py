@@ -95,7 +95,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpack(batches: Iterator[pa.RecordBatch], d: int) -> Iterator[LabeledBlock]:
     for batch in batches:
-        for group, label, payload in zip(*batch.columns):
+        for group, label, payload in zip(batch["group"], batch["label"], batch["payload"]):
             arrays, keys = pickle.loads(payload.as_buffer())
             yield LabeledBlock(group.as_py(), label.as_py(), open_block(d, arrays), keys)
 
@@ -201,7 +201,7 @@ class TrainingSet:
     def _sum(
         self, partial_sum: Callable[[Iterator[LabeledBlock]], np.ndarray], shape: tuple[int, ...]
     ) -> np.ndarray:
-        d, blocks = self.d, self._blocks.select("group", "label", "payload")
+        d, blocks = self.d, self._blocks
         return tree_sum(blocks, lambda part: partial_sum(_unpack(part, d)), shape, self._partitions)
 
     def _take_census(self) -> list[Row]:
