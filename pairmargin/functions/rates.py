@@ -68,12 +68,12 @@ def class_weighted() -> dict[str, Column]:
     }
 
 
-def roc_area(lead: Column, n_pairs: Column | None = None) -> Column:
+def roc_area(lead: Column) -> Column:
     """The ROC area from ``lead``: positive-negative pairs in the right order, less the wrong ones.
 
     It is 0 without positives, and otherwise 1 without negatives.
     """
     n_pos, n_neg = F.col("n_pos"), F.col("n_neg")
-    n_pairs = n_pos.cast("double") * n_neg if n_pairs is None else n_pairs
+    n_pairs = n_pos.cast("double") * n_neg
     area = (n_pairs + lead.cast("double")) / (2 * n_pairs)
     return F.when(n_pos == 0, 0.0).when(n_neg == 0, 1.0).otherwise(area)

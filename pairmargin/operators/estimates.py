@@ -1,34 +1,35 @@
-"""Evaluation from quantile sketches: bounded error, and no shuffle that grows with the rows.
+"""Approximate evaluation that neither sorts nor shuffles the rows.
 
-All bounds are on ranks, so they hold for any distribution of scores, with ties and outliers.
+All error bounds are on ranks, so they hold for any distribution of scores, with ties and outliers.
 Inputs follow the conventions of ``operators.curves``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairmargin.frames import local_frame
 from pairmargin.functions import rates
 from pairmargin.functions.checks import is_positive
-from pairmargin.functions.sql_text import double_array
 from pairmargin.operators.curves import summarize
-from pairmargin.operators.running import with_bucket
+from pairmargin.operators.running import sample_of, with_bucket
 
-_MAX_SKETCHES = 8192
+# Spark's quantile summary grows with each one merged into it, and every task contributes one.
+_MAX_SUMMARIES = 2048
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task builds a sketch and one task merges them, so their number needs a bound."""
-    return rows.coalesce(_MAX_SKETCHES)
+def _binned_points(scored: DataFrame, guide: DataFrame, n_edges: int) -> DataFrame:
+    """Exact curve points at the lowest score of each bin. The windows see one row per bin.
 
-
-def _points_at(scored: DataFrame, edges: Sequence[float]) -> DataFrame:
-    """Exact curve points for the lowest score from each edge on. The windows see a row per edge."""
+    About ``n_edges`` scores drawn from ``guide`` are each a bin of their own, which keeps large
+    ties exact, and the gaps between them are the other bins. The chance that a given gap holds
+    more than a share ``s`` of the guide's rows is ``exp(-s * n_edges)``.
+    """
+    drawn = sample_of(guide, "score", n_edges, guide.count())
+    edges = np.append(drawn, np.nextafter(drawn, np.inf))
     positive = is_positive(F.col("label"))
     bins = (
         with_bucket(scored.select("score", "label"), "score", edges)
@@ -51,36 +52,29 @@ def _points_at(scored: DataFrame, edges: Sequence[float]) -> DataFrame:
     )
 
 
-def estimated_summary(scored: DataFrame, bins: int = 4000) -> DataFrame:
-    """Like ``curve_summary``, from two scans; no row if there is no input.
+def estimated_summary(scored: DataFrame, n_edges: int = 25_000) -> DataFrame:
+    """Like ``curve_summary``, on bins of the positive scores; no row if there is no input.
 
-    Each quantile of the positive scores is a bin of its own, so ties stay exact, and the bins
-    between them hold at most a share ``s = 1.4 / bins`` of the positives. The ROC area is then off
-    by at most ``s / 2``, the best F1 by ``2 * s`` and the precision-recall area by about ``8 * s``.
+    With a share ``s`` of the positives per bin, the ROC area is off by at most ``s / 2``, the best
+    F1 by ``2 * s`` and the precision-recall area by about ``8 * s``.
     """
-    positives = _in_few_tasks(scored.where(is_positive(F.col("label"))))
-    quantiles = positives.approxQuantile("score", [i / bins for i in range(bins + 1)], 0.2 / bins)
-    edges = [*quantiles, *(math.nextafter(value, math.inf) for value in quantiles)]
-    return summarize(_points_at(scored, edges)).where(F.col("threshold").isNotNull())
+    points = _binned_points(scored, scored.where(is_positive(F.col("label"))), n_edges)
+    return summarize(points).where(F.col("threshold").isNotNull())
 
 
 def thinned_points(scored: DataFrame, n_points: int = 1000) -> DataFrame:
-    """Both curves at ``n_points`` thresholds that are about evenly spaced by rank.
+    """Both curves at ``n_points`` thresholds, each within half a step of even spacing by rank.
 
     Only the choice of thresholds is approximate; all figures are exact for the chosen ones.
     """
-    shares = [(n_points - number) / n_points for number in range(1, n_points + 1)]
-    thresholds = _in_few_tasks(scored).approxQuantile("score", shares, 0.1 / n_points)
-    chosen = local_frame(
-        scored.sparkSession,
-        ({"point_no": number, "threshold": value} for number, value in enumerate(thresholds, 1)),
-        "point_no int, threshold double",
-    )
+    # A bin stands for the points whose ranks fall inside it.
+    first = F.expr(f"(tp + fp - pos - neg) * {n_points} div (n_pos + n_neg) + 1")
+    last = F.expr(f"(tp + fp) * {n_points} div (n_pos + n_neg)")
     return (
-        _points_at(scored, thresholds)
-        .join(F.broadcast(chosen), "threshold")
+        _binned_points(scored, scored, n_edges=40 * n_points)
+        .where(first <= last)
         .select(
-            "point_no",
+            F.explode(F.sequence(first, last).cast("array<int>")).alias("point_no"),
             "threshold",
             "tp",
             "fp",
@@ -92,11 +86,11 @@ def thinned_points(scored: DataFrame, n_points: int = 1000) -> DataFrame:
 
 
 def class_quantiles(
-    scored: DataFrame, percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 1000
+    scored: DataFrame, percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 500
 ) -> DataFrame:
     """Score percentiles per group and class, each within ``1 / accuracy`` of its true rank."""
-    shares = F.expr(double_array(percent / 100 for percent in percents))
-    classed = _in_few_tasks(scored).withColumn("is_positive", is_positive(F.col("label")))
+    shares = [percent / 100 for percent in percents]
+    classed = scored.coalesce(_MAX_SUMMARIES).withColumn("is_positive", is_positive(F.col("label")))
     groups = classed.groupBy(*by, "is_positive").agg(
         F.count("*").alias("n_rows"), F.percentile_approx("score", shares, accuracy).alias("score")
     )
@@ -104,33 +98,3 @@ def class_quantiles(
     return groups.select(*by, "is_positive", "n_rows", quantiles).select(
         *by, "is_positive", "pct", "n_rows", "score"
     )
-
-
-def estimated_roc_areas(scored: DataFrame, by: Sequence[str] = (), knots: int = 500) -> DataFrame:
-    """Each group's class sizes, and its ROC area to within ``1.5 / knots``.
-
-    Each class is reduced to a mergeable sketch, so this is one aggregation with small state and
-    works on a stream. The area is that between ``knots`` evenly spaced quantiles of either class.
-    """
-    positive, score = is_positive(F.col("label")), F.col("score")
-    shares = F.expr(double_array((knot + 0.5) / knots for knot in range(knots)))
-    sketched = scored.groupBy(*by).agg(
-        F.count_if(positive).alias("n_pos"),
-        F.count_if(~positive).alias("n_neg"),
-        F.percentile_approx(F.when(positive, score), shares, 4 * knots).alias("positives"),
-        F.percentile_approx(F.when(~positive, score), shares, 4 * knots).alias("negatives"),
-    )
-    lead = _rank_sum("positives", "negatives") - _rank_sum("negatives", "positives")
-    auroc = rates.roc_area(lead, n_pairs=F.lit(knots**2))
-    return sketched.select(*by, "n_pos", "n_neg", auroc.alias("auroc"))
-
-
-def _rank_sum(own: str, other: str) -> Column:
-    """The summed positions of one array's values among those of both; it wins the ties."""
-
-    def tagged(name: str, is_own: int) -> Column:
-        return F.transform(name, lambda v: F.struct(v.alias("value"), F.lit(is_own).alias("own")))
-
-    merged = F.sort_array(F.concat(tagged(own, 1), tagged(other, 0)))
-    positions = F.transform(merged, lambda entry, position: entry["own"] * position)
-    return F.aggregate(positions, F.lit(0.0), lambda total, position: total + position)

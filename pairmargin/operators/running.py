@@ -8,6 +8,7 @@ buckets above it. Where the cuts fall affects the balance of the tasks, never th
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
@@ -25,13 +26,10 @@ _SAMPLE_PER_BUCKET = 16
 
 def with_bucket(rows: DataFrame, column: str, edges: Iterable[float]) -> DataFrame:
     """Add ``bucket``: how many of the ``edges`` are at or below the value of ``column``."""
-    inner = sorted({edge + 0.0 for edge in edges if math.isfinite(edge)}) or [0.0]
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *inner, math.inf],
-        inputCol=column,
-        outputCol="bucket",
-        handleInvalid="keep",
-    )
+    inner = sorted({float(edge) + 0.0 for edge in edges if math.isfinite(edge)}) or [0.0]
+    bucketizer = Bucketizer(inputCol=column, outputCol="bucket", handleInvalid="keep")
+    # The public setter would hand the splits to the JVM one call at a time.
+    bucketizer._call_java("setSplits", array("d", [-math.inf, *inner, math.inf]))
     return bucketizer.transform(rows).withColumn("bucket", F.col("bucket").cast("int"))
 
 
@@ -51,15 +49,19 @@ def counts_per_score(
     return bucketed.withColumn("bucket", -F.col("bucket"))
 
 
-def _even_edges(counts: DataFrame) -> list[float]:
-    """Edges from a sample whose size is set by the number of buckets, not by that of the rows."""
+def _even_edges(counts: DataFrame) -> Iterable[float]:
     n_rows = counts.count()
     buckets = min(_MAX_BUCKETS, n_rows // ROWS_PER_BUCKET)
     if buckets < 2:
         return []
-    fraction = min(1.0, buckets * _SAMPLE_PER_BUCKET / n_rows)
-    sample = counts.select("threshold").sample(fraction, seed=0).toArrow()["threshold"]
-    return np.sort(sample)[:: max(1, len(sample) // buckets)].tolist()
+    sample = sample_of(counts, "threshold", buckets * _SAMPLE_PER_BUCKET, n_rows)
+    return sample[::_SAMPLE_PER_BUCKET]
+
+
+def sample_of(rows: DataFrame, column: str, size: int, n_rows: int) -> np.ndarray:
+    """About ``size`` of the ``n_rows`` values of a column, ascending, to serve as edges."""
+    sample = rows.select(column).sample(size / max(n_rows, size), seed=0)
+    return np.sort(sample.toArrow()[column])
 
 
 def in_bucket_order(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pairmargin.frames import local_frame
 from pairmargin.functions.dates import utc_date
 from pairmargin.operators.curves import with_outcome
-from pairmargin.operators.estimates import estimated_roc_areas
 from pairmargin.operators.preparation import sound_vectors
 from pairmargin.operators.scaling import feature_statistics
 from pairmargin.operators.thresholds import confusion
 from pairmargin.sources.tables import LABELED_VECTORS, SCORE_LOG, Table
 from pairmargin.sources.versions import KeyedTable
+from pairmargin.streaming.roc_sketch import running_roc_areas
 from pairmargin.streaming.runner import StreamOptions, arrivals, once_per_key, start
 
 
@@ -74,8 +74,11 @@ def daily_confusion(threshold: float = 0.0) -> Monitor:
 
 def running_roc_area() -> Monitor:
     """An estimate of each scorer's ROC area over all rows so far, from a sketch of either class."""
-    keys = ("scorer",)
-    return Monitor(SCORE_LOG, keys, lambda log, _: estimated_roc_areas(with_outcome(log), keys))
+
+    def aggregate(log: DataFrame, _: StreamOptions) -> DataFrame:
+        return running_roc_areas(with_outcome(log), "scorer")
+
+    return Monitor(SCORE_LOG, ("scorer",), aggregate)
 
 
 def running_feature_statistics(d: int) -> Monitor:

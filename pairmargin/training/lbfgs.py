@@ -19,6 +19,7 @@ import numpy as np
 
 from pairmargin.functions.blocks import NARROW_WIDTH
 from pairmargin.model import Model
+from pairmargin.training.bound import LowerBound
 from pairmargin.training.probes import HingeSums, Probes
 from pairmargin.training.settings import Fit, Progress, TrainingSettings
 
@@ -64,28 +65,6 @@ class _Point(NamedTuple):
         return reg / 2 * float(self.params[:-1] @ self.params[:-1])
 
 
-class _LowerBound:
-    """The best value of the dual problem seen so far, for any strength of the penalty."""
-
-    def __init__(self) -> None:
-        self._duals: list[tuple[float, float]] = []
-
-    def add(self, sums: HingeSums) -> None:
-        """The rows' shares are dual variables once both classes are scaled to pull equally."""
-        positive, negative = sums.positive_pull / sums.n_rows, sums.negative_pull / sums.n_rows
-        mass = min(positive[-1], negative[-1])
-        if mass > 0:
-            pull = mass * (positive[:-1] / positive[-1] - negative[:-1] / negative[-1])
-            self._duals.append((2 * mass, float(pull @ pull)))
-
-    def at(self, reg: float) -> float:
-        best = 0.0
-        for mass, square in self._duals if reg else ():
-            scale = min(1.0, reg * mass / square) if square else 1.0
-            best = max(best, scale * mass - scale**2 * square / (2 * reg))
-        return best
-
-
 def minimize(
     start: Model, settings: TrainingSettings, moments: np.ndarray
 ) -> Generator[Probes, list[HingeSums], Fit]:
@@ -103,14 +82,14 @@ def minimize(
 
     def measure(points: np.ndarray) -> Generator[Probes, list[HingeSums], list[_Point]]:
         measured = yield Probes(points, band)
-        for sums in measured:
-            bound.add(sums)
-        return [_Point(params, sums, band) for params, sums in zip(points, measured)]
+        found = [_Point(params, sums, band) for params, sums in zip(points, measured)]
+        bound.raise_by(measured, reg_at(found[0]))
+        return found
 
     def progress() -> Progress:
         return Progress(len(history), best.objective(settings.reg_param), best.sums.violator_share)
 
-    bound, band, reach = _LowerBound(), _FIRST_BAND, 1.0
+    bound, band, reach = LowerBound(), _FIRST_BAND, 1.0
     lengths = _STEP_LENGTHS if start.d <= NARROW_WIDTH else _STEP_LENGTHS[:-1]
     precondition = _preconditioner(moments, start.d, settings.reg_param)
     corrections: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CORRECTIONS)
@@ -129,6 +108,11 @@ def minimize(
         if current.smoothing_gap() > _BAND_SHARE_OF_GAP * gap_to_close:
             band, reach = band / _BAND_SHRINK, 1.0
             current, *trials = yield from measure(np.vstack([current.params, points]))
+        elif stalled and corrections:
+            # One outlying row can leave curvature so steep that no step gets anywhere.
+            corrections.clear()
+            reach = 1.0
+            continue
         elif stalled:
             break
         else:

@@ -7,6 +7,7 @@ import pytest
 from pairmargin.operators import calibration, estimates
 from pairmargin.queries import evaluation
 from pairmargin.queries import fragments as sql
+from pairmargin.streaming import roc_sketch
 from tests import brute
 from tests.compare import run_sql
 
@@ -76,10 +77,19 @@ def test_class_quantiles(spark):
         assert_at_positions(own, row.score, row.pct * len(own) / 100, 0.002 * len(own) + 1)
 
 
-def test_estimated_roc_areas(spark):
-    rows = estimates.estimated_roc_areas(frame(spark, *SHAPES), ["shape"]).collect()
-    exact = {shape: brute.roc_area(*draw(shape)) for shape in SHAPES}
-    assert {row.shape: row.auroc for row in rows} == pytest.approx(exact, abs=0.003)
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_rank_sketch_stays_close_and_small_over_many_merges(shape, shuffled):
+    scores, y = draw(shape, 300_000)
+    order = np.random.default_rng(1).permutation(len(y)) if shuffled else np.arange(len(y))
+    kept, weights = np.empty(0), np.empty(0, int)
+    for part in np.split(order, 150):
+        kept = np.append(kept, scores[part])
+        weights = roc_sketch.compact(kept, np.append(weights, y[part].astype(int)))
+        kept, weights = kept[weights != 0], weights[weights != 0]
+    area = pytest.approx(brute.roc_area(scores, y), abs=0.002)
+    assert roc_sketch.summarize(kept, weights) == ((y > 0).sum(), (y < 0).sum(), area)
+    assert len(kept) < 20_000
 
 
 def assert_calibrated(row, scores: np.ndarray, y: np.ndarray) -> None:

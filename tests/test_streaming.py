@@ -110,7 +110,7 @@ def test_the_running_roc_area_stays_close_while_its_state_stays_small(spark, tmp
     area = pytest.approx(brute.roc_area(scores, y), abs=0.003)
     assert monitor.read(spark, str(tmp_path)).collect() == [(None, sum(y > 0), sum(y < 0), area)]
     (state,) = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).collect()
-    assert sum(len(part) for part in state.value if not isinstance(part, int)) < 400_000
+    assert 8 * sum(map(len, state.value.groupState)) < 400_000
 
 
 @pytest.mark.parametrize("options", [ONE_BY_ONE, FORGETFUL], ids=["exact", "bounded state"])
