@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmargin.functions.checks import outcome_sign
+from pairmargin.functions.checks import is_positive, outcome_sign
 from pairmargin.operators.lookup import lookup
 from pairmargin.sources.folders import materialize
 
@@ -47,6 +47,23 @@ def calibrate(scored: DataFrame, by: str, tolerance: float = 1e-4) -> DataFrame:
     return maps.select(by, "n_pos", "n_neg", "slope", "bias", "log_loss")
 
 
+def with_probability(scored: DataFrame, maps: DataFrame, by: str) -> DataFrame:
+    """Add the ``probability`` that its group's map gives each score; leave out groups with none."""
+    logit = F.col("slope") * F.col("score") + F.col("bias")
+    mapped = lookup(scored, maps.select(by, "slope", "bias"), by)
+    return mapped.withColumn("probability", 1 / (1 + F.exp(-logit))).drop("slope", "bias")
+
+
+def reliability(rows: DataFrame, by: str, bands: int = 10) -> DataFrame:
+    """Per group and ``band`` of probability: its mean, and the share of rows that are positive."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return rows.groupBy(by, band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(is_positive(F.col("label")).cast("double")).alias("positive_share"),
+    )
+
+
 def _measure_and_refit(mapped: DataFrame, by: str) -> DataFrame:
     """Per group: the exact loss of its current map, and the ``next_`` map from the same scan."""
     score = F.col("score")

@@ -149,7 +149,7 @@ def roc_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def roc_areas_of_counts(
     counts: DataFrame, by: Sequence[str], also_sum: Sequence[str] = ()
 ) -> DataFrame:
-    """``roc_areas`` from ``class_counts``, with the totals of further columns from the same pass."""
+    """``roc_areas`` from ``class_counts``, with the totals of further columns as well."""
     return _roc_areas(in_bucket_order(counts, by), by, also_sum)
 
 

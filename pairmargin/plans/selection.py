@@ -18,9 +18,11 @@ from pairmargin.model import Model
 from pairmargin.operators.curves import class_counts, roc_areas, roc_areas_of_counts
 from pairmargin.operators.preparation import split
 from pairmargin.operators.scoring import score_by_key, score_with_each, with_score
+from pairmargin.sources.folders import materialize
 from pairmargin.sources.models import save_model
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.fit import Run, fit, fit_runs
+from pairmargin.training.per_group import fit_per_group
 from pairmargin.training.probes import Target
 from pairmargin.training.settings import Fit, TrainingSettings
 
@@ -149,3 +151,19 @@ def weekly_backtest(
         .join(models, "week")
         .select(monday, "n_train", _n_test(), *_MODEL_COLUMNS, "auroc")
     )
+
+
+def own_versus_shared(
+    rows: DataFrame, key: str, by: str, d: int, settings: TrainingSettings
+) -> DataFrame:
+    """Each group's held-out ROC area under a model of its own, and under one for all groups.
+
+    Groups that lack training rows or test rows are left out.
+    """
+    train, test = split(rows, key)
+    own_models = materialize(fit_per_group(train, by, d, settings))
+    shared = with_score(test, fit(train, settings, d).model).withColumnRenamed("score", "shared")
+    both = "stack(2, 'own_auroc', score, 'shared_auroc', shared) AS (kind, score)"
+    scored = score_by_key(shared, own_models, by, d).select(by, "label", F.expr(both))
+    areas = roc_areas(scored, [by, "kind"]).groupBy(by, "n_pos", "n_neg")
+    return areas.pivot("kind", ["own_auroc", "shared_auroc"]).max("auroc")

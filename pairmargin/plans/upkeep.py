@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairmargin.errors import StateError
 from pairmargin.functions.checks import is_finite
 from pairmargin.model import Classifier
 from pairmargin.operators.curves import class_counts, roc_areas_of_counts
 from pairmargin.operators.scoring import classify
+from pairmargin.sources.models import has_model, load_classifier, save_classifier
 from pairmargin.sources.versions import KeyedTable, latest_per_key
 
 
@@ -24,7 +26,7 @@ def in_batches(rows: DataFrame, id_column: str, n_batches: int) -> list[DataFram
 
 
 class ScoreTable:
-    """The current score of every vector under one classifier.
+    """The current score of every vector, under a classifier that is stored with the scores.
 
     A deleted vector stays as a hidden marker, so that an older change cannot bring it back.
     """
@@ -34,10 +36,15 @@ class ScoreTable:
     )
 
     def __init__(self, spark: SparkSession, path: str, classifier: Classifier) -> None:
+        """Open the table at ``path``. It is refused if it was scored by another classifier."""
         self._classifier = classifier
         self._table = KeyedTable(
             spark, path, self._SCHEMA, keys=["vector_id"], order=["changed_at", "change_id"]
         )
+        if not has_model(spark, f"{path}/model"):
+            save_classifier(spark, classifier, f"{path}/model")
+        elif load_classifier(spark, f"{path}/model") != classifier:
+            raise StateError(f"the scores in {path} come from another model")
 
     def start(self, vectors: DataFrame) -> None:
         """Score all vectors, unless that has been done. Rows with one id must be copies."""

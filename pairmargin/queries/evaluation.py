@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.functions.draws import is_training
 from pairmargin.operators import calibration, curves, estimates, thresholds
+from pairmargin.operators.preparation import split
 from pairmargin.plans.upkeep import OutcomeTable
 from pairmargin.queries import fragments as sql
 from pairmargin.queries.inputs import judged_scores
@@ -189,6 +190,13 @@ def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     return calibration.calibrate(judged_scores(spark, folder), "scorer")
 
 
+def calibration_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether probabilities learnt on 70% of each scorer's requests come true on the rest."""
+    train, test = split(judged_scores(spark, folder), "request_id")
+    maps = calibration.calibrate(train, "scorer")
+    return calibration.reliability(calibration.with_probability(test, maps, "scorer"), "scorer")
+
+
 def approx_curve_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Both areas and a near-best threshold, estimated without sorting or shuffling the log."""
     summary = estimates.estimated_summary(judged_scores(spark, folder))

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
+from pairmargin.errors import InputError
+from pairmargin.ml import MarginClassifier
+from pairmargin.operators.preparation import split, usable_rows
 from pairmargin.plans import retraining, selection
 from pairmargin.plans.experiment import THOROUGH, Experiment, acceptance_run, train_and_evaluate
 from pairmargin.queries import fragments as sql
@@ -42,6 +47,13 @@ def train_evaluate_synthetic(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("n_rows", "n_train", "n_test", *_MODEL, *_METRICS)
 
 
+def train_evaluate_synthetic_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The acceptance run on generated count pairs, which exercises pair mode and heavy ties."""
+    n_rows = tables.LABELED_VECTORS.load(spark, folder).count()
+    report = acceptance_run(spark, new_folder(spark, "acceptance"), n_rows, WIDTH, pairs=True)
+    return report.select("n_rows", "n_train", "n_test", *_MODEL, *_METRICS)
+
+
 def train_evaluate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The main job on packed pairs: it learns how their two halves interact."""
     report = _report(spark, folder, tables.LABELED_PAIRS, d=WIDTH)
@@ -54,16 +66,36 @@ def train_evaluate_standardized(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("n_train", "n_test", "means", "stds", *_MODEL, *_METRICS)
 
 
+def train_ml_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out readings classified by saved and reloaded ``pyspark.ml`` stages."""
+    rows = usable_rows(tables.READINGS.load(spark, folder), READING_WIDTH)
+    train, test = split(rows, "reading_id")
+    if train.isEmpty():
+        raise InputError("there are no usable training rows")
+    stages = [
+        VectorAssembler(inputCols=list(tables.READINGS.feature_columns), outputCol="assembled"),
+        StandardScaler(inputCol="assembled", outputCol="standardized", withMean=True),
+        MarginClassifier(featuresCol="standardized", rawPredictionCol="score"),
+    ]
+    path = new_folder(spark, "stages")
+    Pipeline(stages=stages).fit(train).save(path)
+    classified = PipelineModel.load(path).transform(test)
+    return classified.select("reading_id", "label", "score", "prediction")
+
+
 def train_evaluate_gd(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with gradient descent, whose model and metrics anyone can reproduce."""
     report = _report(spark, folder, tables.LABELED_VECTORS, d=WIDTH, settings=DECAYED_DESCENT)
     return report.select("n_train", "n_test", *_MODEL, *_METRICS)
 
 
-TRAIN_EVALUATE_GD_SQL = f"""
-WITH sided AS (SELECT *, {sql.trains("vector_id")} AS trains FROM {sql.USABLE_VECTORS}),
+_TESTED_DESCENT = f"""
+sided AS (SELECT *, {sql.trains("vector_id")} AS trains FROM {sql.USABLE_VECTORS}),
 m AS MATERIALIZED (FROM {sql.descent("(FROM sided WHERE trains)", sql.DECAYED_RUN)} WHERE t = 100),
-tested AS (SELECT y, {sql.score()} AS score FROM sided, m WHERE NOT trains)
+tested AS (SELECT source_id, y, {sql.score()} AS score FROM sided, m WHERE NOT trains)"""
+
+TRAIN_EVALUATE_GD_SQL = f"""
+WITH {_TESTED_DESCENT}
 SELECT n_rows AS n_train, n_pos + n_neg AS n_test, weights, intercept, objective, threshold,
        best_f1, auroc, auprc, (tp + n_neg - fp) / n_test AS accuracy
 FROM m, {sql.summary("tested")}"""
@@ -102,6 +134,24 @@ def backtest_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return selection.weekly_backtest(usable_vectors(spark, folder), WIDTH)
 
 
+def compare_source_models(spark: SparkSession, folder: str) -> DataFrame:
+    """For each feed, whether a model of its own ranks its rows better than the shared one."""
+    rows = usable_vectors(spark, folder)
+    return selection.own_versus_shared(rows, "vector_id", "source_id", WIDTH, DECAYED_DESCENT)
+
+
+COMPARE_SOURCE_MODELS_SQL = f"""
+WITH {_TESTED_DESCENT},
+own_tested AS (
+    SELECT source_id, y, {sql.score(model="own")} AS score
+    FROM sided JOIN {sql.descent_per_feed("(FROM sided WHERE trains)")} own
+        ON run IS NOT DISTINCT FROM source_id
+    WHERE NOT trains)
+SELECT a.grp AS source_id, a.n_pos, a.n_neg, a.auroc AS own_auroc, b.auroc AS shared_auroc
+FROM {sql.summary("own_tested", "source_id")} a
+JOIN {sql.summary("tested", "source_id")} b ON a.grp IS NOT DISTINCT FROM b.grp"""
+
+
 def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
     """Challenge the live model with a new one, in a copy of the model table."""
     registry = ModelRegistry(spark, new_folder(spark, "registry"))

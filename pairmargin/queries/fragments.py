@@ -162,3 +162,11 @@ def decayed_run_from(name: str) -> str:
     return f"""(
     SELECT 0 AS run, true AS decay, 0.01 AS step_size, list_append(weights, intercept) AS w
     FROM {model(name)})"""
+
+
+def descent_per_feed(rows: str) -> str:
+    """The final model of a decayed descent for each ``source_id``, as its ``run``."""
+    runs = f"""(
+    SELECT DISTINCT source_id AS run, true AS decay, 0.01 AS step_size, {ZERO_MODEL} AS w
+    FROM {rows})"""
+    return f"(FROM {descent(rows, runs, 'run IS NOT DISTINCT FROM source_id')} WHERE t = 100)"

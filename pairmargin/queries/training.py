@@ -142,14 +142,9 @@ def fit_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return models.select("source_id", "n_rows", "weights", "intercept", "objective")
 
 
-_FEED_RUNS = f"""(
-    SELECT DISTINCT source_id AS run, true AS decay, 0.01 AS step_size, {sql.ZERO_MODEL} AS w
-    FROM {sql.USABLE_VECTORS})"""
-
 FIT_PER_SOURCE_SQL = f"""
 SELECT run AS source_id, n_rows, weights, intercept, objective
-FROM {sql.descent(sql.USABLE_VECTORS, _FEED_RUNS, "run IS NOT DISTINCT FROM source_id")}
-WHERE t = 100"""
+FROM {sql.descent_per_feed(sql.USABLE_VECTORS)}"""
 
 
 def fit_sparse(spark: SparkSession, folder: str) -> DataFrame:

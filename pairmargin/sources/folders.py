@@ -41,6 +41,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Only for one that the caller itself wrote during this run."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

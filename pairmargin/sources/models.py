@@ -104,12 +104,16 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     save_classifier(spark, Classifier(model), path)
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    return folders.exists(spark, f"{path}/format={_FORMAT}")
+
+
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """Load a model folder. Fails if it holds no model, or a damaged one."""
-    what, data = f"the model in {path}", f"{path}/format={_FORMAT}"
-    if not folders.exists(spark, data):
+    what = f"the model in {path}"
+    if not has_model(spark, path):
         raise ModelError(f"{what} is missing")
-    record = _only_record(folders.read_table(spark, data, _RECORD), what)
+    record = _only_record(folders.read_table(spark, f"{path}/format={_FORMAT}", _RECORD), what)
     scaler = Scaler(**record.scaler.asDict()) if record.scaler else None
     return Classifier(_as_model(record, what), scaler, record.threshold or 0.0)
 

@@ -21,6 +21,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self._written_here: set[int] = set()
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
@@ -45,8 +46,15 @@ class Versions:
             version = max(self._begun(), default=0) + 1
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version), mode="overwrite")
+        self._written_here.add(version)
         return version
 
+    def discard_own_before(self, version: int) -> None:
+        """Remove the older versions that this object wrote. Those of other runs are left alone."""
+        for own in [own for own in self._written_here if own < version]:
+            folders.remove_own(self.spark, self._folder(own))
+            self._written_here.remove(own)
+
     def read(self, *versions: int | None) -> DataFrame:
         """The rows of the given versions together. ``None`` stands for no rows."""
         paths = [folders.escape_glob(self._folder(v)) for v in versions if v is not None]
@@ -100,8 +108,12 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame) -> None:
         version = self._merges.write(latest_per_key(rows, self.keys, self.order))
-        if version - (self._bases.latest() or 0) >= self.compact_after:
+        old_base = self._bases.latest() or 0
+        if version - old_base >= self.compact_after:
             self._bases.write(self.read(), version)
+            # The old base and its merges stay for one more cycle, for readers still using them.
+            self._bases.discard_own_before(old_base)
+            self._merges.discard_own_before(old_base + 1)
 
     def read(self) -> DataFrame:
         base_version = self._bases.latest()

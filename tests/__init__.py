@@ -1,0 +1,4 @@
+import os
+
+# Idle BLAS threads spin, and would take the cores from Spark's tasks.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -11,10 +11,6 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    # The tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
-    os.environ.setdefault(
-        "JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-    )
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",

@@ -42,7 +42,10 @@ def test_edge_cases_of_the_summary(spark, labels, auroc, auprc, threshold):
 
 @pytest.mark.parametrize(
     "scores, labels, expected",
-    [([1, 1, 1], [1, -1, -1], (1 / 3, 1 / 9, 1 / 6, 1 / 3)), ([1, -1], [1, 1], (0.5, 1, 2 / 3, nan))],
+    [
+        ([1, 1, 1], [1, -1, -1], (1 / 3, 1 / 9, 1 / 6, 1 / 3)),
+        ([1, -1], [1, 1], (0.5, 1, 2 / 3, nan)),
+    ],
     ids=["a class never predicted", "one true class"],
 )
 def test_edge_cases_of_the_weighted_metrics(spark, scores, labels, expected):

@@ -106,9 +106,20 @@ def test_calibration(spark, caplog):
 
 
 def test_every_scorer_with_both_classes_is_calibrated(spark, tables):
-    groups = f"SELECT scorer, list(score), list(y) FROM {sql.JUDGED} GROUP BY 1 HAVING var_pop(y) > 0"
+    groups = f"""
+        SELECT scorer, list(score), list(y) FROM {sql.JUDGED} GROUP BY 1 HAVING min(y) < max(y)"""
     expected = {scorer: map(np.array, lists) for scorer, *lists in run_sql(tables, groups)[1]}
     rows = evaluation.calibrate_scores(spark, tables).collect()
     assert len(rows) == len(expected)
     for row in rows:
         assert_calibrated(row, *expected[row.scorer])
+
+
+def test_calibrated_probabilities_come_true(spark):
+    rows = frame(spark, "smooth", "separable")
+    predicted = calibration.with_probability(rows, calibration.calibrate(rows, "shape"), "shape")
+    bands = calibration.reliability(predicted, "shape", bands=5).collect()
+    assert sum(band.n_rows for band in bands) == rows.count()
+    assert {band.band for band in bands} == {0, 1, 2, 3, 4}
+    for band in bands:
+        assert abs(band.positive_share - band.mean_probability) < 2 / band.n_rows**0.5

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pairmargin import Classifier, Model, cli
+from pairmargin import Classifier, Model, StateError, cli
 from pairmargin.plans import retraining, selection, upkeep
 from pairmargin.queries import inputs
 from pairmargin.sources import tables
@@ -52,8 +52,8 @@ def test_accepting_an_installation_with_generated_pairs(run, read):
 
 def test_a_rerun_of_predict_replaces_scores_and_quarantine(spark, run, read, awkward_tables):
     model = inputs.saved_model_path(spark, awkward_tables, "pair_live")
-    run(f"predict --model {model} --output {{out}} --input {{labeled_vectors}}")
-    run(f"predict --model {model} --output {{out}} --input {{labeled_pairs}} --layout labeled_pairs")
+    for table in ("labeled_vectors", "labeled_pairs"):
+        run(f"predict --model {model} --output {{out}} --input {{{table}}} --layout {table}")
     assert read("scores").count() == len(awkward.rows_of("labeled_pairs"))
     reasons = {row.reason for row in read("scores/outcome=quarantined").collect()}
     assert reasons == {"no_features", "bad_length", "bad_value"}
@@ -70,7 +70,8 @@ def test_evaluating_at_a_given_threshold(spark, run, read, awkward_tables):
     usable = inputs.usable_vectors(spark, awkward_tables).select("label", "features", "features")
     rows = Examples(*map(np.array, zip(*usable.collect())))
     right = (rows.scores(load_classifier(spark, model).model) >= 1) == (rows.y > 0)
-    assert read("report").select("threshold", "accuracy").first() == pytest.approx((1, right.mean()))
+    (report,) = read("report").collect()
+    assert (report.threshold, report.accuracy) == pytest.approx((1, right.mean()))
 
 
 def test_validation_puts_every_row_in_exactly_one_output(spark, run, read, awkward_tables):
@@ -108,6 +109,8 @@ def test_changes_can_be_merged_in_any_order_and_again(spark, awkward_tables, tmp
         scores.merge(batches[number])
     stored, statement = scores.read(), statement_of("rescore_changes_upsert")
     assert_matches_sql(stored.columns, stored.collect(), awkward_tables, statement)
+    with pytest.raises(StateError, match="another model"):
+        upkeep.ScoreTable(spark, str(tmp_path), Classifier(Model.zeros(5)))
 
 
 def test_reports_can_be_merged_in_any_order_and_again(spark, awkward_tables, tmp_path):

@@ -62,5 +62,6 @@ def test_search_finds_nine_tenths_of_the_true_partners(spark, monkeypatch, layou
 def test_search_visits_few_cells_of_clustered_entities(spark, monkeypatch):
     monkeypatch.setattr(search, "MIN_CELL_ROWS", 40)
     monkeypatch.setattr(search, "best_in_cells", lambda seekers, *_: seekers)
-    visits = search.best_anywhere(entities(spark, clustered(np.random.default_rng(2), 2000)), MODEL, 10)
+    rows = entities(spark, clustered(np.random.default_rng(2), 2000))
+    visits = search.best_anywhere(rows, MODEL, 10)
     assert visits.count() / 2000 <= visits.select("cell").distinct().count() / 5

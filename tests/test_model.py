@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from pairmargin import Classifier, Model, ModelError, Scaler, TrainingSettings
 from pairmargin.functions.blocks import cut_blocks, open_block
+from tests import awkward
 
 
 def test_weights_are_stored_by_columns():
@@ -79,6 +80,6 @@ def test_sparse_blocks_with_light_heavy_and_empty_rows(index_sets):
     for x, indices in zip(dense, map(sorted, index_sets)):
         x[indices] = np.random.default_rng(len(rows)).normal(size=len(indices))
         rows.append({"dim": 20, "indices": indices, "vals": x[indices]})
-    kind = pa.struct({"dim": "int32", "indices": pa.list_(pa.int32()), "vals": pa.list_(pa.float64())})
+    kind = awkward.COLUMNS["sparse_vectors"]["features"]
     outer = np.array([np.outer(x, x).ravel() for x in dense])
     assert_blocks_equal_outer_products(pa.array(rows, kind), outer, 20)

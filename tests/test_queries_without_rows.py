@@ -10,7 +10,7 @@ JOBS = list(queries.by_name())
 MUST_TRAIN = [
     name
     for name in JOBS
-    if name.startswith(("fit", "train", "tune", "retrain"))
+    if name.startswith(("fit", "train", "tune", "retrain", "compare_source_models"))
     and name not in ("fit_one_vs_rest", "fit_per_source")
 ]
 

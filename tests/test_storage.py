@@ -82,6 +82,7 @@ def test_a_keyed_table_keeps_the_latest_rows_through_replays_and_compaction(spar
         rows = table.read().collect()
         assert len(rows) == 3
         assert set(rows) == {("a", 2, "new"), ("b", None, "first"), (None, 2, "new")}
+    assert [len(list((tmp_path / part).iterdir())) for part in ("base", "merges")] == [2, 3]
 
 
 def test_a_failed_merge_leaves_the_last_complete_table(spark, tmp_path):

@@ -181,7 +181,7 @@ def test_a_resumed_run_reaches_the_model_of_an_unbroken_one(spark, tmp_path):
 
 
 @pytest.mark.parametrize("groups_per_wave", [2, 512])
-def test_small_and_large_groups_get_the_models_of_their_own_rows(spark, monkeypatch, groups_per_wave):
+def test_small_and_large_groups_get_their_own_models(spark, monkeypatch, groups_per_wave):
     monkeypatch.setattr(per_group, "MAX_PRODUCTS_PER_TASK", 4 * 20)
     monkeypatch.setattr(per_group, "GROUPS_PER_WAVE", groups_per_wave)
     examples = Examples.random(200, 2)
