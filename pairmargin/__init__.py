@@ -4,16 +4,18 @@ import sys
 
 from pyspark import cloudpickle
 
-from pairmargin.errors import InputError, ModelError, StateError
+from pairmargin.errors import InputError, JobError, ModelError, SettingsError, StateError
 from pairmargin.model import Classifier, Model, Scaler
 from pairmargin.training.settings import TrainingSettings
 
 __all__ = [
     "Classifier",
     "InputError",
+    "JobError",
     "Model",
     "ModelError",
     "Scaler",
+    "SettingsError",
     "StateError",
     "TrainingSettings",
 ]

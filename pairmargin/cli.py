@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairmargin import queries
-from pairmargin.errors import InputError, ModelError, StateError
+from pairmargin.errors import JobError
+from pairmargin.model import Model
 from pairmargin.operators.preparation import usable_rows
 from pairmargin.plans import evaluation, experiment, intake, prediction, retraining, upkeep
 from pairmargin.session import build_session
@@ -104,7 +105,7 @@ def _usable(spark: SparkSession, args: Namespace, d: int) -> DataFrame:
     return usable_rows(table.read(spark, args.input), d, table.holds_pairs)
 
 
-def _stored_model(spark: SparkSession, args: Namespace) -> models.Model:
+def _stored_model(spark: SparkSession, args: Namespace) -> Model:
     return models.named_model(tables.STORED_MODELS.read(spark, args.models), args.name)
 
 
@@ -316,7 +317,7 @@ def stream_learn(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 @_job(
-    _option("name", "%(choices)s", required=True, choices=queries.by_name(), metavar="NAME"),
+    _option("name", "see below", required=True, choices=queries.by_name(), metavar="NAME"),
     _path("tables", "folder that holds each input table as <name>.parquet"),
     _option("output", "also write the result to <output>/result", metavar="PATH"),
 )
@@ -326,12 +327,24 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, f"{args.output}/result") if args.output else result
 
 
+def _catalogue() -> str:
+    """Each ready-made job with the first line of its description."""
+    jobs = queries.by_name().items()
+    return "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pairmargin")
     jobs = parser.add_subparsers(required=True, metavar="job")
     for function, options in _JOBS:
         name, summary = function.__name__.replace("_", "-"), function.__doc__
-        job = jobs.add_parser(name, help=summary, description=summary)
+        job = jobs.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_catalogue() if function is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         job.set_defaults(run=function)
         for flag, details in options:
             job.add_argument(flag, **details)
@@ -344,7 +357,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         result = args.run(spark or build_session(f"pairmargin {args.run.__name__}"), args)
-    except (InputError, ModelError, StateError) as error:
+    except JobError as error:
         raise SystemExit(f"pairmargin: {error}") from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

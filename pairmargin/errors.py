@@ -1,13 +1,21 @@
 """The errors that jobs raise on purpose."""
 
 
-class InputError(ValueError):
+class JobError(ValueError):
+    """A problem that the user of a job can put right."""
+
+
+class InputError(JobError):
     """The input lacks a column, has one of the wrong type, or holds no rows a job can use."""
 
 
-class ModelError(ValueError):
+class ModelError(JobError):
     """A model is missing, damaged or of the wrong width."""
 
 
-class StateError(ValueError):
+class SettingsError(JobError):
+    """A setting is out of range, or does not go with the others."""
+
+
+class StateError(JobError):
     """Saved progress belongs to a different run and cannot be resumed."""

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairmargin.errors import SettingsError
 from pairmargin.functions.sql_text import double, quoted
 
 DEFAULT_SEED = 42
@@ -28,7 +29,7 @@ def _ticket(key: Column, seed: int, purpose: str) -> Column:
 def is_training(key: Column, share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """Whether a key falls on the training side of a split. Rows with one key stay together."""
     if not 0 <= share <= 1:
-        raise ValueError(f"the training share must be between 0 and 1, not {share}")
+        raise SettingsError(f"the training share must be between 0 and 1, not {share}")
     if share == 1:
         return F.lit(True)
     return _ticket(key, seed, "split") < f"{int(share * 2**32):08x}"

@@ -17,11 +17,11 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairmargin.frames import with_computed
 from pairmargin.functions import checks
 from pairmargin.functions.scores import dense_score, predicted_class
 from pairmargin.functions.vectors import row_lengths
 from pairmargin.model import Model
-from pairmargin.operators.scoring import with_computed
 from pairmargin.sources.models import load_classifier, save_model
 from pairmargin.training.fit import fit
 from pairmargin.training.settings import Fit, TrainingSettings

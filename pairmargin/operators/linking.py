@@ -9,6 +9,7 @@ from pairmargin.functions.checks import is_sound_vector
 from pairmargin.model import Model
 from pairmargin.operators.lookup import lookup
 from pairmargin.operators.scoring import with_score
+from pairmargin.sources.folders import materialize
 
 
 def link_pairs(pairs: DataFrame, entities: DataFrame, d: int) -> DataFrame:
@@ -50,4 +51,5 @@ def score_distinct_pairs(judgments: DataFrame, entities: DataFrame, model: Model
     pairs = judgments.groupBy("left_id", "right_id").agg(
         F.count_distinct("judgment_id").alias("n_judgments")
     )
-    return with_score(packed_pairs(pairs, entities, model.d), model).drop("features")
+    packed = packed_pairs(materialize(pairs), entities, model.d)
+    return with_score(packed, model).drop("features")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from pairmargin.session import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -56,7 +58,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
     There are at most four per shuffle partition, whatever the size of ``rows``.
     """
-    pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = 4 * shuffle_partitions(rows.sparkSession)
     rows_per_piece = rows.count() // pieces + 1
     counts = rows.groupBy(F.col(key).alias("_hot")).count()
     return counts.where(F.col("count") > rows_per_piece).select(

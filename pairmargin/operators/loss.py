@@ -1,21 +1,15 @@
-"""The hinge loss of given models on usable rows, and its gradient."""
+"""The hinge loss of a given model, row by row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairmargin.frames import local_frame
 from pairmargin.functions.scores import hinge, violates
 from pairmargin.model import Model
 from pairmargin.operators.scoring import with_score
-from pairmargin.operators.tree_sum import tree_sum
-from pairmargin.training.dataset import labeled_blocks
-from pairmargin.training.probes import HingeSums, Probes, Target, sum_blocks, totals_shape
 
 
 def with_loss(rows: DataFrame, model: Model) -> DataFrame:
@@ -36,27 +30,3 @@ def largest_losses(
     place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("loss"), key))
     ranked = distinct.select(*by, place.alias("place"), key, "label", "score", "loss")
     return ranked.where(F.col("place") <= top)
-
-
-def total_sums(rows: DataFrame, model: Model) -> np.ndarray:
-    """The totals of one training pass, flat as ``HingeSums.from_array`` reads them."""
-    d, requests = model.d, [(Target(), Probes(model.params[None, :]))]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum_blocks(labeled_blocks(batches, d), requests)
-
-    rows = rows.select("label", "features")
-    return tree_sum(rows, sum_partition, totals_shape(requests), rows.rdd.getNumPartitions())[0]
-
-
-def mean_gradient(rows: DataFrame, model: Model) -> DataFrame:
-    """The gradient of the mean hinge loss per parameter, without and with violator decay."""
-    sums = HingeSums.from_array(total_sums(rows, model))
-    share, gradient = sums.violator_share, sums.gradient
-    decayed = gradient + share * np.append(model.weights, 0.0)
-    records = (
-        {"param": param, "gradient": plain, "decay_gradient": with_decay, "violator_share": share}
-        for param, (plain, with_decay) in enumerate(zip(gradient, decayed))
-    )
-    schema = "param int, gradient double, decay_gradient double, violator_share double"
-    return local_frame(rows.sparkSession, records if sums.n_rows else [], schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pairmargin.functions.blocks import as_matrix, project
 from pairmargin.model import Model
 from pairmargin.operators.lookup import lookup
+from pairmargin.session import shuffle_partitions
 from pairmargin.sources.folders import materialize
 
 TILE_ROWS = 8192
@@ -80,7 +81,7 @@ def best_in_cells(seekers: DataFrame, candidates: DataFrame, model: Model, top:
         return pa.concat_tables(matches).combine_chunks()
 
     # The work is in the products, not the bytes, so Spark must not merge small partitions.
-    partitions = 4 * int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = 4 * shuffle_partitions(seekers.sparkSession)
     bundles = tiled.repartition(min(partitions, n_bundles), "bundle").groupBy("bundle")
     return with_places(bundles.applyInArrow(match_bundle, MATCH_SCHEMA), top)
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairmargin.frames import with_computed
 from pairmargin.functions import checks, scores, vectors
 from pairmargin.functions.blocks import NARROW_WIDTH
 from pairmargin.functions.sql_text import double, double_array
@@ -15,16 +16,6 @@ from pairmargin.operators.lookup import lookup
 from pairmargin.sources.models import is_sound_model
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
-
-    Spark copies a plain column's expression into every filter that mentions it. A few copies of a
-    score make the generated method too large for the JIT compiler, which slows it many times over.
-    Exploding a one-element array keeps such filters above the column; all others still pass.
-    """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
 def with_score(rows: DataFrame, model: Model) -> DataFrame:
     """Add the raw ``score`` of sound ``features``: single vectors, packed pairs or sparse ones."""
     is_sparse = rows.schema["features"].dataType.typeName() == "struct"

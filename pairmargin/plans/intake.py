@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmargin.functions.checks import signed_label
 from pairmargin.operators.preparation import status_shares, with_status
-from pairmargin.sources.folders import write_table
+from pairmargin.sources.quarantine import write_with_quarantine
 from pairmargin.sources.tables import VECTOR_LINES, require_columns
 from pairmargin.sources.text import parse_lines
 
 
-def with_outcome_folder(rows: DataFrame, accepted: Column) -> DataFrame:
-    """Add ``outcome``, the partition column that parts accepted rows from quarantined ones."""
-    return rows.withColumn("outcome", F.when(accepted, "accepted").otherwise("quarantined"))
-
-
-def write_with_quarantine(rows: DataFrame, accepted: Column, path: str) -> DataFrame:
-    """Write two tables in one scan, ``outcome=accepted`` and ``outcome=quarantined``.
-
-    Every row is in exactly one of them, and a rerun replaces both. Returns all rows as stored.
-    """
-    return write_table(with_outcome_folder(rows, accepted), path, partition_by=["outcome"])
-
-
 def validate(rows: DataFrame, output: str, d: int, pairs: bool = False) -> DataFrame:
     """Sort labelled vectors into ``<output>/vectors``, and count each feed's rows by status.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pairmargin.functions.vectors import is_pair
 from pairmargin.operators.scoring import classify
-from pairmargin.plans.intake import write_with_quarantine
 from pairmargin.sources.models import load_classifier
+from pairmargin.sources.quarantine import write_with_quarantine
 from pairmargin.sources.tables import LABELED_PAIRS, Table
 
 

@@ -17,6 +17,7 @@ from pairmargin.queries.inputs import (
 from pairmargin.sources.folders import new_folder
 from pairmargin.sources.models import export_models
 from pairmargin.sources.tables import LABELED_VECTORS, STORED_MODELS
+from pairmargin.training.gradient import mean_gradient
 from pairmargin.training.settings import TrainingSettings
 
 _LIVE_SCORES = f"""(
@@ -62,13 +63,13 @@ FROM {sql.USABLE_PAIRS}, {sql.model("pair_live")}"""
 def gradient_quadratic(spark: SparkSession, folder: str) -> DataFrame:
     """The direction in which the single vectors push the live model, without and with decay."""
     model = stored_model(spark, folder, "quad_live")
-    return loss.mean_gradient(usable_vectors(spark, folder), model)
+    return mean_gradient(usable_vectors(spark, folder), model)
 
 
 def gradient_bilinear(spark: SparkSession, folder: str) -> DataFrame:
     """The direction in which the packed pairs push the live pair model, without and with decay."""
     model = stored_model(spark, folder, "pair_live")
-    return loss.mean_gradient(usable_pairs(spark, folder), model)
+    return mean_gradient(usable_pairs(spark, folder), model)
 
 
 def _gradient_sql(rows: str, model_name: str) -> str:

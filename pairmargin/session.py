@@ -1,7 +1,8 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Starting a Spark session, and asking one about itself. The library works in any session."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,3 +24,12 @@ def build_session(
     """Start a session, leaving master, memory and partition counts to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

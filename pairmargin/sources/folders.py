@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pairmargin.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -53,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pairmargin-"))
     return context.getCheckpointDir()
@@ -85,3 +88,13 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     file_system, located = _locate(spark, path)
     file_system.deleteOnExit(located)
     return stored
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a ``with`` block, as an endless job needs."""
+    path = new_folder(frame.sparkSession, "scratch")
+    try:
+        yield write_table(frame, path)
+    finally:
+        remove_own(frame.sparkSession, path)

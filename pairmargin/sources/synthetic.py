@@ -12,6 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairmargin.errors import SettingsError
+from pairmargin.frames import with_computed
 from pairmargin.functions import draws
 from pairmargin.functions.vectors import pack_pair
 
@@ -47,7 +49,7 @@ def _two_classes(
 ) -> DataFrame:
     """``(id, label, features)`` with ``n_rows // 2`` rows per class, the positive ones first."""
     if n_rows < 0 or d < 1:
-        raise ValueError(f"cannot generate {n_rows} rows of {d} features")
+        raise SettingsError(f"cannot generate {n_rows} rows of {d} features")
     half, cores = n_rows // 2, spark.sparkContext.defaultParallelism
     partitions = max(cores // 2, half * d // _VALUES_PER_PARTITION, 1)
     uniforms = {f"draw_{i}": draws.uniform(seed, F.col("id"), F.lit(i)) for i in range(d)}
@@ -55,8 +57,7 @@ def _two_classes(
     def one_class(first_id: int, label: float, feature: Callable[[str], Column]) -> DataFrame:
         ids = spark.range(first_id, first_id + half, numPartitions=partitions)
         features = F.array(*map(feature, uniforms))
-        return ids.withColumns(uniforms).select(
-            "id", F.lit(label).alias("label"), features.alias("features")
-        )
+        rows = with_computed(ids.withColumns(uniforms), "features", features)
+        return rows.select("id", F.lit(label).alias("label"), "features")
 
     return one_class(0, 1.0, positive).unionByName(one_class(half, -1.0, negative))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pairmargin.errors import InputError
+from pairmargin.frames import with_computed
 from pairmargin.functions.vectors import assemble
 
 
@@ -52,7 +53,7 @@ class Table:
         require_columns(stored, self.schema)
         rows = stored.select(*StructType.fromDDL(self.schema).names)
         if self.feature_columns:
-            return rows.withColumn("features", assemble(self.feature_columns))
+            return with_computed(rows, "features", assemble(self.feature_columns))
         return rows
 
     def load(self, spark: SparkSession, folder: str) -> DataFrame:

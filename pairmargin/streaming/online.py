@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pairmargin.frames import collect_at_most, local_frame
 from pairmargin.functions.dates import utc_week, week_start
 from pairmargin.model import Model
-from pairmargin.operators.loss import total_sums
 from pairmargin.operators.preparation import usable_rows
 from pairmargin.sources.folders import read_table, write_table
 from pairmargin.sources.models import save_models
@@ -27,6 +26,7 @@ from pairmargin.sources.versions import Versions
 from pairmargin.streaming import runner
 from pairmargin.streaming.runner import StreamOptions
 from pairmargin.training.descent import take_step
+from pairmargin.training.gradient import total_sums
 from pairmargin.training.probes import HingeSums
 from pairmargin.training.settings import TrainingSettings
 

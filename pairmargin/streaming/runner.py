@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pairmargin.session import is_local
 from pairmargin.sources import folders
 from pairmargin.sources.tables import Table
 
@@ -86,10 +87,14 @@ def start(
     """Start a job, or resume it from the checkpoint in its output folder."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every partition opens its own stores, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
         for name in unset:

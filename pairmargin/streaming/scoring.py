@@ -12,9 +12,9 @@ from pairmargin.frames import cached
 from pairmargin.model import Classifier, Model
 from pairmargin.operators.linking import entities_named_in, link_pairs
 from pairmargin.operators.scoring import classify, with_score
-from pairmargin.plans.intake import with_outcome_folder
-from pairmargin.sources.folders import read_table
+from pairmargin.sources.folders import read_table, temporary_table
 from pairmargin.sources.models import ModelRegistry, load_classifier, named_model
+from pairmargin.sources.quarantine import append_with_quarantine
 from pairmargin.sources.tables import LABELED_VECTORS, PAIR_JUDGMENTS
 from pairmargin.sources.versions import Versions
 from pairmargin.streaming.runner import StreamOptions, arrivals, once_per_key, start
@@ -51,8 +51,7 @@ def predict_stream(
     # Scoring comes first, so that scores are shuffled rather than vectors.
     results = _predictions(arrivals(spark, LABELED_VECTORS, input_path, options), classifier)
     results = once_per_key(results, "vector_id", options).select(*results.columns)
-    writer = with_outcome_folder(results, F.col("reason").isNull()).writeStream.format("parquet")
-    writer = writer.partitionBy("outcome").option("path", f"{output}/predictions")
+    writer = append_with_quarantine(results, F.col("reason").isNull(), f"{output}/predictions")
     return start(spark, writer, output, options)
 
 
@@ -108,8 +107,9 @@ def score_pair_stream(
     """
     spark, results = entities.sparkSession, pair_scores(entities.sparkSession, output)
 
-    def score_batch(pairs: DataFrame, batch_id: int) -> None:
-        with cached(pairs), cached(entities_named_in(pairs, entities)) as named:
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        # The lookups read the pairs several times, but their stateful plan must run only once.
+        with temporary_table(batch) as pairs, cached(entities_named_in(pairs, entities)) as named:
             scored = with_score(link_pairs(pairs, named, model.d), model)
             status = F.coalesce("fault", F.lit("scored")).alias("status")
             results.write(scored.select("judgment_id", status, "score"), batch_id)

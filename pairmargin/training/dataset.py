@@ -227,13 +227,14 @@ class TrainingSet:
         return d
 
     def _spread(self) -> None:
-        """Deal the blocks out again if one partition would hold up every pass."""
-        cores = self._blocks.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, self.count() * self.d // _MIN_VALUES_PER_TASK)
+        """Deal the blocks out again if one large partition, or many tiny ones, slow every pass."""
+        cores, n_rows = self._blocks.sparkSession.sparkContext.defaultParallelism, self.count()
+        worthwhile = max(1, n_rows * self.d // _MIN_VALUES_PER_TASK)
         heaviest = max((stratum.rows_in_partition for stratum in self._strata), default=0)
-        if heaviest * tasks <= 2 * self.count():
+        lopsided = heaviest * min(cores, worthwhile) > 2 * n_rows
+        if not lopsided and self._partitions <= 2 * max(cores, worthwhile):
             return
-        uneven, self._partitions = self._blocks, max(tasks, self._partitions)
+        uneven, self._partitions = self._blocks, min(worthwhile, max(cores, self._partitions))
         self._blocks = uneven.repartition(self._partitions).persist()
         try:
             self._blocks.count()

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pairmargin.errors import InputError, ModelError
+from pairmargin.errors import InputError, ModelError, SettingsError
 from pairmargin.model import Model
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.descent import descend
@@ -61,7 +61,7 @@ def _solver(data: TrainingSet, run: Run) -> Solver:
     if not data.count(run.target):
         raise InputError("there are no usable training rows")
     if run.settings.draws_batches and data.seed is None:
-        raise ValueError("random batches need a training set with a seed")
+        raise SettingsError("random batches need a training set with a seed")
     start = run.start or Model.zeros(data.d)
     if start.d != data.d:
         raise ModelError(f"the starting model has width {start.d}, not {data.d}")

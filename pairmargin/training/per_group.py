@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pairmargin.errors import SettingsError
 from pairmargin.frames import collect_at_most, local_frame, union_all
 from pairmargin.model import Model
 from pairmargin.operators.lookup import lookup
+from pairmargin.session import shuffle_partitions
 from pairmargin.sources.folders import materialize
 from pairmargin.training.dataset import TrainingSet, labeled_blocks
 from pairmargin.training.descent import descend
@@ -34,7 +36,7 @@ _FITTED = "n_rows bigint, d int, weights array<double>, intercept double, object
 def fit_per_group(rows: DataFrame, by: str, d: int, settings: TrainingSettings) -> DataFrame:
     """Train by full-batch descent on each group's usable rows alone. Null is a group too."""
     if settings.solver != "gd" or settings.draws_batches:
-        raise ValueError("models per group are trained by full-batch gradient descent")
+        raise SettingsError("models per group are trained by full-batch gradient descent")
     rows = rows.select(by, F.col("label").cast("double"), "features")
     schema = f"{by} {rows.schema[by].dataType.simpleString()}, {_FITTED}"
     sizes = rows.groupBy(by).count()
@@ -71,7 +73,7 @@ def _fit_in_tasks(
         return pa.Table.from_pylist([record], arrow_schema)
 
     # The work is in the steps, not the bytes, so Spark must not merge small partitions.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.repartition(partitions, by).groupBy(by).applyInArrow(fit_group, schema)
 
 

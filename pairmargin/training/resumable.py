@@ -8,7 +8,7 @@ from dataclasses import asdict, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from pairmargin.errors import InputError, StateError
+from pairmargin.errors import InputError, SettingsError, StateError
 from pairmargin.frames import local_frame
 from pairmargin.model import Model
 from pairmargin.sources.versions import Versions
@@ -35,7 +35,7 @@ def fit_resumably(
     that step. A state saved with other settings, or for another number of rows, is refused.
     """
     if settings.solver != "gd":
-        raise ValueError("only the gd solver can be resumed")
+        raise SettingsError("only the gd solver can be resumed")
     spark = rows.sparkSession
     states = Versions(spark, state_path, _STATE)
     with TrainingSet(rows, d, seed=settings.seed if settings.draws_batches else None) as data:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pairmargin.errors import SettingsError
 from pairmargin.model import Model
 
 SOLVERS = ("lbfgs", "gd")
@@ -40,16 +41,16 @@ class TrainingSettings:
 
     def __post_init__(self) -> None:
         if self.solver not in SOLVERS:
-            raise ValueError(f"solver must be one of {SOLVERS}, not {self.solver!r}")
+            raise SettingsError(f"solver must be one of {SOLVERS}, not {self.solver!r}")
         for name in ("max_iter", "reg_param", "gap_tol", "step_tol"):
             if not getattr(self, name) >= 0:
-                raise ValueError(f"{name} must not be negative")
+                raise SettingsError(f"{name} must not be negative")
         if not self.step_size > 0:
-            raise ValueError("step_size must be positive")
+            raise SettingsError("step_size must be positive")
         if not 0 < self.batch_fraction <= 1:
-            raise ValueError("batch_fraction must be above 0 and at most 1")
+            raise SettingsError("batch_fraction must be above 0 and at most 1")
         if self.draws_batches and self.solver != "gd":
-            raise ValueError("only the gd solver can train on random batches")
+            raise SettingsError("only the gd solver can train on random batches")
 
     @property
     def draws_batches(self) -> bool:

@@ -69,10 +69,10 @@ LINES = [
     (None, None),
     (" \t\r", None),
     ("  # 1 1:1", None),
-    ("﻿1 1:1", "bad_syntax"),
-    ("1 1:−1", "bad_syntax"),
-    ("1 1:1", "bad_syntax"),
-    ("1 ٣:1", "bad_syntax"),
+    ("\N{BYTE ORDER MARK}1 1:1", "bad_syntax"),
+    ("1 1:\N{MINUS SIGN}1", "bad_syntax"),
+    ("1\N{NO-BREAK SPACE}1:1", "bad_syntax"),
+    ("1 \N{ARABIC-INDIC DIGIT THREE}:1", "bad_syntax"),
     ("1 1:0,5", "bad_syntax"),
     ("1 1:", "bad_syntax"),
     ("1 1:1:1", "bad_syntax"),

@@ -141,3 +141,20 @@ def test_of_equally_good_strengths_the_largest_is_chosen_and_saved(spark, tmp_pa
     (chosen,) = results.where("chosen").collect()
     assert chosen.reg_param == 1
     assert load_classifier(spark, str(tmp_path)).model == Model(chosen.weights, chosen.intercept)
+
+
+@pytest.mark.parametrize(
+    "line, result",
+    [
+        ("generate --rows 10 --pairs", "vectors"),
+        ("resume --input {labeled_vectors} --features 5 --max-iter 2", "model"),
+        ("fit-per-group --input {labeled_vectors} --features 5 --by source_id", "models"),
+        ("refresh --models {stored_models} --name quad_next --input {labeled_vectors}", "model"),
+        ("merge-labels --scores {score_log} --labels {late_labels}", "merges/*"),
+        ("stream-confusion --input {score_log} --threshold 0.5", "current/merges/*"),
+        ("query --name pair_split --tables {labeled_pairs}/..", "result"),
+    ],
+)
+def test_other_commands_write_their_results(run, read, line, result):
+    run(f"{line} --output {{out}}")
+    assert not read(result).isEmpty()

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairmargin import Classifier, Model, ModelError, Scaler, TrainingSettings
+from pairmargin import Classifier, Model, ModelError, Scaler, SettingsError, TrainingSettings
 from pairmargin.functions.blocks import cut_blocks, open_block
 from tests import awkward
 
@@ -45,7 +45,7 @@ def test_a_scaler_must_fit_its_model():
     ],
 )
 def test_senseless_settings_are_refused(wrong):
-    with pytest.raises(ValueError):
+    with pytest.raises(SettingsError):
         TrainingSettings(**wrong)
 
 

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairmargin import InputError, Model, ModelError, StateError, TrainingSettings
-from pairmargin.operators import loss, tree_sum
+from pairmargin.operators import tree_sum
 from pairmargin.training import dataset, per_group
 from pairmargin.training import fit as fitting
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.fit import Run, fit, fit_runs
+from pairmargin.training.gradient import mean_gradient
 from pairmargin.training.probes import Target
 from pairmargin.training.resumable import fit_resumably
 from tests.brute import Examples
@@ -35,7 +36,7 @@ DESCENT = TrainingSettings("gd", max_iter=30, step_size=0.2, violator_decay=True
     ],
 )
 def test_gradient_by_hand(spark, rows, plain, decayed):
-    result = sorted(loss.mean_gradient(spark.createDataFrame(rows, ROWS), MODEL).collect())
+    result = sorted(mean_gradient(spark.createDataFrame(rows, ROWS), MODEL).collect())
     assert [(row.gradient, row.decay_gradient) for row in result] == list(zip(plain, decayed))
 
 
