@@ -10,11 +10,14 @@ better map. Two scans are usually enough.
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pairmargin.functions.checks import is_positive, outcome_sign
 from pairmargin.operators.lookup import lookup
@@ -24,24 +27,32 @@ _BINS_PER_DOUBLING = 32
 _MAX_SCANS = 12
 _MAX_NEWTON_STEPS = 100
 _STEP_LENGTHS = 4.0 ** np.arange(-8, 2)
-_MAP = ("slope", "bias", "pivot", "floor")
+_MAP_TYPE = "struct<slope: double, bias: double, pivot: double, floor: double>"
 
 _log = logging.getLogger(__name__)
 
 
+class _Map(NamedTuple):
+    """A logit's line, the score at which it crosses 0, and a floor under any map's loss."""
+
+    slope: float
+    bias: float
+    pivot: float
+    floor: float
+
+
 def calibrate(scored: DataFrame, by: str, tolerance: float = 1e-4) -> DataFrame:
     """For each group with both classes, ``slope`` and ``bias`` of the logit, and its ``log_loss``.
 
     The loss is within ``tolerance`` of the lowest that any such map approaches.
     """
     scored = scored.select(by, "score", outcome_sign(F.col("label")).alias("sign"))
-    mapped = scored.withColumns({name: F.lit(0.0) for name in _MAP})
+    mapped = scored.withColumns({name: F.lit(0.0) for name in _Map._fields})
     for _ in range(_MAX_SCANS):
         maps = materialize(_measure_and_refit(mapped, by))
         if maps.where(F.col("log_loss") - F.col("floor") > tolerance).isEmpty():
             break
-        proposed = maps.select(by, *(F.col(f"next_{name}").alias(name) for name in _MAP))
-        mapped = lookup(scored, proposed, by)
+        mapped = lookup(scored, maps.select(by, "refit.*"), by)
     else:
         _log.warning("calibration is not proven to be within %g of the best loss", tolerance)
     return maps.select(by, "n_pos", "n_neg", "slope", "bias", "log_loss")
@@ -65,14 +76,14 @@ def reliability(rows: DataFrame, by: str, bands: int = 10) -> DataFrame:
 
 
 def _measure_and_refit(mapped: DataFrame, by: str) -> DataFrame:
-    """Per group: the exact loss of its current map, and the ``next_`` map from the same scan."""
+    """Per group: the exact ``log_loss`` of its current map, and a ``refit`` from the same scan."""
     score = F.col("score")
     offset = score - F.col("pivot")
     margin = F.col("sign") * (F.col("slope") * score + F.col("bias"))
     loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
     level = F.floor(_BINS_PER_DOUBLING * F.log2(F.abs(offset)))
     bins = (
-        mapped.groupBy(by, *_MAP, "sign", (offset > 0).alias("side"), level.alias("level"))
+        mapped.groupBy(by, *_Map._fields, "sign", (offset > 0).alias("side"), level.alias("level"))
         .agg(
             F.count("*").alias("n_rows"),
             F.sum(loss).alias("loss"),
@@ -81,54 +92,62 @@ def _measure_and_refit(mapped: DataFrame, by: str) -> DataFrame:
         )
         .drop("side", "level")
     )
+    current = mapped.select(by, *_Map._fields)
+    added = f"n_pos bigint, n_neg bigint, log_loss double, refit {_MAP_TYPE}"
+    schema = StructType([*current.schema, *StructType.fromDDL(added)])
+    arrow_schema = to_arrow_schema(schema)
 
     def refit(group: pa.Table) -> pa.Table:
         scores, signs, counts = (group[name].to_numpy() for name in ("score", "sign", "n_rows"))
-        n_pos, n_neg = counts[signs > 0].sum(), counts[signs < 0].sum()
-        has_both = bool(n_pos and n_neg)
+        if signs.min() == signs.max():
+            return arrow_schema.empty_table()
         with np.errstate(all="ignore"):
-            proposed = _fit_bins(scores, signs, counts / counts.sum()) if has_both else (0.0,) * 4
-        result = group.select([by, *_MAP]).slice(0, 1)
-        added = {"n_pos": n_pos, "n_neg": n_neg}
-        added["log_loss"] = group["loss"].to_numpy().sum() / counts.sum()
-        added.update({f"next_{name}": value for name, value in zip(_MAP, proposed)})
-        for name, value in added.items():
-            result = result.append_column(name, pa.array([value]))
-        return result.slice(0, int(has_both))
-
-    schema = mapped.select(by, *_MAP).schema.toDDL()
-    schema += ", n_pos bigint, n_neg bigint, log_loss double"
-    schema += "".join(f", next_{name} double" for name in _MAP)
+            best = _fit_bins(scores, signs, counts / counts.sum())
+        record = {
+            **group.slice(0, 1).to_pylist()[0],
+            "n_pos": counts[signs > 0].sum(),
+            "n_neg": counts[signs < 0].sum(),
+            "log_loss": group["loss"].to_numpy().sum() / counts.sum(),
+            "refit": best._asdict(),
+        }
+        return pa.Table.from_pylist([record], arrow_schema)
+
     return bins.groupBy(by).applyInArrow(refit, schema)
 
 
-def _fit_bins(scores: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> tuple[float, ...]:
-    """Slope, bias, midpoint and loss of the best map for weighted points, by Newton's method."""
+def _fit_bins(scores: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> _Map:
+    """The best map for weighted points, by Newton's method on a line through their median."""
     order = np.argsort(scores)
     median = scores[order[np.searchsorted(np.cumsum(shares[order]), 0.5)]]
     offsets = scores - median
 
-    def loss(line: tuple[float, float]) -> float:
-        value = shares @ np.logaddexp(0, -signs * (line[0] * offsets + line[1]))
+    def margins(line: np.ndarray) -> np.ndarray:
+        return signs * (line[0] * offsets + line[1])
+
+    def loss(line: np.ndarray) -> float:
+        value = shares @ np.logaddexp(0, -margins(line))
         return np.inf if np.isnan(value) else value
 
     # Steps are tiny while an outlier is undecided, so start at the best order of magnitude.
     prior = np.log(shares[signs > 0].sum() / shares[signs < 0].sum())
     slopes = 4.0 ** np.unique(np.floor(-np.log2(np.abs(offsets[offsets != 0])) / 2))
-    line = min(((slope, prior) for slope in (0.0, *slopes, *-slopes)), key=loss)
+    line = min((np.array([slope, prior]) for slope in (0.0, *slopes, *-slopes)), key=loss)
     for _ in range(_MAX_NEWTON_STEPS):
-        miss = 1 / (1 + np.exp(signs * (line[0] * offsets + line[1])))
-        pull, curvature = shares * signs * miss, shares * miss * (1 - miss)
-        centre = curvature @ offsets / curvature.sum()
-        spread = np.sqrt(curvature) * (offsets - centre)
-        unit = np.abs(spread).max()
-        torque = pull @ (offsets - centre) / unit
-        turn = torque / np.square(spread / unit).sum() / unit if unit else 0.0
-        shift = pull.sum() / curvature.sum() - turn * centre
-        better = min(((line[0] + t * turn, line[1] + t * shift) for t in _STEP_LENGTHS), key=loss)
+        miss = 1 / (1 + np.exp(margins(line)))
+        step = _newton_step(offsets, shares * signs * miss, shares * miss * (1 - miss))
+        better = min(line + np.outer(_STEP_LENGTHS, step), key=loss)
         if not loss(better) < loss(line) - 1e-12:
             break
         line = better
     slope, level = line
     pivot = np.clip(median - level / slope, scores.min(), scores.max()) if slope else median
-    return float(slope), float(level - slope * median), float(pivot), float(loss(line))
+    return _Map(slope, level - slope * median, pivot, loss(line))
+
+
+def _newton_step(offsets: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The change of slope and level. About the centre of curvature the two are independent."""
+    centre = curvature @ offsets / curvature.sum()
+    # hypot sums the squares without overflow.
+    spread = np.hypot.reduce(np.sqrt(curvature) * (offsets - centre))
+    turn = pull @ (offsets - centre) / spread / spread if spread else 0.0
+    return np.array([turn, pull.sum() / curvature.sum() - turn * centre])

@@ -112,6 +112,7 @@ def strongest_terms(rows: DataFrame, model: Model, key: str, top: int = 3) -> Da
     """For each distinct sound single vector, the ``top`` terms of its score by absolute value.
 
     There is one term per pair of features ``i <= j``; ties go to the smaller ``i``, then ``j``.
+    The terms are spelled out in the plan, which suits narrow models.
     """
     matrix, d = model.matrix, model.d
     terms = []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmargin.frames import cached
+from pairmargin.frames import cached, collect_at_most
 from pairmargin.functions.blocks import as_matrix
 from pairmargin.functions.draws import DEFAULT_SEED, uniform
 from pairmargin.model import Model
@@ -36,7 +36,7 @@ MIN_CELL_ROWS = 2048
 _MAX_CELLS = 2**16
 _PANEL_SIZE = 512
 _SAMPLE_PER_CELL = 128
-_CLUSTERING_PASSES = 4
+_CLUSTERING_PASSES = 3
 _SCORES_AT_ONCE = 2**20
 
 
@@ -111,13 +111,13 @@ def _cluster(sample: DataFrame, n_cells: int, panel: Entities, model: Model, top
         seeds = sample.orderBy(F.xxhash64("entity_id")).limit(n_cells).toArrow()
         centres = as_matrix(seeds["features"]).astype(np.float64)
         cells = _Cells(centres, queries.T @ queries / len(queries), np.array(model.matrix))
-        for passes_left in reversed(range(_CLUSTERING_PASSES)):
+        for _ in range(_CLUSTERING_PASSES):
             totals = _cell_totals(sample, cells, partitions)
-            sizes = totals[:, -1]
-            kept = sizes >= min(top + 1, sizes.max())
-            centres = totals[kept, :-1] / sizes[kept, None] if passes_left else cells.centres[kept]
-            cells = cells._replace(centres=centres if sizes.max() > top else centres[:1])
-    return cells
+            totals = totals[totals[:, -1] > 0]
+            cells = cells._replace(centres=totals[:, :-1] / totals[:, -1:])
+        filled = _cell_totals(sample, cells, partitions)[:, -1] > top
+    # The members of a dropped cell move to others, which can only grow.
+    return cells._replace(centres=cells.centres[filled] if filled.any() else cells.centres[:1])
 
 
 def _cell_totals(sample: DataFrame, cells: _Cells, partitions: int) -> np.ndarray:
@@ -140,14 +140,16 @@ def _depth_needed(
     """How many cells each seeker must visit for the panel to meet ``recall`` of its partners."""
 
     def match_panel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        appeal = panel.vectors @ cells.matrix @ cells.centres.T
-        depths = np.argsort(np.argsort(-appeal)).astype(np.int32) + 1
         for batch in batches:
-            ids, vectors = candidates = _by_id(batch)
+            candidates = _by_id(batch)
             matches = best_in_tile(panel, candidates, cells.matrix, 0.0, top)
-            seeker = np.searchsorted(panel.ids, matches["left_id"])
-            home = cells.home(vectors[np.searchsorted(ids, matches["right_id"])])
-            yield from matches.append_column("depth", pa.array(depths[seeker, home])).to_batches()
-
-    partners = with_places(entities.mapInArrow(match_panel, f"{MATCH_SCHEMA}, depth int"), top)
-    return partners.agg(F.percentile_approx("depth", recall)).first()[0]
+            matched = candidates.vectors[candidates.ids.searchsorted(matches["right_id"])]
+            yield from matches.append_column("home", pa.array(cells.home(matched))).to_batches()
+
+    matches = entities.mapInArrow(match_panel, f"{MATCH_SCHEMA}, home bigint")
+    homes = with_places(matches, top).groupBy("left_id").agg(F.collect_list("home"))
+    depths = []
+    for seeker, partner_homes in collect_at_most(homes, len(panel.ids), "panel members"):
+        appeal = panel.vectors[panel.ids.searchsorted(seeker)] @ cells.matrix @ cells.centres.T
+        depths += [np.count_nonzero(appeal > appeal[home]) + 1 for home in partner_homes]
+    return int(np.quantile(depths, recall, method="higher"))

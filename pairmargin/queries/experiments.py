@@ -47,13 +47,6 @@ def train_evaluate_synthetic(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("n_rows", "n_train", "n_test", *_MODEL, *_METRICS)
 
 
-def train_evaluate_synthetic_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The acceptance run on generated count pairs, which exercises pair mode and heavy ties."""
-    n_rows = tables.LABELED_VECTORS.load(spark, folder).count()
-    report = acceptance_run(spark, new_folder(spark, "acceptance"), n_rows, WIDTH, pairs=True)
-    return report.select("n_rows", "n_train", "n_test", *_MODEL, *_METRICS)
-
-
 def train_evaluate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The main job on packed pairs: it learns how their two halves interact."""
     report = _report(spark, folder, tables.LABELED_PAIRS, d=WIDTH)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from pairmargin.sources.tables import LATE_LABELS, SCORE_LOG
 from pairmargin.streaming import runner
 from pairmargin.streaming.runner import StreamOptions
 
+_REPORT = ("feedback_id", "label", "labeled_at")
 _MATCH = "feedback_id bigint, request_id bigint, score double, label double, prediction double"
 
 
@@ -34,28 +37,50 @@ def join_labels(
     scores = scores.where(is_finite(F.col("score"))).select("request_id", "scored_at", "score")
     scores = runner.once_per_key(scores, "request_id", options)
     reports = runner.arrivals(spark, LATE_LABELS, labels_path, options)
-    reports = reports.where(is_finite(F.col("label"))).withColumnRenamed("request_id", "about")
+    reports = _bundled(reports.where(is_finite(F.col("label")) & F.col("labeled_at").isNotNull()))
 
-    scored_at = F.unix_micros("scored_at")
-    deadline = scored_at + within // timedelta(microseconds=1)
-    matches = F.col("about") == F.col("request_id")
-    matches &= F.unix_micros("labeled_at").between(scored_at, deadline)
+    same_request = F.col("about") == F.col("request_id")
     if options.forget_after:
         reports = runner.with_delivery_time(reports, "reported_at", options.forget_after)
         delivered_at, horizon = F.col("delivered_at"), F.expr(f"INTERVAL '{options.forget_after}'")
-        matches &= F.col("reported_at").between(delivered_at - horizon, delivered_at + horizon)
-
-    joined = scores.join(reports, matches).select(
-        "feedback_id",
-        "request_id",
-        "score",
-        outcome_sign(F.col("label")).alias("label"),
-        predicted_class(F.col("score")).alias("prediction"),
+        same_request &= F.col("reported_at").between(delivered_at - horizon, delivered_at + horizon)
+
+    delay = F.unix_micros("labeled_at") - F.unix_micros("scored_at")
+    matches = (
+        scores.join(reports, same_request)
+        .repartition("feedback_id")
+        .select("request_id", "scored_at", "score", F.inline(F.arrays_zip(*_REPORT)))
+        .where(delay.between(0, within // timedelta(microseconds=1)))
+        .select(
+            "feedback_id",
+            "request_id",
+            "score",
+            outcome_sign(F.col("label")).alias("label"),
+            predicted_class(F.col("score")).alias("prediction"),
+        )
     )
-    writer = joined.writeStream.format("parquet").option("path", f"{output}/matches")
+    writer = matches.writeStream.format("parquet").option("path", f"{output}/matches")
     return runner.start(spark, writer, output, options)
 
 
+def _bundled(reports: DataFrame) -> DataFrame:
+    """The reports ``about`` each request in an Arrow batch, as one row of arrays.
+
+    All of a request's reports meet its score in one task. A flood of them passes through that task
+    and its state as a few bundles, which are spread out again before they are unpacked.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            requests = pa.table(batch).group_by("request_id", use_threads=False)
+            bundles = requests.aggregate([(name, "list") for name in _REPORT])
+            yield from bundles.rename_columns(["about", *_REPORT]).to_batches()
+
+    arrays = (F.array(name).alias(name) for name in _REPORT)
+    schema = reports.select(F.col("request_id").alias("about"), *arrays).schema
+    return reports.mapInArrow(bundle, schema)
+
+
 def read_matches(spark: SparkSession, output: str) -> DataFrame:
     """All that ``join_labels`` has committed."""
     return read_table(spark, f"{output}/matches", _MATCH)

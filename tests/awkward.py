@@ -222,8 +222,8 @@ class _Maker:
         requests = [*rows_of("score_log"), (9999, None, None, MONDAY)]
         delays = [-MICROSECOND, 0 * WEEK, WEEK / 7, WEEK, WEEK + MICROSECOND, None]
         rows = []
-        for key in range(300):
-            request, delay = self.pick(requests), self.pick(delays)
+        for key in range(450):
+            request, delay = self.pick(requests) if key % 3 else requests[1], self.pick(delays)
             reported = None if delay is None else request[3] + delay
             rows.append((key, request[0], self.label(key % 2 == 0), reported))
         return rows

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from pairmargin import Classifier, Model, StateError, cli
+from pairmargin.operators.preparation import split
 from pairmargin.plans import retraining, selection, upkeep
 from pairmargin.queries import inputs
 from pairmargin.sources import tables
 from pairmargin.sources.models import ModelRegistry, load_classifier, named_model
+from pairmargin.sources.synthetic import vector_pairs
 from tests import awkward
 from tests.brute import Examples
 from tests.compare import assert_matches_sql, assert_same_rows, statement_of
@@ -44,10 +46,14 @@ def test_a_trained_model_serves_raw_rows_with_its_scaler_and_threshold(spark, ru
     assert read("report").select("n_test", "threshold").collect() == [(0, None)]
 
 
-def test_accepting_an_installation_with_generated_pairs(run, read):
-    run("accept --output {out} --rows 2001 --features 3 --pairs --seed 5")
+def test_generated_pairs_of_equal_halves_are_fitted_like_single_vectors(spark, run, read):
+    run("accept --output {out} --rows 1001 --features 3 --pairs --seed 5")
     (report,) = read("report").collect()
-    assert report.n_rows == 2000 and len(report.weights) == 9 and report.auroc > 0.8
+    assert report.n_rows == 1000 and report.auroc > 0.8
+    train, _ = split(vector_pairs(spark, 1000, 3, seed=5), "id", seed=5)
+    y, packed = map(np.array, zip(*train.select("label", "features").collect()))
+    singles = Examples(y, packed[:, :3], packed[:, :3])
+    assert report.objective == pytest.approx(singles.minimum(), abs=0.005)
 
 
 def test_a_rerun_of_predict_replaces_scores_and_quarantine(spark, run, read, awkward_tables):

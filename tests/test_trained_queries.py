@@ -3,10 +3,8 @@
 import numpy as np
 import pytest
 
-from pairmargin.operators.preparation import split
 from pairmargin.queries import fragments as sql
 from pairmargin.queries import training
-from pairmargin.sources.synthetic import vector_pairs
 from tests import brute
 from tests.brute import Examples
 from tests.compare import run_sql
@@ -16,7 +14,6 @@ JOBS = [
     "train_evaluate_pairs",
     "train_evaluate_standardized",
     "train_evaluate_synthetic",
-    "train_evaluate_synthetic_pairs",
     "train_ml_stages",
     "fit_lbfgs",
     "fit_lbfgs_violator_decay",
@@ -95,14 +92,6 @@ def test_train_evaluate_synthetic(rows_of, sample_tables):
     assert result.auroc >= 0.99 and result.accuracy >= 0.96
 
 
-def test_pairs_of_equal_halves_are_fitted_like_single_vectors(spark, rows_of, sample_tables):
-    (result,) = rows_of("train_evaluate_synthetic_pairs", sample_tables)
-    train, _ = split(vector_pairs(spark, result.n_rows), "id")
-    y, packed = map(np.array, zip(*train.select("label", "features").collect()))
-    assert_near_optimum(result, Examples(y, packed[:, :5], packed[:, :5]))
-    assert result.auroc > 0.85
-
-
 def test_ml_stages_do_as_well_as_the_main_job(rows_of, tables):
     _, y, scores, predictions = np.array(rows_of("train_ml_stages", tables)).T
     (main,) = rows_of("train_evaluate_standardized", tables)
