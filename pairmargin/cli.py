@@ -117,6 +117,7 @@ def _stored_model(spark: SparkSession, args: Namespace) -> Model:
     *_TRAINING,
     _flag("with-mean", "centre the features"),
     _flag("with-std", "scale the features to unit deviation"),
+    _flag("keep-statistics", "record the features' means and deviations even without scaling"),
     _option("train-share", "share of the rows to train on", type=float),
     _THRESHOLD,
 )

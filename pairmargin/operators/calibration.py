@@ -130,12 +130,13 @@ def _fit_bins(scores: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> _Map
 
     # Steps are tiny while an outlier is undecided, so start at the best order of magnitude.
     prior = np.log(shares[signs > 0].sum() / shares[signs < 0].sum())
-    slopes = 4.0 ** np.unique(np.floor(-np.log2(np.abs(offsets[offsets != 0])) / 2))
+    magnitudes = np.floor(np.log2(np.abs(offsets[offsets != 0])))
+    slopes = 0.5 ** np.unique(np.add.outer(magnitudes, np.arange(6)))
     line = min((np.array([slope, prior]) for slope in (0.0, *slopes, *-slopes)), key=loss)
     for _ in range(_MAX_NEWTON_STEPS):
         miss = 1 / (1 + np.exp(margins(line)))
-        step = _newton_step(offsets, shares * signs * miss, shares * miss * (1 - miss))
-        better = min(line + np.outer(_STEP_LENGTHS, step), key=loss)
+        steps = _newton_steps(offsets, shares * signs * miss, shares * miss * (1 - miss))
+        better = min((line + length * step for step in steps for length in _STEP_LENGTHS), key=loss)
         if not loss(better) < loss(line) - 1e-12:
             break
         line = better
@@ -144,10 +145,11 @@ def _fit_bins(scores: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> _Map
     return _Map(slope, level - slope * median, pivot, loss(line))
 
 
-def _newton_step(offsets: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """The change of slope and level. About the centre of curvature the two are independent."""
+def _newton_steps(offsets: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """A step for slope and level, and one for the level alone, as outliers can pin the slope."""
     centre = curvature @ offsets / curvature.sum()
-    # hypot sums the squares without overflow.
+    # About that centre the two are independent. hypot sums the squares without overflow.
     spread = np.hypot.reduce(np.sqrt(curvature) * (offsets - centre))
     turn = pull @ (offsets - centre) / spread / spread if spread else 0.0
-    return np.array([turn, pull.sum() / curvature.sum() - turn * centre])
+    lift = pull.sum() / curvature.sum()
+    return np.array([[turn, lift - turn * centre], [0.0, lift]])

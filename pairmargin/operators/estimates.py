@@ -6,17 +6,18 @@ Inputs follow the conventions of ``operators.curves``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairmargin.functions import rates
 from pairmargin.functions.checks import is_positive
 from pairmargin.operators.curves import summarize
-from pairmargin.operators.running import sample_of, with_bucket
+from pairmargin.operators.running import even_edges, with_bucket
 
+_SAMPLE_PER_EDGE = 100
 # Spark's quantile summary grows with each one merged into it, and every task contributes one.
 _MAX_SUMMARIES = 2048
 
@@ -24,12 +25,12 @@ _MAX_SUMMARIES = 2048
 def _binned_points(scored: DataFrame, guide: DataFrame, n_edges: int) -> DataFrame:
     """Exact curve points at the lowest score of each bin. The windows see one row per bin.
 
-    About ``n_edges`` scores drawn from ``guide`` are each a bin of their own, which keeps large
-    ties exact, and the gaps between them are the other bins. The chance that a given gap holds
-    more than a share ``s`` of the guide's rows is ``exp(-s * n_edges)``.
+    About ``n_edges`` evenly spaced scores of ``guide`` are each a bin of their own, which keeps
+    large ties exact, and the gaps between them are the other bins. No gap holds more than
+    ``2 / n_edges`` of the guide's rows, but for a chance below one in a billion.
     """
-    drawn = sample_of(guide, "score", n_edges, guide.count())
-    edges = np.append(drawn, np.nextafter(drawn, np.inf))
+    chosen = even_edges(guide, "score", guide.count(), n_edges, _SAMPLE_PER_EDGE)
+    edges = [*chosen, *(math.nextafter(edge, math.inf) for edge in chosen)]
     positive = is_positive(F.col("label"))
     bins = (
         with_bucket(scored.select("score", "label"), "score", edges)
@@ -52,7 +53,7 @@ def _binned_points(scored: DataFrame, guide: DataFrame, n_edges: int) -> DataFra
     )
 
 
-def estimated_summary(scored: DataFrame, n_edges: int = 25_000) -> DataFrame:
+def estimated_summary(scored: DataFrame, n_edges: int = 4000) -> DataFrame:
     """Like ``curve_summary``, on bins of the positive scores; no row if there is no input.
 
     With a share ``s`` of the positives per bin, the ROC area is off by at most ``s / 2``, the best
@@ -71,7 +72,7 @@ def thinned_points(scored: DataFrame, n_points: int = 1000) -> DataFrame:
     first = F.expr(f"(tp + fp - pos - neg) * {n_points} div (n_pos + n_neg) + 1")
     last = F.expr(f"(tp + fp) * {n_points} div (n_pos + n_neg)")
     return (
-        _binned_points(scored, scored, n_edges=40 * n_points)
+        _binned_points(scored, scored, n_edges=4 * n_points)
         .where(first <= last)
         .select(
             F.explode(F.sequence(first, last).cast("array<int>")).alias("point_no"),

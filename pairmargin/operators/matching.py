@@ -21,7 +21,8 @@ from pairmargin.session import shuffle_partitions
 from pairmargin.sources.folders import materialize
 
 TILE_ROWS = 8192
-MATCH_SCHEMA = "left_id bigint, right_id bigint, score double"
+# A row per seeker and tile, with its best matches there as parallel arrays.
+SHORTLIST = "left_id bigint, right_id array<bigint>, score array<double>"
 
 _SCORES_AT_ONCE = 2**17
 _TILE = ("cell", "seeker_tile", "candidate_tile")
@@ -77,13 +78,13 @@ def best_in_cells(seekers: DataFrame, candidates: DataFrame, model: Model, top:
     matrix, intercept = np.ascontiguousarray(model.matrix), model.intercept
 
     def match_bundle(bundle: pa.Table) -> pa.Table:
-        matches = [best_in_tile(*sides, matrix, intercept, top) for sides in _tiles_of(bundle)]
-        return pa.concat_tables(matches).combine_chunks()
+        shortlists = [best_in_tile(*sides, matrix, intercept, top) for sides in _tiles_of(bundle)]
+        return pa.concat_tables(shortlists).combine_chunks()
 
     # The work is in the products, not the bytes, so Spark must not merge small partitions.
     partitions = 4 * shuffle_partitions(seekers.sparkSession)
     bundles = tiled.repartition(min(partitions, n_bundles), "bundle").groupBy("bundle")
-    return with_places(bundles.applyInArrow(match_bundle, MATCH_SCHEMA), top)
+    return merge_shortlists(bundles.applyInArrow(match_bundle, SHORTLIST), top)
 
 
 def _tiles_of(bundle: pa.Table) -> Iterator[tuple[Entities, Entities]]:
@@ -96,45 +97,55 @@ def _tiles_of(bundle: pa.Table) -> Iterator[tuple[Entities, Entities]]:
         yield Entities(ids[left], vectors[left]), Entities(ids[right], vectors[right])
 
 
-def with_places(matches: DataFrame, top: int) -> DataFrame:
-    """Keep and number each seeker's ``top`` matches; ties go to the smaller ``right_id``."""
-    ranking = Window.partitionBy("left_id").orderBy(F.desc("score"), "right_id")
-    others = [name for name in matches.columns if name != "left_id"]
-    placed = matches.select("left_id", F.row_number().over(ranking).alias("place"), *others)
-    return placed.where(F.col("place") <= top)
+def merge_shortlists(shortlists: DataFrame, top: int) -> DataFrame:
+    """Each seeker's ``top`` matches overall, by ``place``; ties go to the smaller ``right_id``."""
+    arrays = [name for name in shortlists.columns if name != "left_id"]
+    seeker = Window.partitionBy("left_id")
+    # Nothing below the last entry of a full shortlist can win, so most matches need no sorting.
+    bar = F.max(F.when(F.array_size("score") == top, F.array_min("score"))).over(seeker)
+    place = F.row_number().over(seeker.orderBy(F.desc("score"), "right_id"))
+    return (
+        shortlists.withColumn("bar", bar)
+        .select("left_id", "bar", F.inline(F.arrays_zip(*arrays)))
+        .where(F.col("bar").isNull() | (F.col("score") >= F.col("bar")))
+        .select("left_id", place.alias("place"), *arrays)
+        .where(F.col("place") <= top)
+    )
 
 
 def best_in_tile(
     seekers: Entities, candidates: Entities, matrix: np.ndarray, intercept: float, top: int
 ) -> pa.Table:
-    """Each seeker's ``top`` matches among the candidates other than itself."""
-    (left_ids, left), (right_ids, right) = seekers, candidates
-    if not len(left_ids) or not len(right_ids):
-        return pa.table({"left_id": left_ids[:0], "right_id": right_ids[:0], "score": np.empty(0)})
-    queries = project(left.astype(np.float64), matrix)
-    vectors = right.astype(np.float64) + 0.0
+    """Each seeker's shortlist: its ``top`` matches among the candidates other than itself."""
+    queries = project(seekers.vectors.astype(np.float64), matrix)
+    vectors = candidates.vectors.astype(np.float64) + 0.0
     best = _highest_products(queries, vectors, min(top + 1, len(vectors)))
     # Scores are computed again pair by pair, so that they compare exactly across tiles.
-    scores = np.column_stack([(queries * vectors[column]).sum(axis=1) for column in best.T])
-    is_other = right_ids[best] != left_ids[:, None]
-    seeker, place = np.nonzero(is_other & (is_other.cumsum(axis=1) <= top))
+    scores = np.empty(best.shape)
+    for place, positions in enumerate(best.T):
+        scores[:, place] = (queries * vectors[positions]).sum(axis=1) + intercept
+    is_other = candidates.ids[best] != seekers.ids[:, None]
+    kept = is_other & (is_other.cumsum(axis=1) <= top)
+    offsets = np.append(0, kept.sum(axis=1).cumsum())
     return pa.table(
         {
-            "left_id": left_ids[seeker],
-            "right_id": right_ids[best[seeker, place]],
-            "score": scores[seeker, place] + intercept,
+            "left_id": seekers.ids,
+            "right_id": pa.ListArray.from_arrays(offsets, candidates.ids[best[kept]]),
+            "score": pa.ListArray.from_arrays(offsets, scores[kept]),
         }
     )
 
 
 def _highest_products(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """Per query, the positions of its ``count`` highest products; ties go to the earlier vector."""
+    best = np.empty((len(queries), count), np.intp)
+    if not best.size:
+        return best
     # Equal vectors share one product: a matrix kernel could split their tie in the last bit.
     as_bytes = vectors.view(f"V{vectors.strides[0]}").ravel()
     _, first, repeats = np.unique(as_bytes, return_index=True, return_inverse=True)
     has_repeats = len(first) < len(vectors)
     columns = np.ascontiguousarray((vectors[first] if has_repeats else vectors).T)
-    best = np.empty((len(queries), count), np.intp)
     stride = max(32, _SCORES_AT_ONCE // len(vectors))
     for start in range(0, len(queries), stride):
         products = queries[start : start + stride] @ columns

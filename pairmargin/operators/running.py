@@ -11,7 +11,6 @@ import math
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +23,23 @@ _MAX_BUCKETS = 2**17
 _SAMPLE_PER_BUCKET = 16
 
 
+def even_edges(
+    rows: DataFrame, column: str, n_rows: int, n_edges: int, sample_per_edge: int
+) -> list[float]:
+    """About ``n_edges`` of a column's ``n_rows`` values, with equally many rows between them.
+
+    They are picked from a sample whose size is set by the edges, not by the rows. The gaps vary by
+    about ``1 / sqrt(sample_per_edge)``.
+    """
+    if not n_rows or n_edges < 2:
+        return []
+    size = min(n_rows, n_edges * sample_per_edge)
+    stride = math.ceil(size / n_edges)
+    ascending = F.sort_array(F.collect_list(column))
+    picked = F.filter(ascending, lambda _, position: position % stride == 0)
+    return rows.sample(size / n_rows, seed=0).agg(picked).first()[0]
+
+
 def with_bucket(rows: DataFrame, column: str, edges: Iterable[float]) -> DataFrame:
     """Add ``bucket``: how many of the ``edges`` are at or below the value of ``column``."""
     inner = sorted({float(edge) + 0.0 for edge in edges if math.isfinite(edge)}) or [0.0]
@@ -45,23 +61,10 @@ def counts_per_score(
             *(F.count_if(condition).alias(name) for name, condition in conditions.items())
         )
     )
-    bucketed = with_bucket(counts, "threshold", _even_edges(counts))
-    return bucketed.withColumn("bucket", -F.col("bucket"))
-
-
-def _even_edges(counts: DataFrame) -> Iterable[float]:
     n_rows = counts.count()
-    buckets = min(_MAX_BUCKETS, n_rows // ROWS_PER_BUCKET)
-    if buckets < 2:
-        return []
-    sample = sample_of(counts, "threshold", buckets * _SAMPLE_PER_BUCKET, n_rows)
-    return sample[::_SAMPLE_PER_BUCKET]
-
-
-def sample_of(rows: DataFrame, column: str, size: int, n_rows: int) -> np.ndarray:
-    """About ``size`` of the ``n_rows`` values of a column, ascending, to serve as edges."""
-    sample = rows.select(column).sample(size / max(n_rows, size), seed=0)
-    return np.sort(sample.toArrow()[column])
+    n_edges = min(_MAX_BUCKETS, n_rows // ROWS_PER_BUCKET)
+    edges = even_edges(counts, "threshold", n_rows, n_edges, _SAMPLE_PER_BUCKET)
+    return with_bucket(counts, "threshold", edges).withColumn("bucket", -F.col("bucket"))
 
 
 def in_bucket_order(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -22,11 +22,11 @@ from pairmargin.functions.blocks import as_matrix
 from pairmargin.functions.draws import DEFAULT_SEED, uniform
 from pairmargin.model import Model
 from pairmargin.operators.matching import (
-    MATCH_SCHEMA,
+    SHORTLIST,
     Entities,
     best_in_cells,
     best_in_tile,
-    with_places,
+    merge_shortlists,
 )
 from pairmargin.operators.tree_sum import tree_sum
 from pairmargin.sources.folders import materialize
@@ -142,12 +142,14 @@ def _depth_needed(
     def match_panel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             candidates = _by_id(batch)
-            matches = best_in_tile(panel, candidates, cells.matrix, 0.0, top)
-            matched = candidates.vectors[candidates.ids.searchsorted(matches["right_id"])]
-            yield from matches.append_column("home", pa.array(cells.home(matched))).to_batches()
-
-    matches = entities.mapInArrow(match_panel, f"{MATCH_SCHEMA}, home bigint")
-    homes = with_places(matches, top).groupBy("left_id").agg(F.collect_list("home"))
+            shortlists = best_in_tile(panel, candidates, cells.matrix, 0.0, top)
+            partners = shortlists["right_id"].combine_chunks()
+            homes = cells.home(candidates.vectors[candidates.ids.searchsorted(partners.values)])
+            homes = pa.ListArray.from_arrays(partners.offsets, homes)
+            yield from shortlists.append_column("home", homes).to_batches()
+
+    shortlists = entities.mapInArrow(match_panel, f"{SHORTLIST}, home array<bigint>")
+    homes = merge_shortlists(shortlists, top).groupBy("left_id").agg(F.collect_list("home"))
     depths = []
     for seeker, partner_homes in collect_at_most(homes, len(panel.ids), "panel members"):
         appeal = panel.vectors[panel.ids.searchsorted(seeker)] @ cells.matrix @ cells.centres.T

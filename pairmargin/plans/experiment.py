@@ -40,6 +40,8 @@ class Experiment:
         d: the length of one vector. Rows of other lengths are set aside.
         pairs: also accept rows of length ``2 * d``, as packed pairs.
         with_mean, with_std: centre and scale the features by their training statistics.
+        keep_statistics: fit the scaler even if it changes nothing, so that the report and the
+            saved model record what the training features looked like.
         threshold: classify at this score, instead of at the one with the best F1 on the test rows.
     """
 
@@ -49,6 +51,7 @@ class Experiment:
     settings: TrainingSettings = THOROUGH
     with_mean: bool = False
     with_std: bool = False
+    keep_statistics: bool = False
     train_share: float = TRAIN_SHARE
     seed: int = DEFAULT_SEED
     threshold: float | None = None
@@ -68,7 +71,7 @@ def train_and_evaluate(rows: DataFrame, output: str, experiment: Experiment) ->
     usable = usable_rows(rows, d, pairs)
     train, test = split(usable, experiment.key, experiment.train_share, experiment.seed)
     scaler = None
-    if experiment.with_mean or experiment.with_std:
+    if experiment.with_mean or experiment.with_std or experiment.keep_statistics:
         scaler = fit_scaler(train, d, experiment.with_mean, experiment.with_std)
     train = train.withColumn("features", scaled(F.col("features"), scaler))
     trained = fit(train, experiment.settings, d)

@@ -36,7 +36,7 @@ def _report(spark: SparkSession, folder: str, table: tables.Table, **choices) ->
 
 def train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """The main job on the labelled vectors: the reloaded model and all its held-out metrics."""
-    report = _report(spark, folder, tables.LABELED_VECTORS, d=WIDTH)
+    report = _report(spark, folder, tables.LABELED_VECTORS, d=WIDTH, keep_statistics=True)
     return report.select("n_train", "n_test", "n_skipped", *_MODEL, *_METRICS, *_WEIGHTED)
 
 

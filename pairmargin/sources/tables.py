@@ -49,9 +49,8 @@ class Table:
 
         The stored schema is checked, since Spark would read a missing column as all null.
         """
-        stored = spark.read.parquet(path)
-        require_columns(stored, self.schema)
-        rows = stored.select(*StructType.fromDDL(self.schema).names)
+        require_columns(spark.read.parquet(path), self.schema)
+        rows = spark.read.schema(self.schema).parquet(path)
         if self.feature_columns:
             return with_computed(rows, "features", assemble(self.feature_columns))
         return rows

@@ -18,6 +18,7 @@ from pairmargin.model import Model
 from pairmargin.training.probes import HingeSums, Probes
 from pairmargin.training.settings import Fit, Progress, TrainingSettings
 
+_MAX_LOOKAHEAD = 32
 # Looking ahead pays only while multiplying by a model costs less than reading a row.
 _PARAMS_PER_PASS = 1024
 # Two models are the same point if they differ by no more than the order of summation can cause.
@@ -44,7 +45,6 @@ def descend(
     settings: TrainingSettings,
     steps_done: int = 0,
     on_step: Callable[[int, np.ndarray, bool], None] | None = None,
-    max_lookahead: int = 32,
 ) -> Generator[Probes, list[HingeSums], Fit]:
     """Yield the probes of each pass and receive their sums, until the run is finished.
 
@@ -52,8 +52,7 @@ def descend(
     early. With random batches, all but the last entry of the history describe a batch.
     """
     params, step = start.params, steps_done
-    max_lookahead = max(1, min(max_lookahead, _PARAMS_PER_PASS // params.size))
-    lookahead = max_lookahead
+    lookahead = max_lookahead = max(1, min(_MAX_LOOKAHEAD, _PARAMS_PER_PASS // params.size))
     last_step, converged = max(settings.max_iter, step), False
     forecast: list[HingeSums] = []
     history: list[Progress] = []

@@ -67,7 +67,7 @@ def _fit_in_tasks(
         blocks = list(labeled_blocks(group.select(["label", "features"]).to_batches(), d))
         (result,) = solve(
             lambda requests: read_totals(sum_blocks(blocks, requests), requests),
-            [(Target(), descend(Model.zeros(d), settings, max_lookahead=1))],
+            [(Target(), descend(Model.zeros(d), settings))],
         )
         record = {**result.as_record(), by: group[by][0].as_py()}
         return pa.Table.from_pylist([record], arrow_schema)

@@ -55,7 +55,7 @@ def assert_at_positions(ascending: np.ndarray, values, positions, slack: float)
     assert np.all((first <= last) & (first - slack <= positions) & (positions <= last + slack))
 
 
-@pytest.mark.parametrize("shape, n", [("smooth", 40_000), ("tied", 40_000), ("extreme", 7)])
+@pytest.mark.parametrize("shape, n", [("smooth", 500_000), ("tied", 40_000), ("extreme", 7)])
 def test_thinned_points(spark, shape, n):
     scores, y = draw(shape, n)
     points = estimates.thinned_points(frame(spark, shape, n=n)).toPandas().sort_values("point_no")
@@ -105,6 +105,12 @@ def test_calibration(spark, caplog):
         assert_calibrated(row, *draw(row.shape, 3000))
 
 
+def test_calibration_when_an_outlier_overrules_the_other_rows(spark):
+    scores, y = np.array([1.0, -1.0, 1e100]), np.array([1.0, -1.0, -1.0])
+    rows = spark.createDataFrame(pa.table([[0] * 3, scores, y], ["group", "score", "label"]))
+    assert_calibrated(calibration.calibrate(rows, "group").first(), scores, y)
+
+
 def test_every_scorer_with_both_classes_is_calibrated(spark, tables):
     groups = f"""
         SELECT scorer, list(score), list(y) FROM {sql.JUDGED} GROUP BY 1 HAVING min(y) < max(y)"""
