@@ -49,7 +49,12 @@ _MODEL = _path("model", "model folder")
 _MODELS = _path("models", "model table")
 _REGISTRY = _path("registry", "model registry")
 _NAME = _option("name", "name of the model", required=True)
-_LAYOUT = _option("layout", "columns of the input", choices=_LAYOUTS, default="labeled_vectors")
+_PAIRS = _flag("pairs", "also accept packed pairs")
+_LAYOUT = (
+    _option("key", "bigint column that identifies a row (default: id)"),
+    _PAIRS,
+    _option("layout", "read a standard table instead of (key, label, features)", choices=_LAYOUTS),
+)
 _WIDTH = _option("features", "length of one vector", type=int, required=True)
 _THRESHOLD = _option("threshold", "classify at this score, not at the best F1", type=float)
 _SEED = _option("seed", "decides splits and draws", type=int, default=TrainingSettings.seed)
@@ -100,8 +105,14 @@ def _pace(args: Namespace) -> StreamOptions:
     return _with_given(StreamOptions(), args)
 
 
+def _table(args: Namespace, labelled: bool = True) -> tables.Table:
+    if args.layout:
+        return _LAYOUTS[args.layout]
+    return tables.plain_vectors(args.key or "id", bool(args.pairs), labelled)
+
+
 def _usable(spark: SparkSession, args: Namespace, d: int) -> DataFrame:
-    table = _LAYOUTS[args.layout]
+    table = _table(args)
     return usable_rows(table.read(spark, args.input), d, table.holds_pairs)
 
 
@@ -112,7 +123,7 @@ def _stored_model(spark: SparkSession, args: Namespace) -> Model:
 @_job(
     _INPUT,
     _OUTPUT,
-    _LAYOUT,
+    *_LAYOUT,
     _WIDTH,
     *_TRAINING,
     _flag("with-mean", "centre the features"),
@@ -123,7 +134,7 @@ def _stored_model(spark: SparkSession, args: Namespace) -> Model:
 )
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split, train, judge on held-out rows and save the model."""
-    table, settings = _LAYOUTS[args.layout], _with_given(experiment.THOROUGH, args)
+    table, settings = _table(args), _with_given(experiment.THOROUGH, args)
     choices = experiment.Experiment(table.key, args.features, table.holds_pairs, settings)
     rows = table.read(spark, args.input)
     return experiment.train_and_evaluate(rows, args.output, _with_given(choices, args))
@@ -145,20 +156,21 @@ def generate(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(make(spark, args.rows, args.features, args.seed), f"{args.output}/vectors")
 
 
-@_job(_MODEL, _INPUT, _OUTPUT, _LAYOUT)
+@_job(_MODEL, _INPUT, _OUTPUT, *_LAYOUT)
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a table with a saved model."""
-    return prediction.predict(spark, args.model, args.input, args.output, _LAYOUTS[args.layout])
+    table = _table(args, labelled=False)
+    return prediction.predict(spark, args.model, args.input, args.output, table)
 
 
-@_job(_MODEL, _INPUT, _OUTPUT, _LAYOUT, _THRESHOLD)
+@_job(_MODEL, _INPUT, _OUTPUT, *_LAYOUT, _THRESHOLD)
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a saved model's curves and metrics on a labelled table."""
-    table = _LAYOUTS[args.layout]
+    table = _table(args)
     return evaluation.evaluate(spark, args.model, args.input, args.output, table, args.threshold)
 
 
-@_job(_INPUT, _OUTPUT, _WIDTH, _flag("pairs", "also accept packed pairs"))
+@_job(_INPUT, _OUTPUT, _WIDTH, _PAIRS)
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Part usable rows from damaged ones, and count each feed's faults."""
     rows = spark.read.parquet(args.input)
@@ -187,7 +199,7 @@ def export_models(spark: SparkSession, args: Namespace) -> DataFrame:
 @_job(
     _INPUT,
     _OUTPUT,
-    _LAYOUT,
+    *_LAYOUT,
     _WIDTH,
     *_DESCENT,
     *_BATCHES,
@@ -199,7 +211,7 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     return retraining.resume(rows, args.features, args.output, _descent(args), args.stop_after)
 
 
-@_job(_MODELS, _NAME, _INPUT, _OUTPUT, _LAYOUT, *_TRAINING)
+@_job(_MODELS, _NAME, _INPUT, _OUTPUT, *_LAYOUT, *_TRAINING)
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train on from a stored model, and save the result as a new one."""
     start, settings = _stored_model(spark, args), _with_given(TrainingSettings(), args)
@@ -207,10 +219,12 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return retraining.refresh(rows, start, f"{args.output}/model", settings)
 
 
-@_job(_INPUT, _OUTPUT, _LAYOUT, _WIDTH, _option("by", "group column", required=True), *_DESCENT)
+@_job(_INPUT, _OUTPUT, _WIDTH, _PAIRS, _option("by", "group column", required=True), *_DESCENT)
 def fit_per_group(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a model table with one model per group."""
-    rows = _usable(spark, args, args.features)
+    rows = spark.read.parquet(args.input)
+    tables.require_columns(rows, "label double, features array<double>")
+    rows = usable_rows(rows, args.features, bool(args.pairs))
     return retraining.models_per_group(rows, args.by, args.features, args.output, _descent(args))
 
 
@@ -222,12 +236,12 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return registry.models().select("model_name", "d")
 
 
-@_job(_REGISTRY, _NAME, _INPUT, _LAYOUT, *_TRAINING)
+@_job(_REGISTRY, _NAME, _INPUT, *_LAYOUT, *_TRAINING)
 def challenge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a new model, and publish it if it beats the live one."""
     registry = models.ModelRegistry(spark, args.registry)
     rows = _usable(spark, args, models.named_model(registry.models(), args.name).d)
-    key, settings = _LAYOUTS[args.layout].key, _with_given(TrainingSettings(), args)
+    key, settings = _table(args).key, _with_given(TrainingSettings(), args)
     return retraining.challenge(rows, key, registry, args.name, settings)
 
 

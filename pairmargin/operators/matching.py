@@ -25,6 +25,7 @@ TILE_ROWS = 8192
 SHORTLIST = "left_id bigint, right_id array<bigint>, score array<double>"
 
 _SCORES_AT_ONCE = 2**17
+_MEMBER = ("cell", "entity_id", "features")
 _TILE = ("cell", "seeker_tile", "candidate_tile")
 
 
@@ -48,43 +49,62 @@ def best_in_cells(seekers: DataFrame, candidates: DataFrame, model: Model, top:
     listed for many cells, a candidate for one. A cell that is too large for a task becomes a grid
     of tiles, and small cells are bundled so that each call into Python has enough to do.
     """
-    seeks, columns = F.col("seeks"), ("cell", "entity_id", "features")
-    rows = seekers.select(*columns, F.lit(True).alias("seeks")).unionByName(
-        candidates.select(*columns, F.lit(False).alias("seeks"))
+    sizes = _cell_sizes(_both_sides(seekers, candidates))
+    if not sizes.where(F.col("across") > 1).isEmpty():
+        candidates = materialize(_without_surplus_copies(candidates, top))
+        sizes = _cell_sizes(_both_sides(seekers, candidates))
+    n_shipped = sizes.agg(F.sum(F.col("n_rows") * F.least("down", "across"))).first()[0] or 0
+    n_bundles = 4 * n_shipped // TILE_ROWS + 1
+    tiled = _in_tiles(_both_sides(seekers, candidates), sizes)
+    bundled = tiled.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), n_bundles))
+    matrix, intercept = np.ascontiguousarray(model.matrix), model.intercept
+
+    def match_bundle(bundle: pa.Table) -> pa.Table:
+        shortlists = [best_in_tile(*sides, matrix, intercept, top) for sides in _tiles_of(bundle)]
+        return pa.concat_tables(shortlists).combine_chunks()
+
+    # The work is in the products, not the bytes, so Spark must not merge small partitions.
+    partitions = min(n_bundles, 4 * shuffle_partitions(seekers.sparkSession))
+    bundles = bundled.repartition(partitions, "bundle").groupBy("bundle")
+    return merge_shortlists(bundles.applyInArrow(match_bundle, SHORTLIST), top)
+
+
+def _both_sides(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    return seekers.select(*_MEMBER, F.lit(True).alias("seeks")).unionByName(
+        candidates.select(*_MEMBER, F.lit(False).alias("seeks"))
     )
 
+
+def _cell_sizes(rows: DataFrame) -> DataFrame:
+    """Each cell's rows, and its grid: seekers fill tiles ``down``, candidates ``across``."""
+
     def tiles(side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(side) / TILE_ROWS), F.lit(1))
 
-    sizes = rows.groupBy("cell").agg(
-        F.count("*").alias("n_rows"), tiles(seeks).alias("down"), tiles(~seeks).alias("across")
-    )
-    sizes, down, across = materialize(sizes), F.col("down"), F.col("across")
-    n_shipped = sizes.agg(F.sum(F.col("n_rows") * F.least(down, across))).first()[0] or 0
-    grids = sizes.where(down * across > 1).drop("n_rows")
-    rows = lookup(rows, grids, "cell", how="left").fillna(1, ["down", "across"])
+    grid = tiles(F.col("seeks")).alias("down"), tiles(~F.col("seeks")).alias("across")
+    return materialize(rows.groupBy("cell").agg(F.count("*").alias("n_rows"), *grid))
 
-    # A row belongs to one strip of its cell's grid, and is sent to every tile along that strip.
+
+def _without_surplus_copies(candidates: DataFrame, top: int) -> DataFrame:
+    """Equal vectors tie, so only the ``top`` smallest ids besides the seeker's own can win."""
+    copies = Window.partitionBy("cell", "features").orderBy("entity_id")
+    numbered = candidates.select(*_MEMBER, F.row_number().over(copies).alias("copy"))
+    return numbered.where(F.col("copy") <= top + 1).drop("copy")
+
+
+def _in_tiles(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Put each row in one strip of its cell's grid, and repeat it for each tile along the strip."""
+    seeks, down, across, along = map(F.col, ("seeks", "down", "across", "along"))
     strip = F.pmod(F.xxhash64("entity_id"), F.when(seeks, down).otherwise(across))
-    strip_length, along = F.when(seeks, across).otherwise(down), F.col("along")
-    n_bundles = 4 * n_shipped // TILE_ROWS + 1
-    tiled = (
-        rows.withColumn("along", F.explode(F.sequence(F.lit(0), strip_length - 1)))
+    strip_length = F.when(seeks, across).otherwise(down)
+    return (
+        lookup(rows, sizes.where(down * across > 1), "cell", how="left")
+        .fillna(1, ["down", "across"])
+        .withColumn("along", F.explode(F.sequence(F.lit(0), strip_length - 1)))
         .withColumn("seeker_tile", F.when(seeks, strip).otherwise(along))
         .withColumn("candidate_tile", F.when(seeks, along).otherwise(strip))
-        .withColumn("bundle", F.pmod(F.xxhash64(*_TILE), n_bundles))
-        .select("bundle", *_TILE, "seeks", "entity_id", "features")
+        .select(*_TILE, "seeks", "entity_id", "features")
     )
-    matrix, intercept = np.ascontiguousarray(model.matrix), model.intercept
-
-    def match_bundle(bundle: pa.Table) -> pa.Table:
-        shortlists = [best_in_tile(*sides, matrix, intercept, top) for sides in _tiles_of(bundle)]
-        return pa.concat_tables(shortlists).combine_chunks()
-
-    # The work is in the products, not the bytes, so Spark must not merge small partitions.
-    partitions = 4 * shuffle_partitions(seekers.sparkSession)
-    bundles = tiled.repartition(min(partitions, n_bundles), "bundle").groupBy("bundle")
-    return merge_shortlists(bundles.applyInArrow(match_bundle, SHORTLIST), top)
 
 
 def _tiles_of(bundle: pa.Table) -> Iterator[tuple[Entities, Entities]]:

@@ -60,6 +60,12 @@ class Table:
         return self.read(spark, self.path_in(folder))
 
 
+def plain_vectors(key: str = "id", holds_pairs: bool = False, labelled: bool = True) -> Table:
+    """Any table with just the columns that a model needs; others are ignored."""
+    label = "label double, " if labelled else ""
+    return Table("vectors", f"{key} bigint, {label}features array<double>", holds_pairs)
+
+
 LABELED_VECTORS = Table(
     "labeled_vectors",
     "vector_id bigint, source_id bigint, observed_at timestamp, arrived_at timestamp, "

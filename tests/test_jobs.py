@@ -14,6 +14,8 @@ from tests import awkward
 from tests.brute import Examples
 from tests.compare import assert_matches_sql, assert_same_rows, statement_of
 
+VECTORS = "--input {labeled_vectors} --key vector_id"
+
 
 @pytest.fixture
 def run(spark, awkward_tables, tmp_path):
@@ -41,7 +43,8 @@ def test_a_trained_model_serves_raw_rows_with_its_scaler_and_threshold(spark, ru
     assert {row.threshold for row in read("thresholds").collect()} < {row.score for row in scores}
     assert all((row.prediction == 1) == (row.score >= report.threshold) for row in scores)
 
-    run("train --input {labeled_vectors} --output {out} --features 5 --solver gd --train-share 1")
+    run("generate --output {out} --rows 20")
+    run("train --input {out}/vectors --output {out} --features 5 --solver gd --train-share 1")
     assert load_classifier(spark, f"{tmp_path}/model").scaler is None
     assert read("report").select("n_test", "threshold").collect() == [(0, None)]
 
@@ -58,8 +61,8 @@ def test_generated_pairs_of_equal_halves_are_fitted_like_single_vectors(spark, r
 
 def test_a_rerun_of_predict_replaces_scores_and_quarantine(spark, run, read, awkward_tables):
     model = inputs.saved_model_path(spark, awkward_tables, "pair_live")
-    for table in ("labeled_vectors", "labeled_pairs"):
-        run(f"predict --model {model} --output {{out}} --input {{{table}}} --layout {table}")
+    for rows in (VECTORS, "--input {labeled_pairs} --layout labeled_pairs"):
+        run(f"predict --model {model} --output {{out}} {rows}")
     assert read("scores").count() == len(awkward.rows_of("labeled_pairs"))
     reasons = {row.reason for row in read("scores/outcome=quarantined").collect()}
     assert reasons == {"no_features", "bad_length", "bad_value"}
@@ -72,7 +75,7 @@ def test_a_job_without_its_model_says_so(run):
 
 def test_evaluating_at_a_given_threshold(spark, run, read, awkward_tables):
     model = inputs.saved_model_path(spark, awkward_tables, "quad_live")
-    run(f"evaluate --model {model} --input {{labeled_vectors}} --output {{out}} --threshold 1")
+    run(f"evaluate --model {model} {VECTORS} --output {{out}} --threshold 1")
     usable = inputs.usable_vectors(spark, awkward_tables).select("label", "features", "features")
     rows = Examples(*map(np.array, zip(*usable.collect())))
     right = (rows.scores(load_classifier(spark, model).model) >= 1) == (rows.y > 0)
@@ -153,9 +156,9 @@ def test_of_equally_good_strengths_the_largest_is_chosen_and_saved(spark, tmp_pa
     "line, result",
     [
         ("generate --rows 10 --pairs", "vectors"),
-        ("resume --input {labeled_vectors} --features 5 --max-iter 2", "model"),
+        (f"resume {VECTORS} --features 5 --max-iter 2", "model"),
         ("fit-per-group --input {labeled_vectors} --features 5 --by source_id", "models"),
-        ("refresh --models {stored_models} --name quad_next --input {labeled_vectors}", "model"),
+        (f"refresh {VECTORS} --models {{stored_models}} --name quad_next --max-iter 2", "model"),
         ("merge-labels --scores {score_log} --labels {late_labels}", "merges/*"),
         ("stream-confusion --input {score_log} --threshold 0.5", "current/merges/*"),
         ("query --name pair_split --tables {labeled_pairs}/..", "result"),
