@@ -31,6 +31,7 @@ from pairmargin.training.probes import HingeSums
 from pairmargin.training.settings import TrainingSettings
 
 _MAX_WEEKS = 10_000
+_VERSIONS_KEPT = 32
 _FILED = "label double, features array<double>, batch bigint, week int"
 _STEP = (
     "week int, step int, n_rows bigint, hinge_before double, d int, weights array<double>, "
@@ -84,6 +85,7 @@ class OnlineFit:
         table = local_frame(self.spark, steps.values(), _STEP)
         save_models(table.where(F.col("week") >= first), f"{self.output}/models", "step")
         self._steps.write(table, batch_id)
+        self._steps.discard_own_before(batch_id - _VERSIONS_KEPT)
 
     def _week_sums(
         self, week: int, model: Model, arrived: DataFrame, earlier: dict | None, same_model: bool

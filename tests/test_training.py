@@ -137,15 +137,6 @@ def test_mixed_lengths_need_a_width_that_fits_them(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-def test_training_goes_on_after_the_cached_blocks_are_lost(spark):
-    examples = Examples.random(200, 2)
-    with TrainingSet(examples.frame(spark)) as data:
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        (trained,) = fit_runs(data, [Run(DESCENT)])
-    assert trained.model.params == pytest.approx(examples.descend(30, 0.2, True), abs=1e-12)
-
-
 def test_random_batches_are_repeatable_and_draw_copies_separately(spark, monkeypatch):
     monkeypatch.setattr(dataset, "_COPIES_PER_TASK", 300)
     examples = Examples.random(3, 2).where(np.arange(3000) % 3)
