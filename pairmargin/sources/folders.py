@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,9 @@ from pairmargin.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes a frame to the shared folder and returns it as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``; PySpark has no API of its own."""
@@ -50,16 +54,20 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     file_system.delete(located, True)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Working space of a local session, made once and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="pairmargin-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairmargin-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -98,3 +106,10 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
         yield write_table(frame, path)
     finally:
         remove_own(frame.sparkSession, path)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Keep]:
+    """Gives a function like ``materialize``, whose tables all go when the ``with`` block ends."""
+    with ExitStack() as tables:
+        yield lambda frame: tables.enter_context(temporary_table(frame))
