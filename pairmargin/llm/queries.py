@@ -5,13 +5,25 @@ Where SQL can state a result, a ``*_SQL`` constant beside the function does so i
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmargin.llm.decontamination import Overlap, contamination
+from pairmargin.llm.language import fit_languages, with_language
+from pairmargin.llm.layouts import layout_pages
+from pairmargin.llm.main_text import fit_content_model
+from pairmargin.llm.mixing import Recipe, mix_sources
 from pairmargin.llm.near_duplicates import Likeness, near_duplicate_groups
+from pairmargin.llm.quality import fit_quality
 from pairmargin.llm.repeats import with_repeats_removed
-from pairmargin.llm.tables import load
+from pairmargin.llm.tables import is_held_out, load
+from pairmargin.llm.tokens import Vocabulary, with_token_counts
+from pairmargin.llm.word_vectors import learn_word_vectors
+
+LEAST_QUALITY = 0.7
+STANDARD_MIX = Recipe(lambda sources: cycle((5, 2, 1)), budget=1.5, max_passes=2)
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +111,42 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    docs = load(spark, folder, "documents")
+    model = fit_languages(docs.where(~is_held_out()))
+    return with_language(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    model = fit_content_model(layout_pages(spark))
+    pages = load(spark, folder, "pages")
+    articles = pages.select("page_id", "url", model.main_text("html").alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-level BPE tokens, in all and by the line in which they start."""
+    vocabulary = Vocabulary.read("byte_bpe_50k.tiktoken")
+    counted = with_token_counts(load(spark, folder, "documents"), vocabulary, rule="first")
+    return counted.select("doc_id", "n_tokens", "sections")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels that are not held out."""
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    model = fit_quality(docs, labels.where(~is_held_out()), learn_word_vectors(docs))
+    scored = docs.select(
+        "doc_id", is_held_out().alias("held_out"), model.score("text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def plan_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from each document for a mix of 150% of the corpus, in two passes at most."""
+    return mix_sources(load(spark, folder, "documents"), STANDARD_MIX).usage

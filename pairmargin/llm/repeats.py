@@ -28,6 +28,7 @@ from pairmargin.sources.folders import Keep, materialize
 
 # Longer texts are handled as overlapping passages with this many windows each.
 PASSAGE_WINDOWS = 2**17
+MAX_GROUP = 1024
 _SORT_BYTES = 2**22
 
 _ROW = ["id_hash", "text_hash"]
@@ -39,42 +40,55 @@ def with_repeats_removed(
     min_bytes: int = 400,
     key: str = "doc_id",
     text: str = "text",
-    max_group: int = 1024,
+    max_group: int = MAX_GROUP,
 ) -> DataFrame:
-    """Add to ``docs`` what remains of each text without its repeated strings.
+    """Add to ``docs`` the repeated ``spans`` of each text, and the other bytes as ``kept_bytes``.
 
     A byte of UTF-8 goes if it lies in a string of ``min_bytes`` that also starts anywhere else,
-    in the same text or another. All occurrences go, the first too. Rows count separately even if
-    their keys are null or equal, so a repeated row loses its text. A null text counts as empty.
-
-    Adds ``spans``, the maximal removed runs as ``start`` and exclusive ``end`` in bytes;
-    ``kept_bytes``, exactly the other bytes; and ``kept_text``, the same without the remains of
-    characters that a cut went through, or the text itself if nothing was cut.
+    in the same text or another. All occurrences go, the first too. ``spans`` are the maximal
+    removed runs, as ``start`` and exclusive ``end`` in bytes. Rows count separately even if their
+    keys are null or equal, so a repeated row loses its text. A null text counts as empty.
 
     Args:
         max_group: the most segments in one suffix sort. It bounds memory and changes no result.
     """
-    if not 1 <= min_bytes <= PASSAGE_WINDOWS or max_group < 1:
+    joined, content, spans = _with_spans(docs, min_bytes, key, text, max_group)
+    kept_bytes = let(content, lambda raw: _without(raw, spans)).cast("binary")
+    return _select(joined, docs, {"spans": spans, "kept_bytes": kept_bytes})
+
+
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = 400, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``docs`` with the spans that ``with_repeats_removed`` finds cut out of ``text``.
+
+    A character that a cut goes through is removed whole, so texts stay valid. Null stays null.
+    """
+    joined, content, spans = _with_spans(docs, min_bytes, key, text, MAX_GROUP)
+    rest = let(content, lambda raw: _without(raw, _widened(raw, spans)))
+    return _select(joined, docs, {text: F.when(F.size(spans) > 0, rest).otherwise(docs[text])})
+
+
+def _with_spans(
+    docs: DataFrame, window: int, key: str, text: str, max_group: int
+) -> tuple[DataFrame, Column, Column]:
+    """``docs`` joined to their repeats, with columns for each text's bytes and spans."""
+    if not 1 <= window <= PASSAGE_WINDOWS or max_group < 1:
         raise SettingsError(f"min_bytes must be 1 to {PASSAGE_WINDOWS}, and max_group positive")
     content = F.coalesce(docs[text], F.lit("")).cast("binary")
     id_hash, text_hash = F.xxhash64(docs[key]), F.xxhash64(content)
     rows = docs.select(id_hash, text_hash, content).toDF(*_ROW, "bytes")
     with workspace(docs.sparkSession) as keep:
-        pieces = _repeated_pieces(_passages(rows, min_bytes), min_bytes, max_group, keep)
+        pieces = _repeated_pieces(_passages(rows, window), window, max_group, keep)
         cuts = materialize(_merged(pieces))
-
     is_own = (id_hash == cuts["id_hash"]) & (text_hash == cuts["text_hash"])
-    spans = F.coalesce(cuts["spans"], F.array())
-    kept_text = let(content, lambda raw: _without(raw, _widened(raw, spans)))
-    added = {
-        "spans": spans,
-        "kept_bytes": let(content, lambda raw: _without(raw, spans)).cast("binary"),
-        "kept_text": F.when(cuts["spans"].isNull(), docs[text]).otherwise(kept_text),
-    }
-    others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in added]
-    return docs.join(cuts, is_own, "left").select(
-        *others, *(value.alias(name) for name, value in added.items())
-    )
+    return docs.join(cuts, is_own, "left"), content, F.coalesce(cuts["spans"], F.array())
+
+
+def _select(joined: DataFrame, docs: DataFrame, changes: dict[str, Column]) -> DataFrame:
+    """The columns of ``docs`` out of a join, with ``changes`` replacing some or following them."""
+    columns = {name: docs[f"`{name}`"] for name in docs.columns} | changes
+    return joined.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _passages(rows: DataFrame, window: int) -> DataFrame:

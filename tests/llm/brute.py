@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, groupby
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -64,3 +65,12 @@ def contamination(text, items, size, containment=1.0):
                     hit.update(range(start, start + len(window)))
                     met.add(item_id)
     return len(words), hit, sorted(met - {None})
+
+
+def capped_shares(total, weights, caps):
+    shares = {i: Fraction(0) for i, weight in enumerate(weights) if not weight}
+    while free := [i for i in range(len(caps)) if i not in shares]:
+        unit = Fraction(total - sum(shares.values())) / sum(weights[i] for i in free)
+        above = {i: caps[i] for i in free if unit * weights[i] > caps[i]}
+        shares |= above or {i: unit * weights[i] for i in free}
+    return [shares[i] for i in range(len(caps))]

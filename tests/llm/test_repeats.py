@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairmargin.llm.repeats import PASSAGE_WINDOWS, with_repeats_removed
+from pairmargin.llm.repeats import PASSAGE_WINDOWS, cut_repeats, with_repeats_removed
 from pairmargin.llm.suffix_sort import MODULUS, SuffixSorter
 from tests.llm import brute
 from tests.llm.samples import prose, table
@@ -18,7 +18,6 @@ def assert_matches_brute_force(spark, texts, window, **options):
     rows = result.orderBy("doc_id").collect()
     found = [([tuple(span) for span in row.spans], bytes(row.kept_bytes)) for row in rows]
     assert found == brute.repeats(texts, window)
-    return rows
 
 
 @pytest.mark.parametrize("modulus", [MODULUS, 257])
@@ -58,8 +57,10 @@ def test_edges_periods_crowds_and_long_texts_match_brute_force(spark):
 
 def test_the_kept_text_drops_what_is_left_of_a_cut_character(spark):
     shared = prose("shared", 10)
-    rows = assert_matches_brute_force(spark, [f"1é{shared}€2", f"3©{shared}₭4", None], 30)
-    assert [row.kept_text for row in rows] == ["12", "34", None]
+    texts = [f"1é{shared}€2", f"3©{shared}₭4", None]
+    assert_matches_brute_force(spark, texts, 30)
+    cut = cut_repeats(table(spark, enumerate(texts)), 30)
+    assert dict(cut.collect()) == {0: "12", 1: "34", 2: None}
 
 
 def test_null_keys_repeated_rows_and_clashing_columns(spark):
@@ -68,7 +69,7 @@ def test_null_keys_repeated_rows_and_clashing_columns(spark):
         {name: F.lit("mine") for name in ("spans", "id_hash", "bytes", "odd.name")}
     )
     result = with_repeats_removed(docs, 50)
-    assert sorted(row.kept_text for row in result.collect()) == ["", "", "", "!", b]
+    assert sorted(row.kept_bytes.decode() for row in result.collect()) == ["", "", "", "!", b]
     assert result.columns.count("spans") == 1
     assert result.first().id_hash == "mine"
 
