@@ -4,7 +4,14 @@ import sys
 
 from pyspark import cloudpickle
 
-from pairmargin.errors import InputError, JobError, ModelError, SettingsError, StateError
+from pairmargin.errors import (
+    InputError,
+    JobError,
+    ModelError,
+    SettingsError,
+    StateError,
+    TrainingError,
+)
 from pairmargin.model import Classifier, Model, Scaler
 from pairmargin.training.settings import TrainingSettings
 
@@ -17,6 +24,7 @@ __all__ = [
     "Scaler",
     "SettingsError",
     "StateError",
+    "TrainingError",
     "TrainingSettings",
 ]
 

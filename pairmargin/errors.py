@@ -19,3 +19,7 @@ class SettingsError(JobError):
 
 class StateError(JobError):
     """Saved progress belongs to a different run and cannot be resumed."""
+
+
+class TrainingError(JobError):
+    """A fit ended further from its optimum than the caller allows."""

@@ -35,7 +35,10 @@ class DenseBlock:
     def __init__(self, d: int, values: np.ndarray) -> None:
         values = values.astype(np.float64, copy=False)
         self.d, self.n_rows = d, len(values)
-        self.left, self.right = values[:, :d], values[:, -d:]
+        self._values, self.left, self.right = values, values[:, :d], values[:, -d:]
+
+    def where(self, chosen: np.ndarray) -> DenseBlock:
+        return DenseBlock(self.d, self._values.T.compress(chosen, axis=1).T)
 
     @cached_property
     def _products(self) -> np.ndarray:
@@ -78,6 +81,10 @@ class SparseBlock:
         self._values, self._indices, self._counts = values.astype(np.float64), indices, counts
         self._row_of_entry = np.repeat(np.arange(self.n_rows), counts)
 
+    def where(self, chosen: np.ndarray) -> SparseBlock:
+        own = chosen[self._row_of_entry]
+        return SparseBlock(self.d, self._values[own], self._indices[own], self._counts[chosen])
+
     @cached_property
     def _upper_triangle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, matrix cell and product of each entry with itself (halved) and the later ones."""

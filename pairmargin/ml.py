@@ -32,6 +32,7 @@ _SETTING_OF_PARAM = {
     "regParam": "reg_param",
     "violatorDecay": "violator_decay",
     "gapTol": "gap_tol",
+    "maxGap": "max_gap",
     "tol": "step_tol",
     "stepSize": "step_size",
     "miniBatchFraction": "batch_fraction",
@@ -61,6 +62,12 @@ class _MarginParams(
     threshold = Param(
         Params._dummy(), "threshold", "lowest raw score that predicts 1.", TypeConverters.toFloat
     )
+    negativeLabel = Param(
+        Params._dummy(),
+        "negativeLabel",
+        "what is predicted below the threshold. A fit takes the commoner of its labels 0 and -1.",
+        TypeConverters.toFloat,
+    )
     violatorDecay = Param(
         Params._dummy(),
         "violatorDecay",
@@ -73,6 +80,12 @@ class _MarginParams(
         "proven distance to the minimum objective at which lbfgs stops.",
         TypeConverters.toFloat,
     )
+    maxGap = Param(
+        Params._dummy(),
+        "maxGap",
+        "proven distance to the minimum objective beyond which a finished lbfgs run fails.",
+        TypeConverters.toFloat,
+    )
     miniBatchFraction = Param(
         Params._dummy(),
         "miniBatchFraction",
@@ -86,6 +99,7 @@ class _MarginParams(
         self._setDefault(
             numFeatures=-1,
             threshold=0.0,
+            negativeLabel=-1.0,
             **{param: getattr(defaults, name) for param, name in _SETTING_OF_PARAM.items()},
         )
 
@@ -146,11 +160,15 @@ class MarginClassifier(Estimator, _MarginParams, DefaultParamsReadable, DefaultP
         settings = {name: self.getOrDefault(param) for param, name in _SETTING_OF_PARAM.items()}
         d = self.getOrDefault(self.numFeatures)
         trained = fit(rows, TrainingSettings(**settings), d if d > 0 else None)
-        return self._copyValues(MarginClassificationModel(trained.model, trained))
+        stage = self._copyValues(MarginClassificationModel(trained.model, trained))
+        if self.isSet(self.negativeLabel):
+            return stage
+        zeros, minus_ones = dataset.agg(F.count_if(label == 0), F.count_if(label == -1)).first()
+        return stage._set(negativeLabel=0.0 if zeros > minus_ones else -1.0)
 
 
 class MarginClassificationModel(Stage, _MarginParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds each row's raw score and its class, 1.0 or -1.0. A damaged vector fails the job.
+    """Adds each row's raw score and its class, 1 or ``negativeLabel``. A damaged vector fails.
 
     ``summary`` tells how training went; it is not saved with the stage.
     """
@@ -177,7 +195,8 @@ class MarginClassificationModel(Stage, _MarginParams, DefaultParamsReadable, Def
         sound = _or_fail(_finite(features), length.isin(*row_lengths(d, pairs=True)), problem)
         checked = dataset.withColumn("_sound", sound)
         scored = with_computed(checked, raw, dense_score(self.model, "_sound")).drop("_sound")
-        prediction = predicted_class(F.col(raw), self.getThreshold())
+        is_positive = predicted_class(F.col(raw), self.getThreshold()) == 1
+        prediction = F.when(is_positive, 1.0).otherwise(self.getOrDefault(self.negativeLabel))
         return scored.withColumn(self.getPredictionCol(), prediction)
 
     def write(self) -> DefaultParamsWriter:

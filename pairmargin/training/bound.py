@@ -24,14 +24,20 @@ class LowerBound:
         self._recent: list[np.ndarray] = []
         self._mixtures: list[tuple[float, float]] = []
 
-    def raise_by(self, measured: Iterable[HingeSums], reg: float) -> None:
-        """Mix new measurements with the recent ones, as best suits the penalty ``reg``."""
-        for sums in measured:
-            positive, negative = sums.positive_pull, sums.negative_pull
-            mass = min(positive[-1], negative[-1]) / sums.n_rows
-            if mass > 0:
-                pull = mass * (positive[:-1] / positive[-1] - negative[:-1] / negative[-1])
-                self._recent.append(np.append(pull, 2 * mass))
+    def raise_by(self, measured: Iterable[tuple[HingeSums, np.ndarray]], reg: float) -> None:
+        """Mix new measurements with the recent ones, as best suits the penalty ``reg``.
+
+        Each comes with the mean class pulls of the outliers. Those nearly cancel, so the classes
+        are balanced by scaling only the other rows.
+        """
+        for sums, fixed in measured:
+            pulls = np.stack([sums.positive_pull, sums.negative_pull]) / sums.n_rows
+            masses = pulls[:, -1] + fixed[:, -1]
+            heavier, excess = masses.argmax(), np.ptp(masses)
+            if excess < pulls[heavier, -1]:
+                pulls[heavier] *= 1 - excess / pulls[heavier, -1]
+                positive, negative = pulls + fixed
+                self._recent.append(np.append((positive - negative)[:-1], 2 * masses.min()))
         if not self._recent or not reg:
             return
         points = np.array([np.zeros_like(self._recent[0]), *self._recent])

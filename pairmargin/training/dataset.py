@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _MAX_STRATA = 100_000
 _MIN_VALUES_PER_TASK = 2**17
 _COPIES_PER_TASK = 2**16
 # In the moments, no row counts as more than this multiple of the typical mean square.
-_OUTLIER_FACTOR = 8.0
+_MOMENT_CEILING = 8.0
 
 _PACKED = pa.schema(
     {
@@ -48,6 +49,16 @@ _PACKED = pa.schema(
 )
 
 
+class Moments(NamedTuple):
+    """The flat means of ``uu'``, ``vv'`` and ``uv'`` with large rows scaled down; the outliers."""
+
+    left: np.ndarray
+    right: np.ndarray
+    product: np.ndarray
+    outlier_floor: float
+    n_outliers: int
+
+
 def cut_by_label(rows: pa.RecordBatch) -> Iterator[tuple]:
     """Cut ``(label, features[, group][, key])`` rows into blocks of one group, label and length.
 
@@ -103,22 +114,44 @@ def _unpack(batches: Iterator[pa.RecordBatch], d: int) -> Iterator[LabeledBlock]
 def with_random_keys(rows: DataFrame, seed: int) -> DataFrame:
     """Add a ``key`` of 64 random bits that differs even between copies of a row.
 
-    Copies are counted and then numbered in slices, so the keys do not depend on partitioning and
-    a row with very many copies is not numbered by one task.
+    Copies are counted and then numbered, so the keys do not depend on partitioning. That takes
+    one shuffle. Only a row with very many copies is dealt out again, in slices of them.
     """
     content, first = F.xxhash64(F.lit(seed), *rows.columns), F.col("first_copy")
+    counted, is_flood = rows.groupBy(*rows.columns).count(), F.col("count") > _COPIES_PER_TASK
     slices = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_TASK))
+    floods = counted.where(is_flood).withColumn("first_copy", F.explode(slices))
     copies = F.sequence(first, F.least(first + _COPIES_PER_TASK, "count") - 1)
     return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .withColumn("first_copy", F.explode(slices))
-        .repartition(content, first)
+        counted.where(~is_flood)
+        .withColumn("first_copy", F.lit(0))
+        .union(floods.repartition(content, first))
         .select(*rows.columns, F.explode(copies).alias("copy"))
         .select(*rows.columns, F.xxhash64(content, "copy").alias("key"))
     )
 
 
+def _outlier_floor(n_rows: int, typical: float) -> float:
+    """The mean square from which a row is so large that it alone puts a kink in the objective."""
+    return typical * min(max(n_rows / 128, 32), 1024)
+
+
+def sum_moments(blocks: Iterable[LabeledBlock], d: int, n_rows: int, typical: float) -> np.ndarray:
+    """The sums behind ``Moments``, for some of ``n_rows`` rows with a ``typical`` mean square."""
+    totals, ceiling = np.zeros(3 * d**2 + 1), _MOMENT_CEILING * typical
+    for block in blocks:
+        squares = block.rows.mean_squares()
+        share = ceiling / np.maximum(squares, ceiling)
+        halves, (product,) = block.rows.half_moments(share), block.rows.outer_sums(share[None, :])
+        totals += np.hstack([*halves, product, np.sum(squares > _outlier_floor(n_rows, typical))])
+    return totals
+
+
+def read_moments(totals: np.ndarray, n_rows: int, typical: float) -> Moments:
+    means = totals[:-1].reshape(3, -1) / n_rows
+    return Moments(*means, _outlier_floor(n_rows, typical), int(totals[-1]))
+
+
 class TrainingSet:
     """Labelled rows held by the executors for repeated passes. Use it in a ``with`` block.
 
@@ -183,20 +216,12 @@ class TrainingSet:
         return read_totals(totals, requests)
 
     @cached_property
-    def moments(self) -> np.ndarray:
-        """The flat means of ``uu'``, ``vv'`` and ``uv'``, with outlying rows scaled down."""
+    def moments(self) -> Moments:
         log_typical = sum(s.log_squares for s in self._strata)
         log_typical /= max(sum(s.n_nonzero for s in self._strata), 1)
-        ceiling, shape = _OUTLIER_FACTOR * math.exp(log_typical), (3, self.d**2)
-
-        def sum_moments(blocks: Iterator[LabeledBlock]) -> np.ndarray:
-            total = np.zeros(shape)
-            for block in blocks:
-                share = ceiling / np.maximum(block.rows.mean_squares(), ceiling)
-                total += [*block.rows.half_moments(share), *block.rows.outer_sums(share[None, :])]
-            return total
-
-        return self._sum(sum_moments, shape) / self.count()
+        d, n_rows, typical = self.d, self.count(), math.exp(log_typical)
+        totals = self._sum(lambda blocks: sum_moments(blocks, d, n_rows, typical), (3 * d**2 + 1,))
+        return read_moments(totals, n_rows, typical)
 
     def _sum(
         self, partial_sum: Callable[[Iterator[LabeledBlock]], np.ndarray], shape: tuple[int, ...]

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pairmargin.errors import InputError, ModelError, SettingsError
+from pairmargin.errors import InputError, ModelError, SettingsError, TrainingError
 from pairmargin.model import Model
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.descent import descend
@@ -51,12 +51,20 @@ def fit(
 def fit_runs(data: TrainingSet, runs: Sequence[Run]) -> list[Fit]:
     """Train all runs together; they take as many passes as the slowest would alone."""
     fits = solve(data.measure, [(run.target, _solver(data, run)) for run in runs])
-    for result in fits:
+    for run, result in zip(runs, fits):
         if result.gap is not None and not result.converged:
-            _log.warning("training stopped up to %.2g above the minimum", result.gap)
+            _report_gap(result.gap, run.settings)
     return fits
 
 
+def _report_gap(gap: float, settings: TrainingSettings) -> None:
+    problem = f"training stopped up to {gap:.2g} above the minimum"
+    is_provable = settings.reg_param > 0 or settings.violator_decay
+    if is_provable and not gap <= settings.max_gap:
+        raise TrainingError(f"{problem}; allow more iterations, or a larger max_gap")
+    _log.warning(problem)
+
+
 def _solver(data: TrainingSet, run: Run) -> Solver:
     if not data.count(run.target):
         raise InputError("there are no usable training rows")
@@ -82,7 +90,7 @@ def solve(
         for number, probes in waiting.items():
             if n_params < MAX_PARAMS_PER_PASS:
                 turn.append(number)
-                n_params += probes.points.size
+                n_params += probes.n_sums * probes.points.shape[1]
         answers = measure([(solvers[number][0], waiting[number]) for number in turn])
         for number, sums in zip(turn, answers):
             try:

@@ -4,6 +4,7 @@
 * The corner of the hinge is smoothed over a band, which narrows as the fit closes in.
 * The rows' second moments give the first guess at the curvature, which makes up for features in
   different units or far from zero.
+* Rows far larger than the rest are not smoothed, but modelled by planes; see ``outliers``.
 * Every measurement also yields a point of the dual problem, and so a lower bound on the minimum.
   Training stops when the exact objective is within ``gap_tol`` of that bound. Without a penalty
   the only bound is 0, so such a run goes on until it stalls or reaches ``max_iter``.
@@ -17,15 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pairmargin.functions.blocks import NARROW_WIDTH
 from pairmargin.model import Model
 from pairmargin.training.bound import LowerBound
-from pairmargin.training.probes import HingeSums, Probes
+from pairmargin.training.dataset import Moments
+from pairmargin.training.outliers import Planes
+from pairmargin.training.probes import HingeSums, Outliers, Probes
 from pairmargin.training.settings import Fit, Progress, TrainingSettings
 
 _CORRECTIONS = 10
-# Wide models skip the longest step: their passes are paid per probe, not per row read.
-_STEP_LENGTHS = np.array([0.25, 1.0, 2.5])
+# The outliers' planes are taken at the first of these.
+_STEP_LENGTHS = np.array([1.0, 0.25, 2.5])
 _BACKTRACK = 0.04
 _FIRST_BAND = 0.5
 _BAND_SHRINK = 3.0
@@ -33,14 +35,18 @@ _BAND_SHRINK = 3.0
 _BAND_SHARE_OF_GAP = 0.25
 # The assumed share of rows per unit of margin near the corner of the hinge.
 _MARGIN_DENSITY = 0.25
+# Outliers are summed in up to this many buckets, with up to this many parameters in all.
+_OUTLIER_BUCKETS = 64
+_OUTLIER_PARAMS = 2**21
 
 
 class _Point(NamedTuple):
-    """A measured model."""
+    """A measured model. The pulls in ``sums`` leave out the outliers; its totals do not."""
 
     params: np.ndarray
     sums: HingeSums
     band: float
+    outlier_hinge: float = 0.0
 
     def objective(self, reg: float) -> float:
         return self.sums.mean_hinge + self._penalty(reg)
@@ -59,14 +65,14 @@ class _Point(NamedTuple):
     def _shared_hinge(self) -> float:
         """The mean of ``share * (1 - margin)``."""
         shares = self.sums.positive_pull[-1] + self.sums.negative_pull[-1]
-        return shares / self.sums.n_rows + self.params @ self.sums.gradient
+        return shares / self.sums.n_rows + self.params @ self.sums.gradient + self.outlier_hinge
 
     def _penalty(self, reg: float) -> float:
         return reg / 2 * float(self.params[:-1] @ self.params[:-1])
 
 
 def minimize(
-    start: Model, settings: TrainingSettings, moments: np.ndarray
+    start: Model, settings: TrainingSettings, moments: Moments
 ) -> Generator[Probes, list[HingeSums], Fit]:
     """Yield the probes of each pass and receive their sums, until the run is finished.
 
@@ -80,43 +86,56 @@ def minimize(
     def gap_at(point: _Point) -> float:
         return point.objective(reg_at(point)) - bound.at(reg_at(point))
 
-    def measure(points: np.ndarray) -> Generator[Probes, list[HingeSums], list[_Point]]:
-        measured = yield Probes(points, band)
+    def measure(
+        points: np.ndarray, held_back: np.ndarray
+    ) -> Generator[Probes, list[HingeSums], tuple[list[_Point], bool]]:
+        """The measured points, and whether the outliers showed a plane not known before."""
+        measured = yield Probes(points, band, outliers=outliers)
         found = [_Point(params, sums, band) for params, sums in zip(points, measured)]
-        bound.raise_by(measured, reg_at(found[0]))
-        return found
+        if outliers:
+            found = list(map(_with_outliers, found, measured[len(points) :]))
+        bound.raise_by(zip((point.sums for point in found), held_back), reg_at(found[0]))
+        return found, planes.add(measured[2 * len(points) :], found[0].sums.n_rows)
 
     def progress() -> Progress:
         return Progress(len(history), best.objective(settings.reg_param), best.sums.violator_share)
 
     bound, band, reach = LowerBound(), _FIRST_BAND, 1.0
-    lengths = _STEP_LENGTHS if start.d <= NARROW_WIDTH else _STEP_LENGTHS[:-1]
     precondition = _preconditioner(moments, start.d, settings.reg_param)
+    n_buckets = min(4 * moments.n_outliers, _OUTLIER_BUCKETS, _OUTLIER_PARAMS // start.d**2 or 1)
+    outliers = Outliers(moments.outlier_floor, n_buckets) if n_buckets else None
+    planes = Planes(start.params.size, (moments.left + moments.right)[:: start.d + 1].sum() / 2)
     corrections: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CORRECTIONS)
     history: list[Progress] = []
-    (current,) = yield from measure(start.params[None, :])
+    (current,), _ = yield from measure(start.params[None, :], np.zeros((1, 2, start.params.size)))
     best = current
     history.append(progress())
 
     while gap_at(best) > settings.gap_tol and len(history) <= settings.max_iter:
         reg = reg_at(current)
-        room = current.smoothed(reg) - bound.at(reg)
-        step = reach * _direction(current.gradient(reg), corrections, precondition, room)
-        stalled = np.linalg.norm(step) <= settings.step_tol * np.linalg.norm(current.params)
+        gradient, room = current.gradient(reg), current.smoothed(reg) - bound.at(reg)
+        divide = _inverse_curvature(gradient, corrections, precondition, room)
+        steps, held_back = planes.steps(current.params, gradient, divide, reach * _STEP_LENGTHS)
+        stalled = np.linalg.norm(steps[0]) <= settings.step_tol * np.linalg.norm(current.params)
         gap_to_close = settings.gap_tol if stalled else gap_at(best)
-        points = current.params + np.outer(lengths, step)
+        points = current.params + steps
+        if outliers:
+            # Outliers that contradict each other can leave no weights better than none.
+            points = np.vstack([points, np.append(np.zeros(start.d**2), points[0, -1])])
+            held_back = np.vstack([held_back, held_back[:1]])
         if current.smoothing_gap() > _BAND_SHARE_OF_GAP * gap_to_close:
             band, reach = band / _BAND_SHRINK, 1.0
-            current, *trials = yield from measure(np.vstack([current.params, points]))
+            points, held_back = np.vstack([points, current.params]), [*held_back, held_back[0]]
+            (*trials, current), has_learned = yield from measure(points, held_back)
         elif stalled and corrections:
-            # One outlying row can leave curvature so steep that no step gets anywhere.
+            # One large row can leave curvature so steep that no step gets anywhere.
             corrections.clear()
             reach = 1.0
             continue
         elif stalled:
             break
         else:
-            trials = yield from measure(points)
+            trials, has_learned = yield from measure(points, held_back)
 
         best = min([best, *trials], key=gap_at)
         history.append(progress())
@@ -126,7 +145,7 @@ def minimize(
             corrections.append((move, change))
         if chosen.smoothed(reg) < current.smoothed(reg):
             current, reach = chosen, 1.0
-        elif not stalled:
+        elif not stalled and not has_learned:
             reach *= _BACKTRACK
 
     gap = max(float(gap_at(best)), 0.0)
@@ -134,38 +153,52 @@ def minimize(
     return Fit(model, int(best.sums.n_rows), tuple(history), gap <= settings.gap_tol, gap)
 
 
-def _direction(
+def _with_outliers(point: _Point, outlying: HingeSums) -> _Point:
+    totals = {
+        name: getattr(point.sums, name) + getattr(outlying, name)
+        for name in ("n_rows", "n_violators", "hinge")
+    }
+    outlier_hinge = outlying.hinge / totals["n_rows"]
+    return point._replace(sums=point.sums._replace(**totals), outlier_hinge=outlier_hinge)
+
+
+def _inverse_curvature(
     gradient: np.ndarray,
     corrections: Iterable[tuple[np.ndarray, np.ndarray]],
     precondition: Callable[[np.ndarray], np.ndarray],
     room: float,
-) -> np.ndarray:
+) -> Callable[[np.ndarray], np.ndarray]:
     """The two-loop recursion. The very first step is sized to lower the objective by ``room``."""
     corrections = list(corrections)
-    if not corrections:
-        step = precondition(-gradient)
-        slope = -gradient @ step
-        return step * (room / slope) if slope > 0 else step
-    step, amounts = -gradient, []
-    for move, change in reversed(corrections):
-        amounts.append(move @ step / (move @ change))
-        step = step - amounts[-1] * change
-    move, change = corrections[-1]
-    step = precondition(step) * (move @ change) / (change @ precondition(change))
-    for (move, change), amount in zip(corrections, reversed(amounts)):
-        step = step + (amount - change @ step / (move @ change)) * move
-    return step
-
-
-def _preconditioner(moments: np.ndarray, d: int, reg: float) -> Callable[[np.ndarray], np.ndarray]:
+    if corrections:
+        move, change = corrections[-1]
+        scale = (move @ change) / (change @ precondition(change))
+    else:
+        slope = gradient @ precondition(gradient)
+        scale = room / slope if slope > 0 and room > 0 else 1.0
+
+    def divide(vector: np.ndarray) -> np.ndarray:
+        amounts = []
+        for move, change in reversed(corrections):
+            amounts.append(move @ vector / (move @ change))
+            vector = vector - amounts[-1] * change
+        vector = scale * precondition(vector)
+        for (move, change), amount in zip(corrections, reversed(amounts)):
+            vector = vector + (amount - change @ vector / (move @ change)) * move
+        return vector
+
+    return divide
+
+
+def _preconditioner(moments: Moments, d: int, reg: float) -> Callable[[np.ndarray], np.ndarray]:
     """Divide a gradient by an estimate of the curvature.
 
     The estimate is the Kronecker product of both vectors' second moments, with the mean outer
     product moved into the intercept.
     """
-    left_spread, left_axes = np.linalg.eigh(moments[0].reshape(d, d))
-    right_spread, right_axes = np.linalg.eigh(moments[1].reshape(d, d))
-    mean_product = moments[2]
+    left_spread, left_axes = np.linalg.eigh(moments.left.reshape(d, d))
+    right_spread, right_axes = np.linalg.eigh(moments.right.reshape(d, d))
+    mean_product = moments.product
     curvature = _MARGIN_DENSITY * np.abs(np.outer(right_spread, left_spread)) + reg
     curvature = np.maximum(curvature, 1e-12 * (curvature.max() or 1.0))
 

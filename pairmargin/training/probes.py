@@ -15,6 +15,7 @@ from pairmargin.functions.blocks import Block
 
 _N_SCALARS = 4
 _LARGEST_KEY = 2**64 - 1
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Target(NamedTuple):
@@ -27,6 +28,13 @@ class Target(NamedTuple):
         return self.groups is None or group in self.groups
 
 
+class Outliers(NamedTuple):
+    """Rows with a mean square above ``floor`` are summed apart, in ``n_buckets`` groups."""
+
+    floor: float
+    n_buckets: int
+
+
 class Probes(NamedTuple):
     """Candidate models to measure.
 
@@ -35,12 +43,19 @@ class Probes(NamedTuple):
         band: the width over which the corner of the hinge is smoothed; 0 keeps it sharp.
         draws: per probe, a multiplier of the rows' random keys that selects a batch of about
             ``fraction`` of them. A multiplier of 0 selects every row.
+        outliers: if given, the answer has the sums of the other rows per probe, then those of the
+            outliers per probe, then those of each of their buckets at the first probe.
     """
 
     points: np.ndarray
     band: float = 0.0
     draws: np.ndarray | None = None
     fraction: float = 1.0
+    outliers: Outliers | None = None
+
+    @property
+    def n_sums(self) -> int:
+        return 2 * len(self.points) + self.outliers.n_buckets if self.outliers else len(self.points)
 
 
 class HingeSums(NamedTuple):
@@ -91,7 +106,7 @@ Request = tuple[Target, Probes]
 
 def totals_shape(requests: Sequence[Request]) -> tuple[int, int]:
     n_params = requests[0][1].points.shape[1]
-    return sum(len(probes.points) for _, probes in requests), _N_SCALARS + 2 * n_params
+    return sum(probes.n_sums for _, probes in requests), _N_SCALARS + 2 * n_params
 
 
 def sum_blocks(blocks: Iterable[LabeledBlock], requests: Sequence[Request]) -> np.ndarray:
@@ -113,33 +128,54 @@ def read_totals(totals: np.ndarray, requests: Sequence[Request]) -> list[list[Hi
 def _per_request(totals: np.ndarray, requests: Sequence[Request]) -> list[np.ndarray]:
     slots, start = [], 0
     for _, probes in requests:
-        slots.append(totals[start : start + len(probes.points)])
-        start += len(probes.points)
+        slots.append(totals[start : start + probes.n_sums])
+        start += probes.n_sums
     return slots
 
 
 def _add_block(totals: np.ndarray, block: LabeledBlock, is_positive: bool, probes: Probes) -> None:
-    signed = probes.points if is_positive else -probes.points
-    margins = block.rows.scores(signed[:, :-1])
+    rows, points = block.rows, probes.points
+
+    def add(first: int, chosen: np.ndarray, measured: np.ndarray, band: float = 0.0) -> None:
+        if n_chosen := np.count_nonzero(chosen):
+            part = rows if n_chosen == rows.n_rows else rows.where(chosen)
+            _add_rows(totals[first : first + len(measured)], part, is_positive, measured, band)
+
+    if probes.draws is not None:
+        for number, draw in enumerate(probes.draws):
+            drawn = draw * block.keys <= np.uint64(probes.fraction * _LARGEST_KEY)
+            add(number, drawn, points[number : number + 1])
+    elif probes.outliers:
+        squares = rows.mean_squares()
+        is_outlier = squares > probes.outliers.floor
+        add(0, ~is_outlier, points, probes.band)
+        add(len(points), is_outlier, points)
+        bucket = (squares.view(np.uint64) * _SCATTER >> np.uint64(40)) % probes.outliers.n_buckets
+        for number in set(bucket[is_outlier].tolist()):
+            add(2 * len(points) + number, is_outlier & (bucket == number), points[:1])
+    else:
+        _add_rows(totals, rows, is_positive, points, probes.band)
+
+
+def _add_rows(
+    totals: np.ndarray, rows: Block, is_positive: bool, points: np.ndarray, band: float
+) -> None:
+    signed = points if is_positive else -points
+    margins = rows.scores(signed[:, :-1])
     margins += signed[:, -1:]
     inside = margins < 1
-    if probes.draws is None:
-        totals[:, 0] += block.rows.n_rows
-    else:
-        drawn = probes.draws[:, None] * block.keys <= np.uint64(probes.fraction * _LARGEST_KEY)
-        inside &= drawn
-        totals[:, 0] += drawn.sum(axis=1)
+    totals[:, 0] += rows.n_rows
 
-    if probes.band:
+    if band:
         shortfalls = np.subtract(1, margins, out=margins)
-        shares = np.clip(shortfalls / probes.band + 0.5, 0, 1)
+        shares = np.clip(shortfalls / band + 0.5, 0, 1)
     else:
         shares = inside.astype(np.float64)
-    pull = np.column_stack([block.rows.outer_sums(shares), shares.sum(axis=1)])
+    pull = np.column_stack([rows.outer_sums(shares), shares.sum(axis=1)])
     start = _N_SCALARS if is_positive else _N_SCALARS + pull.shape[1]
     totals[:, start : start + pull.shape[1]] += pull
 
-    if probes.band:
+    if band:
         totals[:, 1] += inside.sum(axis=1)
         totals[:, 2] += np.maximum(shortfalls, 0).sum(axis=1)
         totals[:, 3] += pull[:, -1] - np.einsum("kn,kn->k", shares, shares)

@@ -23,6 +23,8 @@ class TrainingSettings:
         violator_decay: let each row inside the margin also add the weight matrix to the gradient.
             That acts as an extra penalty equal to the share of such rows.
         gap_tol: ``lbfgs`` stops once its objective is proven to be this close to the minimum.
+        max_gap: ``lbfgs`` fails if it ends without proving even this much. Infinity takes the
+            model as it is, as does a run without any penalty, for which there is no proof.
         step_tol: a step counts as no move if it is shorter than this, relative to the model.
         step_size: ``gd`` takes step t at the rate ``step_size / sqrt(t)``.
         batch_fraction: ``gd`` draws each row for a step with this chance.
@@ -34,6 +36,7 @@ class TrainingSettings:
     reg_param: float = 0.1
     violator_decay: bool = False
     gap_tol: float = 1e-3
+    max_gap: float = 0.01
     step_tol: float = 1e-9
     step_size: float = 0.01
     batch_fraction: float = 1.0
@@ -42,7 +45,7 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if self.solver not in SOLVERS:
             raise SettingsError(f"solver must be one of {SOLVERS}, not {self.solver!r}")
-        for name in ("max_iter", "reg_param", "gap_tol", "step_tol"):
+        for name in ("max_iter", "reg_param", "gap_tol", "max_gap", "step_tol"):
             if not getattr(self, name) >= 0:
                 raise SettingsError(f"{name} must not be negative")
         if not self.step_size > 0:

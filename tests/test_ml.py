@@ -1,8 +1,8 @@
-from math import nan
+from math import inf, nan
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import TrainValidationSplit
@@ -25,7 +25,7 @@ def test_setters_reach_the_trainer_and_zero_means_the_negative_class(spark):
 
 
 def test_an_inferred_width_does_not_stick_to_the_estimator(spark):
-    estimator = MarginClassifier(maxIter=1)
+    estimator = MarginClassifier(maxIter=1, maxGap=inf)
     for d in (2, 3):
         assert estimator.fit(Examples.random(20, d).frame(spark)).model.d == d
 
@@ -45,8 +45,20 @@ def test_saved_stages_reload_and_score_identically(spark, tmp_path):
     assert all(row.prediction == (1 if row.rawPrediction >= 0.25 else -1) for row in after)
 
 
+@pytest.mark.parametrize("negative", [0.0, -1.0])
+def test_predictions_use_the_callers_labels_also_after_a_reload(spark, tmp_path, negative):
+    examples = Examples.random(200, 2)
+    rows = examples.frame(spark).replace(-1.0, negative, "label")
+    stage = MarginClassifier().fit(rows)
+    stage.save(f"{tmp_path}/stage")
+    accuracy = ((examples.scores(stage.model) >= 0) == (examples.y > 0)).mean()
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    for model in (stage, MarginClassificationModel.load(f"{tmp_path}/stage")):
+        assert evaluator.evaluate(model.transform(rows)) == pytest.approx(accuracy)
+
+
 def test_the_estimator_can_be_tuned_by_spark(spark):
-    estimator = MarginClassifier()
+    estimator = MarginClassifier(maxGap=inf)
     tuning = TrainValidationSplit(
         estimator=estimator,
         estimatorParamMaps=[{estimator.maxIter: 0}, {estimator.maxIter: 5}],

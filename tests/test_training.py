@@ -1,17 +1,19 @@
 from dataclasses import replace
+from math import inf
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairmargin import InputError, Model, ModelError, StateError, TrainingSettings
+from pairmargin import InputError, Model, ModelError, StateError, TrainingError, TrainingSettings
+from pairmargin.functions.blocks import DenseBlock
 from pairmargin.operators import tree_sum
 from pairmargin.training import dataset, per_group
 from pairmargin.training import fit as fitting
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.fit import Run, fit, fit_runs
 from pairmargin.training.gradient import mean_gradient
-from pairmargin.training.probes import Target
+from pairmargin.training.probes import LabeledBlock, Probes, Target, sum_blocks
 from pairmargin.training.resumable import fit_resumably
 from tests.brute import Examples
 
@@ -71,7 +73,9 @@ def test_descent_stops_once_the_model_stands_still(spark):
     assert trained.converged and trained.n_iterations == 1 and trained.objective == 1
 
 
-@pytest.mark.parametrize("settings", [TrainingSettings(max_iter=4), replace(DESCENT, max_iter=4)])
+@pytest.mark.parametrize(
+    "settings", [TrainingSettings(max_iter=4, max_gap=inf), replace(DESCENT, max_iter=4)]
+)
 def test_the_model_does_not_depend_on_how_rows_are_spread(spark, monkeypatch, settings):
     examples = Examples.random(300, 9, pairs=True)
     in_one = fit(examples.frame(spark, partitions=1), settings, 9).model
@@ -114,12 +118,17 @@ def test_the_default_trainer_proves_its_gap_on_hard_features(spark, distort):
 
 def test_the_reported_gap_is_a_true_bound_even_when_stopped_early(spark, caplog):
     examples = Examples.random(300, 4, pairs=True)
-    trained = fit(examples.frame(spark), TrainingSettings(max_iter=2), d=4)
+    trained = fit(examples.frame(spark), TrainingSettings(max_iter=2, max_gap=inf), d=4)
     assert not trained.converged and trained.n_iterations == 2
     assert trained.objective - examples.minimum() <= trained.gap
     assert "above the minimum" in caplog.text
 
 
+def test_a_missed_bound_fails_the_fit(spark):
+    with pytest.raises(TrainingError, match="above the minimum"):
+        fit(Examples.random(300, 4, pairs=True).frame(spark), TrainingSettings(max_iter=1), d=4)
+
+
 def test_one_class_is_fitted_without_loss(spark):
     examples = Examples.random(50, 3)._replace(y=-np.ones(50))
     assert fit(examples.frame(spark)).objective <= 1e-3
@@ -148,6 +157,18 @@ def test_random_batches_are_repeatable_and_draw_copies_separately(spark, monkeyp
     assert fit(examples.frame(spark), replace(settings, seed=1), 2).n_drawn != first.n_drawn
 
 
+def test_a_step_multiplies_only_the_rows_that_it_draws(monkeypatch):
+    multiplied, scores = [], DenseBlock.scores
+    monkeypatch.setattr(
+        DenseBlock, "scores", lambda rows, w: multiplied.append(rows.n_rows) or scores(rows, w)
+    )
+    keys = np.random.default_rng(0).integers(2**64, size=5000, dtype=np.uint64)
+    block = LabeledBlock(0, 1.0, DenseBlock(2, np.ones((5000, 2))), keys)
+    probes = Probes(np.zeros((2, 5)), draws=np.array([3, 77], np.uint64), fraction=0.1)
+    assert sum_blocks([block], [(Target(), probes)])[:, 0].tolist() == multiplied
+    assert multiplied == pytest.approx([500, 500], rel=0.15)
+
+
 def test_an_empty_batch_changes_nothing(spark):
     settings = replace(DESCENT, batch_fraction=1e-12)
     trained = fit(spark.createDataFrame(SINGLES, ROWS), settings, start=MODEL)
