@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairmargin.functions.checks import is_sound_vector
 from pairmargin.model import Model
-from pairmargin.operators.lookup import lookup
+from pairmargin.operators.lookup import Lookup
 from pairmargin.operators.scoring import with_score
 from pairmargin.sources.folders import materialize
 
@@ -22,10 +24,10 @@ def link_pairs(pairs: DataFrame, entities: DataFrame, d: int) -> DataFrame:
     # An empty array marks a damaged vector, as opposed to the null of an unknown entity.
     vector = F.when(is_sound_vector(features, [d]), features).otherwise(F.array())
     element_bytes = 4 if dict(entities.dtypes)["features"] == "array<float>" else 8
-    linked = pairs
+    table = entities.select("entity_id", vector.alias("_vector"))
+    vectors, linked = Lookup(table, "entity_id", _named_ids(pairs), element_bytes * d + 64), pairs
     for key, half in (("left_id", "_u"), ("right_id", "_v")):
-        table = entities.select(F.col("entity_id").alias(key), vector.alias(half))
-        linked = lookup(linked, table, key, "left", element_bytes * d + 64, key_source=pairs)
+        linked = vectors.join(linked, key, "left").withColumnRenamed("_vector", half)
     packed = F.concat("_u", "_v")
     length = F.array_size("_u") + F.array_size("_v")
     fault = F.when(length.isNull(), "unknown_entity").when(length < 2 * d, "bad_vector")
@@ -40,10 +42,25 @@ def packed_pairs(pairs: DataFrame, entities: DataFrame, d: int) -> DataFrame:
     return link_pairs(named, entities, d).where(F.col("fault").isNull()).drop("fault")
 
 
-def entities_named_in(pairs: DataFrame, entities: DataFrame) -> DataFrame:
-    """Only the entities that ``pairs`` mention, so that a few pairs do not shuffle all of them."""
-    named = pairs.select(F.explode(F.array("left_id", "right_id")).alias("entity_id")).distinct()
-    return lookup(entities, named, "entity_id", row_bytes=32)
+def _named_ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("left_id", "right_id")).alias("entity_id"))
+
+
+class EntityBuckets:
+    """Entities stored in buckets by id, so that a few pairs need not scan all of them."""
+
+    def __init__(self, entities: DataFrame) -> None:
+        n_buckets = math.isqrt(entities.count()) // 16 + 1
+        self._bucket = F.pmod(F.hash("entity_id"), F.lit(n_buckets))
+        bucketed = entities.withColumn("bucket", self._bucket).repartition("bucket")
+        self._stored = materialize(bucketed, partition_by=["bucket"])
+
+    def named_in(self, pairs: DataFrame) -> DataFrame:
+        """Only the entities that ``pairs`` mention."""
+        named = _named_ids(pairs).distinct()
+        wanted = [bucket for (bucket,) in named.select(self._bucket).distinct().collect()]
+        nearby = self._stored.where(F.col("bucket").isin(wanted)).drop("bucket")
+        return nearby.join(named, "entity_id", "semi")
 
 
 def score_distinct_pairs(judgments: DataFrame, entities: DataFrame, model: Model) -> DataFrame:

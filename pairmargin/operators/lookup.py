@@ -18,7 +18,6 @@ def lookup(
     how: str = "inner",
     row_bytes: int = 128,
     condition: Column | None = None,
-    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows``, matching on ``key``; null matches null.
 
@@ -29,28 +28,43 @@ def lookup(
         how: ``inner`` or ``left``.
         row_bytes: about the most that one row of ``table`` takes.
         condition: what a match must meet besides the key.
-        key_source: a frame with the same keys as ``rows`` that is cheaper to count.
     """
-    table = table.withColumnRenamed(key, "_key")
-    matches = F.col(key).eqNullSafe(F.col("_key"))
-    if condition is not None:
-        matches &= condition
-    if table.count() * row_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), matches, how).drop("_key")
-
-    hot = F.broadcast(_hot_keys(rows if key_source is None else key_source, key))
-    ways = F.coalesce("_ways", F.lit(1))
-    # The partition number tells apart even exact copies, and is the same in a retried task.
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), ways)
-    salted_rows = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").select(
-        *rows.columns, salt.alias("_salt")
-    )
-    copied_table = table.join(hot, F.col("_key").eqNullSafe(F.col("_hot")), "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_copy")
-    )
-    matches &= F.col("_salt") == F.col("_copy")
-    return salted_rows.join(copied_table, matches, how).drop("_key", "_salt", "_copy")
+    return Lookup(table, key, rows.select(key), row_bytes).join(rows, key, how, condition)
+
+
+class Lookup:
+    """A table made ready for several lookups, which then share its count and its shuffle.
+
+    ``sought`` has one column with the keys that all of them will ask for.
+    """
+
+    def __init__(self, table: DataFrame, key: str, sought: DataFrame, row_bytes: int) -> None:
+        table = table.withColumnRenamed(key, "_key")
+        if table.count() * row_bytes <= MAX_BROADCAST_BYTES:
+            self._table, self._hot = F.broadcast(table), None
+        else:
+            self._hot = F.broadcast(_hot_keys(sought, *sought.columns))
+            copies = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+            self._table = self._with_ways(table, "_key").withColumn("_copy", copies).drop("_ways")
+
+    def join(
+        self, rows: DataFrame, key: str, how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        matches = F.col(key).eqNullSafe(F.col("_key"))
+        if condition is not None:
+            matches &= condition
+        if self._hot is None:
+            return rows.join(self._table, matches, how).drop("_key")
+        # The partition number tells apart even exact copies, and is the same in a retried task.
+        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), F.col("_ways"))
+        salted = self._with_ways(rows, key).withColumn("_salt", salt).drop("_ways")
+        matches &= F.col("_salt") == F.col("_copy")
+        return salted.join(self._table, matches, how).drop("_key", "_salt", "_copy")
+
+    def _with_ways(self, rows: DataFrame, key: str) -> DataFrame:
+        joined = rows.join(self._hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return joined.drop("_hot").withColumn("_ways", F.coalesce("_ways", F.lit(1)))
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

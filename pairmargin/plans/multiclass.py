@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairmargin.errors import InputError
 from pairmargin.frames import local_frame
 from pairmargin.operators.preparation import split
 from pairmargin.operators.scoring import with_best_model
@@ -13,6 +14,9 @@ from pairmargin.training.fit import Run, fit_runs
 from pairmargin.training.probes import Target
 from pairmargin.training.settings import TrainingSettings
 
+# All models, and a solver's memory for each, are held in one place and sent to every task.
+MAX_WEIGHTS = 2**22
+
 _TEST_COUNTS = ("n_test", "n_assigned", "n_correct")
 _RESULT = (
     "category int, n_train bigint, n_test bigint, weights array<double>, intercept double, "
@@ -31,6 +35,8 @@ def one_vs_rest(
     train, test = split(rows.where(category.isNotNull()), key)
     with TrainingSet(train.withColumn("label", category), d) as data:
         categories = [int(label) for label in data.labels]
+        if len(categories) * d**2 > MAX_WEIGHTS:
+            raise InputError(f"{len(categories)} models of width {d} exceed {MAX_WEIGHTS} weights")
         fits = fit_runs(data, [Run(settings, Target(positive=value)) for value in categories])
         records = {
             value: {

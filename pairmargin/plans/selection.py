@@ -18,7 +18,7 @@ from pairmargin.model import Model
 from pairmargin.operators.curves import class_counts, roc_areas, roc_areas_of_counts
 from pairmargin.operators.preparation import split
 from pairmargin.operators.scoring import score_by_key, score_with_each, with_score
-from pairmargin.sources.folders import materialize
+from pairmargin.sources.folders import materialize, short_lived_tables
 from pairmargin.sources.models import save_model
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.fit import Run, fit, fit_runs
@@ -39,6 +39,7 @@ def _n_test() -> Column:
     return (F.col("n_pos") + F.col("n_neg")).alias("n_test")
 
 
+@short_lived_tables()
 def held_out_areas(test: DataFrame, models: Sequence[Model]) -> tuple[int, list[float]]:
     """The number of dense test rows, and each model's ROC area on them."""
     scored = score_with_each(test, models, models[0].d)
@@ -48,6 +49,7 @@ def held_out_areas(test: DataFrame, models: Sequence[Model]) -> tuple[int, list[
     return areas[0].n_pos + areas[0].n_neg, [area.auroc for area in areas]
 
 
+@short_lived_tables()
 def fit_and_test(
     rows: DataFrame, key: str, d: int, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:

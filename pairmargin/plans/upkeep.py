@@ -11,7 +11,7 @@ from pairmargin.model import Classifier
 from pairmargin.operators.curves import class_counts, roc_areas_of_counts
 from pairmargin.operators.scoring import classify
 from pairmargin.sources.models import has_model, load_classifier, save_classifier
-from pairmargin.sources.versions import KeyedTable, latest_per_key
+from pairmargin.sources.versions import KeyedTable
 
 
 def in_batches(rows: DataFrame, id_column: str, n_batches: int) -> list[DataFrame]:
@@ -69,42 +69,39 @@ class ScoreTable:
 
 
 class OutcomeTable:
-    """Every logged request with a finite score, and the last outcome reported for it."""
+    """Every logged request with a finite score, and the last outcome reported for it.
 
-    _SCHEMA = (
-        "request_id bigint, scorer string, score double, label double, labeled_at timestamp, "
-        "feedback_id bigint"
-    )
+    Reports are stored beside the requests and meet them when the table is read. So a merge never
+    touches the log, and a report that overtakes its request still counts.
+    """
+
+    _REQUEST = "request_id bigint, scorer string, score double, label double"
+    _REPORT = "request_id bigint, label double, labeled_at timestamp, feedback_id bigint"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(
-            spark, path, self._SCHEMA, keys=["request_id"], order=["labeled_at", "feedback_id"]
-        )
+        keys = ["request_id"]
+        self._requests = KeyedTable(spark, f"{path}/requests", self._REQUEST, keys, order=[])
+        self._reports = KeyedTable(spark, path, self._REPORT, keys, ["labeled_at", "feedback_id"])
 
     def add_requests(self, log: DataFrame) -> None:
         """Add logged requests with the label they came with. Rows with one id must be copies."""
-        requests = log.where(is_finite(F.col("score"))).select(
-            "request_id",
-            "scorer",
-            "score",
-            "label",
-            F.lit(None).cast("timestamp").alias("labeled_at"),
-            F.lit(None).cast("bigint").alias("feedback_id"),
-        )
-        if self._table.has_base():
-            self._table.merge(requests)
+        scored = log.where(is_finite(F.col("score")))
+        requests = scored.select("request_id", "scorer", "score", "label")
+        if self._requests.has_base():
+            self._requests.merge(requests)
         else:
-            self._table.create(requests.distinct())
+            self._requests.create(requests.distinct())
 
     def merge(self, reports: DataFrame) -> None:
-        """Let each known request's latest report with a finite label replace its outcome."""
+        """Let each request's latest report with a finite label replace its outcome."""
         usable = reports.where(is_finite(F.col("label")))
-        latest = latest_per_key(usable, self._table.keys, self._table.order)
-        requests = self._table.read().select("request_id", "scorer", "score")
-        self._table.merge(latest.join(requests, "request_id"))
+        self._reports.merge(usable.select("request_id", "label", "labeled_at", "feedback_id"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """One row per request. ``labeled_at`` and ``feedback_id`` are null without a report."""
+        reports = self._reports.read().withColumnRenamed("label", "reported")
+        joined = self._requests.read().join(reports, "request_id", "left")
+        return joined.withColumn("label", F.coalesce("reported", "label")).drop("reported")
 
     def metrics(self) -> DataFrame:
         """Per scorer: its requests, those labelled by a report, and the ROC area."""

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from pairmargin.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Writes a frame to the shared folder and returns it as stored.
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
+
+_SHORT_LIVED: ContextVar[Keep | None] = ContextVar("short_lived", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,6 +51,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, located = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder. Only for one that the caller itself wrote during this run."""
     file_system, located = _locate(spark, folder)
@@ -89,7 +98,12 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``frame`` once, into a table that outlives any executor but not the application."""
+    """Compute ``frame`` once, into a table that outlives any executor but not the application.
+
+    Within ``short_lived_tables`` it lasts only to the end of that block.
+    """
+    if keep := _SHORT_LIVED.get():
+        return keep(frame, partition_by)
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
     stored = write_table(frame, path, partition_by)
@@ -99,11 +113,11 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 
 
 @contextmanager
-def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for a ``with`` block, as an endless job needs."""
     path = new_folder(frame.sparkSession, "scratch")
     try:
-        yield write_table(frame, path)
+        yield write_table(frame, path, partition_by)
     finally:
         remove_own(frame.sparkSession, path)
 
@@ -112,4 +126,18 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
 def scratch_tables() -> Iterator[Keep]:
     """Gives a function like ``materialize``, whose tables all go when the ``with`` block ends."""
     with ExitStack() as tables:
-        yield lambda frame: tables.enter_context(temporary_table(frame))
+        yield lambda *table: tables.enter_context(temporary_table(*table))
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what ``materialize`` writes in this block, or decorated function, when it ends.
+
+    For jobs that collect or store all their results before they return.
+    """
+    with scratch_tables() as keep:
+        outer = _SHORT_LIVED.set(keep)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED.reset(outer)

@@ -1,14 +1,20 @@
 """Models at rest: one per folder, or many in a table.
 
 A model folder holds a single Parquet record in a ``format=1`` subfolder. Saving replaces that
-subfolder only, and only once the new record is written in full.
+subfolder only. Meanwhile a full copy of the new record lies beside it, so that a reader, or a
+save that was stopped, never finds the folder without a model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +26,22 @@ from pairmargin.sources import folders
 from pairmargin.sources.tables import STORED_MODELS
 from pairmargin.sources.versions import Versions
 
-_FORMAT = 1
+_FORMAT = "1"
 _RECORD = (
     "d int, weights array<double>, intercept double, threshold double, "
     "scaler struct<means: array<double>, stds: array<double>, with_mean: boolean, "
-    "with_std: boolean>"
+    "with_std: boolean>, revision int"
 )
 _WEIGHTS_PER_PAGE = 2**13
 
 
+class Revision(NamedTuple):
+    """A classifier, with a number that rises whenever it is replaced."""
+
+    version: int
+    classifier: Classifier
+
+
 def is_sound_model(d: int | None = None) -> Column:
     """Whether a row of a model table holds a whole, finite model, of width ``d`` if given."""
     width = F.col("d").cast("bigint")
@@ -83,18 +96,29 @@ def for_all_models(
 
 
 def save_models(records: DataFrame, path: str, *folder_columns: str) -> None:
-    """Save each record to the model folder ``<path>/<column>=<value>``, all in one job."""
-    writer = records.withColumn("format", F.lit(_FORMAT)).write
-    writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=[*folder_columns, "format"])
+    """Save each record to the model folder ``<path>/<column>=<value>``, all together."""
+    spark, spare = records.sparkSession, f"spare-{time.time_ns()}-{uuid.uuid4().hex}"
+    # Spark replaces a subfolder by removing it and then moving the new one in.
+    for slot in (spare, _FORMAT) if folders.exists(spark, path) else (_FORMAT,):
+        writer = records.withColumn("format", F.lit(slot)).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite", partitionBy=[*folder_columns, "format"])
+    own_spares = f"{folders.escape_glob(path)}/{'*/' * len(folder_columns)}format={spare}"
+    for folder in folders.matching(spark, own_spares):
+        folders.remove_own(spark, folder)
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> None:
     """Save a model with its scaler and threshold, in place of any model saved there before."""
+    try:
+        earlier = load_revision(spark, path).version
+    except ModelError:
+        earlier = 0
     record = {
         **classifier.model.as_record(),
         "threshold": classifier.threshold,
         "scaler": classifier.scaler and asdict(classifier.scaler),
+        "revision": earlier + 1,
     }
     save_models(local_frame(spark, [record], _RECORD), path)
 
@@ -104,18 +128,37 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     save_classifier(spark, Classifier(model), path)
 
 
+def _copies(spark: SparkSession, path: str) -> Iterator[str]:
+    """The subfolders that may hold the model, best first. Each listing is made when it is due.
+
+    A save that runs alongside can take away the record or its spare, but never both at once.
+    """
+    for slot in (_FORMAT, "spare-*", _FORMAT):
+        yield from reversed(folders.matching(spark, f"{folders.escape_glob(path)}/format={slot}"))
+
+
 def has_model(spark: SparkSession, path: str) -> bool:
-    return folders.exists(spark, f"{path}/format={_FORMAT}")
+    return any(_copies(spark, path))
+
+
+def load_revision(spark: SparkSession, path: str) -> Revision:
+    """A model folder's classifier and number of saves. Fails if it is missing or damaged."""
+    what, problem = f"the model in {path}", None
+    for folder in _copies(spark, path):
+        try:
+            record = _only_record(folders.read_table(spark, folder, _RECORD), what)
+        except (ModelError, PySparkException, Py4JJavaError) as error:
+            problem = error
+            continue
+        scaler = Scaler(**record.scaler.asDict()) if record.scaler else None
+        classifier = Classifier(_as_model(record, what), scaler, record.threshold or 0.0)
+        return Revision(record.revision or 1, classifier)
+    raise ModelError(f"{what} is {'unreadable' if problem else 'missing'}") from problem
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """Load a model folder. Fails if it holds no model, or a damaged one."""
-    what = f"the model in {path}"
-    if not has_model(spark, path):
-        raise ModelError(f"{what} is missing")
-    record = _only_record(folders.read_table(spark, f"{path}/format={_FORMAT}", _RECORD), what)
-    scaler = Scaler(**record.scaler.asDict()) if record.scaler else None
-    return Classifier(_as_model(record, what), scaler, record.threshold or 0.0)
+    return load_revision(spark, path).classifier
 
 
 def _folder_name() -> Column:
@@ -134,7 +177,8 @@ def export_models(models: DataFrame, root: str) -> DataFrame:
     spark = models.sparkSession
     sound = models.where(is_sound_model()).withColumn("model", _folder_name())
     save_models(sound, root, "model")
-    loaded = folders.read_table(spark, root, f"{STORED_MODELS.schema}, model string").select(
+    stored = folders.read_table(spark, root, f"{STORED_MODELS.schema}, model string, format string")
+    loaded = stored.where(F.col("format") == _FORMAT).select(
         "model_name",
         F.lit("saved").alias("status"),
         "d",
@@ -161,6 +205,11 @@ class ModelRegistry:
     def models(self, version: int | None = None) -> DataFrame:
         return self._versions.read(self.version() if version is None else version)
 
+    def revision(self, name: str) -> Revision:
+        """One model as last published. It takes unscaled vectors, and predicts by their sign."""
+        version = self.version()
+        return Revision(version, Classifier(named_model(self.models(version), name)))
+
     def create(self, models: DataFrame) -> None:
         """Start from a copy of a model table, unless the registry already has a version."""
         if self.version() is None:

@@ -120,8 +120,16 @@ class KeyedTable:
         base, pending = self._bases.read(base_version), self._merges.after(base_version)
         if not pending:
             return base
-        merged = self._merges.read(*pending)
-        same_key = [base[key].eqNullSafe(merged[key]) for key in self.keys]
-        contested = base.join(merged, same_key, "left_semi").unionByName(merged)
-        untouched = base.join(merged, same_key, "left_anti")
-        return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
+        winners = latest_per_key(self._merges.read(*pending), self.keys, self.order)
+        if base_version is None:
+            return winners
+        old = base.select(*self.keys, F.struct("*").alias("old")).alias("base")
+        new = winners.select(*self.keys, F.struct("*").alias("new")).alias("merges")
+        same_key = [F.col(f"base.{key}").eqNullSafe(F.col(f"merges.{key}")) for key in self.keys]
+        ranking = [*self.order, *(name for name in base.columns if name not in self.order)]
+        rows = (
+            F.when(side.isNotNull(), F.struct(*(side[name].alias(name) for name in ranking)))
+            for side in (F.col("old"), F.col("new"))
+        )
+        latest = old.join(new, same_key, "full").select(F.greatest(*rows).alias("latest"))
+        return latest.select(*(f"latest.{name}" for name in base.columns))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pairmargin.session import is_local
 from pairmargin.sources import folders
@@ -24,6 +25,18 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+_ANY_AGE = "365000d"
+
+# Per type, an arbitrary value that Spark's reader is told to give a column that a file lacks.
+_ABSENT = {
+    "bigint": "-7046029254386353131L",
+    "double": "-7.046029254386353E-301D",
+    "string": "'absent 7046029254386353131'",
+    "timestamp": "TIMESTAMP '7046-02-09 02:54:38.635313Z'",
+    "array<double>": "array(-7.046029254386353E-301D)",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -46,16 +59,29 @@ class StreamOptions:
 
 
 def arrivals(spark: SparkSession, table: Table, path: str, options: StreamOptions) -> DataFrame:
-    """The rows of the files that arrive in a folder, or of one file, by the declared schema."""
+    """The rows of the files that arrive in a folder, or of one file, by the declared schema.
+
+    A file counts however old its modification time is. One that lacks a column which the job uses
+    fails the job, instead of being read as all null.
+    """
     pattern = folders.escape_glob(path)
     if folders.is_file(spark, path):
         # The file source takes a single file only in the form of a pattern.
         parent, separator, name = pattern.rpartition("/")
         pattern = f"{parent}{separator}{{{name}}}"
-    reader = spark.readStream.schema(table.schema)
+    schema, checked = StructType.fromDDL(table.schema), {}
+    for field in schema:
+        absent = _ABSENT[field.dataType.simpleString()]
+        field.metadata = {"EXISTS_DEFAULT": absent}
+        problem = F.concat(F.lit(f"column {field.name} is missing in "), "_metadata.file_path")
+        failure = F.when(F.col(field.name) == F.expr(absent), F.raise_error(problem))
+        checked[field.name] = failure.otherwise(F.col(field.name))
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if options.files_per_batch:
-        return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(pattern)
-    return reader.option("maxBytesPerTrigger", options.bytes_per_batch).parquet(pattern)
+        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
+    return reader.parquet(pattern).withColumns(checked)
 
 
 def with_delivery_time(stream: DataFrame, name: str, horizon: str) -> DataFrame:

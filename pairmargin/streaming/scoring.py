@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pairmargin.errors import ModelError
 from pairmargin.frames import cached
 from pairmargin.model import Classifier, Model
-from pairmargin.operators.linking import entities_named_in, link_pairs
+from pairmargin.operators.linking import EntityBuckets, link_pairs
 from pairmargin.operators.scoring import classify, with_score
 from pairmargin.sources.folders import read_table, temporary_table
-from pairmargin.sources.models import ModelRegistry, load_classifier, named_model
+from pairmargin.sources.models import Revision, load_classifier
 from pairmargin.sources.quarantine import append_with_quarantine
 from pairmargin.sources.tables import LABELED_VECTORS, PAIR_JUDGMENTS
 from pairmargin.sources.versions import Versions
@@ -61,33 +62,49 @@ def read_predictions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def predict_stream_with_refresh(
-    registry: ModelRegistry,
-    model_name: str,
+    spark: SparkSession,
+    current_model: Callable[[], Revision],
     input_path: str,
     output: str,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Like ``predict_stream``, but every micro-batch uses the model as last published.
+    """Like ``predict_stream``, but every micro-batch uses the model as last saved or published.
 
-    Each result names the ``model_version`` of the registry that it was scored with.
-    """
-    spark, results = registry.spark, refreshed_predictions(registry.spark, output)
-    d = named_model(registry.models(), model_name).d
+    Each result names the ``model_version`` that it was scored with, and never changes.
 
-    @lru_cache(maxsize=1)
-    def classifier_of(version: int) -> Classifier:
-        return Classifier(named_model(registry.models(version), model_name, d))
+    Args:
+        current_model: such as ``load_revision`` on a model folder, which brings its scaler and
+            threshold, or ``ModelRegistry.revision`` on a name.
+    """
+    results, d = refreshed_predictions(spark, output), current_model().classifier.model.d
 
     def score_batch(vectors: DataFrame, batch_id: int) -> None:
-        version = registry.version()
-        scored = _predictions(vectors, classifier_of(version))
+        version, classifier = current_model()
+        if classifier.model.d != d:
+            raise ModelError(f"version {version} has width {classifier.model.d}, not {d}")
+        scored = _predictions(vectors, classifier)
         results.write(scored.withColumn("model_version", F.lit(version)), batch_id)
 
     vectors = arrivals(spark, LABELED_VECTORS, input_path, options).select("vector_id", "features")
-    writer = once_per_key(vectors, "vector_id", options).writeStream.foreachBatch(score_batch)
+    writer = _once_per_batch(once_per_key(vectors, "vector_id", options), results, score_batch)
     return start(spark, writer, output, options)
 
 
+def _once_per_batch(
+    stream: DataFrame, results: Versions, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer under which a batch that Spark replays keeps the results it has published."""
+
+    def unless_published(batch: DataFrame, batch_id: int) -> None:
+        if results.has(batch_id):
+            # The batch's state is committed only by reading it to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(unless_published)
+
+
 def refreshed_predictions(spark: SparkSession, output: str) -> Versions:
     """The results of ``predict_stream_with_refresh``, one version per micro-batch."""
     return Versions(spark, f"{output}/predictions", f"{_PREDICTION}, model_version int")
@@ -103,21 +120,21 @@ def score_pair_stream(
     """Append the ``status`` and ``score`` of each arriving pair of ids to ``<output>/scores``.
 
     Vectors are looked up per micro-batch, where sizes can be checked and hot entities spread,
-    which a join inside the stream could not do.
+    which a join inside the stream could not do. The entities are those at the job's start.
     """
     spark, results = entities.sparkSession, pair_scores(entities.sparkSession, output)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         # The lookups read the pairs several times, but their stateful plan must run only once.
-        with temporary_table(batch) as pairs, cached(entities_named_in(pairs, entities)) as named:
+        with temporary_table(batch) as pairs, cached(buckets.named_in(pairs)) as named:
             scored = with_score(link_pairs(pairs, named, model.d), model)
             status = F.coalesce("fault", F.lit("scored")).alias("status")
             results.write(scored.select("judgment_id", status, "score"), batch_id)
 
-    entities = entities.select("entity_id", "features")
+    buckets = EntityBuckets(entities.select("entity_id", "features"))
     pairs = arrivals(spark, PAIR_JUDGMENTS, input_path, options)
     pairs = once_per_key(pairs.select("judgment_id", "left_id", "right_id"), "judgment_id", options)
-    return start(spark, pairs.writeStream.foreachBatch(score_batch), output, options)
+    return start(spark, _once_per_batch(pairs, results, score_batch), output, options)
 
 
 def pair_scores(spark: SparkSession, output: str) -> Versions:

@@ -1,5 +1,7 @@
 """Joins give the same rows when their tables are too large to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +35,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(no_broadcasts, hot)
     assert sorted(joined.id) == list(range(30_000))
     assert (joined.value == joined.key.fillna(1000)).all()
     assert joined.task.value_counts().max() < 30_000 / 4
+
+
+def test_both_halves_of_a_pair_share_one_shuffle_of_the_entities(no_broadcasts, sample_tables):
+    packed = queries.by_name()["pair_pack"](no_broadcasts, sample_tables)
+    packed.collect()
+    plan = packed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[entity_id", plan)) == 1
+
+
+def test_a_fit_on_linked_pairs_links_them_once(no_broadcasts, sample_tables, monkeypatch):
+    monkeypatch.setattr(queries.training, "fit_and_test", lambda rows, *_: rows.inputFiles())
+    files = queries.training.fit_linked_pairs(no_broadcasts, sample_tables)
+    assert files and all("/scratch-" in file for file in files)

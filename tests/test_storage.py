@@ -23,6 +23,19 @@ def test_a_save_replaces_the_earlier_model_and_nothing_else(spark, tmp_path):
     assert len(list(path.rglob("*.parquet"))) == 1 and (path / "notes.txt").read_text() == "kept"
 
 
+def test_a_save_that_is_stopped_half_way_leaves_a_model(spark, tmp_path, monkeypatch):
+    path = tmp_path / "model"
+    models.save_model(spark, Model.zeros(1), str(path))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(folders, "remove_own", lambda *_: None)
+        models.save_model(spark, Model.zeros(2), str(path))
+    # As if the stop had come after Spark took the old record away, and before it moved the new in.
+    (path / "format=1").rename(tmp_path / "not yet moved in")
+    assert models.load_revision(spark, str(path)) == (2, Classifier(Model.zeros(2)))
+    models.save_model(spark, Model.zeros(3), str(path))
+    assert models.load_revision(spark, str(path)).version == 3
+
+
 def test_loading_fails_without_a_sound_model(spark, tmp_path):
     with pytest.raises(ModelError, match="missing"):
         models.load_classifier(spark, str(tmp_path))
@@ -85,6 +98,14 @@ def test_a_keyed_table_keeps_the_latest_rows_through_replays_and_compaction(spar
     assert [len(list((tmp_path / part).iterdir())) for part in ("base", "merges")] == [2, 3]
 
 
+def test_reading_a_keyed_table_scans_its_base_once(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, at int", ["id"], ["at"])
+    table.create(spark.range(4).selectExpr("id", "0 AS at"))
+    table.merge(spark.range(2, 6).selectExpr("id", "1 AS at"))
+    table.read().explain("formatted")
+    assert capsys.readouterr().out.count("/base/") == 1
+
+
 def test_a_failed_merge_leaves_the_last_complete_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, at int", ["id"], ["at"])
     table.create(spark.range(4).selectExpr("id", "0 AS at"))

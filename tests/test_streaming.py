@@ -1,19 +1,26 @@
 """Streams give the same results for any order, batching or restart."""
 
+import os
+import time
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from pairmargin import Model
+from pairmargin import Model, cli
+from pairmargin.operators.scoring import classify
+from pairmargin.queries import fragments as sql
 from pairmargin.queries import inputs
-from pairmargin.sources.models import ModelRegistry, load_classifier
-from pairmargin.sources.tables import ENTITY_VECTORS
+from pairmargin.sources.models import ModelRegistry, load_classifier, load_revision
+from pairmargin.sources.tables import ENTITY_VECTORS, LABELED_VECTORS
 from pairmargin.streaming import label_join, monitoring, scoring
 from pairmargin.streaming.online import OnlineFit
 from pairmargin.streaming.runner import StreamOptions
 from tests import awkward, brute
-from tests.compare import assert_matches_sql, statement_of
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, statement_of
 
 ONE_BY_ONE = StreamOptions(files_per_batch=1)
 FORGETFUL = StreamOptions(files_per_batch=1, forget_after="30 days")
@@ -30,14 +37,16 @@ def run_with_a_crash(start, folder: Path, *names: str) -> None:
     """Deliver shuffled tables in three files each, with a crash after the second micro-batch.
 
     The crash falls after that batch's output is written and before it is committed, so the
-    restarted job runs it again.
+    restarted job runs it again. The last file is dated 30 days before the others.
     """
 
     def deliver(*numbers: int) -> None:
         for name in names:
             for number in numbers:
                 rows = awkward.shuffled_parts(name, 3)[number]
-                awkward.write_file(name, rows, folder / name / f"{number}.parquet")
+                awkward.write_file(name, rows, path := folder / name / f"{number}.parquet")
+                if number == 2:
+                    os.utime(path, (time.time(), time.time() - 30 * 86_400))
         start(*(str(folder / name) for name in names), str(folder)).awaitTermination()
 
     deliver(0, 1)
@@ -156,7 +165,8 @@ def test_a_running_stream_picks_up_each_published_model(spark, tmp_path):
     registry.publish("live", Model([1.0], 0))
     deliver(1, 2)
     options = StreamOptions(interval="50 milliseconds")
-    query = scoring.predict_stream_with_refresh(registry, "live", f"{tmp_path}/in", output, options)
+    live = partial(registry.revision, "live")
+    query = scoring.predict_stream_with_refresh(spark, live, f"{tmp_path}/in", output, options)
     try:
         query.processAllAvailable()
         registry.publish("live", Model([-3.0], 0))
@@ -169,3 +179,52 @@ def test_a_running_stream_picks_up_each_published_model(spark, tmp_path):
     results = scoring.refreshed_predictions(spark, output).read_all()
     found = sorted(results.select("vector_id", "model_version", "score").collect())
     assert found == [(1, 1, 1.0), (2, 1, 1.0), (3, 2, -3.0)]
+
+
+def test_a_replay_keeps_its_results_and_new_rows_get_the_newly_trained_model(
+    spark, awkward_tables, tmp_path
+):
+    vectors, versions = LABELED_VECTORS.path_in(awkward_tables), []
+    results = scoring.refreshed_predictions(spark, str(tmp_path))
+
+    def start(inbox: str, output: str):
+        training = f"train --input {vectors} --output {tmp_path}/run --features 5 --solver gd"
+        cli.main([*training.split(), "--max-iter", "2", *["--with-std"] * len(versions)], spark)
+        current = partial(load_revision, spark, f"{tmp_path}/run/model")
+        versions.append((current().classifier, results.read_all().drop("features").collect()))
+        return scoring.predict_stream_with_refresh(spark, current, inbox, output, ONE_BY_ONE)
+
+    run_with_a_crash(start, tmp_path, "labeled_vectors")
+    scaling, before_the_crash = versions[1]
+    assert scaling.scaler.with_std and scaling.threshold != 0
+    stored, rows = results.read_all(), LABELED_VECTORS.read(spark, vectors)
+    assert_same_rows(stored.where("model_version = 1").drop("features").collect(), before_the_crash)
+    assert stored.count() == rows.select("vector_id").distinct().count()
+    late = stored.where("model_version = 2").select("vector_id", "score", "prediction")
+    assert not late.isEmpty()
+    assert late.exceptAll(classify(rows, scaling, pairs=False).select(*late.columns)).isEmpty()
+
+
+def test_the_running_roc_area_survives_a_crash(spark, awkward_tables, tmp_path):
+    monitor = monitoring.running_roc_area()
+    run_with_a_crash(lambda *paths: monitor.start(spark, *paths, ONE_BY_ONE), tmp_path, "score_log")
+    exact = f"SELECT grp, n_pos, n_neg, auroc::DOUBLE FROM {sql.summary(sql.JUDGED, 'scorer')}"
+    _, expected = run_sql(awkward_tables, exact)
+    assert_same_rows(monitor.read(spark, str(tmp_path)).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "monitor, column",
+    [
+        (monitoring.daily_confusion(), "score"),
+        (monitoring.daily_confusion(), "scored_at"),
+        (monitoring.running_feature_statistics(5), "features"),
+    ],
+)
+def test_a_file_without_a_needed_column_fails_the_stream(
+    spark, awkward_tables, tmp_path, monitor, column
+):
+    rows = pq.read_table(monitor.table.path_in(awkward_tables)).drop_columns(column)
+    pq.write_table(rows, tmp_path / "short.parquet")
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing in .*short.parquet"):
+        monitor.start(spark, f"{tmp_path}/short.parquet", f"{tmp_path}/out").awaitTermination()
