@@ -9,7 +9,7 @@ better map. Two scans are usually enough.
 
 from __future__ import annotations
 
-import logging
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pairmargin.errors import TrainingError
 from pairmargin.functions.checks import is_positive, outcome_sign
 from pairmargin.operators.lookup import lookup
-from pairmargin.sources.folders import materialize
+from pairmargin.sources.folders import materialize, scratch_tables
 
 _BINS_PER_DOUBLING = 32
-_MAX_SCANS = 12
-_MAX_NEWTON_STEPS = 100
+# This many scans in a row that bring no group closer to its floor end the search.
+_PATIENCE = 4
 _STEP_LENGTHS = 4.0 ** np.arange(-8, 2)
 _MAP_TYPE = "struct<slope: double, bias: double, pivot: double, floor: double>"
 
-_log = logging.getLogger(__name__)
-
 
 class _Map(NamedTuple):
     """A logit's line, the score at which it crosses 0, and a floor under any map's loss."""
@@ -44,18 +43,24 @@ class _Map(NamedTuple):
 def calibrate(scored: DataFrame, by: str, tolerance: float = 1e-4) -> DataFrame:
     """For each group with both classes, ``slope`` and ``bias`` of the logit, and its ``log_loss``.
 
-    The loss is within ``tolerance`` of the lowest that any such map approaches.
+    The loss is proven to be within ``tolerance`` of the lowest that any such map approaches. If
+    the scans stop making progress before that, the job fails.
     """
     scored = scored.select(by, "score", outcome_sign(F.col("label")).alias("sign"))
     mapped = scored.withColumns({name: F.lit(0.0) for name in _Map._fields})
-    for _ in range(_MAX_SCANS):
-        maps = materialize(_measure_and_refit(mapped, by))
-        if maps.where(F.col("log_loss") - F.col("floor") > tolerance).isEmpty():
-            break
-        mapped = lookup(scored, maps.select(by, "refit.*"), by)
-    else:
-        _log.warning("calibration is not proven to be within %g of the best loss", tolerance)
-    return maps.select(by, "n_pos", "n_neg", "slope", "bias", "log_loss")
+    excess = F.greatest(F.col("log_loss") - F.col("floor") - tolerance, F.lit(0.0))
+    # A group keeps its map once that is proven.
+    next_map = F.when(excess == 0, F.struct(*_Map._fields)).otherwise(F.col("refit"))
+    least_excess, idle_scans = math.inf, 0
+    with scratch_tables() as keep:
+        while idle_scans < _PATIENCE:
+            maps = keep(_measure_and_refit(mapped, by))
+            if not (total := maps.agg(F.sum(excess)).first()[0]):
+                return materialize(maps.select(by, "n_pos", "n_neg", "slope", "bias", "log_loss"))
+            idle_scans = 0 if total < 0.999 * least_excess else idle_scans + 1
+            least_excess = min(least_excess, total)
+            mapped = lookup(scored, maps.select(by, next_map.alias("map")).select(by, "map.*"), by)
+    raise TrainingError(f"calibration cannot get within {tolerance:g} of the best loss")
 
 
 def with_probability(scored: DataFrame, maps: DataFrame, by: str) -> DataFrame:
@@ -133,7 +138,7 @@ def _fit_bins(scores: np.ndarray, signs: np.ndarray, shares: np.ndarray) -> _Map
     magnitudes = np.floor(np.log2(np.abs(offsets[offsets != 0])))
     slopes = 0.5 ** np.unique(np.add.outer(magnitudes, np.arange(6)))
     line = min((np.array([slope, prior]) for slope in (0.0, *slopes, *-slopes)), key=loss)
-    for _ in range(_MAX_NEWTON_STEPS):
+    while True:
         miss = 1 / (1 + np.exp(margins(line)))
         steps = _newton_steps(offsets, shares * signs * miss, shares * miss * (1 - miss))
         better = min((line + length * step for step in steps for length in _STEP_LENGTHS), key=loss)

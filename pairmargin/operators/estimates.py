@@ -18,8 +18,6 @@ from pairmargin.operators.curves import summarize
 from pairmargin.operators.running import even_edges, with_bucket
 
 _SAMPLE_PER_EDGE = 100
-# Spark's quantile summary grows with each one merged into it, and every task contributes one.
-_MAX_SUMMARIES = 2048
 
 
 def _binned_points(scored: DataFrame, guide: DataFrame, n_edges: int) -> DataFrame:
@@ -89,11 +87,16 @@ def thinned_points(scored: DataFrame, n_points: int = 1000) -> DataFrame:
 def class_quantiles(
     scored: DataFrame, percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 500
 ) -> DataFrame:
-    """Score percentiles per group and class, each within ``1 / accuracy`` of its true rank."""
-    shares = [percent / 100 for percent in percents]
-    classed = scored.coalesce(_MAX_SUMMARIES).withColumn("is_positive", is_positive(F.col("label")))
-    groups = classed.groupBy(*by, "is_positive").agg(
-        F.count("*").alias("n_rows"), F.percentile_approx("score", shares, accuracy).alias("score")
+    """Score percentiles per group and class, each within ``1 / accuracy`` of its true rank.
+
+    A KLL sketch (Karnin et al., 2016) keeps its size however many tasks' sketches are merged into
+    it. It is randomised, and sized to err by under half that bound 99 times in 100.
+    """
+    shares = F.lit([percent / 100 for percent in percents])
+    sketch = F.kll_sketch_agg_double("score", 8 * accuracy)
+    groups = scored.groupBy(*by, is_positive(F.col("label")).alias("is_positive")).agg(
+        F.count("*").alias("n_rows"),
+        F.kll_sketch_get_quantile_double(sketch, shares).alias("score"),
     )
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "score"))
     return groups.select(*by, "is_positive", "n_rows", quantiles).select(

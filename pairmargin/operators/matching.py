@@ -6,7 +6,8 @@ matrix product scores them and only each seeker's best few leave the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,9 @@ TILE_ROWS = 8192
 # A row per seeker and tile, with its best matches there as parallel arrays.
 SHORTLIST = "left_id bigint, right_id array<bigint>, score array<double>"
 
+# From queries, vectors and a count to the positions of each query's best vectors, best first.
+Choose = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
 _SCORES_AT_ONCE = 2**17
 _MEMBER = ("cell", "entity_id", "features")
 _TILE = ("cell", "seeker_tile", "candidate_tile")
@@ -42,31 +46,48 @@ def best_in_blocks(entities: DataFrame, model: Model, top: int) -> DataFrame:
     return best_in_cells(members, members, model, top)
 
 
-def best_in_cells(seekers: DataFrame, candidates: DataFrame, model: Model, top: int) -> DataFrame:
+def best_in_cells(
+    seekers: DataFrame, candidates: DataFrame, model: Model, top: int, choose: Choose | None = None
+) -> DataFrame:
     """Each seeker's ``top`` candidates, other than itself, in the cells that it is listed for.
 
+    The two sides are as in ``over_tiles``. ``choose`` stands in for ``highest_products``.
+    """
+    sizes = _cell_sizes(_both_sides(seekers, candidates))
+    if not sizes.where(F.col("across") > 1).isEmpty():
+        candidates, sizes = materialize(_without_surplus_copies(candidates, top)), None
+    matrix = np.ascontiguousarray(model.matrix)
+    match = partial(best_in_tile, matrix=matrix, intercept=model.intercept, top=top, choose=choose)
+    return merge_shortlists(over_tiles(seekers, candidates, match, SHORTLIST, sizes), top)
+
+
+def over_tiles(
+    seekers: DataFrame,
+    candidates: DataFrame,
+    work: Callable[[Entities, Entities], pa.Table],
+    schema: str,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """The rows that ``work`` gives for tiles in which each seeker meets each candidate of its cell.
+
     Both sides have a whole-number ``cell``, ``entity_id`` and sound ``features``. A seeker may be
     listed for many cells, a candidate for one. A cell that is too large for a task becomes a grid
     of tiles, and small cells are bundled so that each call into Python has enough to do.
     """
-    sizes = _cell_sizes(_both_sides(seekers, candidates))
-    if not sizes.where(F.col("across") > 1).isEmpty():
-        candidates = materialize(_without_surplus_copies(candidates, top))
+    if sizes is None:
         sizes = _cell_sizes(_both_sides(seekers, candidates))
     n_shipped = sizes.agg(F.sum(F.col("n_rows") * F.least("down", "across"))).first()[0] or 0
     n_bundles = 4 * n_shipped // TILE_ROWS + 1
     tiled = _in_tiles(_both_sides(seekers, candidates), sizes)
     bundled = tiled.withColumn("bundle", F.pmod(F.xxhash64(*_TILE), n_bundles))
-    matrix, intercept = np.ascontiguousarray(model.matrix), model.intercept
 
-    def match_bundle(bundle: pa.Table) -> pa.Table:
-        shortlists = [best_in_tile(*sides, matrix, intercept, top) for sides in _tiles_of(bundle)]
-        return pa.concat_tables(shortlists).combine_chunks()
+    def work_on_bundle(bundle: pa.Table) -> pa.Table:
+        return pa.concat_tables([work(*sides) for sides in _tiles_of(bundle)]).combine_chunks()
 
     # The work is in the products, not the bytes, so Spark must not merge small partitions.
     partitions = min(n_bundles, 4 * shuffle_partitions(seekers.sparkSession))
     bundles = bundled.repartition(partitions, "bundle").groupBy("bundle")
-    return merge_shortlists(bundles.applyInArrow(match_bundle, SHORTLIST), top)
+    return bundles.applyInArrow(work_on_bundle, schema)
 
 
 def _both_sides(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -134,12 +155,17 @@ def merge_shortlists(shortlists: DataFrame, top: int) -> DataFrame:
 
 
 def best_in_tile(
-    seekers: Entities, candidates: Entities, matrix: np.ndarray, intercept: float, top: int
+    seekers: Entities,
+    candidates: Entities,
+    matrix: np.ndarray,
+    intercept: float,
+    top: int,
+    choose: Choose | None = None,
 ) -> pa.Table:
     """Each seeker's shortlist: its ``top`` matches among the candidates other than itself."""
     queries = project(seekers.vectors.astype(np.float64), matrix)
     vectors = candidates.vectors.astype(np.float64) + 0.0
-    best = _highest_products(queries, vectors, min(top + 1, len(vectors)))
+    best = (choose or highest_products)(queries, vectors, min(top + 1, len(vectors)))
     # Scores are computed again pair by pair, so that they compare exactly across tiles.
     scores = np.empty(best.shape)
     for place, positions in enumerate(best.T):
@@ -156,7 +182,7 @@ def best_in_tile(
     )
 
 
-def _highest_products(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+def highest_products(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """Per query, the positions of its ``count`` highest products; ties go to the earlier vector."""
     best = np.empty((len(queries), count), np.intp)
     if not best.size:

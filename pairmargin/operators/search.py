@@ -1,23 +1,29 @@
 """About the best partners of every entity in a whole table, without scoring all pairs.
 
-Entities are clustered into cells. Each one is then matched, exactly, against the few cells whose
-centres it scores highest. How many cells that takes depends on the data, so it is measured: a
-panel of entities is matched against the whole table, and the search goes as deep as is needed to
-find the required share of their true partners. Data without clusters makes it slower, not worse.
+The search narrows twice, in the same way and at every size. Entities are clustered into coarse
+cells, to which seekers are shuffled, and inside a task into fine cells. A cell's centre and spread
+tell what its members will score. Each seeker expects its last partner to score what its best cell
+promises, and visits only the cells that come within reach of that, be they one or many.
+
+The reach is measured, not assumed: a panel of seekers is matched exactly, and the reach is the
+least that finds the required share of their partners. Data without clusters makes the search
+slower, not worse.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairmargin.frames import cached, collect_at_most
+from pairmargin.frames import cached, local_frame
 from pairmargin.functions.blocks import as_matrix
 from pairmargin.functions.draws import DEFAULT_SEED, uniform
 from pairmargin.model import Model
@@ -26,26 +32,28 @@ from pairmargin.operators.matching import (
     Entities,
     best_in_cells,
     best_in_tile,
+    highest_products,
     merge_shortlists,
 )
 from pairmargin.operators.tree_sum import tree_sum
 from pairmargin.sources.folders import materialize
 
-MIN_CELL_ROWS = 2048
-
-_MAX_CELLS = 2**16
-_PANEL_SIZE = 512
-_SAMPLE_PER_CELL = 128
+_PANEL_SIZE, _TILE_PANEL_SIZE = 512, 32
+_SAMPLE_PER_CELL = 64
 _CLUSTERING_PASSES = 3
 _SCORES_AT_ONCE = 2**20
 
 
 class _Cells(NamedTuple):
-    """Cell centres, with the metric in which close vectors get similar scores from seekers."""
+    """Cells of candidates, in the ``metric`` in which close vectors get similar scores.
+
+    ``spreads`` are the deviations of the members' scores per unit of a query's length.
+    """
 
     centres: np.ndarray
     metric: np.ndarray
-    matrix: np.ndarray
+    spreads: np.ndarray | None = None
+    sizes: np.ndarray | None = None
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector is a candidate in."""
@@ -53,48 +61,83 @@ class _Cells(NamedTuple):
         offsets = (pulls * self.centres).sum(axis=1) / 2
         return np.concatenate([(v @ pulls.T - offsets).argmax(axis=1) for v in self._cut(vectors)])
 
-    def most_promising(self, vectors: np.ndarray, depth: int) -> np.ndarray:
-        """The ``depth`` cells that each vector scores highest as a seeker, in no set order."""
-        appeal = self.matrix @ self.centres.T
-        best = (np.argpartition(-(v @ appeal), depth - 1)[:, :depth] for v in self._cut(vectors))
-        return np.concatenate([cells.astype(np.int32) for cells in best])
+    def totals(self, vectors: np.ndarray) -> np.ndarray:
+        """Per cell, the sums of its vectors, of their squared lengths and of ones."""
+        squares = (vectors @ self.metric * vectors).sum(axis=1)
+        totals = np.zeros((len(self.centres), vectors.shape[1] + 2))
+        np.add.at(totals, self.home(vectors), np.c_[vectors, squares, np.ones(len(vectors))])
+        return totals
+
+    def shortfalls(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """By how many deviations each cell's mean misses a query's expected ``count``-th score."""
+        means = queries @ self.centres.T
+        deviations = np.outer(np.linalg.norm(queries, axis=1), self.spreads)
+        promised = means + deviations * np.sqrt(np.log(np.maximum(self.sizes / count, 1)))
+        missing = promised.max(axis=1, keepdims=True) - means
+        short = np.full_like(means, np.inf)
+        np.divide(missing, deviations, out=short, where=deviations > 0)
+        short[np.arange(len(queries)), promised.argmax(axis=1)] = -np.inf
+        return short
+
+    def reach(self, queries: np.ndarray, homes: np.ndarray, count: int, recall: float) -> float:
+        """The least shortfall to accept so that ``queries`` visit ``recall`` of these ``homes``."""
+        needed = np.take_along_axis(self.shortfalls(queries, count), homes, axis=1)
+        # To a query of zeros, any partner is as good as another.
+        needed = needed[queries.any(axis=1)]
+        return np.quantile(needed, recall, method="higher") if needed.size else np.finfo(float).max
+
+    def visits(self, queries: np.ndarray, count: int, reach: float) -> Iterator[np.ndarray]:
+        """Whether each query visits each cell, for a bounded number of queries at a time."""
+        return (self.shortfalls(part, count) <= reach for part in self._cut(queries))
 
     def _cut(self, vectors: np.ndarray) -> list[np.ndarray]:
         return np.array_split(vectors, len(vectors) * len(self.centres) // _SCORES_AT_ONCE + 1)
 
 
 def best_anywhere(
-    entities: DataFrame, model: Model, top: int, recall: float = 0.96, seed: int = DEFAULT_SEED
+    entities: DataFrame,
+    model: Model,
+    top: int,
+    recall: float = 0.95,
+    seed: int = DEFAULT_SEED,
+    pairs_scored: Accumulator | None = None,
 ) -> DataFrame:
-    """``top`` partners for each sound entity, about ``recall`` of them among its true ``top``."""
-    entities = entities.select("entity_id", "features")
-    n_rows = entities.count()
-    n_cells = min(_MAX_CELLS, 4 * math.isqrt(n_rows), n_rows // MIN_CELL_ROWS)
-    if n_cells < 2:
-        together = entities.withColumn("cell", F.lit(0))
-        return best_in_cells(together, together, model, top)
+    """``top`` partners for each sound entity, about ``recall`` of them among its true ``top``.
 
-    def sample(size: int, purpose: str) -> DataFrame:
-        draw = uniform(seed, F.col("entity_id"), F.lit(purpose))
-        return entities.where(draw < size / n_rows)
-
-    panel = _by_id(sample(_PANEL_SIZE, "panel").toArrow())
-    cells = _cluster(sample(_SAMPLE_PER_CELL * n_cells, "cells"), n_cells, panel, model, top)
-    depth = _depth_needed(entities, cells, panel, top, recall)
+    Args:
+        pairs_scored: counts the pairs that the tiles score while the result is computed.
+    """
+    entities = entities.select("entity_id", "features")
+    spark, n_rows, matrix = entities.sparkSession, entities.count(), np.array(model.matrix)
+    if not n_rows:
+        return merge_shortlists(local_frame(spark, [], SHORTLIST), top)
+    n_cells, count, level_recall = math.isqrt(n_rows) // 4 + 1, top + 1, math.sqrt(recall)
+
+    draw = uniform(seed, F.col("entity_id"))
+    drawn = entities.orderBy(draw).limit(n_cells + _PANEL_SIZE).toArrow()
+    panel, seeds = _by_id(drawn[-_PANEL_SIZE:]), as_matrix(drawn["features"])[:n_cells]
+    share = min(1.0, _SAMPLE_PER_CELL * n_cells / n_rows)
+    partitions = min(spark.sparkContext.defaultParallelism, n_cells // 32 + 1)
+    with cached(entities.where(draw < share).repartition(partitions, "entity_id")) as sample:
+        totals = partial(_sample_totals, sample, partitions)
+        cells = _cluster(totals, seeds, panel.vectors @ matrix, count)
+    cells = cells._replace(sizes=cells.sizes / share)
+    homes = _partner_homes(entities, cells, panel, matrix, top)
+    reach = cells.reach(panel.vectors @ matrix, homes, count, level_recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = as_matrix(batch["features"])
-            visits = pa.FixedSizeListArray.from_arrays(
-                cells.most_promising(vectors, depth).ravel(), depth
-            )
-            batch = batch.append_column("home", pa.array(cells.home(vectors), pa.int32()))
-            yield batch.append_column("visits", visits.cast(pa.list_(pa.int32())))
+            parts = cells.visits(vectors @ matrix, count, reach)
+            visits = pa.array([np.flatnonzero(visited) for part in parts for visited in part])
+            batch = batch.append_column("home", pa.array(cells.home(vectors)))
+            yield batch.append_column("visits", visits)
 
-    schema = f"{entities.schema.toDDL()}, home int, visits array<int>"
+    schema = f"{entities.schema.toDDL()}, home bigint, visits array<bigint>"
     routed = materialize(entities.mapInArrow(route, schema))
     seekers = routed.withColumn("cell", F.explode("visits"))
-    return best_in_cells(seekers, routed.withColumnRenamed("home", "cell"), model, top)
+    choose = partial(_search_tile, recall=level_recall, pairs_scored=pairs_scored)
+    return best_in_cells(seekers, routed.withColumnRenamed("home", "cell"), model, top, choose)
 
 
 def _by_id(rows: pa.Table | pa.RecordBatch) -> Entities:
@@ -103,55 +146,83 @@ def _by_id(rows: pa.Table | pa.RecordBatch) -> Entities:
     return Entities(ids[order], as_matrix(rows["features"])[order])
 
 
-def _cluster(sample: DataFrame, n_cells: int, panel: Entities, model: Model, top: int) -> _Cells:
-    """A few passes of k-means. Every cell that remains holds more than ``top`` entities."""
-    queries = panel.vectors @ model.matrix
-    partitions = min(sample.sparkSession.sparkContext.defaultParallelism, n_cells // 32 + 1)
-    with cached(sample.repartition(partitions, "entity_id")) as sample:
-        seeds = sample.orderBy(F.xxhash64("entity_id")).limit(n_cells).toArrow()
-        centres = as_matrix(seeds["features"]).astype(np.float64)
-        cells = _Cells(centres, queries.T @ queries / len(queries), np.array(model.matrix))
-        for _ in range(_CLUSTERING_PASSES):
-            totals = _cell_totals(sample, cells, partitions)
-            totals = totals[totals[:, -1] > 0]
-            cells = cells._replace(centres=totals[:, :-1] / totals[:, -1:])
-        filled = _cell_totals(sample, cells, partitions)[:, -1] > top
+def _cluster(
+    totals_of: Callable[[_Cells], np.ndarray], seeds: np.ndarray, queries: np.ndarray, count: int
+) -> _Cells:
+    """A few passes of k-means. Each cell holds ``count`` vectors at least, unless it holds all."""
+    metric = queries.T @ queries
+    cells = _Cells(seeds.astype(np.float64), metric / (metric.trace() or 1.0))
+    for _ in range(_CLUSTERING_PASSES):
+        totals = totals_of(cells)
+        totals = totals[totals[:, -1] > 0]
+        cells = cells._replace(centres=totals[:, :-2] / totals[:, -1:])
+    totals = totals_of(cells)
     # The members of a dropped cell move to others, which can only grow.
-    return cells._replace(centres=cells.centres[filled] if filled.any() else cells.centres[:1])
+    filled = (totals[:, -1] >= count) | (np.arange(len(totals)) == totals[:, -1].argmax())
+    centres, totals = cells.centres[filled], totals[filled]
+    means, sizes = totals / totals[:, -1:], totals[:, -1]
+    squares = means[:, -2] + (centres @ cells.metric * (centres - 2 * means[:, :-2])).sum(axis=1)
+    # A share of the mean spread keeps a cell of mere copies from looking infinitely far off.
+    spreads = np.sqrt(np.abs(squares) + np.abs(squares).mean() / 16)
+    return _Cells(centres, cells.metric, spreads, sizes)
 
 
-def _cell_totals(sample: DataFrame, cells: _Cells, partitions: int) -> np.ndarray:
-    """Per cell, the sum of its vectors followed by their number."""
-    shape = (len(cells.centres), cells.centres.shape[1] + 1)
+def _sample_totals(sample: DataFrame, partitions: int, cells: _Cells) -> np.ndarray:
+    shape = (len(cells.centres), cells.centres.shape[1] + 2)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(shape)
-        for batch in batches:
-            vectors = as_matrix(batch["features"])
-            np.add.at(totals, cells.home(vectors), np.column_stack([vectors, np.ones(len(batch))]))
-        return totals
+        return sum((cells.totals(as_matrix(b["features"])) for b in batches), np.zeros(shape))
 
     return tree_sum(sample, sum_partition, shape, partitions)
 
 
-def _depth_needed(
-    entities: DataFrame, cells: _Cells, panel: Entities, top: int, recall: float
-) -> int:
-    """How many cells each seeker must visit for the panel to meet ``recall`` of its partners."""
+def _partner_homes(
+    entities: DataFrame, cells: _Cells, panel: Entities, matrix: np.ndarray, top: int
+) -> np.ndarray:
+    """Per member of the panel, the cells of its true partners in the whole table."""
 
     def match_panel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             candidates = _by_id(batch)
-            shortlists = best_in_tile(panel, candidates, cells.matrix, 0.0, top)
+            shortlists = best_in_tile(panel, candidates, matrix, 0.0, top)
             partners = shortlists["right_id"].combine_chunks()
             homes = cells.home(candidates.vectors[candidates.ids.searchsorted(partners.values)])
             homes = pa.ListArray.from_arrays(partners.offsets, homes)
             yield from shortlists.append_column("home", homes).to_batches()
 
     shortlists = entities.mapInArrow(match_panel, f"{SHORTLIST}, home array<bigint>")
-    homes = merge_shortlists(shortlists, top).groupBy("left_id").agg(F.collect_list("home"))
-    depths = []
-    for seeker, partner_homes in collect_at_most(homes, len(panel.ids), "panel members"):
-        appeal = panel.vectors[panel.ids.searchsorted(seeker)] @ cells.matrix @ cells.centres.T
-        depths += [np.count_nonzero(appeal > appeal[home]) + 1 for home in partner_homes]
-    return int(np.quantile(depths, recall, method="higher"))
+    partners = merge_shortlists(shortlists, top).select("left_id", "home").toArrow()
+    return partners.sort_by("left_id")["home"].to_numpy().reshape(len(panel.ids), -1)
+
+
+def _search_tile(
+    queries: np.ndarray,
+    vectors: np.ndarray,
+    count: int,
+    recall: float,
+    pairs_scored: Accumulator | None,
+) -> np.ndarray:
+    """Like ``highest_products``, but each query is multiplied only by the fine cells it visits."""
+    best, scores = np.zeros((len(queries), count), np.intp), np.full((len(queries), count), -np.inf)
+    if not best.size:
+        return best
+    random = np.random.default_rng(0)
+    panel, others = np.split(random.permutation(len(queries)), [_TILE_PANEL_SIZE])
+    best[panel] = highest_products(queries[panel], vectors, count)
+    n_scored = len(panel) * len(vectors)
+
+    seeds = random.choice(vectors, math.isqrt(len(vectors)) // 2 + 1, replace=False)
+    cells = _cluster(lambda cells: cells.totals(vectors), seeds, queries, count)
+    homes = cells.home(vectors)
+    reach = cells.reach(queries[panel], homes[best[panel]], count, recall)
+    for cell, visited in enumerate(np.vstack(list(cells.visits(queries[others], count, reach))).T):
+        seekers, members = others[visited], np.flatnonzero(homes == cell)
+        products = np.hstack([scores[seekers], queries[seekers] @ vectors[members].T])
+        positions = np.hstack([best[seekers], np.tile(members, (len(seekers), 1))])
+        winners = np.argpartition(-products, count - 1)[:, :count]
+        scores[seekers] = np.take_along_axis(products, winners, axis=1)
+        best[seekers] = np.take_along_axis(positions, winners, axis=1)
+        n_scored += len(seekers) * len(members)
+    if pairs_scored:
+        pairs_scored.add(n_scored)
+    return np.take_along_axis(best, np.argsort(-scores, kind="stable"), axis=1)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairmargin import TrainingError
 from pairmargin.operators import calibration, estimates
 from pairmargin.queries import evaluation
 from pairmargin.queries import fragments as sql
@@ -98,13 +99,18 @@ def assert_calibrated(row, scores: np.ndarray, y: np.ndarray) -> None:
     assert row.log_loss <= brute.best_log_loss(scores, y) + 2e-4
 
 
-def test_calibration(spark, caplog):
+def test_calibration(spark):
     rows = calibration.calibrate(frame(spark, *SHAPES, n=3000), "shape").collect()
-    assert len(rows) == len(SHAPES) and "not proven" not in caplog.text
+    assert len(rows) == len(SHAPES)
     for row in rows:
         assert_calibrated(row, *draw(row.shape, 3000))
 
 
+def test_calibration_fails_rather_than_return_an_unproven_map(spark):
+    with pytest.raises(TrainingError, match="cannot get within"):
+        calibration.calibrate(frame(spark, "smooth", n=3000), "shape", tolerance=1e-12)
+
+
 def test_calibration_when_an_outlier_overrules_the_other_rows(spark):
     scores, y = np.array([1.0, -1.0, 1e100]), np.array([1.0, -1.0, -1.0])
     rows = spark.createDataFrame(pa.table([[0] * 3, scores, y], ["group", "score", "label"]))
