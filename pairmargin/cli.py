@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairmargin import queries
-from pairmargin.errors import JobError
+from pairmargin.errors import InputError, JobError
 from pairmargin.model import Model
 from pairmargin.operators.preparation import usable_rows
 from pairmargin.plans import evaluation, experiment, intake, prediction, retraining, upkeep
@@ -51,7 +51,7 @@ _REGISTRY = _path("registry", "model registry")
 _NAME = _option("name", "name of the model", required=True)
 _PAIRS = _flag("pairs", "also accept packed pairs")
 _LAYOUT = (
-    _option("key", "bigint column that identifies a row (default: id)"),
+    _option("key", "column that identifies a row (default: id, if there is one)"),
     _PAIRS,
     _option("layout", "read a standard table instead of (key, label, features)", choices=_LAYOUTS),
 )
@@ -73,6 +73,7 @@ _BATCHES = (_option("batch-fraction", "share of the rows per descent step", type
 _TRAINING = (
     _option("solver", "how to train", choices=SOLVERS),
     _option("gap-tol", "how close to the minimum lbfgs must get", type=float),
+    _option("max-gap", "fail if lbfgs ends further from it than this; inf never fails", type=float),
     *_DESCENT,
     *_BATCHES,
 )
@@ -105,14 +106,17 @@ def _pace(args: Namespace) -> StreamOptions:
     return _with_given(StreamOptions(), args)
 
 
-def _table(args: Namespace, labelled: bool = True) -> tables.Table:
+def _table(
+    spark: SparkSession, args: Namespace, labelled: bool = True
+) -> tables.Table | tables.PlainTable:
     if args.layout:
         return _LAYOUTS[args.layout]
-    return tables.plain_vectors(args.key or "id", bool(args.pairs), labelled)
+    key = args.key or ("id" if "id" in spark.read.parquet(args.input).columns else None)
+    return tables.PlainTable(key, bool(args.pairs), labelled)
 
 
 def _usable(spark: SparkSession, args: Namespace, d: int) -> DataFrame:
-    table = _table(args)
+    table = _table(spark, args)
     return usable_rows(table.read(spark, args.input), d, table.holds_pairs)
 
 
@@ -134,7 +138,7 @@ def _stored_model(spark: SparkSession, args: Namespace) -> Model:
 )
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split, train, judge on held-out rows and save the model."""
-    table, settings = _table(args), _with_given(experiment.THOROUGH, args)
+    table, settings = _table(spark, args), _with_given(experiment.THOROUGH, args)
     choices = experiment.Experiment(table.key, args.features, table.holds_pairs, settings)
     rows = table.read(spark, args.input)
     return experiment.train_and_evaluate(rows, args.output, _with_given(choices, args))
@@ -159,14 +163,14 @@ def generate(spark: SparkSession, args: Namespace) -> DataFrame:
 @_job(_MODEL, _INPUT, _OUTPUT, *_LAYOUT)
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a table with a saved model."""
-    table = _table(args, labelled=False)
+    table = _table(spark, args, labelled=False)
     return prediction.predict(spark, args.model, args.input, args.output, table)
 
 
 @_job(_MODEL, _INPUT, _OUTPUT, *_LAYOUT, _THRESHOLD)
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a saved model's curves and metrics on a labelled table."""
-    table = _table(args)
+    table = _table(spark, args)
     return evaluation.evaluate(spark, args.model, args.input, args.output, table, args.threshold)
 
 
@@ -241,7 +245,9 @@ def challenge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a new model, and publish it if it beats the live one."""
     registry = models.ModelRegistry(spark, args.registry)
     rows = _usable(spark, args, models.named_model(registry.models(), args.name).d)
-    key, settings = _table(args).key, _with_given(TrainingSettings(), args)
+    key, settings = _table(spark, args).key, _with_given(TrainingSettings(), args)
+    if key is None:
+        raise InputError("old and new model must be judged on the same rows; give their --key")
     return retraining.challenge(rows, key, registry, args.name, settings)
 
 
@@ -282,13 +288,22 @@ def stream_predict(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return scoring.predict_stream(spark, args.model, args.input, args.output, _pace(args))
 
 
-@_job(_REGISTRY, _NAME, _INPUT, _OUTPUT, *_PACE)
+@_job(
+    _path("model", "model folder, or with --name a model registry"),
+    _option("name", "name of the model in the registry"),
+    _INPUT,
+    _OUTPUT,
+    *_PACE,
+)
 def stream_predict_live(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Score arriving vectors with whichever model was published last."""
-    registry = models.ModelRegistry(spark, args.registry)
-    return scoring.predict_stream_with_refresh(
-        registry, args.name, args.input, args.output, _pace(args)
-    )
+    """Score arriving vectors with whichever model was saved or published last."""
+
+    def current() -> models.Revision:
+        if args.name:
+            return models.ModelRegistry(spark, args.model).revision(args.name)
+        return models.load_revision(spark, args.model)
+
+    return scoring.predict_stream_with_refresh(spark, current, args.input, args.output, _pace(args))
 
 
 @_job(_MODELS, _NAME, _path("entities", "entity vectors"), _INPUT, _OUTPUT, *_PACE)

@@ -60,6 +60,16 @@ def is_sound_sparse(features: Column, d: int) -> Column:
     )
 
 
+def sparse_fault(features: Column, d: int) -> Column:
+    """Why a sparse vector is unusable, or null if it is sound."""
+    return (
+        F.when(features.isNull(), "no_features")
+        .when(~features["dim"].eqNullSafe(d), "bad_length")
+        .when(~all_finite(features["vals"]), "bad_value")
+        .when(~is_sound_sparse(features, d).eqNullSafe(True), "bad_index")
+    )
+
+
 def is_class_label(label: Column) -> Column:
     """Whether a label is 1, -1, or the 0 that some writers put for -1; null for null."""
     return F.abs(label.cast("double")).isin(0.0, 1.0)

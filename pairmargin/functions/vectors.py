@@ -1,12 +1,15 @@
-"""Dense vectors as array columns. A packed pair is one array: ``u``, then ``v``."""
+"""Dense vectors as arrays, and sparse ones as structs. A packed pair is ``u``, then ``v``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairmargin.functions.checks import is_sound_sparse
 from pairmargin.model import Scaler
 
 
@@ -20,6 +23,32 @@ def assemble(columns: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in columns))
 
 
+def sparse_from_spark(vector: Column) -> Column:
+    """A Spark ML vector of either kind as a ``(dim, indices, vals)`` struct."""
+    parts = F.unwrap_udt(vector)
+    stored = F.struct(
+        F.coalesce(parts["size"], F.size(parts["values"])).alias("dim"),
+        F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, i: i)).alias("indices"),
+        parts["values"].alias("vals"),
+    )
+    return F.when(vector.isNotNull(), stored)
+
+
+def dense_from_sparse(features: Column, lengths: Sequence[int]) -> Column:
+    """A sparse struct of one of these lengths as an array. A damaged one gives an empty array."""
+    is_sound = reduce(or_, (is_sound_sparse(features, length) for length in lengths))
+
+    def zeros(start: Column, stop: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), stop - F.coalesce(start + 1, F.lit(0)))
+
+    indices = features["indices"]
+    stretches = F.transform(
+        indices, lambda at, i: F.array_append(zeros(F.get(indices, i - 1), at), features["vals"][i])
+    )
+    dense = F.concat(F.flatten(stretches), zeros(F.array_max(indices), features["dim"]))
+    return F.when(is_sound, dense).when(features.isNotNull(), F.array())
+
+
 def pack_pair(u: Column, v: Column) -> Column:
     return F.concat(u.cast("array<double>"), v.cast("array<double>"))
 
@@ -38,9 +67,14 @@ def right_half(features: Column, d: int) -> Column:
     return F.slice(features, -d, d)
 
 
+def rescales(scaler: Scaler | None) -> bool:
+    """Whether a scaler changes values, rather than only recording their statistics."""
+    return scaler is not None and (scaler.with_mean or scaler.with_std)
+
+
 def scaled(features: Column, scaler: Scaler | None) -> Column:
     """Apply a scaler to a vector, or to each half of a pair. A constant feature scales to 0."""
-    if scaler is None or not (scaler.with_mean or scaler.with_std):
+    if not rescales(scaler):
         return features
     centres = F.lit(list(scaler.means) if scaler.with_mean else [0.0] * scaler.d)
     units = F.lit(list(scaler.stds) if scaler.with_std else [1.0] * scaler.d)

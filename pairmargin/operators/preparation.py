@@ -4,15 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairmargin.frames import union_all
 from pairmargin.functions import checks, draws, vectors
 
 
+def is_sparse(rows: DataFrame) -> bool:
+    return isinstance(rows.schema["features"].dataType, StructType)
+
+
+def with_plain_features(
+    rows: DataFrame, d: int, pairs: bool = False, dense: bool = False
+) -> DataFrame:
+    """``features`` of any numeric array type, sparse or Spark vectors, in a form that models take.
+
+    Spark vectors become sparse structs. Those become arrays only where that is asked for, as
+    scaling does, or where they may be packed pairs.
+    """
+    features = F.col("features")
+    if isinstance(rows.schema["features"].dataType, VectorUDT):
+        rows = rows.withColumn("features", vectors.sparse_from_spark(features))
+    if not is_sparse(rows):
+        return rows.withColumn("features", features.cast("array<double>"))
+    spelled_out = vectors.dense_from_sparse(features, vectors.row_lengths(d, pairs))
+    return rows.withColumn("features", spelled_out) if pairs or dense else rows
+
+
+def fault_of(rows: DataFrame, d: int, pairs: bool = False) -> Column:
+    """Why a model of width ``d`` cannot score a row's dense or sparse ``features``; else null."""
+    if is_sparse(rows):
+        return checks.sparse_fault(F.col("features"), d)
+    return checks.vector_fault(F.col("features"), vectors.row_lengths(d, pairs))
+
+
 def sound_vectors(rows: DataFrame, d: int, pairs: bool = False) -> DataFrame:
-    """The rows whose ``features`` a model of width ``d`` can score."""
+    """The rows whose dense or sparse ``features`` a model of width ``d`` can score."""
+    if is_sparse(rows):
+        return rows.where(checks.is_sound_sparse(F.col("features"), d))
     return rows.where(checks.is_sound_vector(F.col("features"), vectors.row_lengths(d, pairs)))
 
 
@@ -23,19 +55,13 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def usable_rows(rows: DataFrame, d: int, pairs: bool = False) -> DataFrame:
-    """The dense rows that can be trained or evaluated on."""
+    """The rows that can be trained or evaluated on."""
     return labelled(sound_vectors(rows, d, pairs))
 
 
-def usable_sparse_rows(rows: DataFrame, d: int) -> DataFrame:
-    """The sparse rows that can be trained or evaluated on."""
-    return labelled(rows.where(checks.is_sound_sparse(F.col("features"), d)))
-
-
 def with_status(rows: DataFrame, d: int, pairs: bool = False) -> DataFrame:
     """Add ``status``: ``ok`` for a usable row, else its first fault, features before label."""
-    vector_fault = checks.vector_fault(F.col("features"), vectors.row_lengths(d, pairs))
-    status = F.coalesce(vector_fault, checks.label_fault(F.col("label")), F.lit("ok"))
+    status = F.coalesce(fault_of(rows, d, pairs), checks.label_fault(F.col("label")), F.lit("ok"))
     return rows.withColumn("status", status)
 
 

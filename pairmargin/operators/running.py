@@ -61,6 +61,11 @@ def counts_per_score(
             *(F.count_if(condition).alias(name) for name, condition in conditions.items())
         )
     )
+    return with_score_buckets(counts)
+
+
+def with_score_buckets(counts: DataFrame) -> DataFrame:
+    """Add to a stored table the ``bucket`` of its ``threshold``, with about equal rows in each."""
     n_rows = counts.count()
     n_edges = min(_MAX_BUCKETS, n_rows // ROWS_PER_BUCKET)
     edges = even_edges(counts, "threshold", n_rows, n_edges, _SAMPLE_PER_BUCKET)

@@ -13,27 +13,24 @@ from pairmargin.functions.blocks import NARROW_WIDTH
 from pairmargin.functions.sql_text import double, double_array
 from pairmargin.model import Classifier, Model
 from pairmargin.operators.lookup import lookup
+from pairmargin.operators.preparation import fault_of, is_sparse
 from pairmargin.sources.models import is_sound_model
 
 
-def with_score(rows: DataFrame, model: Model) -> DataFrame:
+def with_score(rows: DataFrame, model: Model, features: str = "features") -> DataFrame:
     """Add the raw ``score`` of sound ``features``: single vectors, packed pairs or sparse ones."""
-    is_sparse = rows.schema["features"].dataType.typeName() == "struct"
-    score = scores.batched_score(model) if is_sparse else scores.dense_score(model)
-    return with_computed(rows, "score", score)
+    score = scores.batched_score if is_sparse(rows) else scores.dense_score
+    return with_computed(rows, "score", score(model, features))
 
 
 def classify(rows: DataFrame, classifier: Classifier, pairs: bool = True) -> DataFrame:
-    """Scale, score and classify dense rows of any quality.
+    """Scale, score and classify rows of any quality. They can be sparse if nothing is scaled.
 
     Adds ``score`` and ``prediction``, which are null for a damaged vector, and its ``fault``.
     """
-    features, lengths = F.col("features"), vectors.row_lengths(classifier.model.d, pairs)
-    sound = F.when(F.col("fault").isNull(), vectors.scaled(features, classifier.scaler))
-    checked = rows.withColumn("fault", checks.vector_fault(features, lengths))
-    scored = with_computed(
-        checked.withColumn("_sound", sound), "score", scores.dense_score(classifier.model, "_sound")
-    )
+    sound = F.when(F.col("fault").isNull(), vectors.scaled(F.col("features"), classifier.scaler))
+    checked = rows.withColumn("fault", fault_of(rows, classifier.model.d, pairs))
+    scored = with_score(checked.withColumn("_sound", sound), classifier.model, "_sound")
     prediction = scores.predicted_class(F.col("score"), classifier.threshold)
     return scored.drop("_sound").withColumn("prediction", prediction)
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from pairmargin.frames import local_frame
 from pairmargin.functions import rates
-from pairmargin.functions.vectors import scaled
+from pairmargin.functions.vectors import rescales, scaled
 from pairmargin.model import Classifier
 from pairmargin.operators import curves
-from pairmargin.operators.preparation import usable_rows
+from pairmargin.operators.preparation import usable_rows, with_plain_features
 from pairmargin.operators.scoring import with_score
-from pairmargin.sources.folders import write_table
+from pairmargin.sources.folders import short_lived_tables, write_table
 from pairmargin.sources.models import load_classifier
-from pairmargin.sources.tables import LABELED_VECTORS, Table
+from pairmargin.sources.tables import LABELED_VECTORS, PlainTable, Table
 
 METRICS = (
     "threshold double, best_f1 double, auroc double, auprc double, accuracy double, "
@@ -23,6 +23,7 @@ METRICS = (
 )
 
 
+@short_lived_tables()
 def judge(
     rows: DataFrame, classifier: Classifier, output: str, threshold: float | None = None
 ) -> dict:
@@ -49,13 +50,13 @@ def evaluate(
     model_path: str,
     input_path: str,
     output: str,
-    table: Table = LABELED_VECTORS,
+    table: Table | PlainTable = LABELED_VECTORS,
     threshold: float | None = None,
 ) -> DataFrame:
     """Judge a saved model on a whole table. ``<output>/report`` has no row if none is usable."""
     classifier = load_classifier(spark, model_path)
-    rows = table.read(spark, input_path)
-    usable = usable_rows(rows, classifier.model.d, table.holds_pairs)
+    d, pairs, rows = classifier.model.d, table.holds_pairs, table.read(spark, input_path)
+    usable = usable_rows(with_plain_features(rows, d, pairs, rescales(classifier.scaler)), d, pairs)
     metrics = judge(usable, classifier, output, threshold)
     n_rows = metrics["n_pos"] + metrics["n_neg"]
     report = [{**metrics, "n_rows": n_rows, "n_skipped": rows.count() - n_rows}] if n_rows else []

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairmargin.errors import ModelError
-from pairmargin.frames import local_frame
-from pairmargin.functions.draws import DEFAULT_SEED, TRAIN_SHARE
+from pairmargin.frames import cached, local_frame
+from pairmargin.functions.draws import DEFAULT_SEED, TRAIN_SHARE, is_training
 from pairmargin.functions.vectors import scaled
-from pairmargin.model import Classifier
-from pairmargin.operators.preparation import split, usable_rows, with_status
+from pairmargin.model import Classifier, Scaler
+from pairmargin.operators.preparation import labelled, with_plain_features, with_status
 from pairmargin.operators.scaling import fit_scaler
 from pairmargin.plans.evaluation import METRICS, judge
-from pairmargin.sources.folders import write_table
+from pairmargin.sources.folders import temporary_table, write_table
 from pairmargin.sources.models import load_classifier, save_classifier
 from pairmargin.sources.synthetic import single_vectors, vector_pairs
+from pairmargin.training.dataset import with_random_keys
 from pairmargin.training.fit import fit
-from pairmargin.training.settings import TrainingSettings
+from pairmargin.training.settings import Fit, TrainingSettings
 
 THOROUGH = TrainingSettings(max_iter=400)
 
@@ -36,7 +37,8 @@ class Experiment:
     """What to learn from a table, and how to judge it.
 
     Attributes:
-        key: the column that decides a row's side of the split.
+        key: the column that decides a row's side of the split. With ``None``, each row is drawn by
+            itself, copies too, and reruns draw alike.
         d: the length of one vector. Rows of other lengths are set aside.
         pairs: also accept rows of length ``2 * d``, as packed pairs.
         with_mean, with_std: centre and scale the features by their training statistics.
@@ -45,7 +47,7 @@ class Experiment:
         threshold: classify at this score, instead of at the one with the best F1 on the test rows.
     """
 
-    key: str
+    key: str | None
     d: int
     pairs: bool = False
     settings: TrainingSettings = THOROUGH
@@ -57,25 +59,42 @@ class Experiment:
     threshold: float | None = None
 
 
+def with_sides(rows: DataFrame, experiment: Experiment) -> DataFrame:
+    """The rows with plain ``features``, a ``status`` and, if that is ok, their ``side``."""
+    d, pairs, key = experiment.d, experiment.pairs, experiment.key
+    rows = with_plain_features(rows, d, pairs, experiment.with_mean or experiment.with_std)
+    if key is None:
+        rows, key = with_random_keys(rows.select("label", "features"), experiment.seed), "key"
+    trains = is_training(F.col(key), experiment.train_share, experiment.seed)
+    side = F.when(F.col("status") == "ok", F.when(trains, "train").otherwise("test"))
+    return with_status(rows, d, pairs).withColumn("side", side)
+
+
+def _scale_and_fit(train: DataFrame, experiment: Experiment) -> tuple[Scaler | None, Fit]:
+    if not (experiment.with_mean or experiment.with_std or experiment.keep_statistics):
+        return None, fit(train, experiment.settings, experiment.d)
+    with cached(train.select("label", "features")) as train:
+        dense = with_plain_features(train, experiment.d, dense=True)
+        scaler = fit_scaler(dense, experiment.d, experiment.with_mean, experiment.with_std)
+        train = train.withColumn("features", scaled(F.col("features"), scaler))
+        return scaler, fit(train, experiment.settings, experiment.d)
+
+
 def train_and_evaluate(rows: DataFrame, output: str, experiment: Experiment) -> DataFrame:
     """Run an experiment on labelled rows of any quality, and return its one-row report.
 
-    ``output`` receives ``quarantine``, ``model``, ``report``, and the test rows' ``thresholds``,
-    ``pr_curve`` and ``roc_curve``. The report shows the model as it was loaded back.
+    ``features`` are numeric arrays, sparse structs or Spark vectors. ``rows`` is scanned twice:
+    for the training rows, and for all others. ``output`` receives ``quarantine``, ``model``,
+    ``report``, and the test rows' ``thresholds``, ``pr_curve`` and ``roc_curve``. The report shows
+    the model as it was loaded back.
     """
     spark, began = rows.sparkSession, time.monotonic()
-    d, pairs = experiment.d, experiment.pairs
-    unusable = with_status(rows, d, pairs).where(F.col("status") != "ok")
-    n_skipped = write_table(unusable, f"{output}/quarantine").count()
-
-    usable = usable_rows(rows, d, pairs)
-    train, test = split(usable, experiment.key, experiment.train_share, experiment.seed)
-    scaler = None
-    if experiment.with_mean or experiment.with_std or experiment.keep_statistics:
-        scaler = fit_scaler(train, d, experiment.with_mean, experiment.with_std)
-    train = train.withColumn("features", scaled(F.col("features"), scaler))
-    trained = fit(train, experiment.settings, d)
-    metrics = judge(test, Classifier(trained.model, scaler), output, experiment.threshold)
+    rows, trains = with_sides(rows, experiment), F.col("side").eqNullSafe("train")
+    with temporary_table(rows.where(~trains).drop("side")) as others:
+        n_skipped = write_table(others.where("status != 'ok'"), f"{output}/quarantine").count()
+        scaler, trained = _scale_and_fit(labelled(rows.where(trains)), experiment)
+        test = labelled(others.where("status = 'ok'"))
+        metrics = judge(test, Classifier(trained.model, scaler), output, experiment.threshold)
 
     classifier = Classifier(trained.model, scaler, metrics["threshold"] or 0.0)
     save_classifier(spark, classifier, f"{output}/model")

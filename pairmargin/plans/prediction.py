@@ -5,29 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairmargin.functions.vectors import is_pair
+from pairmargin.functions.vectors import is_pair, rescales
+from pairmargin.operators.preparation import is_sparse, with_plain_features
 from pairmargin.operators.scoring import classify
 from pairmargin.sources.models import load_classifier
 from pairmargin.sources.quarantine import write_with_quarantine
-from pairmargin.sources.tables import LABELED_PAIRS, Table
+from pairmargin.sources.tables import LABELED_PAIRS, PlainTable, Table
 
 
 def predict(
-    spark: SparkSession, model_path: str, input_path: str, output: str, table: Table = LABELED_PAIRS
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output: str,
+    table: Table | PlainTable = LABELED_PAIRS,
 ) -> DataFrame:
     """Write the raw score and class of each single vector or packed pair to ``<output>/scores``.
 
-    A damaged row is quarantined with its ``features`` and a ``reason``. Returns all rows as stored.
+    A damaged row is quarantined with its ``features`` and a ``reason``. In a table without a key,
+    every row keeps its features. Returns all rows as stored.
     """
     classifier = load_classifier(spark, model_path)
-    features, rejected = F.col("features"), F.col("fault").isNotNull()
-    mode = F.when(rejected, "rejected").when(is_pair(features, classifier.model.d), "pair")
-    results = classify(table.read(spark, input_path), classifier).select(
-        table.key,
-        mode.otherwise("single").alias("mode"),
+    d, given = classifier.model.d, table.read(spark, input_path)
+    rows = given.withColumn("_given", F.col("features"))
+    rows = with_plain_features(rows, d, table.holds_pairs, rescales(classifier.scaler))
+    rejected = F.col("fault").isNotNull()
+    packed = F.lit(False) if is_sparse(rows) else is_pair(F.col("features"), d)
+    results = classify(rows, classifier).select(
+        *([table.key] if table.key else []),
+        F.when(rejected, "rejected").when(packed, "pair").otherwise("single").alias("mode"),
         "score",
         "prediction",
         F.col("fault").alias("reason"),
-        F.when(rejected, features).alias("features"),
+        F.when(rejected | F.lit(table.key is None), F.col("_given")).alias("features"),
     )
     return write_with_quarantine(results, F.col("reason").isNull(), f"{output}/scores")

@@ -5,23 +5,34 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairmargin.errors import InputError
+from pairmargin.frames import union_all
 from pairmargin.ml import MarginClassifier
-from pairmargin.operators.preparation import split, usable_rows
+from pairmargin.operators.preparation import labelled, split, usable_rows
+from pairmargin.operators.scoring import classify, with_score
 from pairmargin.plans import retraining, selection
-from pairmargin.plans.experiment import THOROUGH, Experiment, acceptance_run, train_and_evaluate
+from pairmargin.plans.experiment import (
+    THOROUGH,
+    Experiment,
+    acceptance_run,
+    train_and_evaluate,
+    with_sides,
+)
 from pairmargin.queries import fragments as sql
 from pairmargin.queries.inputs import (
     DECAYED_DESCENT,
     READING_WIDTH,
+    SPARSE_WIDTH,
     WIDTH,
     usable_pairs,
     usable_vectors,
 )
 from pairmargin.sources import tables
 from pairmargin.sources.folders import new_folder
-from pairmargin.sources.models import ModelRegistry
+from pairmargin.sources.models import ModelRegistry, load_classifier
+from pairmargin.sources.quarantine import write_with_quarantine
 
 _MODEL = ("weights", "intercept", "objective")
 _METRICS = ("threshold", "best_f1", "auroc", "auprc", "accuracy")
@@ -53,6 +64,35 @@ def train_evaluate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("n_train", "n_test", "n_skipped", *_MODEL, *_METRICS)
 
 
+def train_evaluate_keyless(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job on vectors without ids: each usable row's side and score, and the model."""
+    rows = tables.LABELED_VECTORS.load(spark, folder).select("label", "features")
+    experiment, output = Experiment(key=None, d=WIDTH), new_folder(spark, "experiment")
+    report = train_and_evaluate(rows, output, experiment).withColumn("side", F.lit("model"))
+    usable = labelled(with_sides(rows, experiment).where("side IS NOT NULL"))
+    scored = with_score(usable, load_classifier(spark, f"{output}/model").model)
+    return union_all(
+        [
+            scored.select("side", "label", "features", "score"),
+            report.select("side", *_MODEL, "threshold", "accuracy", "auroc"),
+        ]
+    )
+
+
+def train_serve_sparse(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job on sparse vectors, after which the saved model classifies all of them."""
+    table, output = tables.SPARSE_VECTORS, new_folder(spark, "experiment")
+    rows, experiment = table.load(spark, folder), Experiment(table.key, SPARSE_WIDTH)
+    report = train_and_evaluate(rows, output, experiment).withColumn("role", F.lit("model"))
+    served = classify(with_sides(rows, experiment), load_classifier(spark, f"{output}/model"))
+    role = F.when(F.col("fault").isNull(), F.coalesce("side", F.lit("unlabeled")))
+    served = served.select(
+        table.key, role.otherwise("rejected").alias("role"), "score", "prediction", "fault"
+    )
+    stored = write_with_quarantine(served, F.col("fault").isNull(), f"{output}/scores")
+    return union_all([stored.drop("fault", "outcome"), report.select("role", *_MODEL, "threshold")])
+
+
 def train_evaluate_standardized(spark: SparkSession, folder: str) -> DataFrame:
     """The main job on readings in mixed units, standardized by their training statistics."""
     report = _report(spark, folder, tables.READINGS, d=READING_WIDTH, with_mean=True, with_std=True)

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pairmargin.functions.dates import utc_week, week_start
 from pairmargin.operators import comparison, curves, loss, scoring
+from pairmargin.operators.drift import drift
+from pairmargin.operators.linking import packed_pairs
+from pairmargin.operators.preparation import labelled
+from pairmargin.plans.compression import compress
 from pairmargin.plans.evaluation import evaluate
 from pairmargin.queries import fragments as sql
 from pairmargin.queries.inputs import (
+    ENTITY_WIDTH,
     WIDTH,
     saved_model_path,
+    scorable_vectors,
+    sound_entities,
     stored_model,
     usable_pairs,
     usable_vectors,
 )
 from pairmargin.sources.folders import new_folder
 from pairmargin.sources.models import export_models
-from pairmargin.sources.tables import LABELED_VECTORS, STORED_MODELS
+from pairmargin.sources.tables import LABELED_VECTORS, PAIR_JUDGMENTS, STORED_MODELS
 from pairmargin.training.gradient import mean_gradient
 from pairmargin.training.settings import TrainingSettings
 
@@ -185,3 +194,41 @@ SELECT source_id, (row_number() OVER (PARTITION BY source_id ORDER BY loss DESC,
 FROM (SELECT DISTINCT source_id, vector_id, y, score, 1 - y * score AS loss
       FROM {_LIVE_SCORES} WHERE y * score < 1)
 QUALIFY place <= 20"""
+
+
+def compress_pair_model(spark: SparkSession, folder: str) -> DataFrame:
+    """What the wide model loses on the judged pairs at each rank, and the lowest that will do."""
+    model = stored_model(spark, folder, "wide_live", ENTITY_WIDTH)
+    entities, judged = sound_entities(spark, folder), PAIR_JUDGMENTS.load(spark, folder)
+    pairs = packed_pairs(labelled(judged), entities, ENTITY_WIDTH)
+    return compress(pairs, entities, model, [2, 4, 8, 16, 32], new_folder(spark, "compressed"))
+
+
+def drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature and the live model's score have moved, week by week, from the first."""
+    vectors = scorable_vectors(spark, folder).select("vector_id", "arrived_at", "features")
+    scored = scoring.with_score(vectors.distinct(), stored_model(spark, folder, "quad_live"))
+    signals = {f"x{i}": F.get("features", i) for i in range(WIDTH)} | {"score": F.col("score")}
+    return drift(scored, utc_week(F.col("arrived_at")), signals).select(
+        week_start(F.col("period")).alias("week_start"), "signal", "n_rows", "mean", "ks"
+    )
+
+
+DRIFT_REPORT_SQL = f"""
+WITH signals AS (
+    SELECT date_trunc('week', make_timestamp(epoch_us(arrived_at)))::DATE AS week_start,
+           unnest(['x0', 'x1', 'x2', 'x3', 'x4', 'score']) AS signal,
+           unnest(list_append(u, {sql.score()})) + 0.0 AS x
+    FROM (SELECT DISTINCT vector_id, arrived_at, u, v FROM {sql.VECTORS}), {sql.model("quad_live")}
+), compared AS (
+    SELECT *, 1 AS own FROM signals UNION ALL
+    SELECT w.week_start, signal, x, 0 FROM signals s, (SELECT DISTINCT week_start FROM signals) w
+    WHERE s.week_start = (SELECT min(week_start) FROM signals)
+), gaps AS (
+    SELECT *, sum(own) OVER up / sum(own) OVER whole
+              - sum(1 - own) OVER up / sum(1 - own) OVER whole AS gap
+    FROM compared WINDOW whole AS (PARTITION BY week_start, signal),
+                         up AS (PARTITION BY week_start, signal ORDER BY x))
+SELECT week_start, signal, count(*) FILTER (own = 1) AS n_rows, avg(x) FILTER (own = 1) AS mean,
+       max(abs(gap)) AS ks
+FROM gaps GROUP BY ALL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairmargin.model import Classifier
-from pairmargin.operators import linking, matching, scoring, search
+from pairmargin.operators import linking, matching, resolution, scoring, search
 from pairmargin.plans.prediction import predict
 from pairmargin.plans.upkeep import ScoreTable, in_batches
 from pairmargin.queries import fragments as sql
@@ -179,3 +179,23 @@ remaining AS (
 SELECT vector_id, change_id, {sql.score("x", "x")} AS score
 FROM (SELECT *, if({sql.is_sound("5")}, features, NULL) AS x FROM remaining),
      {sql.model("quad_live")}"""
+
+
+def resolve_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's group, after merging those of a block that the wide model matches both ways."""
+    model = stored_model(spark, folder, "wide_live", ENTITY_WIDTH)
+    return resolution.resolve(sound_entities(spark, folder), model, new_folder(spark, "groups"))
+
+
+RESOLVE_ENTITIES_SQL = f"""
+WITH RECURSIVE accepted AS (
+    SELECT l.entity_id AS a, r.entity_id AS b FROM {sql.SEEKERS} l JOIN {sql.ENTITIES} r
+    USING (block_id) WHERE a != b AND intercept + list_dot_product(ua, x) >= 0
+), matches AS (
+    SELECT a, b FROM accepted INTERSECT SELECT b, a FROM accepted
+), reach(entity_id, other) AS (
+    SELECT entity_id, entity_id FROM {sql.ENTITIES}
+    UNION SELECT entity_id, b FROM reach JOIN matches ON a = other)
+SELECT entity_id, min(other) AS group_id, count(*) OVER (PARTITION BY min(other)) AS group_size,
+       (SELECT count(*) FROM matches WHERE a = entity_id) AS n_matches
+FROM reach GROUP BY entity_id"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairmargin.frames import local_frame
 from pairmargin.operators.linking import packed_pairs
-from pairmargin.operators.preparation import labelled, usable_sparse_rows
+from pairmargin.operators.preparation import labelled, usable_rows
 from pairmargin.plans import retraining
 from pairmargin.plans.experiment import THOROUGH
 from pairmargin.plans.multiclass import one_vs_rest
@@ -25,7 +25,7 @@ from pairmargin.queries.inputs import (
     usable_vectors,
 )
 from pairmargin.sources import tables
-from pairmargin.sources.folders import new_folder
+from pairmargin.sources.folders import new_folder, temporary_table
 from pairmargin.training.dataset import TrainingSet
 from pairmargin.training.fit import Run, fit, fit_runs
 from pairmargin.training.settings import Fit, TrainingSettings
@@ -149,7 +149,7 @@ FROM {sql.descent_per_feed(sql.USABLE_VECTORS)}"""
 
 def fit_sparse(spark: SparkSession, folder: str) -> DataFrame:
     """Learn all pairwise interactions of the sparse vectors, and judge them on held-out rows."""
-    rows = usable_sparse_rows(tables.SPARSE_VECTORS.load(spark, folder), SPARSE_WIDTH)
+    rows = usable_rows(tables.SPARSE_VECTORS.load(spark, folder), SPARSE_WIDTH)
     return fit_and_test(rows, "sparse_id", SPARSE_WIDTH)
 
 
@@ -157,7 +157,8 @@ def fit_linked_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Learn a directed match score between entities from the pairs that were judged."""
     judged = labelled(tables.PAIR_JUDGMENTS.load(spark, folder))
     rows = packed_pairs(judged, tables.ENTITY_VECTORS.load(spark, folder), ENTITY_WIDTH)
-    return fit_and_test(rows, "judgment_id", ENTITY_WIDTH)
+    with temporary_table(rows.select("judgment_id", "label", "features")) as linked:
+        return fit_and_test(linked, "judgment_id", ENTITY_WIDTH)
 
 
 def fit_one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from pairmargin.errors import InputError
 from pairmargin.frames import with_computed
 from pairmargin.functions.vectors import assemble
 
+_SPARSE = "struct<dim:int,indices:array<int>,vals:array<double>>"
+
 
 def require_columns(frame: DataFrame, schema: str) -> None:
     """Fail unless ``frame`` has every column of ``schema``, with the declared type."""
@@ -60,10 +62,31 @@ class Table:
         return self.read(spark, self.path_in(folder))
 
 
-def plain_vectors(key: str = "id", holds_pairs: bool = False, labelled: bool = True) -> Table:
-    """Any table with just the columns that a model needs; others are ignored."""
-    label = "label double, " if labelled else ""
-    return Table("vectors", f"{key} bigint, {label}features array<double>", holds_pairs)
+@dataclass(frozen=True)
+class PlainTable:
+    """Any Parquet table with ``features``: numeric arrays, sparse structs or Spark vectors.
+
+    Attributes:
+        key: the column, of any type, that identifies a row; ``None`` if there is none.
+        labelled: a numeric ``label`` is needed too. All other columns are ignored.
+    """
+
+    key: str | None = None
+    holds_pairs: bool = False
+    labelled: bool = True
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        rows = spark.read.parquet(path)
+        needed = [name for name in (self.key, self.labelled and "label", "features") if name]
+        if missing := [name for name in needed if name not in rows.columns]:
+            raise InputError(f"column {missing[0]} is missing")
+        kind = rows.schema["features"].dataType
+        is_array = isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType)
+        if not is_array and kind.simpleString() not in ("vector", _SPARSE):
+            raise InputError(f"column features is {kind.simpleString()}, not a vector")
+        if self.labelled and not isinstance(rows.schema["label"].dataType, NumericType):
+            raise InputError("column label is not a number")
+        return rows.select(*needed)
 
 
 LABELED_VECTORS = Table(
@@ -82,11 +105,7 @@ READINGS = Table(
     "x5 double",
     feature_columns=("x0", "x1", "x2", "x3", "x4", "x5"),
 )
-SPARSE_VECTORS = Table(
-    "sparse_vectors",
-    "sparse_id bigint, label double, "
-    "features struct<dim: int, indices: array<int>, vals: array<double>>",
-)
+SPARSE_VECTORS = Table("sparse_vectors", f"sparse_id bigint, label double, features {_SPARSE}")
 VECTOR_LINES = Table("vector_lines", "line_id bigint, file_name string, raw_line string")
 VECTOR_CHANGES = Table(
     "vector_changes",

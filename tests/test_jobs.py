@@ -2,15 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from pairmargin import Classifier, Model, StateError, cli
 from pairmargin.operators.preparation import split
-from pairmargin.plans import retraining, selection, upkeep
+from pairmargin.plans import compression, retraining, selection, upkeep
+from pairmargin.plans.experiment import Experiment, train_and_evaluate, with_sides
 from pairmargin.queries import inputs
-from pairmargin.sources import tables
+from pairmargin.sources import folders, tables
 from pairmargin.sources.models import ModelRegistry, load_classifier, named_model
 from pairmargin.sources.synthetic import vector_pairs
-from tests import awkward
+from tests import awkward, brute
 from tests.brute import Examples
 from tests.compare import assert_matches_sql, assert_same_rows, statement_of
 
@@ -31,7 +33,8 @@ def read(spark, tmp_path):
 
 def test_a_trained_model_serves_raw_rows_with_its_scaler_and_threshold(spark, run, read, tmp_path):
     readings = "--input {readings} --layout readings"
-    run(f"train {readings} --output {{out}} --features 6 --with-mean --with-std --max-iter 5")
+    briefly = "--max-iter 5 --max-gap inf"
+    run(f"train {readings} --output {{out}} --features 6 --with-mean --with-std {briefly}")
     (report,) = read("report").collect()
     assert report.n_iterations == 5 and report.seconds > 0
     assert read("quarantine").where("status != 'ok'").count() == report.n_skipped == 10
@@ -68,6 +71,75 @@ def test_a_rerun_of_predict_replaces_scores_and_quarantine(spark, run, read, awk
     assert reasons == {"no_features", "bad_length", "bad_value"}
 
 
+@pytest.mark.parametrize("scaling", ["", "--with-std"])
+def test_spark_vectors_without_a_key_are_served_like_their_dense_form(
+    spark, run, read, tmp_path, scaling
+):
+    y, x, _ = Examples.random(120, 12)
+    x[:, 3:] *= np.abs(x[:, 3:]) > 1.7
+    forms = [Vectors.dense, lambda v: Vectors.sparse(12, np.flatnonzero(v), v[v != 0])]
+    rows = [(int(y[n] > 0), forms[n % 2](x[n])) for n in range(120)]
+    rows += [(1, None), (0, Vectors.sparse(5, [], []))]
+    spark.createDataFrame(rows, ["label", "features"]).write.parquet(f"{tmp_path}/in")
+
+    run(f"train --input {{out}}/in --output {{out}} --features 12 {scaling}")
+    (report,) = read("report").collect()
+    assert (report.n_train + report.n_test, report.n_skipped) == (120, 2)
+    run("predict --input {out}/in --model {out}/model --output {out}")
+    served = read("scores/outcome=accepted").collect()
+    dense = np.array([row.features.toArray() for row in served]) / (report.stds or 1)
+    assert [row.score for row in served] == pytest.approx(Examples(y, dense, dense).scores(report))
+    assert len(served) == 120 and read("scores/outcome=quarantined").count() == 2
+    run("evaluate --input {out}/in --model {out}/model --output {out}")
+    assert read("report").select("n_rows", "n_skipped").collect() == [(120, 2)]
+
+
+def test_without_a_key_copies_are_split_one_by_one_and_repeatably(spark):
+    copies = Examples.random(2, 2).where(np.arange(2000) % 2)
+    keyless = Experiment(None, 2, pairs=True)
+    first, again = (
+        with_sides(rows, keyless).where("side = 'train'").groupBy("features").count()
+        for rows in (copies.frame(spark, 1), copies.frame(spark, 4))
+    )
+    assert_same_rows(first.collect(), again.collect())
+    assert [n for _, n in first.collect()] == pytest.approx([700, 700], abs=60)
+
+
+def test_the_main_job_scans_its_source_twice_and_leaves_no_scratch_table(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = Examples.random(200, 2).frame(spark)
+    shared = f"{folders.shared_folder(spark)}/pairmargin"
+    before = set(folders.child_names(spark, shared))
+    experiment = Experiment("id", 2, with_std=True)
+    train_and_evaluate(rows.mapInArrow(counted, rows.schema), str(tmp_path), experiment)
+    assert n_read.value == 2 * 200 and set(folders.child_names(spark, shared)) <= before
+
+
+def test_a_model_is_compressed_to_the_lowest_rank_that_keeps_its_quality(spark, read, tmp_path):
+    _, u, v = Examples.random(300, 6, pairs=True)
+    matrix = np.roll(np.diag([3, 2, 0.02, 0.01, 0, 0]), 1, axis=1)
+    model = Model.from_matrix(matrix, 0.5)
+    examples = Examples(np.sign(Examples(None, u, v).scores(model)), u, v)
+    pairs = examples.frame(spark)
+    entities = pairs.selectExpr("id AS entity_id", "slice(features, 1, 6) AS features")
+    report = compression.compress(pairs, entities, model, [1, 2], str(tmp_path)).collect()
+    expected = []
+    for rank, least in ((1, 3), (2, 2), (6, 0)):
+        scores = examples.scores(Model.from_matrix(matrix * (matrix >= least), 0.5))
+        error = float(np.sqrt(np.mean((scores - examples.scores(model)) ** 2)))
+        expected.append((rank, 300, error, brute.roc_area(scores, examples.y), rank == 2))
+    assert_same_rows(report, expected)
+    _, left, right = map(np.array, zip(*sorted(read("vectors").collect())))
+    saved = load_classifier(spark, f"{tmp_path}/model").model
+    assert left.shape == (300, 2) and np.allclose(left @ right.T, u @ saved.matrix @ u.T)
+
+
 def test_a_job_without_its_model_says_so(run):
     with pytest.raises(SystemExit, match="is missing"):
         run("evaluate --model {out}/none --input {labeled_vectors} --output {out}")
@@ -158,7 +230,7 @@ def test_of_equally_good_strengths_the_largest_is_chosen_and_saved(spark, tmp_pa
         ("generate --rows 10 --pairs", "vectors"),
         (f"resume {VECTORS} --features 5 --max-iter 2", "model"),
         ("fit-per-group --input {labeled_vectors} --features 5 --by source_id", "models"),
-        (f"refresh {VECTORS} --models {{stored_models}} --name quad_next --max-iter 2", "model"),
+        (f"refresh {VECTORS} --models {{stored_models}} --name quad_next", "model"),
         ("merge-labels --scores {score_log} --labels {late_labels}", "merges/*"),
         ("stream-confusion --input {score_log} --threshold 0.5", "current/merges/*"),
         ("query --name pair_split --tables {labeled_pairs}/..", "result"),

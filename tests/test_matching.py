@@ -3,8 +3,10 @@ import pytest
 
 from pairmargin import Model
 from pairmargin.operators import matching, search
+from pairmargin.queries import fragments as sql
+from pairmargin.queries import inputs, scoring
 from tests import brute
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 D = 16
 MODEL = Model.from_matrix(np.eye(D) + 0.3 * np.random.default_rng(0).normal(size=(D, D)), -0.5)
@@ -42,16 +44,13 @@ LAYOUTS = {
 }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_search_finds_nine_tenths_of_the_true_partners(spark, monkeypatch, layout):
-    monkeypatch.setattr(search, "MIN_CELL_ROWS", 40)
-    n, top = 1500, 10
-    vectors = LAYOUTS[layout](np.random.default_rng(2), n)
-    found = np.array(sorted(search.best_anywhere(entities(spark, vectors), MODEL, top).collect()))
-    left, place, right = found[:, :3].astype(int).T.reshape(3, n, top)
-    scores = found[:, 3].reshape(n, top)
+def assert_nine_tenths_are_hits(result, ids, vectors: np.ndarray, model: Model) -> None:
+    n, top = len(ids), min(10, len(ids) - 1)
+    found = sorted(result.collect())
+    left, place, right, scores = (np.reshape(column, (n, top)) for column in zip(*found))
+    left, right = np.searchsorted(ids, left), np.searchsorted(ids, right)
 
-    truth = vectors @ MODEL.matrix @ vectors.T + MODEL.intercept
+    truth = vectors @ model.matrix @ vectors.T + model.intercept
     np.fill_diagonal(truth, -np.inf)
     assert (left.T == np.arange(n)).all() and (place == np.arange(1, top + 1)).all()
     assert (np.diff(np.sort(right)) > 0).all() and (np.diff(scores) <= 0).all()
@@ -59,9 +58,36 @@ def test_search_finds_nine_tenths_of_the_true_partners(spark, monkeypatch, layou
     assert np.mean(scores >= np.sort(truth)[:, [-top]] - 1e-9) >= 0.9
 
 
-def test_search_visits_few_cells_of_clustered_entities(spark, monkeypatch):
-    monkeypatch.setattr(search, "MIN_CELL_ROWS", 40)
-    monkeypatch.setattr(search, "best_in_cells", lambda seekers, *_: seekers)
-    rows = entities(spark, clustered(np.random.default_rng(2), 2000))
-    visits = search.best_anywhere(rows, MODEL, 10)
-    assert visits.count() / 2000 <= visits.select("cell").distinct().count() / 5
+@pytest.mark.parametrize("layout, n", [*((layout, 1500) for layout in LAYOUTS), ("formless", 2)])
+def test_search_finds_nine_tenths_of_the_true_partners(spark, layout, n):
+    vectors = LAYOUTS[layout](np.random.default_rng(2), n)
+    found = search.best_anywhere(entities(spark, vectors), MODEL, 10)
+    assert_nine_tenths_are_hits(found, np.arange(n), vectors, MODEL)
+
+
+def test_the_ready_made_search_does_so_too(spark, tables):
+    _, rows = run_sql(tables, f"SELECT entity_id, x FROM {sql.ENTITIES} ORDER BY entity_id")
+    model = inputs.stored_model(spark, tables, "wide_live", 64)
+    found = scoring.approx_top_matches(spark, tables)
+    assert_nine_tenths_are_hits(found, *map(np.array, zip(*rows)), model)
+
+
+def test_a_lone_entity_has_no_partner(spark):
+    assert search.best_anywhere(entities(spark, np.ones((1, D))), MODEL, 10).collect() == []
+
+
+@pytest.mark.parametrize("layout, most", [("clustered", 0.1), ("formless", 0.35)])
+def test_the_share_of_pairs_scored_falls_as_the_table_grows(spark, layout, most):
+    shares = []
+    for n in (1_000, 16_000):
+        rows = entities(spark, LAYOUTS[layout](np.random.default_rng(2), n))
+        pairs_scored = spark.sparkContext.accumulator(0)
+        assert search.best_anywhere(rows, MODEL, 10, pairs_scored=pairs_scored).count() == 10 * n
+        shares.append(pairs_scored.value / n**2)
+    assert 0 < shares[1] < min(most, 0.6 * shares[0])
+
+
+def test_groups_do_not_depend_on_how_blocks_are_tiled(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(matching, "TILE_ROWS", 7)
+    result, stated = scoring.resolve_entities(spark, awkward_tables), scoring.RESOLVE_ENTITIES_SQL
+    assert_matches_sql(result.columns, result.collect(), awkward_tables, stated)

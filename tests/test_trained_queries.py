@@ -7,13 +7,15 @@ from pairmargin.queries import fragments as sql
 from pairmargin.queries import training
 from tests import brute
 from tests.brute import Examples
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 JOBS = [
     "train_evaluate",
     "train_evaluate_pairs",
     "train_evaluate_standardized",
     "train_evaluate_synthetic",
+    "train_evaluate_keyless",
+    "train_serve_sparse",
     "train_ml_stages",
     "fit_lbfgs",
     "fit_lbfgs_violator_decay",
@@ -127,12 +129,42 @@ def test_fit_minibatch_stays_close_to_the_full_batch(rows_of, sample_tables):
     assert result.objective == pytest.approx(full_batch[1][0][0], abs=0.01)
 
 
+SPARSE_AS_DENSE = f"""(
+    SELECT *, [coalesce(vals[list_position(ix, i::INT)], 0) FOR i IN range(256)] AS u, u AS v
+    FROM {sql.SPARSE} WHERE y IS NOT NULL)"""
+
+
 def test_fit_sparse(rows_of, tables):
     (result,) = rows_of("fit_sparse", tables)
-    rows = f"""(
-        SELECT *, [coalesce(vals[list_position(ix, i::INT)], 0) FOR i IN range(256)] AS u, u AS v
-        FROM {sql.SPARSE} WHERE y IS NOT NULL)"""
-    assert_tested(result, *sides(tables, rows, "sparse_id"))
+    assert_tested(result, *sides(tables, SPARSE_AS_DENSE, "sparse_id"))
+
+
+def test_train_serve_sparse(rows_of, tables):
+    served = {row.sparse_id: row for row in rows_of("train_serve_sparse", tables)}
+    model, (train, test) = served.pop(None), sides(tables, SPARSE_AS_DENSE, "sparse_id")
+    assert_near_optimum(model, train)
+    assert model.threshold == pytest.approx(brute.metrics(test.scores(model), test.y)["threshold"])
+    assert len(served) == count(tables, "sparse_vectors")
+    role = f"CASE WHEN y IS NULL THEN 'unlabeled' WHEN {sql.trains('sparse_id')} THEN 'train' END"
+    matrix = np.reshape(model.weights, (256, 256))
+    _, sound = run_sql(tables, f"SELECT sparse_id, {role}, ix, vals FROM {sql.SPARSE}")
+    for key, side, ix, x in sound:
+        row, score = served.pop(key), x @ matrix[ix][:, ix] @ x + model.intercept
+        assert (row.role, row.score) == (side or "test", pytest.approx(score))
+        assert row.prediction == (1 if row.score >= model.threshold else -1)
+    assert {row[1:4] for row in served.values()} == {("rejected", None, None)}
+
+
+def test_train_evaluate_keyless(rows_of, tables):
+    model, *rows = sorted(rows_of("train_evaluate_keyless", tables), key=lambda row: row.side)
+    usable = run_sql(tables, f"SELECT y, features FROM {sql.USABLE_VECTORS}")[1]
+    assert_same_rows([(row.label, row.features) for row in rows], usable)
+    side, y, x, scores = (np.array(column) for column in list(zip(*rows))[:4])
+    assert scores == pytest.approx(Examples(y, x, x).scores(model))
+    assert abs((side == "train").mean() - 0.7) <= 2.5 / len(rows) ** 0.5
+    assert_near_optimum(model, Examples(y, x, x).where(side == "train"))
+    expected = brute.metrics(scores[side == "test"], y[side == "test"])
+    assert model[-3:] == pytest.approx([expected[name] for name in model.__fields__[-3:]])
 
 
 def test_fit_linked_pairs(rows_of, tables):
