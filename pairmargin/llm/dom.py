@@ -27,7 +27,7 @@ _ENDS |= dict.fromkeys(_CELLS, _CELLS)
 # Words in tag names, classes, ids and ARIA roles that say what an element is for.
 ARTICLE = "article"
 ROLE_WORDS = {
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo promotion sponsor sponsored",
+    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     ARTICLE: "article content entry main post prose story",
     "comments": "comment commentlist comments discussion feedback replies reply responses reviews",
     "extras": "author byline meta popular recommended related share sharing social tags trending",
@@ -116,7 +116,8 @@ class _Reader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             index = self._open[-1][1]
             holder, linked = self.nodes[index], min(self._linked, len(text))
-            self.nodes.append(Node(index, holder.depth + 1, holder.tag, None, text, len(text), linked))
+            block = Node(index, holder.depth + 1, holder.tag, None, text, len(text), linked)
+            self.nodes.append(block)
         self._pieces, self._linked = [], 0
 
 
@@ -131,10 +132,10 @@ def _role(tag: str, attrs: dict) -> str | None:
 
 
 def parse(html: str) -> list[Node]:
-    """The nodes of a page in document order, each with the characters and linked ones beneath it."""
+    """A page's nodes in document order, each with the characters, all and linked, beneath it."""
     reader = _Reader()
     # Python refuses to convert a number of thousands of digits; any such reference is invalid.
-    reader.feed(re.sub(r"&#\d{64,};?", "�", html.removeprefix("﻿")))
+    reader.feed(re.sub(r"&#\d{64,};?", "\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
     for node in reversed(reader.nodes[1:]):
@@ -183,6 +184,14 @@ def describe(nodes: list[Node]) -> list[list[tuple]]:
     return described
 
 
+def declared_article(nodes: list[Node]) -> list[str]:
+    """The blocks of the article, if the page marks exactly one with an ``article`` element."""
+    if sum(node.tag == ARTICLE and not node.text for node in nodes) != 1:
+        return []
+    places = zip(*_surroundings(nodes, _title(nodes)[1], nodes[0].chars - nodes[0].linked))
+    return [n.text for n, place in zip(nodes, places) if n.text and place == ("inside", None)]
+
+
 def _quarter(part: int, whole: int) -> int:
     return 4 * part // (whole + 1)
 

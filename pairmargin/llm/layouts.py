@@ -1,8 +1,9 @@
 """Labelled pages to train the content model on, for a crawl that nobody has labelled by hand.
 
-Articles are set into randomly varied versions of the usual page layouts, so the main text of each
-page is known by construction. The words are filler: the model looks at structure, not language.
-Add pages labelled by hand to these wherever a site defeats the model.
+Pages of the crawl that mark their article label themselves. Since they may all come from a few
+templates, articles are also set into randomly varied versions of the usual page layouts. The words
+there are filler: the model looks at structure, not language. Add pages labelled by hand to these
+wherever a site defeats the model.
 """
 
 from __future__ import annotations
@@ -10,10 +11,14 @@ from __future__ import annotations
 import random
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairmargin.frames import local_frame
-from pairmargin.llm.dom import ARTICLE, ROLE_WORDS
+from pairmargin.llm.batches import text_udf
+from pairmargin.llm.columns import text_or_empty
+from pairmargin.llm.dom import ARTICLE, ROLE_WORDS, declared_article, parse
 
 # The elements that HTML has for some roles, and wording that is typical of others.
 _TAGS = {"footer": "footer", "form": "form", "header": "header", "menu": "nav", "sidebar": "aside"}
@@ -25,6 +30,28 @@ _PHRASES = {
 }
 
 
+def self_labelled_pages(pages: DataFrame, n_pages: int = 100, html: str = "html") -> DataFrame:
+    """``html`` and main ``text`` of those in about ``n_pages`` random pages that mark an article.
+
+    Each comes twice: as it is, and without its telling tags and names, which teaches the model to
+    find the article in pages that lack them.
+    """
+
+    def articles(batch: pa.Array) -> pa.Array:
+        return pa.array(["\n".join(declared_article(parse(page))) for page in batch.to_pylist()])
+
+    drawn = F.pmod(F.xxhash64(html), F.lit(pages.count() + 1)) < n_pages
+    sample = pages.where(drawn).select(text_or_empty(html).alias("html")).distinct()
+    telling_tag = f"(?i)(</?)(article|main|{'|'.join(_TAGS.values())})(?=[\\s>])"
+    telling_name = r"""(?i)\s(class|id|itemprop|role)=("[^"<]*"|'[^'<]*'|[\w-]+)"""
+    unmarked = F.regexp_replace(F.regexp_replace("html", telling_tag, "$1div"), telling_name, "")
+    return (
+        sample.withColumn("text", text_udf(articles, "string")("html"))
+        .where("text != ''")
+        .select(F.explode(F.array("html", unmarked)).alias("html"), "text")
+    )
+
+
 def layout_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
     """``html`` and its main ``text`` for ``n_pages`` pages."""
     pages = (_Page(random.Random(f"{seed} {number}")).compose() for number in range(n_pages))
@@ -85,10 +112,11 @@ class _Page:
             heading = f"<h3>{self._words(3)}</h3>" * self._chance(0.4)
             return self._marked(role, heading + self._links(2 if role == "menu" else 8))
         if role == "header":
-            name = self._rng.choice(["<h1>{}</h1>", "<a>{}</a>", "<p>{}</p>"]).format(self._words(4))
+            tag = self._rng.choice(["h1", "a", "p"])
+            name = f"<{tag}>{self._words(4)}</{tag}>"
             return self._marked(role, name + self._some("menu", "form", chance=0.5))
         if role == "comments":
-            shape = self._rng.choice(["<p>{1}</p>", "<div><b>{}</b><p>{}</p></div>", "<li>{1}</li>"])
+            shape = self._rng.choice(["<p>{1}</p>", "<div><b>{}</b><p>{}</div>", "<li>{1}</li>"])
             if self._style == "tags" and self._chance(0.3):
                 shape = "<article><h4>{}</h4><p>{}</p></article>"
             most = 30 if self._style == "bare" else 150
@@ -109,7 +137,8 @@ class _Page:
         return f"{inner}<br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
 
     def _passage(self, tag: str, most_words: int) -> str:
-        kind = self._rng.choices(["paragraph", "list", "table", "other", "inset"], [24, 2, 1, 4, 3])[0]
+        kinds = {"paragraph": 24, "list": 2, "table": 1, "other": 4, "inset": 3}
+        (kind,) = self._rng.choices(list(kinds), kinds.values())
         if kind == "list":
             items, tag = range(self._rng.randint(1, 5)), self._rng.choice(["ul", "ol"])
             return f"<{tag}>{''.join(self._content('li', 25) for _ in items)}</{tag}>"
@@ -120,11 +149,13 @@ class _Page:
             tag = self._rng.choice(["h2", "h2", "h3", "h4", "blockquote", "pre", "figcaption"])
             return self._content(tag, 8 if tag.startswith("h") else 40)
         if kind == "inset" and self._style != "bare":
-            return self._furniture(self._rng.choice(["advert", "extras", "form", "notice", "sidebar"]))
+            role = self._rng.choice(["advert", "extras", "form", "notice", "sidebar"])
+            return self._furniture(role)
         return self._content(tag, most_words)
 
     def _article(self) -> str:
-        title = self._content(self._rng.choice(["h1"] * 6 + ["h2"]), 12) if self._chance(0.9) else ""
+        levels = ["h1"] * 6 + ["h2"]
+        title = self._content(self._rng.choice(levels), 12) if self._chance(0.9) else ""
         if self._style == "tags" and self._chance(0.2):
             title = f"<header>{title}{self._some('extras')}</header>"
         tag = self._rng.choices(["p", "div", "br"], [8, 1, 1])[0]

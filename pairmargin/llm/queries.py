@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.llm.decontamination import Overlap, contamination
 from pairmargin.llm.language import fit_languages, with_language
-from pairmargin.llm.layouts import layout_pages
+from pairmargin.llm.layouts import layout_pages, self_labelled_pages
 from pairmargin.llm.main_text import fit_content_model
 from pairmargin.llm.mixing import Recipe, mix_sources
 from pairmargin.llm.near_duplicates import Likeness, near_duplicate_groups
@@ -124,8 +124,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
-    model = fit_content_model(layout_pages(spark))
     pages = load(spark, folder, "pages")
+    model = fit_content_model(self_labelled_pages(pages).union(layout_pages(spark)))
     articles = pages.select("page_id", "url", model.main_text("html").alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 

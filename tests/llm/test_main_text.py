@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from pairmargin.errors import InputError
 from pairmargin.llm.dom import parse
-from pairmargin.llm.layouts import layout_pages
+from pairmargin.llm.layouts import layout_pages, self_labelled_pages
 from pairmargin.llm.main_text import Forest, fit_content_model
 from tests.llm.samples import prose, table
 
@@ -18,15 +18,17 @@ LAYOUTS = [
     "<header><h1>Site</h1><p>{short}</header><nav>{links}</nav><div class='cookie-bar'>{short}"
     "<button>OK</button></div><main><article>{title}{body}</article><section id=comments><h2>3"
     " comments</h2><article class=comment><div class=content><p>{long}</div></article></section>"
-    "</main><aside><p>{long}</aside><form><label>Mail<input></label></form><footer>{short}</footer>",
+    "</main><aside><p>{long}</aside><form><label>Mail<input></label></form>"
+    "<footer>{short}</footer>",
     "<div id=top>{links}</div><div class='wrap has-sidebar'><div class=post>{title}<div class="
     "entry-content>{body}<div class=adSlot>{short}</div></div><div class=share-bar>{links}</div>"
-    "<ol class=comment-list><li><p>{long}<li><p>{short}</ol></div><div id=sidebar>{long}</div></div>",
+    "<ol class=comment-list><li><p>{long}<li><p>{short}</ol></div>"
+    "<div id=sidebar>{long}</div></div>",
     "<form id=page><div role=navigation>{links}</div><div role=main>{title}{body}<aside>{short}"
     "</aside><p hidden>{short}</p></div><div role=contentinfo><p>{long}</div></form>",
     "<table><tr><td>{links}<td>{title}{body}<tr><td>&copy; {short}</table>",
-    "<div class=c1>{links}</div><div class=c2><div class=c3>{title}{body}</div><div class=c4><h3>More"
-    "</h3>{links}</div></div><div class=c5>&copy; {short}</div>",
+    "<div class=c1>{links}</div><div class=c2><div class=c3>{title}{body}</div><div class=c4>"
+    "<h3>More</h3>{links}</div></div><div class=c5>&copy; {short}</div>",
 ]
 
 
@@ -47,7 +49,8 @@ def test_marginals_equal_the_sums_over_all_labellings():
     labellings = np.array(list(product((0, 1), repeat=len(page))))
     on_edges = edges[forest.is_text, labellings[:, forest.parent], labellings][:, 1:]
     odds = np.exp(labellings @ weights[forest.features].sum(axis=1) + on_edges.sum(axis=1))
-    assert forest.marginals(weights, edges)[0][:, 1] == pytest.approx(odds @ labellings / odds.sum())
+    single, _ = forest.marginals(weights, edges)
+    assert single[:, 1] == pytest.approx(odds @ labellings / odds.sum())
 
 
 def test_articles_of_any_length_come_out_of_unseen_layouts(spark, model):
@@ -62,10 +65,18 @@ def test_articles_of_any_length_come_out_of_unseen_layouts(spark, model):
         assert found == text
 
 
+def test_pages_that_mark_one_article_label_themselves(spark):
+    marked = '<nav>menu</nav><article><p>story<div class="ad">buy</div></article>'
+    others = [None, "<p>unmarked", "<article>a</article><article>b</article>"]
+    labelled = self_labelled_pages(table(spark, [(html, "") for html in (marked, *others)], PAGES))
+    unmarked = "<div>menu</div><div><p>story<div>buy</div></div>"
+    assert sorted(labelled.collect()) == [(unmarked, "story"), (marked, "story")]
+
+
 def test_the_labels_decide_what_is_content(spark):
     pages = [(f"<p>{prose(n, 30)}<aside>{prose(-n, 5)}</aside>", prose(-n, 5)) for n in range(1, 9)]
     contrary = fit_content_model(table(spark, [*pages, (None, "x"), ("<p>x", None)], PAGES))
-    ((_, in_paragraph), (_, in_aside)), = contrary.score_blocks([pages[0][0]])
+    (_, in_paragraph), (_, in_aside) = contrary.score_blocks([pages[0][0]])[0]
     assert in_paragraph < 0.1 and in_aside > 0.9
     with pytest.raises(InputError):
         fit_content_model(table(spark, [], PAGES))
@@ -77,7 +88,7 @@ def test_the_labels_decide_what_is_content(spark):
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- c -->x", ["x"]),
         ("<p><b>one\n two<br><p>th<i>re</i>e &amp;amp; &#233;&nbsp;", ["one two", "three &amp; é"]),
         ("</div></p>a<ul><li>b<li>c</ul>d<div style='display: none'><p>e</div>", list("abcd")),
-        ("<p>a <button><div>b</div></button>c &#" + "9" * 5000 + ";", ["a c �"]),
+        ("<p>a <button><div>b</div></button>c &#" + "9" * 5000 + ";", ["a c \ufffd"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(html, blocks):
