@@ -2,7 +2,7 @@
 
 1. Each text gets a SuperMinHash signature, cut into bands. Equal sets go on as one node.
 2. Nodes that agree in a band share a bucket. Each is compared, on full sets, with the bucket's
-   leader only, so a bucket costs as many comparisons as it has members.
+   most central member only, so a bucket costs as many comparisons as it has members.
 3. Union-find groups the confirmed links. A bucket whose followers are now in one group is done.
 4. The followers in other buckets may still hide links between groups. Exact bounds on the
    shingles that different groups share leave few pairs, and these are compared as well.
@@ -72,11 +72,11 @@ def near_duplicate_groups(
         originals = keep(
             sketches.where("n_shingles > 0 AND node IS NOT NULL")
             .groupBy("digest")
-            .agg(F.min("node").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "keys")))
+            .agg(F.min("node").alias("node"), F.first("keys").alias("keys"))
         )
         members = keep(_bucket_members(originals, keep))
         suspects = keep(texts.join(members.select("node").distinct(), "node", "semi"))
-        followers = members.where("node != leader")
+        followers = keep(_followers(members, keep))
         links = keep(_confirmed(followers.select("node", "leader"), suspects, likeness))
         groups = connected_components(links, keep)
 
@@ -122,16 +122,21 @@ def _sketch(likeness: Likeness) -> Column:
 
 
 def _bucket_members(originals: DataFrame, keep: Keep) -> DataFrame:
-    """``bucket``, ``node`` and ``leader`` for the buckets with several members.
+    """Each ``node`` in a ``bucket`` of several, with the sizes of all its buckets as ``company``."""
+    entries = originals.select("node", F.explode("keys").alias("bucket"))
+    sizes = keep(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    return entries.join(sizes, "bucket").select("bucket", "node", company.alias("company"))
 
-    The smallest set leads: where texts meet because of a shared part, it has the least besides.
+
+def _followers(members: DataFrame, keep: Keep) -> DataFrame:
+    """All members of each ``bucket`` but its ``leader``, the one with the most company.
+
+    Among variants of one text that is the closest to the original, which links the most of them.
     """
-    rank = F.shiftleft("n_shingles", 32) + F.hash("node")
-    entries = originals.select("node", rank.alias("rank"), F.explode("keys").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min_by("node", "rank").alias("leader"), F.count("*").alias("n")
-    )
-    return entries.join(keep(buckets.where("n > 1").drop("n")), "bucket").drop("rank")
+    leader = F.max_by("node", F.struct("company", "node")).alias("leader")
+    leaders = keep(members.groupBy("bucket").agg(leader))
+    return members.join(leaders, "bucket").where("node != leader").drop("company")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
