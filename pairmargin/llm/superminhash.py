@@ -45,7 +45,7 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     negatively correlated, which lowers the variance. All elements take step ``j`` of their
     shuffles together, and a set stops once its slots are full, since later offers are higher.
     """
-    slots = np.full((len(sets), size), _UNSET)
+    slots = np.full((len(sets), size), _UNSET, np.uint64)
     elements = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
     shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
