@@ -14,7 +14,7 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 def text_or_empty(text: Column | str) -> Column:
     """The text as valid UTF-8, with null as the empty string."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(F.concat_ws("", text))
 
 
 def lower_ascii(text: Column) -> Column:
@@ -30,3 +30,9 @@ def matches_of(text: Column, pattern: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def run_bounds(length: Column, value_at: Callable[[Column], Column]) -> Column:
+    """Where each run of equal values starts, and where the last ends. Beyond them lies null."""
+    places = F.sequence(F.lit(0), length)
+    return F.filter(places, lambda place: ~value_at(place).eqNullSafe(value_at(place - 1)))

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairmargin.errors import SettingsError
-from pairmargin.llm.columns import let, matches_of, text_or_empty
+from pairmargin.llm.columns import let, matches_of, run_bounds, text_or_empty
 
 # Thai, Lao, kana and Han are written without spaces, so there each character is a symbol.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
@@ -103,9 +103,6 @@ def _placed(hashed: Column, place: Column) -> Column:
 def _numbered(kmers: Column) -> Column:
     """Sorted k-mers, with each hash replaced by one of the k-mer and its occurrence number."""
 
-    def hash_at(index: Column) -> Column:
-        return F.shiftright(F.get(kmers, index), 32)
-
     def occurrences(bounds: Column) -> Column:
         return F.flatten(
             F.transform(
@@ -114,9 +111,7 @@ def _numbered(kmers: Column) -> Column:
             )
         )
 
-    bounds = F.filter(
-        F.sequence(F.lit(0), F.size(kmers)), lambda i: ~hash_at(i).eqNullSafe(hash_at(i - 1))
-    )
+    bounds = run_bounds(F.size(kmers), lambda index: F.shiftright(F.get(kmers, index), 32))
     return F.zip_with(kmers, let(bounds, occurrences), _rehashed)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.errors import SettingsError
 from pairmargin.frames import local_frame
-from pairmargin.llm.columns import let, matches_of, text_or_empty
+from pairmargin.llm.columns import let, matches_of, run_bounds, text_or_empty
 from pairmargin.llm.license_templates import RESERVED, TEMPLATES
 from pairmargin.llm.workspace import workspace
 from pairmargin.sources.folders import Keep, materialize
@@ -31,6 +31,8 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 # Parts of words of which every notice has one. They only spare the cosine for other paragraphs.
 _LEGAL_WORDS = ("licen", "right", "permission", "redistribut", "domain")
 _BLANK_LINE = r"\n[^\n\p{Alnum}]*+\n"
+_RARITIES = "term string, idf double"
+_WEIGHTS = "term string, template int, license string, unit_weight double"
 _FILE = ["id", "repository", "path", "text_hash"]
 
 
@@ -90,7 +92,7 @@ def _left_join(rows: DataFrame, extra: DataFrame, keys: list[str]) -> DataFrame:
 def _term_weights(
     rows: DataFrame, templates: Mapping[str, Sequence[str]]
 ) -> tuple[DataFrame, DataFrame]:
-    """The IDF of the templates' terms over all files and templates, and the unit template vectors."""
+    """The IDF of the templates' terms over all files and templates, and their unit vectors."""
     wordings = [
         (name, Counter(re.findall(_TERM, wording.lower())))
         for name, own in sorted(templates.items())
@@ -116,10 +118,7 @@ def _term_weights(
             for term, weight in vector.items()
         ]
     spark, rarities = rows.sparkSession, ({"term": t, "idf": v} for t, v in idf.items())
-    return (
-        local_frame(spark, rarities, "term string, idf double"),
-        local_frame(spark, weights, "term string, template int, license string, unit_weight double"),
-    )
+    return local_frame(spark, rarities, _RARITIES), local_frame(spark, weights, _WEIGHTS)
 
 
 def _is_legal(text: Column) -> Column:
@@ -142,9 +141,6 @@ def _notices(rows: DataFrame) -> DataFrame:
 
 def _term_counts(terms: Column) -> Column:
     """Sorted terms as structs of ``term`` and ``count``."""
-    ends = F.filter(
-        F.sequence(F.lit(0), F.size(terms)), lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1))
-    )
 
     def runs(bounds: Column) -> Column:
         counts = F.transform(
@@ -155,7 +151,7 @@ def _term_counts(terms: Column) -> Column:
         )
         return F.filter(counts, lambda run: run["term"].isNotNull())
 
-    return let(ends, runs)
+    return let(run_bounds(F.size(terms), lambda index: F.get(terms, index)), runs)
 
 
 def _best_matches(
@@ -189,9 +185,8 @@ def _best_matches(
         .withColumn("cosine", F.least(F.round(F.col("product") / F.col("norm"), 12), F.lit(1.0)))
     )
     match = _match(F.col("license"), F.round("product", 9), F.col("cosine"))
-    return products.where(F.col("cosine") >= min_cosine).groupBy(*_FILE).agg(
-        F.max(match).alias("match")
-    )
+    close = products.where(F.col("cosine") >= min_cosine)
+    return close.groupBy(*_FILE).agg(F.max(match).alias("match"))
 
 
 def _match(name: Column, weight: Column, cosine: Column) -> Column:
@@ -207,7 +202,8 @@ def _match(name: Column, weight: Column, cosine: Column) -> Column:
 
 def _directory(path: Column) -> Column:
     """The names of the directories that lead to a file."""
-    return F.array_remove(F.array_remove(F.split(F.regexp_extract(path, "(?s)^.*/", 0), "/"), ""), ".")
+    names = F.split(F.regexp_extract(path, "(?s)^.*/", 0), "/")
+    return F.filter(names, lambda name: ~name.isin("", "."))
 
 
 def _inherited(files: DataFrame, keep: Keep) -> DataFrame:

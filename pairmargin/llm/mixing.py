@@ -189,11 +189,12 @@ def _pieces(rows: DataFrame, recipe: Recipe) -> DataFrame:
     placed = _with_offset(shuffled.withColumn("bucket", bucket), ["draw", "row"], F.col("size"))
 
     block = recipe.block_words
+    blocks = F.expr(f"sequence(offset div {block}, (end - 1) div {block})")
     begin = F.greatest("offset", F.col("block") * block)
     return (
         placed.where("offset < goal")
         .withColumn("end", F.expr("least(offset + size, goal)"))
-        .withColumn("block", F.expr(f"explode(sequence(offset div {block}, (end - 1) div {block}))"))
+        .withColumn("block", F.explode(blocks))
         .withColumns(
             {
                 "block_offset": begin % block,

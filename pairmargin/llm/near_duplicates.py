@@ -122,7 +122,7 @@ def _sketch(likeness: Likeness) -> Column:
 
 
 def _bucket_members(originals: DataFrame, keep: Keep) -> DataFrame:
-    """Each ``node`` in a ``bucket`` of several, with the sizes of all its buckets as ``company``."""
+    """Each ``node`` in a ``bucket`` of several, with its buckets' total size as ``company``."""
     entries = originals.select("node", F.explode("keys").alias("bucket"))
     sizes = keep(entries.groupBy("bucket").count().where("count > 1"))
     company = F.sum("count").over(Window.partitionBy("node"))
@@ -151,7 +151,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         verdicts = []
         for ours, theirs in zip(sets_of(left), sets_of(right)):
             shared = len(np.intersect1d(ours, theirs, assume_unique=True))
-            verdicts.append(shared > 0 and likeness.is_met(shared, len(ours) + len(theirs) - shared))
+            union = len(ours) + len(theirs) - shared
+            verdicts.append(shared > 0 and likeness.is_met(shared, union))
         return pa.array(verdicts, pa.bool_())
 
     return (

@@ -7,7 +7,6 @@ they mark bad examples. Without that pool, a few telling words would drown in a
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +45,8 @@ class Pooling:
         cue = pc.index_in(pa.array(tokens.word_hash), pa.array(list(self.cues), pa.int64()))
         is_cue = cue.is_valid().to_numpy(zero_copy_only=False)
         weights = np.array(list(self.cues.values()))[cue.drop_null().to_numpy()]
-        pool, _ = self.vectors.pooled(tokens.word_row[is_cue], tokens.text[is_cue], n_texts, weights)
+        rows, texts = tokens.word_row[is_cue], tokens.text[is_cue]
+        pool, _ = self.vectors.pooled(rows, texts, n_texts, weights)
         strength = np.linalg.norm(pool, axis=1)
         return np.column_stack([*columns, np.log1p(strength), np.log1p(100 * strength / n_words)])
 

@@ -83,7 +83,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _fold_periods(
     data: np.ndarray, begin: np.ndarray, end: np.ndarray, row: np.ndarray, digest: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments to list, and the bytes covered by each run of equal ones that they stand for."""
+    """Which segments to list, and the bytes of the run of equal ones that each stands for."""
     as_before = (np.diff(digest) == 0) & (np.diff(row) == 0) & (np.diff(end - begin) == 0)
     runs = np.flatnonzero(np.diff(as_before, prepend=False, append=False)).reshape(-1, 2)
     listed, covered = np.ones(len(begin), bool), np.zeros(len(begin), np.int64)
@@ -156,7 +156,7 @@ def _mergesort(suffixes: _Suffixes, place: np.ndarray) -> np.ndarray:
 
 
 class SuffixSorter:
-    """Sorts chosen suffixes by hashes, checks the result on the bytes, and retries if it is wrong."""
+    """Sorts chosen suffixes by hashes, checks the result on the bytes, and retries if wrong."""
 
     def __init__(self, modulus: int = MODULUS):
         self._modulus, self._bases = modulus, np.random.default_rng(0)

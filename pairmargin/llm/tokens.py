@@ -35,7 +35,8 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # The split pattern's matcher overflows on a million blanks in a row, so such runs are cut.
 MAX_BLANK_RUN = 2**19
 
-_COUNTS = "n_tokens long, sections array<struct<start long, end long, tokens double, crossing long>>"
+_SECTION = "struct<start long, end long, tokens double, crossing long>"
+_COUNTS = f"n_tokens long, sections array<{_SECTION}>"
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -66,5 +67,5 @@ def test_fingerprints_need_no_shuffle_python_or_free_column_name(spark, capsys):
     first, second = prints.collect()
     assert first == second and len(bytes.fromhex(first[0])) == 128
     prints.explain()
-    assert not {"Exchange", "ArrowEvalPython", "BatchEvalPython"} & {*capsys.readouterr().out.split()}
+    assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)
     assert likenesses(spark, []) == []

@@ -39,7 +39,7 @@ def test_a_text_is_normalized_without_regard_to_its_neighbours():
 
 def test_unseen_texts_are_identified_by_all_of_their_words(spark, model):
     assert set(model.automata) == {*LETTERS, "tiny"}
-    rows = [(name, prose(n, 12, letters)) for name, letters in LETTERS.items() for n in range(50, 70)]
+    rows = [(name, prose(n, 12, LETTERS[name])) for name in LETTERS for n in range(50, 70)]
     rows.append(("back", prose(99, 9_000, LETTERS["front"]) + prose(99, 90_000, LETTERS["back"])))
     for row in with_language(table(spark, rows, LABELLED), model).collect():
         assert row.lang_pred == row.lang and 0.5 < row.lang_score <= 1

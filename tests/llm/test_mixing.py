@@ -29,7 +29,8 @@ def docs(spark):
 @given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 99)), max_size=8), st.integers(0, 500))
 def test_shares_are_those_of_resharing_until_none_is_above_its_cap(sources, total):
     weights, caps = [weight for weight, _ in sources], [cap for _, cap in sources]
-    assert capped_shares(Fraction(total), weights, caps) == brute.capped_shares(total, weights, caps)
+    expected = brute.capped_shares(total, weights, caps)
+    assert capped_shares(Fraction(total), weights, caps) == expected
 
 
 @given(st.integers(1, 10**13))

@@ -55,12 +55,14 @@ def test_score_quality(spark, sample_tables):
     rows = held_out(queries.score_quality(spark, sample_tables).collect())
     labels = column(sample_tables, "quality", "labels")
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.doc_id in labels]) > 0.9
+    right = [row.predicted == labels[row.doc_id] for row in rows if row.doc_id in labels]
+    assert np.mean(right) > 0.9
 
 
 @pytest.mark.parametrize("job", [queries.identify_languages, queries.score_quality])
 def test_held_out_labels_change_no_prediction(spark, sample_tables, tmp_path, job):
-    for name, label, spoiled in (("documents", "lang", "'xx'"), ("labels", "quality", "1 - quality")):
+    changes = [("documents", "lang", "'xx'"), ("labels", "quality", "1 - quality")]
+    for name, label, spoiled in changes:
         table = load(spark, sample_tables, name)
         other = F.when(is_held_out(), F.expr(spoiled)).otherwise(table[label])
         table.withColumn(label, other).write.parquet(f"{tmp_path}/{name}.parquet")
@@ -89,7 +91,8 @@ def test_count_tokens(spark, sample_tables):
 
 def test_plan_source_mix(spark, sample_tables):
     texts, sources = column(sample_tables, "text"), column(sample_tables, "source")
-    rows, sizes, taken = queries.plan_source_mix(spark, sample_tables).collect(), Counter(), Counter()
+    rows = queries.plan_source_mix(spark, sample_tables).collect()
+    sizes, taken = Counter(), Counter()
     for row in rows:
         assert row.size == len(brute.spaced_words(texts.pop(row.doc_id))) >= row.taken / 2
         sizes[sources[row.doc_id]] += row.size

@@ -1,5 +1,6 @@
 import os
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -29,15 +30,16 @@ def test_suffixes_are_sorted_exactly_even_where_hashes_collide(modulus, raw):
     order, shared = SuffixSorter(modulus).sort(np.frombuffer(raw, np.uint8), starts, ends, group)
     suffixes = sorted(raw[start:] for start in starts)
     assert [raw[start:] for start in order] == suffixes
-    assert shared[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
+    assert shared[1:].tolist() == [len(os.path.commonprefix(p)) for p in pairwise(suffixes)]
 
 
 @pytest.mark.parametrize("window, max_group", [(12, 1024), (16, 3), (40, 2)])
 def test_dense_overlapping_repeats_match_brute_force(spark, window, max_group):
     rng = random.Random(window)
     parts = ["".join(rng.choices("ab", k=rng.randint(1, window))) for _ in range(12)]
+    joints = ["", "", "c", "é"]
     texts = [
-        "".join(rng.choice(parts) + rng.choice(["", "", "c", "é"]) for _ in range(rng.randint(0, 9)))
+        "".join(rng.choice(parts) + rng.choice(joints) for _ in range(rng.randint(0, 9)))
         for _ in range(150)
     ]
     assert_matches_brute_force(spark, texts, window, max_group=max_group)

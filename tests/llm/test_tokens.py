@@ -12,7 +12,9 @@ from tests.llm.samples import prose, table
 # A made-up vocabulary. Its last token holds one letter and the first byte of another.
 MERGES = [b"ab", b"abc", b" abc", b"\n\n", b"  ", b"x\xc3"]
 TINY = Vocabulary({token: n for n, token in enumerate([bytes([b]) for b in range(256)] + MERGES)})
-ENCODING = tiktoken.Encoding("tiny", pat_str=TINY.pattern, mergeable_ranks=TINY.ranks, special_tokens={})
+ENCODING = tiktoken.Encoding(
+    "tiny", pat_str=TINY.pattern, mergeable_ranks=TINY.ranks, special_tokens={}
+)
 
 
 def characters_of_tokens(text):
