@@ -120,7 +120,7 @@ def _repeated_pieces(passages: DataFrame, window: int, max_group: int, keep: Kee
         if recurring.where(is_crowded).isEmpty():
             break
         copies, passages = _fold_copies(segments.where(is_crowded), keep)
-        pieces.append(copies)
+        pieces.append(keep(copies))
     return union_all([*pieces, _suffix_sorted(union_all(sortable), window)])
 
 
