@@ -16,7 +16,7 @@ from pairmargin.model import Classifier, Scaler
 from pairmargin.operators.preparation import labelled, with_plain_features, with_status
 from pairmargin.operators.scaling import fit_scaler
 from pairmargin.plans.evaluation import METRICS, judge
-from pairmargin.sources.folders import temporary_table, write_table
+from pairmargin.sources.folders import materialize, short_lived_tables, write_table
 from pairmargin.sources.models import load_classifier, save_classifier
 from pairmargin.sources.synthetic import single_vectors, vector_pairs
 from pairmargin.training.dataset import with_random_keys
@@ -80,6 +80,7 @@ def _scale_and_fit(train: DataFrame, experiment: Experiment) -> tuple[Scaler | N
         return scaler, fit(train, experiment.settings, experiment.d)
 
 
+@short_lived_tables()
 def train_and_evaluate(rows: DataFrame, output: str, experiment: Experiment) -> DataFrame:
     """Run an experiment on labelled rows of any quality, and return its one-row report.
 
@@ -90,11 +91,11 @@ def train_and_evaluate(rows: DataFrame, output: str, experiment: Experiment) ->
     """
     spark, began = rows.sparkSession, time.monotonic()
     rows, trains = with_sides(rows, experiment), F.col("side").eqNullSafe("train")
-    with temporary_table(rows.where(~trains).drop("side")) as others:
-        n_skipped = write_table(others.where("status != 'ok'"), f"{output}/quarantine").count()
-        scaler, trained = _scale_and_fit(labelled(rows.where(trains)), experiment)
-        test = labelled(others.where("status = 'ok'"))
-        metrics = judge(test, Classifier(trained.model, scaler), output, experiment.threshold)
+    others = materialize(rows.where(~trains).drop("side"))
+    n_skipped = write_table(others.where("status != 'ok'"), f"{output}/quarantine").count()
+    scaler, trained = _scale_and_fit(labelled(rows.where(trains)), experiment)
+    test = labelled(others.where("status = 'ok'"))
+    metrics = judge(test, Classifier(trained.model, scaler), output, experiment.threshold)
 
     classifier = Classifier(trained.model, scaler, metrics["threshold"] or 0.0)
     save_classifier(spark, classifier, f"{output}/model")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairmargin.errors import InputError
-from pairmargin.frames import collect_at_most
+from pairmargin.frames import cached, collect_at_most
 from pairmargin.functions.blocks import cut_blocks, open_block
 from pairmargin.model import MAX_WIDTH
 from pairmargin.operators.tree_sum import tree_sum
+from pairmargin.sources.folders import Keep, materialize
 from pairmargin.training.probes import (
     HingeSums,
     LabeledBlock,
@@ -111,14 +113,15 @@ def _unpack(batches: Iterator[pa.RecordBatch], d: int) -> Iterator[LabeledBlock]
             yield LabeledBlock(group.as_py(), label.as_py(), open_block(d, arrays), keys)
 
 
-def with_random_keys(rows: DataFrame, seed: int) -> DataFrame:
+def with_random_keys(rows: DataFrame, seed: int, keep: Keep = materialize) -> DataFrame:
     """Add a ``key`` of 64 random bits that differs even between copies of a row.
 
     Copies are counted and then numbered, so the keys do not depend on partitioning. That takes
-    one shuffle. Only a row with very many copies is dealt out again, in slices of them.
+    one shuffle. Only a row with very many copies is dealt out again, in slices of them. Both
+    kinds of row are read from the counts, which ``keep`` stores.
     """
     content, first = F.xxhash64(F.lit(seed), *rows.columns), F.col("first_copy")
-    counted, is_flood = rows.groupBy(*rows.columns).count(), F.col("count") > _COPIES_PER_TASK
+    counted, is_flood = keep(rows.groupBy(*rows.columns).count()), F.col("count") > _COPIES_PER_TASK
     slices = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_TASK))
     floods = counted.where(is_flood).withColumn("first_copy", F.explode(slices))
     copies = F.sequence(first, F.least(first + _COPIES_PER_TASK, "count") - 1)
@@ -173,8 +176,9 @@ class TrainingSet:
     ) -> None:
         grouping = [] if group is None else [group.cast("bigint").alias("group")]
         rows = rows.select(F.col("label").cast("double"), "features", *grouping)
+        packing = ExitStack()
         if seed is not None:
-            rows = with_random_keys(rows, seed)
+            rows = with_random_keys(rows, seed, lambda rows: packing.enter_context(cached(rows)))
         if grouping:
             rows = rows.sortWithinPartitions("group")
         self.seed = seed
@@ -187,6 +191,8 @@ class TrainingSet:
         except BaseException:
             self.close()
             raise
+        finally:
+            packing.close()
 
     def __enter__(self) -> TrainingSet:
         return self
