@@ -4,4 +4,6 @@ Each operator takes and returns DataFrames, and is told by name which columns to
 columns are ignored, or passed through where the operator adds columns to its input; one that has
 the name of an added column is replaced. Operators that need several passes run when called, and
 keep their intermediate tables in ``spark.checkpoint.dir``.
+
+Every operator reads whole texts, however long, and gives an empty result for an empty table.
 """

@@ -63,7 +63,8 @@ def contamination(
     and exclusive ``end`` counted from 0, and ``item_ids`` are the items met, distinct and sorted.
 
     A null text has no words, on either side. An item with a null id hits words but is not listed.
-    Documents with null or repeated keys are each judged by their own text.
+    Documents with null or repeated keys are each judged by their own, whole text. Other columns
+    are ignored, an empty benchmark hits nothing, and no documents give no rows.
     """
     found = _occurrences(docs, benchmark, overlap, key, text)
     per_text = found.groupBy("id", "text_hash", "n_words").agg(

@@ -163,10 +163,11 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     """Add ``lang_pred`` and ``lang_score``, its share of the odds, judged on the whole text.
 
     A null text, one without a letter, and any text under a model without languages get ``und``
-    and 0. A tie goes to the language whose name sorts first.
+    and 0. A tie goes to the language whose name sorts first. Equal texts get equal results,
+    columns with the added names are replaced, and no rows give no rows.
     """
-    verdict = text_udf(model.identify, "language string, score double", 2**23)(text_or_empty(text))
-    return docs.withColumns({"lang_pred": verdict["language"], "lang_score": verdict["score"]})
+    guess = text_udf(model.identify, "language string, score double", 2**23)(text_or_empty(text))
+    return docs.withColumns({"lang_pred": guess["language"], "lang_score": guess["score"]})
 
 
 def normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

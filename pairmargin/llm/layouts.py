@@ -69,7 +69,7 @@ class _Page:
     def compose(self) -> dict[str, str]:
         article, style = self._article(), self._style
         # Some pages mark their article and nothing else.
-        self._style = "bare" if "<h1>" in article and self._chance(0.2) else style
+        self._style = "bare" if self._chance(0.2) else style
         column = self._some("menu", "advert") + article
         column += self._some("extras", "advert", "comments", "comments", "form")
         if style != "bare" and self._chance(0.4):

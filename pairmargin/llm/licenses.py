@@ -56,7 +56,8 @@ def scan_licenses(
     file above, all three are null.
 
     Paths are separated by ``/``. A null path inherits nothing, a null repository is one like any
-    other, and a null text has no notice. Repeated rows get equal results.
+    other, and a null text has no notice. Repeated rows get equal results, other columns are
+    ignored, and no rows give no rows.
     """
     rows = files.select(
         F.col(key).alias("id"),
@@ -71,13 +72,13 @@ def scan_licenses(
         own = keep(_left_join(rows.drop("text"), matches, _FILE))
         placed = own.withColumn("directory", _directory(F.col("path")))
         found = _left_join(placed, _inherited(placed, keep), ["repository", "directory"])
-        verdict = F.coalesce("match", "inherited")
+        finding = F.coalesce("match", "inherited")
         return materialize(
             found.select(
                 F.col("id").alias(key),
                 F.col("repository").alias(repository),
                 F.col("path").alias(path),
-                *(verdict[name].alias(name) for name in ("license", "cosine", "declared_in")),
+                *(finding[name].alias(name) for name in ("license", "cosine", "declared_in")),
             )
         )
 
@@ -190,7 +191,7 @@ def _best_matches(
 
 
 def _match(name: Column, weight: Column, cosine: Column) -> Column:
-    """A verdict whose fields are in the order of precedence."""
+    """A finding whose fields are in the order of precedence."""
     return F.struct(
         (~name.isin(RESERVED, UNRECOGNIZED)).alias("grants"),
         weight.alias("weight"),

@@ -83,6 +83,7 @@ class ContentModel:
 
         Character references are decoded, and white space within a block becomes one space. A null
         or empty page, or one without content, gives the empty string. Broken markup never fails.
+        No other row or column is read, so equal pages give equal texts.
         """
 
         def extract(pages: pa.Array) -> pa.Array:

@@ -89,7 +89,9 @@ def mix_sources(
     """Take from each source its target, to the nearest word. Reruns give the same mix.
 
     Words lie between ASCII white space. A null text has none and is never taken. A null source is
-    a source like any other, and rows with null or repeated keys are documents like any other.
+    a source like any other, and rows with null or repeated keys are documents like any other. A
+    long text spans several blocks. Other columns pass into ``documents`` unless they have the name
+    of an added one, and no rows give an empty mix.
     """
     spark = docs.sparkSession
     identity = [F.xxhash64(docs[key], docs[source]), F.xxhash64(docs[text])]

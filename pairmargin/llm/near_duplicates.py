@@ -64,7 +64,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest key reachable through links, and ``kept`` says that it is the
     row's own. A null or wordless text has no shingles and no links. A row with a null key has no
     links and a null component, and is kept. Repeated rows get equal results; different texts
-    under one key may link their groups through it.
+    under one key may link their groups through it. A pair exactly at the similarity is linked.
+    Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col(key).cast("long").alias("node"), text_or_empty(text).alias("text"))
     with workspace(docs.sparkSession) as keep:
@@ -148,12 +149,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
     @F.arrow_udf("boolean")
     def are_alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        verdicts = []
+        alike = []
         for ours, theirs in zip(sets_of(left), sets_of(right)):
             shared = len(np.intersect1d(ours, theirs, assume_unique=True))
             union = len(ours) + len(theirs) - shared
-            verdicts.append(shared > 0 and likeness.is_met(shared, union))
-        return pa.array(verdicts, pa.bool_())
+            alike.append(shared > 0 and likeness.is_met(shared, union))
+        return pa.array(alike, pa.bool_())
 
     return (
         pairs.toDF("a", "b")

@@ -60,7 +60,10 @@ class QualityModel:
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability for each whole text, which is 0 if it is null or has no word."""
+        """The probability for each whole text, which is 0 if it is null or has no word.
+
+        No other row or column is read, so equal texts tie exactly.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
             tokens, scores = tokenize(texts), self.prior

@@ -5,7 +5,7 @@ Equal windows have equal anchors, so the corpus falls apart into many small suff
 1. Texts are cut into segments, one per anchor. Only hashes of anchors are shuffled and counted.
 2. Segments whose anchor recurs get their bytes, meet by anchor, and are suffix-sorted.
 3. Where too many segments share an anchor, equal ones are repeats as they stand. One of each
-   goes through the same steps with longer anchors, which splits the crowd. In the last round the
+   goes through the same steps with longer anchors, which splits the crowd. The third time the
    anchor is the whole window, and nothing is left over.
 """
 
@@ -48,6 +48,8 @@ def with_repeats_removed(
     in the same text or another. All occurrences go, the first too. ``spans`` are the maximal
     removed runs, as ``start`` and exclusive ``end`` in bytes. Rows count separately even if their
     keys are null or equal, so a repeated row loses its text. A null text counts as empty.
+    Texts of any length count whole, columns with the added names are replaced, and no rows give
+    no rows.
 
     Args:
         max_group: the most segments in one suffix sort. It bounds memory and changes no result.
@@ -75,7 +77,7 @@ def _with_spans(
     """``docs`` joined to their repeats, with columns for each text's bytes and spans."""
     if not 1 <= window <= PASSAGE_WINDOWS or max_group < 1:
         raise SettingsError(f"min_bytes must be 1 to {PASSAGE_WINDOWS}, and max_group positive")
-    content = F.coalesce(docs[text], F.lit("")).cast("binary")
+    content = F.coalesce(docs[text].cast("string"), F.lit("")).cast("binary")
     id_hash, text_hash = F.xxhash64(docs[key]), F.xxhash64(content)
     rows = docs.select(id_hash, text_hash, content).toDF(*_ROW, "bytes")
     with workspace(docs.sparkSession) as keep:
@@ -148,9 +150,8 @@ def _outlines(passages: DataFrame, window: int, anchor_length: int) -> DataFrame
 
 def _with_bytes(outlines: DataFrame, passages: DataFrame) -> DataFrame:
     """The outlined segments, each with its own ``start`` in the text and its ``bytes``."""
-    wanted = outlines.groupBy(*_PASSAGE).agg(
-        F.sort_array(F.collect_set(F.struct("begin", "length", "anchor", "key", "count"))).alias("s")
-    )
+    outline = F.struct("begin", "length", "anchor", "key", "count")
+    wanted = outlines.groupBy(*_PASSAGE).agg(F.sort_array(F.collect_set(outline)).alias("s"))
     segments = F.transform(
         "s", lambda s: s.withField("bytes", F.substring("bytes", s["begin"] + 1, s["length"]))
     )

@@ -68,7 +68,8 @@ def with_token_counts(
     Each section has ``start`` and exclusive ``end`` in code points, its ``tokens`` under ``rule``,
     and the number of tokens ``crossing`` its boundaries. Where sections tile a text, their tokens
     add up to ``n_tokens`` under every rule. Names of special tokens are ordinary text, and a null
-    text is empty. Only a run of over ``MAX_BLANK_RUN`` blanks is ever encoded in parts.
+    text is empty. Only a run of over ``MAX_BLANK_RUN`` blanks is ever encoded in parts. Equal
+    rows get equal counts, columns with the added names are replaced, and no rows give no rows.
 
     Args:
         sections: a regular expression whose matches are the sections, by default the lines; or a
