@@ -1,4 +1,4 @@
-"""Connected components of a graph too large for one machine, by rounds of union-find."""
+"""Connected components of a graph too large for one machine, by repeated union-find."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, keep: Keep = materialize) -> DataFram
 
     ``links`` has two columns of integer ids, in any order. Loops and null ends are ignored.
 
-    In each round every task runs union-find on its own edges and replaces them with edges to
+    In each pass every task runs union-find on its own edges and replaces them with edges to
     its roots; then each edge skips to its parent's parent. Edges are dealt out by their larger
     end, which has one edge per task at most, so no hub or component gathers in one place.
     """
