@@ -48,22 +48,25 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     slots = np.full((len(sets), size), _UNSET, np.uint64)
     elements = np.concatenate(sets)
     owner = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
-    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
-    own_shuffle = np.arange(len(elements)) * size
+    shuffles, own_shuffle = np.arange(size, dtype=np.min_scalar_type(size)), np.zeros_like(owner)
     for step, salt in enumerate(scramble(np.arange(1, size + 1, dtype=np.uint64))):
         draws = scramble(elements + salt)
-        ahead = ((draws >> _HALF) * np.uint64(size - step)) >> _HALF
-        swapped = own_shuffle + step + ahead.astype(np.int64)
+        place = step + (((draws >> _HALF) * np.uint64(size - step)) >> _HALF).astype(np.int64)
         offers = np.uint64(step << 32) | (draws & _LOW_HALF)
-        np.minimum.at(slots.ravel(), owner * size + shuffles[swapped], offers)
-        shuffles[swapped] = shuffles[own_shuffle + step]
+        np.minimum.at(slots.ravel(), owner * size + shuffles[own_shuffle + place], offers)
 
         unfinished = np.bincount(owner, minlength=len(sets)) > 0
         unfinished[unfinished] = (slots[unfinished] == _UNSET).any(axis=1)
-        going = unfinished[owner]
-        elements, owner, own_shuffle = elements[going], owner[going], own_shuffle[going]
-        if not len(elements):
+        if not unfinished.any():
             break
+        going = unfinished[owner]
+        elements, owner, place = elements[going], owner[going], place[going]
+        if step:
+            own_shuffle = own_shuffle[going]
+        else:
+            # Only now does each element need a shuffle of its own, and large sets are done already.
+            shuffles, own_shuffle = np.tile(shuffles, len(owner)), np.arange(len(owner)) * size
+        shuffles[own_shuffle + place] = shuffles[own_shuffle + step]
     return slots
 
 
