@@ -30,7 +30,7 @@ ROLE_WORDS = {
     "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     ARTICLE: "article content entry main post prose story",
     "comments": "comment commentlist comments discussion feedback replies reply responses reviews",
-    "extras": "author byline meta popular recommended related share sharing social tags trending",
+    "extras": "author byline date meta popular recommended related share sharing social tags",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "form": "form login newsletter search signup subscribe",
     "header": "banner brand head header logo masthead topbar",
@@ -146,12 +146,14 @@ def parse(html: str) -> list[Node]:
 
 def describe(nodes: list[Node]) -> list[list[tuple]]:
     """For each node, the same number of features: what it is, what it holds and where it stands."""
-    title, around_title = _title(nodes)
-    plain_total = nodes[0].chars - nodes[0].linked
-    standing, aside = _surroundings(nodes, around_title, plain_total)
+    standing, aside = _surroundings(nodes)
+    headings = [i for i, node in enumerate(nodes) if node.tag in ("h1", "h2") and not node.text]
+    headings = [i for i in headings if standing[i] == "inside" or not aside[i]]
+    title = min(headings, key=lambda i: nodes[i].tag, default=0)
+    around_title, plain_total = _ancestors(nodes, title), nodes[0].chars - nodes[0].linked
     core = _densest(nodes, [bool(role) or s == "outside" for s, role in zip(standing, aside)])
     around_core = _ancestors(nodes, core)
-    declares_article = ("inside", None) in zip(standing, aside)
+    article_tag = next((node.tag for node, s in zip(nodes, standing) if s == "inside"), None)
 
     in_core, described = [False] * len(nodes), []
     for index, node in enumerate(nodes):
@@ -168,14 +170,16 @@ def describe(nodes: list[Node]) -> list[list[tuple]]:
         stock = _STOCK_PHRASE.search(node.text.lower()) if node.chars < 300 else None
         described.append(
             [
-                ("zone", zone, declares_article),
+                ("zone", zone, article_tag == ARTICLE),
                 ("aside", is_text, aside[index]),
                 ("role", node.role),
+                ("role around", zone, holder.role, holder.tag == "main"),
                 ("tag", is_text, node.tag),
+                ("tag in zone", zone, node.tag),
                 ("core", zone, to_core),
                 ("title", zone, to_title),
                 ("length", is_text, min(node.chars.bit_length() // 2, 5)),
-                ("share", is_text, _quarter(node.chars - node.linked, plain_total)),
+                ("share", zone, _quarter(node.chars - node.linked, plain_total)),
                 ("links", zone, _quarter(node.linked, node.chars)),
                 ("links around", zone, _quarter(holder.linked, holder.chars)),
                 ("stock phrase", zone, in_core[index], stock and stock[0] == "©"),
@@ -188,7 +192,7 @@ def declared_article(nodes: list[Node]) -> list[str]:
     """The blocks of the article, if the page marks exactly one with an ``article`` element."""
     if sum(node.tag == ARTICLE and not node.text for node in nodes) != 1:
         return []
-    places = zip(*_surroundings(nodes, _title(nodes)[1], nodes[0].chars - nodes[0].linked))
+    places = zip(*_surroundings(nodes))
     return [n.text for n, place in zip(nodes, places) if n.text and place == ("inside", None)]
 
 
@@ -203,36 +207,52 @@ def _ancestors(nodes: list[Node], index: int) -> set[int]:
     return found
 
 
-def _title(nodes: list[Node]) -> tuple[int, set[int]]:
-    """The main heading, by preference one within an article, and the path to it; else the root."""
-    inside = [False] * len(nodes)
-    for index, node in enumerate(nodes):
-        inside[index] = inside[node.parent] or node.role == ARTICLE
-    headings = (i for i, node in enumerate(nodes) if node.tag == "h1" and not node.text)
-    title = max(headings, key=inside.__getitem__, default=0)
-    return title, _ancestors(nodes, title)
+def _beneath(nodes: list[Node], amounts: list[int], closed_role: str = "") -> list[int]:
+    """The sum of ``amounts`` at and beneath each node. One of ``closed_role`` passes nothing up."""
+    totals = list(map(int, amounts))
+    for index in reversed(range(1, len(nodes))):
+        if nodes[index].role != closed_role:
+            totals[nodes[index].parent] += totals[index]
+    return totals
 
 
-def _surroundings(nodes: list[Node], around_title: set[int], plain_total: int) -> tuple[list, list]:
-    """Per node, how it stands to the article, and the outermost other role that it is within.
+def _surroundings(nodes: list[Node]) -> tuple[list[str], list[str | None]]:
+    """Per node, how it stands to the marked article, and the outermost other role around it.
 
-    The article is the innermost element that calls itself so and holds the title and more. What
-    lies around it is mere layout, whatever it calls itself.
+    An element around all titles and articles is mere layout, even if it calls itself a form.
     """
-    title_chars = nodes[max(around_title)].chars
-    titled = (i for i in around_title if nodes[i].role == ARTICLE and nodes[i].chars > title_chars)
-    article = max(titled, default=0)
-    standing, aside = ["outside" if article else "unmarked"] * len(nodes), [None] * len(nodes)
+    is_landmark = [node.tag == "h1" if node.text else node.role == ARTICLE for node in nodes]
+    landmarks, aside = _beneath(nodes, is_landmark, "header"), [None] * len(nodes)
     for index, node in enumerate(nodes):
-        is_most = node.role != "header" and _quarter(node.chars - node.linked, plain_total) == 3
-        is_layout = index in around_title and (index < article or is_most)
+        can_wrap = node.role not in ("comments", "header") and node.tag != "aside"
+        least = 1 if 2 * node.chars > nodes[0].chars else 2
+        is_layout = can_wrap and landmarks[index] == landmarks[0] >= least
         own = None if is_layout or node.role == ARTICLE else node.role
-        opens = node.role == ARTICLE and article in (0, index)
-        standing[index] = "inside" if opens else standing[node.parent]
         aside[index] = aside[node.parent] or own
+
+    article = _marked_article(nodes, aside)
+    standing = ["outside" if article else "unmarked"] * len(nodes)
+    for index, node in enumerate(nodes[1:], 1):
+        standing[index] = "inside" if index == article else standing[node.parent]
     return standing, aside
 
 
+def _marked_article(nodes: list[Node], aside: list[str | None]) -> int:
+    """The likeliest of the elements that call themselves the article, or else the root."""
+    plain = [n.chars - n.linked if n.text and not role else 0 for n, role in zip(nodes, aside)]
+    prose, titles = _beneath(nodes, plain), _beneath(nodes, [node.tag == "h1" for node in nodes])
+    claims = {
+        index: (node.tag == ARTICLE, titles[index] > 0)
+        for index, node in enumerate(nodes)
+        if node.role == ARTICLE and prose[index] and node.tag not in _PARAGRAPHS
+    }
+    strongest = max(claims.values(), default=None)
+    rivals = [index for index, claim in claims.items() if claim == strongest]
+    most = max((prose[index] for index in rivals), default=0)
+    large = (index for index in rivals if 2 * prose[index] >= most)
+    return max(large, key=lambda index: nodes[index].depth, default=0)
+
+
 def _densest(nodes: list[Node], ignored: list[bool]) -> int:
     """The element with the most unlinked text in its own paragraphs."""
     held = Counter({0: 0})

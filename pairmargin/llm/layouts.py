@@ -64,15 +64,16 @@ class _Page:
     def __init__(self, rng: random.Random):
         self._rng, self._blocks = rng, []
         self._style = rng.choices(["tags", "names", "bare"], [4, 3, 2])[0]
+        self._marks_article = self._style != "bare"
         self._box = rng.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>"])
 
     def compose(self) -> dict[str, str]:
-        article, style = self._article(), self._style
+        article = self._article()
         # Some pages mark their article and nothing else.
-        self._style = "bare" if self._chance(0.2) else style
+        self._style = "bare" if self._chance(0.25) else self._style
         column = self._some("menu", "advert") + article
         column += self._some("extras", "advert", "comments", "comments", "form")
-        if style != "bare" and self._chance(0.4):
+        if self._marks_article and self._chance(0.4):
             column = f"<main>{column}</main>"
         columns = self._rng.sample([self._wrapped(column), self._some("sidebar", "sidebar")], 2)
         body = self._some("notice", "header", "menu", chance=0.6) + self._wrapped("".join(columns))
@@ -119,7 +120,7 @@ class _Page:
             shape = self._rng.choice(["<p>{1}</p>", "<div><b>{}</b><p>{}</div>", "<li>{1}</li>"])
             if self._style == "tags" and self._chance(0.3):
                 shape = "<article><h4>{}</h4><p>{}</p></article>"
-            most = 30 if self._style == "bare" else 150
+            most = 400 if self._marks_article else 30
             remarks = range(self._rng.randint(1, 6))
             inner = "".join(shape.format(self._words(2), self._words(most)) for _ in remarks)
             return self._marked(role, f"<h2>{self._words(2)}</h2>" * self._chance(0.5) + inner)

@@ -65,6 +65,23 @@ def test_articles_of_any_length_come_out_of_unseen_layouts(spark, model):
         assert found == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=main><header><h1>Site</h1></header><article>{story}</article></div>",
+        "<aside><article><h1>Teaser</h1><p>{other}</article></aside><article>{story}</article>",
+        "<div class='layout sidebar-right'><article>{story}</article><aside>{other}</aside></div>",
+        "<article>{story}</article><div><h3>Comments</h3><div><p>{other}</div></div>",
+        "<nav><a>unclosed menu</a><article>{story}</article><footer>{other}",
+    ],
+)
+def test_misleading_markup_does_not_hide_the_article(model, layout):
+    blocks = ["Title", prose("story", 60), "The end."]
+    story = "<h1>{}</h1><p>{}<p>{}".format(*blocks)
+    (scored,) = model.score_blocks([layout.format(story=story, other=prose("other", 200))])
+    assert [text for text, probability in scored if probability >= 0.5] == blocks
+
+
 def test_pages_that_mark_one_article_label_themselves(spark):
     marked = '<nav>menu</nav><article><p>story<div class="ad">buy</div></article>'
     others = [None, "<p>unmarked", "<article>a</article><article>b</article>"]
