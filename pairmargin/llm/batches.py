@@ -9,11 +9,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes per byte of text, so text is handled in slices this large.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default lets a batch of texts reach 64 MB. Every task holds several copies of it, all
+    outside the heap. Results are lazy, so the limit has to stay in force after a call returns.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
 
 
 def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +52,7 @@ def text_udf(
     compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to bounded slices of texts without nulls."""
+    use_small_batches(SparkSession.active())
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, limit)])

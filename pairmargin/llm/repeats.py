@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.errors import SettingsError
 from pairmargin.frames import union_all
-from pairmargin.llm.batches import byte_buffer, slices
+from pairmargin.llm.batches import byte_buffer, slices, use_small_batches
 from pairmargin.llm.columns import let
 from pairmargin.llm.suffix_sort import Anchoring, Segments, SuffixSorter
 from pairmargin.llm.workspace import workspace
@@ -29,7 +29,7 @@ from pairmargin.sources.folders import Keep, materialize
 # Longer texts are handled as overlapping passages with this many windows each.
 PASSAGE_WINDOWS = 2**17
 MAX_GROUP = 1024
-_SORT_BYTES = 2**22
+_SORT_BYTES = 2**21
 
 _ROW = ["id_hash", "text_hash"]
 _PASSAGE = [*_ROW, "start"]
@@ -80,6 +80,7 @@ def _with_spans(
     content = F.coalesce(docs[text].cast("string"), F.lit("")).cast("binary")
     id_hash, text_hash = F.xxhash64(docs[key]), F.xxhash64(content)
     rows = docs.select(id_hash, text_hash, content).toDF(*_ROW, "bytes")
+    use_small_batches(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         pieces = _repeated_pieces(_passages(rows, window), window, max_group, keep)
         cuts = materialize(_merged(pieces))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairmargin.errors import SettingsError
-from pairmargin.llm.batches import lists_of, offsets_of
+from pairmargin.llm.batches import lists_of, offsets_of, use_small_batches
 from pairmargin.llm.columns import text_or_empty
 
 # Who gets a token that crosses a boundary: the section with its first character, the one with its
@@ -97,6 +97,7 @@ def with_token_counts(
             nested = lists_of(flat, [len(parts[0]) for parts in attributed])
             yield pa.StructArray.from_arrays([pa.array(totals), nested], ["n_tokens", "sections"])
 
+    use_small_batches(docs.sparkSession)
     given = F.lit(None) if pattern else F.transform(sections, _bounds)
     given = F.coalesce(given, F.array()).cast("array<array<long>>")
     counts = F.arrow_udf(count, _COUNTS)(text_or_empty(text), given)

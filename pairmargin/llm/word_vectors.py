@@ -18,7 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pairmargin.llm.batches import byte_buffer, hash_strings, scramble, slices, split_words
+from pairmargin.llm.batches import (
+    byte_buffer,
+    hash_strings,
+    scramble,
+    slices,
+    split_words,
+    use_small_batches,
+)
 from pairmargin.llm.columns import text_or_empty
 from pairmargin.operators.tree_sum import tree_sum
 
@@ -112,6 +119,7 @@ def learn_word_vectors(docs: DataFrame, text: str = "text") -> WordVectors:
                             np.add.at(contexts, own + dimension.take(other), sign.take(other))
         return contexts
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(text_or_empty(text))
     contexts = tree_sum(texts, sum_contexts, (_ROWS, DIMENSIONS), texts.rdd.getNumPartitions()).T
     dimensions, signs = _index_vectors()
