@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +18,10 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
 
     Spark would otherwise hold them until a garbage collection, and the disks would need room for
     all passes at once. Later passes read only the written tables, which outlive any executor.
+    A session's own choice takes precedence.
     """
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        with scratch_tables() as keep:
-            yield keep
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    with scratch_tables() as keep, ExitStack() as undo:
+        if spark.conf.get(_FREE_SHUFFLE_FILES, None) is None:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            undo.callback(spark.conf.unset, _FREE_SHUFFLE_FILES)
+        yield keep
