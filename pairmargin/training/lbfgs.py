@@ -104,7 +104,8 @@ def minimize(
     precondition = _preconditioner(moments, start.d, settings.reg_param)
     n_buckets = min(4 * moments.n_outliers, _OUTLIER_BUCKETS, _OUTLIER_PARAMS // start.d**2 or 1)
     outliers = Outliers(moments.outlier_floor, n_buckets) if n_buckets else None
-    planes = Planes(start.params.size, (moments.left + moments.right)[:: start.d + 1].sum() / 2)
+    uu, vv, uv = (mean[:: start.d + 1].sum() for mean in moments[:3])
+    planes, halves_differ = Planes(start.params.size, (uu + vv) / 2), uu + vv - 2 * uv > 1e-12 * uu
     corrections: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CORRECTIONS)
     history: list[Progress] = []
     (current,), _ = yield from measure(start.params[None, :], np.zeros((1, 2, start.params.size)))
@@ -119,6 +120,8 @@ def minimize(
         stalled = np.linalg.norm(steps[0]) <= settings.step_tol * np.linalg.norm(current.params)
         gap_to_close = settings.gap_tol if stalled else gap_at(best)
         points = current.params + steps
+        if outliers and not halves_differ:
+            points = _symmetric(points, start.d)
         if outliers:
             # Outliers that contradict each other can leave no weights better than none.
             points = np.vstack([points, np.append(np.zeros(start.d**2), points[0, -1])])
@@ -153,6 +156,12 @@ def minimize(
     return Fit(model, int(best.sums.n_rows), tuple(history), gap <= settings.gap_tol, gap)
 
 
+def _symmetric(points: np.ndarray, d: int) -> np.ndarray:
+    """Single vectors keep the matrix symmetric, but steep planes magnify its rounding errors."""
+    matrices = points[:, :-1].reshape(-1, d, d)
+    return np.c_[(matrices + matrices.transpose(0, 2, 1)).reshape(-1, d * d) / 2, points[:, -1]]
+
+
 def _with_outliers(point: _Point, outlying: HingeSums) -> _Point:
     totals = {
         name: getattr(point.sums, name) + getattr(outlying, name)

@@ -70,6 +70,8 @@ def test_the_solver_ends_near_an_independent_minimum(kind, n_scaled, factor):
         assert trained.n_iterations <= 100 and trained.gap <= 0.01
         assert trained.objective == pytest.approx(examples.objective(trained.model))
         assert -0.002 < trained.objective - minimum(examples) <= trained.gap + 1e-6
+        is_symmetric = np.array_equal(trained.model.matrix, trained.model.matrix.T)
+        assert is_symmetric or kind in ("pair", "wide")
 
 
 @pytest.mark.parametrize("kind", WIDTHS)
