@@ -28,13 +28,13 @@ MAX_TEMPLATE_TERMS = 2**20
 
 _TERM = r"[a-z0-9]+"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|lib))?$"
-# Parts of words of which every notice has one. They only spare the cosine for other paragraphs.
-_LEGAL_WORDS = ("licen", "right", "permission", "redistribut", "domain")
 _BLANK_LINE = r"\n[^\n\p{Alnum}]*+\n"
 _RARITIES = "term string, idf double"
 _WEIGHTS = "term string, template int, license string, unit_weight double"
 _FILE = ["id", "repository", "path", "text_hash"]
 
+_Vector = dict[str, float]
+
 
 def scan_licenses(
     files: DataFrame,
@@ -47,8 +47,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of ``files``: its key, repository and path, ``license``, ``cosine``, ``declared_in``.
 
-    Each line and each paragraph with a legal word is compared with the templates, wherever in the
-    file it stands; so are those paragraphs together, and the whole text of a license file. Among
+    Each line and each paragraph is compared with the templates, wherever in the file it stands,
+    and so is the whole text of a license file. As a notice may span paragraphs, those that take
+    most of their distinct terms from the same template are also compared together. Among
     matches of ``min_cosine`` or more, a grant beats a bare reservation of rights, then the one
     with the most matching weight wins, then the last by name. A file without a match takes the
     license of the nearest directory above it with a license file, which is ``NOASSERTION`` if
@@ -67,8 +68,9 @@ def scan_licenses(
         F.lower(text_or_empty(text)).alias("text"),
     )
     with workspace(files.sparkSession) as keep:
-        rarities, weights = _term_weights(rows, templates)
-        matches = _best_matches(_notices(rows), rarities, weights, min_cosine)
+        rarities, weights, vectors = _term_weights(rows, templates)
+        notices = _notices(rows, vectors, _key_terms(vectors, min_cosine))
+        matches = _best_matches(notices, rarities, weights, min_cosine)
         own = keep(_left_join(rows.drop("text"), matches, _FILE))
         placed = own.withColumn("directory", _directory(F.col("path")))
         found = _left_join(placed, _inherited(placed, keep), ["repository", "directory"])
@@ -92,7 +94,7 @@ def _left_join(rows: DataFrame, extra: DataFrame, keys: list[str]) -> DataFrame:
 
 def _term_weights(
     rows: DataFrame, templates: Mapping[str, Sequence[str]]
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, list[_Vector]]:
     """The IDF of the templates' terms over all files and templates, and their unit vectors."""
     wordings = [
         (name, Counter(re.findall(_TERM, wording.lower())))
@@ -104,42 +106,87 @@ def _term_weights(
     holders = Counter(term for _, terms in wordings for term in terms)
     known = local_frame(rows.sparkSession, ({"term": t} for t in ("", *holders)), "term string")
     # Every file also holds the empty term, which thus counts the files.
-    terms = F.explode(F.array_append(F.array_distinct(matches_of(F.col("text"), _TERM)), ""))
+    terms = F.explode(F.array_append(F.array_distinct(_terms(F.col("text"))), ""))
     counts = rows.select(terms.alias("term")).join(F.broadcast(known), "term").groupBy("term")
     holders.update(dict(counts.count().collect()))
     n_texts = holders.pop("", 0) + len(wordings)
     idf = {term: 1 + math.log(n_texts / n_holders) for term, n_holders in holders.items()}
 
-    weights = []
+    weights, vectors = [], []
     for number, (name, terms) in enumerate(wordings):
         vector = {term: (1 + math.log(count)) * idf[term] for term, count in terms.items()}
         norm = math.hypot(*vector.values())
+        vectors.append({term: weight / norm for term, weight in vector.items()})
         weights += [
-            {"term": term, "template": number, "license": name, "unit_weight": weight / norm}
-            for term, weight in vector.items()
+            {"term": term, "template": number, "license": name, "unit_weight": weight}
+            for term, weight in vectors[-1].items()
         ]
     spark, rarities = rows.sparkSession, ({"term": t, "idf": v} for t, v in idf.items())
-    return local_frame(spark, rarities, _RARITIES), local_frame(spark, weights, _WEIGHTS)
+    return local_frame(spark, rarities, _RARITIES), local_frame(spark, weights, _WEIGHTS), vectors
+
 
+def _key_terms(vectors: list[_Vector], min_cosine: float) -> list[str]:
+    """Terms of which a passage must hold one to reach ``min_cosine`` with any template.
+
+    A cosine is at most the norm of the part of the template's unit vector that the passage
+    shares. So each template's lightest terms are left out, as long as their norm stays too low.
+    """
+    keys = set()
+    for vector in vectors:
+        reach = 0.0
+        for term in sorted(vector, key=vector.get):
+            reach = math.hypot(reach, vector[term])
+            # The margin allows for the rounding of cosines.
+            if reach >= min_cosine - 1e-9:
+                keys.add(term)
+    return sorted(keys)
 
-def _is_legal(text: Column) -> Column:
-    return F.greatest(*(text.contains(word) for word in _LEGAL_WORDS))
 
+def _terms(text: Column) -> Column:
+    return matches_of(text, _TERM)
 
-def _notices(rows: DataFrame) -> DataFrame:
+
+def _notices(rows: DataFrame, vectors: list[_Vector], key_terms: list[str]) -> DataFrame:
     """The numbered passages of each file that may state a license."""
+
+    def may_match(passage: Column) -> Column:
+        return F.exists(_terms(passage), lambda term: term.isin(key_terms))
+
     text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE)
-    paragraphs = F.filter(F.split(text, _BLANK_LINE), _is_legal)
     passages = F.concat(
-        F.filter(F.split(text, "\n"), _is_legal),
-        let(paragraphs, lambda found: F.array_append(found, F.array_join(found, " "))),
+        F.split(text, "\n"),
+        let(F.split(text, _BLANK_LINE), lambda found: F.concat(found, _together(found, vectors))),
         F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
-    return rows.where(_is_legal(text) | is_license_file).select(
-        *_FILE, F.posexplode(F.array_distinct(passages)).alias("notice", "passage")
+    candidates = F.filter(F.array_distinct(passages), may_match)
+    return rows.where(may_match(text)).select(
+        *_FILE, F.posexplode(candidates).alias("notice", "passage")
     )
 
 
+def _together(paragraphs: Column, vectors: list[_Vector]) -> Column:
+    """Per template, the paragraphs that take most of their distinct terms from it, as one text."""
+    known = sorted({term for vector in vectors for term in vector})
+    vocabularies = F.array(*(F.split(F.lit(" ".join(terms)), " ") for terms in vectors or [{}]))
+
+    def describe(paragraph: Column) -> Column:
+        return let(
+            F.array_distinct(_terms(paragraph)),
+            lambda terms: F.struct(
+                paragraph.alias("text"),
+                F.filter(terms, lambda term: term.isin(known)).alias("known"),
+                (F.size(terms) / 2).alias("half"),
+            ),
+        )
+
+    def join(parts: Column, terms: Column) -> Column:
+        own = F.filter(parts, lambda p: F.size(F.array_intersect(p["known"], terms)) > p["half"])
+        return F.array_join(own["text"], "\n")
+
+    parts = F.filter(F.transform(paragraphs, describe), lambda p: F.size(p["known"]) > p["half"])
+    return let(parts, lambda found: F.transform(vocabularies, lambda terms: join(found, terms)))
+
+
 def _term_counts(terms: Column) -> Column:
     """Sorted terms as structs of ``term`` and ``count``."""
 
@@ -163,7 +210,7 @@ def _best_matches(
     A term of no template gets the least IDF, 1. It still dilutes a passage, but the rare names in
     a copyright line do not outweigh the grant beside them.
     """
-    counts = let(F.sort_array(matches_of(F.col("passage"), _TERM)), _term_counts)
+    counts = let(F.sort_array(_terms(F.col("passage"))), _term_counts)
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
     vectors = (
         notices.select(*_FILE, "notice", F.posexplode(counts).alias("rank", "entry"))

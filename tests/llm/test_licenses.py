@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -6,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pairmargin.llm import licenses
 from pairmargin.llm.license_templates import RESERVED, TEMPLATES
 from pairmargin.llm.licenses import UNRECOGNIZED, scan_licenses
 from tests.compare import assert_same_rows
@@ -74,5 +76,47 @@ def test_the_cosine_is_that_of_dense_vectors_and_a_tie_goes_to_the_last_name(spa
     assert [(row.license, row.cosine) for row in found] == [("B", pytest.approx(cosine))] * 2
 
 
+def licenses_under_mit(spark, texts, templates=TEMPLATES):
+    """The licenses of made-up files that lie among invented prose, below an MIT license file."""
+    files = [(n, "r", f"{n}.md", text) for n, text in enumerate(texts)]
+    files += [(None, "r", f"prose{n}.md", prose(n, 20)) for n in range(200)]
+    files += [(None, "r", "LICENSE", TEMPLATES["MIT"][-1])]
+    found = scan_licenses(table(spark, files, FILES), templates).where("doc_id IS NOT NULL")
+    return [row.license for row in sorted(found.collect())]
+
+
+def test_a_notice_needs_no_particular_word_and_may_span_paragraphs(spark):
+    # A made-up license, no clause of which matches on its own.
+    clauses = ["Share it gladly.", "Keep our banner.", "Expect zero support.", "Buy us tea."]
+    cases = {
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0",
+        "Photo by Ada, CC BY-NC 4.0": "CC-BY-NC-4.0",
+        " ".join(clauses): "Teaware",
+        "\n\n".join([*clauses, prose("body", 300) + " tea banner"]): "Teaware",
+        re.sub(r"(?<=[.:]) ", "\n\n", TEMPLATES["BSD-3-Clause"][0]): "BSD-3-Clause",
+    }
+    templates = TEMPLATES | {"Teaware": [" ".join(clauses)]}
+    assert licenses_under_mit(spark, cases, templates) == list(cases.values())
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.7, 0.95])
+def test_skipping_passages_without_key_terms_changes_no_result(spark, monkeypatch, min_cosine):
+    # Made-up notices: the templates with words dropped and lines broken at random.
+    rng, gaps = random.Random(0), [" "] * 18 + ["\n", "\n\n"]
+    texts = [
+        "".join(word + rng.choice(gaps) for word in wording.split() if rng.random() < share)
+        for own in TEMPLATES.values()
+        for wording in own
+        for share in (0.1, 0.3, 0.5, 0.7, 0.9, 1)
+    ]
+    files = table(spark, [(n, "r", "f", text) for n, text in enumerate(texts)], FILES)
+    found = scan_licenses(files, min_cosine=min_cosine).collect()
+    every_term = sorted(set(re.findall(r"[a-z0-9]+", " ".join(texts).lower())))
+    monkeypatch.setattr(licenses, "_key_terms", lambda *_: every_term)
+    assert_same_rows(found, scan_licenses(files, min_cosine=min_cosine).collect())
+    assert any(row.license for row in found)
+
+
 def test_an_empty_table_has_no_licenses(spark):
     assert scan_licenses(table(spark, [], FILES)).collect() == []
