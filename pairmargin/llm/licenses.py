@@ -29,7 +29,12 @@ MAX_TEMPLATE_TERMS = 2**20
 _TERM = r"[a-z0-9]+"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|lib))?$"
 _BLANK_LINE = r"\n[^\n\p{Alnum}]*+\n"
-_RARITIES = "term string, idf double"
+# Where authors and holders are named: a copyright line, or a byline such as "Photo by Ada".
+_CREDIT = (
+    r"(?md)^(?i:[^\n\p{Alnum}]*+copyright\b|.*?(?:©|(?:copyright|\(c\))[: ]*+(?:\(c\)|\d{4}))).*"
+    r"|\b(?:\p{L}++ )?(?i:by)(?: \p{Lu}[\p{L}'-]*+)++"
+)
+_COUNTS = "term string, own long"
 _WEIGHTS = "term string, template int, license string, unit_weight double"
 _FILE = ["id", "repository", "path", "text_hash"]
 
@@ -60,17 +65,19 @@ def scan_licenses(
     other, and a null text has no notice. Repeated rows get equal results, other columns are
     ignored, and no rows give no rows.
     """
+    wordings = _wordings(templates)
     rows = files.select(
         F.col(key).alias("id"),
         F.col(repository).alias("repository"),
         F.col(path).alias("path"),
         F.xxhash64(text).alias("text_hash"),
-        F.lower(text_or_empty(text)).alias("text"),
+        text_or_empty(text).alias("text"),
     )
     with workspace(files.sparkSession) as keep:
-        rarities, weights, vectors = _term_weights(rows, templates)
+        holders = keep(_holders(rows))
+        rarities, weights, vectors = _term_weights(holders, wordings)
         notices = _notices(rows, vectors, _key_terms(vectors, min_cosine))
-        matches = _best_matches(notices, rarities, weights, min_cosine)
+        matches = _best_matches(keep(_notice_terms(notices)), keep(rarities), weights, min_cosine)
         own = keep(_left_join(rows.drop("text"), matches, _FILE))
         placed = own.withColumn("directory", _directory(F.col("path")))
         found = _left_join(placed, _inherited(placed, keep), ["repository", "directory"])
@@ -92,10 +99,8 @@ def _left_join(rows: DataFrame, extra: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(extra, matches, "left").drop(*(f"other_{key}" for key in keys))
 
 
-def _term_weights(
-    rows: DataFrame, templates: Mapping[str, Sequence[str]]
-) -> tuple[DataFrame, DataFrame, list[_Vector]]:
-    """The IDF of the templates' terms over all files and templates, and their unit vectors."""
+def _wordings(templates: Mapping[str, Sequence[str]]) -> list[tuple[str, Counter]]:
+    """The license and the term counts of each template, SPDX tags included."""
     wordings = [
         (name, Counter(re.findall(_TERM, wording.lower())))
         for name, own in sorted(templates.items())
@@ -103,14 +108,27 @@ def _term_weights(
     ]
     if sum(len(terms) for _, terms in wordings) > MAX_TEMPLATE_TERMS:
         raise SettingsError(f"the templates may hold {MAX_TEMPLATE_TERMS} terms at most")
-    holders = Counter(term for _, terms in wordings for term in terms)
-    known = local_frame(rows.sparkSession, ({"term": t} for t in ("", *holders)), "term string")
-    # Every file also holds the empty term, which thus counts the files.
+    return wordings
+
+
+def _holders(rows: DataFrame) -> DataFrame:
+    """The ``count`` of the files that hold each term. Every file also holds the empty term."""
     terms = F.explode(F.array_append(F.array_distinct(_terms(F.col("text"))), ""))
-    counts = rows.select(terms.alias("term")).join(F.broadcast(known), "term").groupBy("term")
-    holders.update(dict(counts.count().collect()))
-    n_texts = holders.pop("", 0) + len(wordings)
-    idf = {term: 1 + math.log(n_texts / n_holders) for term, n_holders in holders.items()}
+    return rows.select(terms.alias("term")).groupBy("term").count()
+
+
+def _term_weights(
+    holders: DataFrame, wordings: list[tuple[str, Counter]]
+) -> tuple[DataFrame, DataFrame, list[_Vector]]:
+    """The IDF of every term over all files and templates, and the templates' unit vectors."""
+    spark = holders.sparkSession
+    counts = Counter(term for _, terms in wordings for term in ("", *terms))
+    known = local_frame(spark, ({"term": t, "own": n} for t, n in counts.items()), _COUNTS)
+    holders = holders.join(F.broadcast(known), "term", "left")
+    counts.update(dict(holders.where("own > 0").select("term", "count").collect()))
+    n_texts = counts.pop("", 0)
+    idf = {term: 1 + math.log(n_texts / n_holders) for term, n_holders in counts.items()}
+    rarity = 1 + F.log(n_texts / (F.col("count") + F.coalesce("own", F.lit(0))))
 
     weights, vectors = [], []
     for number, (name, terms) in enumerate(wordings):
@@ -121,8 +139,8 @@ def _term_weights(
             {"term": term, "template": number, "license": name, "unit_weight": weight}
             for term, weight in vectors[-1].items()
         ]
-    spark, rarities = rows.sparkSession, ({"term": t, "idf": v} for t, v in idf.items())
-    return local_frame(spark, rarities, _RARITIES), local_frame(spark, weights, _WEIGHTS), vectors
+    rarities = holders.select("term", rarity.alias("idf"), F.isnotnull("own").alias("is_known"))
+    return rarities, local_frame(spark, weights, _WEIGHTS), vectors
 
 
 def _key_terms(vectors: list[_Vector], min_cosine: float) -> list[str]:
@@ -143,7 +161,7 @@ def _key_terms(vectors: list[_Vector], min_cosine: float) -> list[str]:
 
 
 def _terms(text: Column) -> Column:
-    return matches_of(text, _TERM)
+    return matches_of(F.lower(text), _TERM)
 
 
 def _notices(rows: DataFrame, vectors: list[_Vector], key_terms: list[str]) -> DataFrame:
@@ -202,26 +220,41 @@ def _term_counts(terms: Column) -> Column:
     return let(run_bounds(F.size(terms), lambda index: F.get(terms, index)), runs)
 
 
+def _notice_terms(notices: DataFrame) -> DataFrame:
+    """Each passage's terms, with their ``count`` and whether they stand ``only_in_credits``."""
+    passage = F.col("passage")
+    terms = F.sort_array(_terms(passage))
+    credited = F.array_except(terms, _terms(F.regexp_replace(passage, _CREDIT, " ")))
+
+    def entries(names: Column) -> Column:
+        return F.transform(
+            let(terms, _term_counts),
+            lambda run: run.withField("only_in_credits", F.array_contains(names, run["term"])),
+        )
+
+    entry = F.posexplode(let(credited, entries)).alias("rank", "entry")
+    return notices.select(*_FILE, "notice", entry).select(*_FILE, "notice", "rank", "entry.*")
+
+
 def _best_matches(
-    notices: DataFrame, rarities: DataFrame, weights: DataFrame, min_cosine: float
+    terms: DataFrame, rarities: DataFrame, weights: DataFrame, min_cosine: float
 ) -> DataFrame:
     """The best ``match`` of each file that has one.
 
-    A term of no template gets the least IDF, 1. It still dilutes a passage, but the rare names in
-    a copyright line do not outweigh the grant beside them.
+    Every term weighs by its IDF, but one of no template that stands only in credits gets the
+    least, 1. It still dilutes a passage, but rare names do not outweigh the grant beside them.
+    ``terms`` and ``rarities`` are stored tables, so that Spark splits a very common term.
     """
-    counts = let(F.sort_array(_terms(F.col("passage"))), _term_counts)
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
+    is_name = F.col("only_in_credits") & ~F.col("is_known")
+    weight = (1 + F.log("count")) * F.when(is_name, 1.0).otherwise(F.col("idf"))
     vectors = (
-        notices.select(*_FILE, "notice", F.posexplode(counts).alias("rank", "entry"))
-        .select("*", "entry.*")
-        .join(F.broadcast(rarities), "term", "left")
+        terms.join(rarities, "term")
         .groupBy(*_FILE, "notice")
         .agg(
             # Repeated rows fall into one group, where each brings one term of rank 0.
             F.sqrt(F.sum(weight**2) / F.count_if(F.col("rank") == 0)).alias("norm"),
             F.collect_set(
-                F.when(F.col("idf").isNotNull(), F.struct("term", weight.alias("weight")))
+                F.when(F.col("is_known"), F.struct("term", weight.alias("weight")))
             ).alias("known"),
         )
     )

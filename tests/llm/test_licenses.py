@@ -100,6 +100,26 @@ def test_a_notice_needs_no_particular_word_and_may_span_paragraphs(spark):
     assert licenses_under_mit(spark, cases, templates) == list(cases.values())
 
 
+def test_rare_words_count_against_a_match_unless_they_credit_someone(spark):
+    # Made-up sentences and holders.
+    treaty = "The treaty reserved all fishing rights for the coastal tribes along the river."
+    cases = {
+        treaty: "MIT",
+        f"Copyright 2020 Ada\n{treaty}": "MIT",
+        "All grazing rights were reserved by upland farmers.": "MIT",
+        "Copyright (c) 2019 Zorblatt Quux Holdings. All rights reserved.": RESERVED,
+        "Wibble Wobble Press © 2018. All rights reserved.": RESERVED,
+    }
+    assert licenses_under_mit(spark, cases) == list(cases.values())
+
+
+def test_a_term_of_no_template_weighs_by_the_files_that_hold_it(spark):
+    files = table(spark, [(0, "r", "f", text) for text in ("grant tea", "tea", "tea", "")], FILES)
+    grant, tea = 1 + math.log(6 / 2), 1 + math.log(6 / 3)
+    found = scan_licenses(files, {"A": ["grant"]}).dropna().collect()
+    assert [row.cosine for row in found] == [pytest.approx(grant / math.hypot(grant, tea))]
+
+
 @pytest.mark.parametrize("min_cosine", [0.3, 0.7, 0.95])
 def test_skipping_passages_without_key_terms_changes_no_result(spark, monkeypatch, min_cosine):
     # Made-up notices: the templates with words dropped and lines broken at random.
