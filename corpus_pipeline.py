@@ -29,7 +29,8 @@ from pairmargin.sources.folders import materialize, scratch_tables
 
 # A document goes as toxic only if that is at least 70% likely.
 LEAST_HARMLESS = 0.3
-# Fifty words of three letters: any longer passage that recurs is cut.
+# A passage that recurs is cut if it has over fifty words, or the bytes of fifty of three letters.
+REPEAT_WORDS = 51
 REPEAT_BYTES = 200
 
 
@@ -51,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage that recurs, and drop the documents that have no word left."""
-    cut = cut_repeats(docs, REPEAT_BYTES)
+    cut = cut_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
     return _recounted(cut.where(F.col("text").rlike(SPACED_WORD)))
 
 

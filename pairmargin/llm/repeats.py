@@ -7,11 +7,14 @@ Equal windows have equal anchors, so the corpus falls apart into many small suff
 3. Where too many segments share an anchor, equal ones are repeats as they stand. One of each
    goes through the same steps with longer anchors, which splits the crowd. The third time the
    anchor is the whole window, and nothing is left over.
+
+Strings that are long in words though not in bytes are rare, and are simply counted by digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -60,29 +63,41 @@ def with_repeats_removed(
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 400, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    key: str = "doc_id",
+    text: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with the spans that ``with_repeats_removed`` finds cut out of ``text``.
 
     A character that a cut goes through is removed whole, so texts stay valid. Null stays null.
+
+    Args:
+        min_words: also cut each repeated string that holds so many words, however few its bytes.
+            Words are parted by ASCII white space; the string may begin or end inside one.
     """
-    joined, content, spans = _with_spans(docs, min_bytes, key, text, MAX_GROUP)
+    joined, content, spans = _with_spans(docs, min_bytes, key, text, MAX_GROUP, min_words)
     rest = let(content, lambda raw: _without(raw, _widened(raw, spans)))
     return _select(joined, docs, {text: F.when(F.size(spans) > 0, rest).otherwise(docs[text])})
 
 
 def _with_spans(
-    docs: DataFrame, window: int, key: str, text: str, max_group: int
+    docs: DataFrame, window: int, key: str, text: str, max_group: int, min_words: int | None = None
 ) -> tuple[DataFrame, Column, Column]:
     """``docs`` joined to their repeats, with columns for each text's bytes and spans."""
     if not 1 <= window <= PASSAGE_WINDOWS or max_group < 1:
         raise SettingsError(f"min_bytes must be 1 to {PASSAGE_WINDOWS}, and max_group positive")
+    if min_words is not None and min_words < 2:
+        raise SettingsError("min_words must be at least 2")
     content = F.coalesce(docs[text].cast("string"), F.lit("")).cast("binary")
     id_hash, text_hash = F.xxhash64(docs[key]), F.xxhash64(content)
     rows = docs.select(id_hash, text_hash, content).toDF(*_ROW, "bytes")
     use_small_batches(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         pieces = _repeated_pieces(_passages(rows, window), window, max_group, keep)
+        if min_words is not None:
+            pieces = union_all([pieces, _wordy_pieces(rows, window, min_words, keep)])
         cuts = materialize(_merged(pieces))
     is_own = (id_hash == cuts["id_hash"]) & (text_hash == cuts["text_hash"])
     return docs.join(cuts, is_own, "left"), content, F.coalesce(cuts["spans"], F.array())
@@ -94,9 +109,13 @@ def _select(joined: DataFrame, docs: DataFrame, changes: dict[str, Column]) -> D
     return joined.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _passages(rows: DataFrame, window: int) -> DataFrame:
-    """Each text as bounded passages, which together hold each of its windows once."""
-    starts = F.sequence(F.lit(0), F.length("bytes") - window, F.lit(PASSAGE_WINDOWS))
+def _passages(rows: DataFrame, window: int, shortest: int | None = None) -> DataFrame:
+    """Each text as bounded passages, which together hold each of its windows once.
+
+    With ``shortest``, windows may also be shorter than ``window``, down to so many bytes.
+    """
+    shortest = shortest or window
+    starts = F.sequence(F.lit(0), F.length("bytes") - shortest, F.lit(PASSAGE_WINDOWS))
     passages = F.transform(
         starts,
         lambda start: F.struct(
@@ -104,7 +123,7 @@ def _passages(rows: DataFrame, window: int) -> DataFrame:
             F.substring("bytes", start + 1, PASSAGE_WINDOWS + window - 1).alias("bytes"),
         ),
     )
-    return rows.where(F.length("bytes") >= window).select(*_ROW, F.inline(passages))
+    return rows.where(F.length("bytes") >= shortest).select(*_ROW, F.inline(passages))
 
 
 def _repeated_pieces(passages: DataFrame, window: int, max_group: int, keep: Keep) -> DataFrame:
@@ -127,6 +146,53 @@ def _repeated_pieces(passages: DataFrame, window: int, max_group: int, keep: Kee
     return union_all([*pieces, _suffix_sorted(union_all(sortable), window)])
 
 
+def _wordy_pieces(rows: DataFrame, window: int, n_words: int, keep: Keep) -> DataFrame:
+    """Ranges that cover just the repeated strings of ``n_words`` in under ``window`` bytes."""
+    place = [*_PASSAGE, "end"]
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, raw in enumerate(batch["bytes"].to_pylist()):
+                begin, end = _wordy_windows(np.frombuffer(raw, np.uint8), window, n_words)
+                if len(begin):
+                    bounds = zip(begin.tolist(), end.tolist())
+                    digests = [blake2b(raw[a:b], digest_size=16).digest() for a, b in bounds]
+                    owners = batch.select(_ROW).take(np.full(len(begin), row))
+                    start = batch["start"][row].as_py()
+                    values = [*owners.columns, start + begin, start + end, pa.array(digests)]
+                    yield pa.record_batch(values, [*place, "digest"])
+
+    schema = "id_hash long, text_hash long, start long, end long, digest binary"
+    windows = keep(_passages(rows, window, 2 * n_words - 1).mapInArrow(list_windows, schema))
+    single = (
+        windows.groupBy("digest")
+        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in place))
+        .where("copies = 1")
+    )
+    # Matching the single ones by place leaves no hot key.
+    return windows.select(*place).join(single.select(*place), place, "anti")
+
+
+def _wordy_windows(data: np.ndarray, window: int, n_words: int) -> np.ndarray:
+    """The begins and ends of a passage's strings of ``n_words`` in under ``window`` bytes.
+
+    Listed are the shortest one from each byte and the shortest one up to each byte. Together they
+    cover any longer one, and equal strings are listed alike wherever they stand.
+    """
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    # Each run of words, from the last byte of its first word to the first byte of its last.
+    ends = edges[::2][n_words - 1 :] + 1
+    begins = edges[1::2][: len(ends)] - 1
+    if not (ends - begins < window).any():
+        return np.empty((2, 0), np.int64)
+    first, last = np.arange(begins[-1] + 1), np.arange(ends[0], len(data) + 1)
+    last = np.setdiff1d(last, ends, assume_unique=True)
+    begin = np.concatenate([first, begins[np.searchsorted(ends, last) - 1]])
+    end = np.concatenate([ends[np.searchsorted(begins, first)], last])
+    return np.array([begin, end])[:, (end - begin < window) & (begin < PASSAGE_WINDOWS)]
+
+
 def _ranges(rows: DataFrame, start: Column, length: Column) -> DataFrame:
     return rows.select(*_ROW, start.alias("start"), (start + length).alias("end"))
 

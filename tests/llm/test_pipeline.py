@@ -62,6 +62,15 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, corpus
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * n_words, abs=1)
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    over, fifty = (" ".join(random.Random(n).choices("0123456789", k=n)) for n in (51, 50))
+    unspaced = prose("unspaced", 60).replace(" ", "")
+    kept = [f"e {fifty} f", f"g {fifty}"]
+    texts = [over, f"a{over}b", f"c{unspaced}", f"d{unspaced}", *kept]
+    cut = corpus_pipeline.cut_repeated_passages(spark, table(spark, enumerate(texts)), "")
+    assert dict(cut.collect()) == dict(enumerate(["ab", "c", "d", *kept], 1))
+
+
 def test_empty_tables_give_an_empty_mix(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         load(spark, corpus, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

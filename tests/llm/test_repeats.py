@@ -1,5 +1,6 @@
 import os
 import random
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -65,6 +66,26 @@ def test_the_kept_text_drops_what_is_left_of_a_cut_character(spark):
     assert dict(cut.collect()) == {0: "12", 1: "34", 2: None}
 
 
+def test_repeats_of_many_words_in_few_bytes_match_brute_force(spark):
+    rng, window, n_words = random.Random(0), 14, 4
+    texts = ["".join(rng.choices("aabc  \n", k=rng.randint(0, 60))) for _ in range(300)]
+    for before in (3, 0, 9):
+        filler = "".join(rng.choices("defghijklmnopqrstuvw", k=PASSAGE_WINDOWS - before))
+        texts += [f"{filler}{before} x y z", f"{before} x y z"][: 1 + (before < 9)]
+    places = defaultdict(list)
+    for row, text in enumerate(texts):
+        for a in range(max(len(text) - 60, 0), len(text)):
+            for b in range(a, min(a + window, len(text)) + 1):
+                if b - a == window or len(text[a:b].split()) >= n_words:
+                    places[text[a:b]].append([(row, i) for i in range(a, b)])
+    gone = {at for found in places.values() if len(found) > 1 for span in found for at in span}
+    cut = cut_repeats(table(spark, enumerate(texts)), window, min_words=n_words)
+    assert dict(cut.collect()) == {
+        row: "".join(letter for i, letter in enumerate(text) if (row, i) not in gone)
+        for row, text in enumerate(texts)
+    }
+
+
 def test_null_keys_repeated_rows_and_clashing_columns(spark):
     a, b, c = (prose(seed, 20) for seed in "abc")
     docs = table(spark, [(1, a), (1, a), (1, b), (None, c), (None, c + "!")]).withColumns(
