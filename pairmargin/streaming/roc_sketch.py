@@ -68,7 +68,8 @@ def running_roc_areas(scored: DataFrame, by: str) -> DataFrame:
         for group in np.flatnonzero(np.bincount(groups) > CAPACITY):
             own = groups == group
             weights[own] = compact(scores[own], weights[own])
-        return pa.table([entries[by], scores, weights], entries.column_names).filter(weights != 0)
+        # Later batches are added to the result, so it must keep which columns are never null.
+        return pa.table([entries[by], scores, weights], schema=entries.schema).filter(weights != 0)
 
     def sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

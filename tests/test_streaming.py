@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from pairmargin.queries import fragments as sql
 from pairmargin.queries import inputs
 from pairmargin.sources.models import ModelRegistry, load_classifier, load_revision
 from pairmargin.sources.tables import ENTITY_VECTORS, LABELED_VECTORS
-from pairmargin.streaming import label_join, monitoring, scoring
+from pairmargin.streaming import label_join, monitoring, roc_sketch, scoring
 from pairmargin.streaming.online import OnlineFit
 from pairmargin.streaming.runner import StreamOptions
 from tests import awkward, brute
@@ -122,6 +123,23 @@ def test_the_running_roc_area_stays_close_while_its_state_stays_small(spark, tmp
     assert 8 * sum(map(len, state.value.groupState)) < 400_000
 
 
+def test_the_running_roc_area_takes_more_rows_than_a_task_holds_at_once(spark, tmp_path):
+    n = roc_sketch._ROWS_HELD_BY_TASK + 50_000
+    random = np.random.default_rng(0)
+    y = np.where(random.random(n) < 0.3, 1.0, -1.0)
+    scores, scorers = random.normal(0.5 * y), random.choice(["a", None], n, p=[0.9, 0.1])
+    log = pa.table({"scorer": scorers, "score": scores, "label": y})
+    pq.write_table(log, tmp_path / "log.parquet", row_group_size=n)
+    monitor = monitoring.running_roc_area()
+    monitor.start(spark, f"{tmp_path}/log.parquet", f"{tmp_path}/out").awaitTermination()
+    expected = {}
+    for scorer in ("a", None):
+        own = scorers == scorer
+        area = pytest.approx(brute.roc_area(scores[own], y[own]), abs=0.003)
+        expected[scorer] = ((y[own] > 0).sum(), (y[own] < 0).sum(), area)
+    assert {row[0]: row[1:] for row in monitor.read(spark, f"{tmp_path}/out").collect()} == expected
+
+
 @pytest.mark.parametrize("options", [ONE_BY_ONE, FORGETFUL], ids=["exact", "bounded state"])
 def test_label_join(spark, tmp_path, assert_like_job, options):
     def start(*paths: str):
