@@ -6,12 +6,15 @@ matrix product scores them and only each seeker's best few leave the task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ SHORTLIST = "left_id bigint, right_id array<bigint>, score array<double>"
 
 # From queries, vectors and a count to the positions of each query's best vectors, best first.
 Choose = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+# From the vectors of seekers and candidates to parts: the positions of those that are to meet.
+Split = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 _SCORES_AT_ONCE = 2**17
 _MEMBER = ("cell", "entity_id", "features")
@@ -39,6 +44,9 @@ class Entities(NamedTuple):
     ids: np.ndarray
     vectors: np.ndarray
 
+    def at(self, positions: np.ndarray | slice) -> Entities:
+        return Entities(self.ids[positions], self.vectors[positions])
+
 
 def best_in_blocks(entities: DataFrame, model: Model, top: int) -> DataFrame:
     """The exact ``top`` partners of each sound entity among the others with its ``block_id``."""
@@ -47,17 +55,29 @@ def best_in_blocks(entities: DataFrame, model: Model, top: int) -> DataFrame:
 
 
 def best_in_cells(
-    seekers: DataFrame, candidates: DataFrame, model: Model, top: int, choose: Choose | None = None
+    seekers: DataFrame,
+    candidates: DataFrame,
+    model: Model,
+    top: int,
+    choose: Choose | None = None,
+    split: Split | None = None,
+    tile_rows: int = 0,
 ) -> DataFrame:
     """Each seeker's ``top`` candidates, other than itself, in the cells that it is listed for.
 
     The two sides are as in ``over_tiles``. ``choose`` stands in for ``highest_products``.
+
+    Args:
+        split: narrows which rows of a tile meet. It may list a candidate in one part only.
+        tile_rows: about the most seekers, and candidates, in a tile, if above ``TILE_ROWS``.
     """
-    sizes = _cell_sizes(_both_sides(seekers, candidates))
+    sizes = _cell_sizes(_both_sides(seekers, candidates), tile_rows)
     if not sizes.where(F.col("across") > 1).isEmpty():
         candidates, sizes = materialize(_without_surplus_copies(candidates, top)), None
     matrix = np.ascontiguousarray(model.matrix)
     match = partial(best_in_tile, matrix=matrix, intercept=model.intercept, top=top, choose=choose)
+    if split:
+        match = partial(_best_in_parts, split=split, match=match, top=top)
     return merge_shortlists(over_tiles(seekers, candidates, match, SHORTLIST, sizes), top)
 
 
@@ -96,11 +116,11 @@ def _both_sides(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _cell_sizes(rows: DataFrame) -> DataFrame:
+def _cell_sizes(rows: DataFrame, tile_rows: int = 0) -> DataFrame:
     """Each cell's rows, and its grid: seekers fill tiles ``down``, candidates ``across``."""
 
     def tiles(side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(side) / TILE_ROWS), F.lit(1))
+        return F.greatest(F.ceil(F.count_if(side) / max(tile_rows, TILE_ROWS)), F.lit(1))
 
     grid = tiles(F.col("seeks")).alias("down"), tiles(~F.col("seeks")).alias("across")
     return materialize(rows.groupBy("cell").agg(F.count("*").alias("n_rows"), *grid))
@@ -130,12 +150,14 @@ def _in_tiles(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _tiles_of(bundle: pa.Table) -> Iterator[tuple[Entities, Entities]]:
     """The seekers and the candidates of each tile in a bundle."""
-    ids, vectors = bundle["entity_id"].to_numpy(), as_matrix(bundle["features"])
-    seeks, keys = bundle["seeks"].to_numpy(), np.array([bundle[name].to_numpy() for name in _TILE])
-    order = np.lexsort([ids, *keys])
-    for tile in np.split(order, np.flatnonzero(np.diff(keys[:, order]).any(axis=0)) + 1):
-        left, right = tile[seeks[tile]], tile[~seeks[tile]]
-        yield Entities(ids[left], vectors[left]), Entities(ids[right], vectors[right])
+    ids, seeks = bundle["entity_id"].to_numpy(), bundle["seeks"].to_numpy()
+    keys = np.array([bundle[name].to_numpy() for name in _TILE])
+    order = np.lexsort([ids, ~seeks, *keys])
+    rows = Entities(ids, as_matrix(bundle["features"])).at(order)
+    edges = np.flatnonzero(np.diff(keys[:, order]).any(axis=0)) + 1
+    for start, end in pairwise([0, *edges, len(order)]):
+        middle = start + seeks[order[start:end]].sum()
+        yield rows.at(slice(start, middle)), rows.at(slice(middle, end))
 
 
 def merge_shortlists(shortlists: DataFrame, top: int) -> DataFrame:
@@ -172,11 +194,59 @@ def best_in_tile(
         scores[:, place] = (queries * vectors[positions]).sum(axis=1) + intercept
     is_other = candidates.ids[best] != seekers.ids[:, None]
     kept = is_other & (is_other.cumsum(axis=1) <= top)
+    return _shortlists(seekers.ids, candidates.ids[best], scores, kept)
+
+
+def _best_in_parts(
+    seekers: Entities,
+    candidates: Entities,
+    split: Split,
+    match: Callable[[Entities, Entities], pa.Table],
+    top: int,
+) -> pa.Table:
+    """One shortlist per seeker, merged from those that ``match`` gives for the parts of a tile."""
+    best = [np.zeros((len(seekers.ids), top), kind) for kind in (np.int64, np.float64, bool)]
+    for visitors, members in split(seekers.vectors, candidates.vectors):
+        if len(members) > TILE_ROWS:
+            members = np.delete(members, _surplus_copies(candidates.vectors[members], top))
+        for rows, columns in product(_strips(visitors), _strips(members)):
+            found = _padded(match(seekers.at(rows), candidates.at(columns)), top)
+            ids, scores, kept = both = [np.hstack([a[rows], b]) for a, b in zip(best, found)]
+            winners = np.lexsort([ids, -scores, ~kept])[:, :top]
+            for held, values in zip(best, both):
+                held[rows] = np.take_along_axis(values, winners, axis=1)
+    return _shortlists(seekers.ids, *best)
+
+
+def _strips(positions: np.ndarray) -> list[np.ndarray]:
+    n_strips = math.ceil(len(positions) / TILE_ROWS)
+    return [positions[start::n_strips] for start in range(n_strips)]
+
+
+def _surplus_copies(vectors: np.ndarray, top: int) -> np.ndarray:
+    """The positions of the vectors that more than ``top`` equal ones precede."""
+    as_bytes = vectors.view(f"V{vectors.strides[0]}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    later, earlier = order[top + 1 :], order[: -top - 1]
+    return later[as_bytes[later] == as_bytes[earlier]]
+
+
+def _padded(shortlists: pa.Table, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and scores of shortlists in ``top`` columns each, and which places are filled."""
+    kept = np.arange(top) < pc.list_value_length(shortlists["score"]).to_numpy()[:, None]
+    ids, scores = np.zeros(kept.shape, np.int64), np.zeros(kept.shape)
+    ids[kept], scores[kept] = (pc.list_flatten(shortlists[name]) for name in ("right_id", "score"))
+    return ids, scores, kept
+
+
+def _shortlists(
+    left_ids: np.ndarray, right_ids: np.ndarray, scores: np.ndarray, kept: np.ndarray
+) -> pa.Table:
     offsets = np.append(0, kept.sum(axis=1).cumsum())
     return pa.table(
         {
-            "left_id": seekers.ids,
-            "right_id": pa.ListArray.from_arrays(offsets, candidates.ids[best[kept]]),
+            "left_id": left_ids,
+            "right_id": pa.ListArray.from_arrays(offsets, right_ids[kept]),
             "score": pa.ListArray.from_arrays(offsets, scores[kept]),
         }
     )

@@ -1,9 +1,13 @@
 """About the best partners of every entity in a whole table, without scoring all pairs.
 
 The search narrows twice, in the same way and at every size. Entities are clustered into coarse
-cells, to which seekers are shuffled, and inside a task into fine cells. A cell's centre and spread
-tell what its members will score. Each seeker expects its last partner to score what its best cell
-promises, and visits only the cells that come within reach of that, be they one or many.
+cells, and those inside a task into fine cells. A cell's centre and spread tell what its members
+will score. Each seeker expects its last partner to score what its best cell promises, and visits
+only the cells that come within reach of that, be they one or many.
+
+The larger the table, the more cells a seeker visits. So neighbouring cells form regions, which grow
+with the table as far as a task can hold them. A seeker is shuffled once to each region that it
+visits, and one shortlist comes back, however many cells it visits there.
 
 The reach is measured, not assumed: a panel of seekers is matched exactly, and the reach is the
 least that finds the required share of their partners. Data without clusters makes the search
@@ -42,6 +46,7 @@ _PANEL_SIZE, _TILE_PANEL_SIZE = 512, 32
 _SAMPLE_PER_CELL = 64
 _CLUSTERING_PASSES = 3
 _SCORES_AT_ONCE = 2**20
+_LEAST_REGIONS, _REGION_BYTES = 32, 100 * 2**20
 
 
 class _Cells(NamedTuple):
@@ -90,6 +95,32 @@ class _Cells(NamedTuple):
         """Whether each query visits each cell, for a bounded number of queries at a time."""
         return (self.shortfalls(part, count) <= reach for part in self._cut(queries))
 
+    def visits_among(
+        self, present: np.ndarray, seekers: np.ndarray, matrix: np.ndarray, count: int, reach: float
+    ) -> np.ndarray:
+        """Whether each seeker visits each ``present`` cell. It visits the closest in any case."""
+        parts = (self.shortfalls(part @ matrix, count)[:, present] for part in self._cut(seekers))
+        return np.vstack([p <= np.maximum(reach, p.min(axis=1, keepdims=True)) for p in parts])
+
+    def regions(self, n_regions: int) -> np.ndarray:
+        """Each cell's region: the members are halved where their centres spread most, and again."""
+        lengths, axes = np.linalg.eigh(self.metric)
+        places = self.centres @ axes * np.sqrt(np.abs(lengths))
+        regions = np.zeros(len(places), np.int64)
+
+        def halve(cells: np.ndarray, n: int) -> None:
+            if n > 1 and len(cells) > 1:
+                offsets = places[cells] - places[cells].mean(axis=0)
+                cells = cells[np.argsort(offsets @ np.linalg.eigh(offsets.T @ offsets)[1][:, -1])]
+                shares = self.sizes[cells].cumsum() / self.sizes[cells].sum()
+                cut = np.abs(shares[:-1] - n // 2 / n).argmin() + 1
+                regions[cells[cut:]] += n // 2
+                halve(cells[:cut], n // 2)
+                halve(cells[cut:], n - n // 2)
+
+        halve(np.arange(len(places)), n_regions)
+        return regions
+
     def _cut(self, vectors: np.ndarray) -> list[np.ndarray]:
         return np.array_split(vectors, len(vectors) * len(self.centres) // _SCORES_AT_ONCE + 1)
 
@@ -124,20 +155,28 @@ def best_anywhere(
     cells = cells._replace(sizes=cells.sizes / share)
     homes = _partner_homes(entities, cells, panel, matrix, top)
     reach = cells.reach(panel.vectors @ matrix, homes, count, level_recall)
+    # A task holds each row's vector, and the ids and scores of its shortlist.
+    row_bytes = panel.vectors[0].nbytes + 16 * top
+    n_regions = max(_LEAST_REGIONS, math.ceil(n_rows * row_bytes / _REGION_BYTES))
+    regions = cells.regions(n_regions)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = as_matrix(batch["features"])
             parts = cells.visits(vectors @ matrix, count, reach)
-            visits = pa.array([np.flatnonzero(visited) for part in parts for visited in part])
-            batch = batch.append_column("home", pa.array(cells.home(vectors)))
+            visits = pa.array([np.unique(regions[visited]) for part in parts for visited in part])
+            batch = batch.append_column("home", pa.array(regions[cells.home(vectors)]))
             yield batch.append_column("visits", visits)
 
     schema = f"{entities.schema.toDDL()}, home bigint, visits array<bigint>"
     routed = materialize(entities.mapInArrow(route, schema))
     seekers = routed.withColumn("cell", F.explode("visits"))
+    candidates = routed.withColumnRenamed("home", "cell")
     choose = partial(_search_tile, recall=level_recall, pairs_scored=pairs_scored)
-    return best_in_cells(seekers, routed.withColumnRenamed("home", "cell"), model, top, choose)
+    split = partial(_split_region, cells=cells, matrix=matrix, count=count, reach=reach)
+    # Candidates are repeated for each tile of seekers, so tiles must grow as regions do.
+    tile_rows = 2 * n_rows // n_regions
+    return best_in_cells(seekers, candidates, model, top, choose, split, tile_rows)
 
 
 def _by_id(rows: pa.Table | pa.RecordBatch) -> Entities:
@@ -195,6 +234,22 @@ def _partner_homes(
     return partners.sort_by("left_id")["home"].to_numpy().reshape(len(panel.ids), -1)
 
 
+def _split_region(
+    seekers: np.ndarray,
+    candidates: np.ndarray,
+    cells: _Cells,
+    matrix: np.ndarray,
+    count: int,
+    reach: float,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per coarse cell of a region, the positions of the seekers that visit it, and its members."""
+    if not len(seekers) or not len(candidates):
+        return
+    present, homes = np.unique(cells.home(candidates), return_inverse=True)
+    for cell, visited in enumerate(cells.visits_among(present, seekers, matrix, count, reach).T):
+        yield np.flatnonzero(visited), np.flatnonzero(homes == cell)
+
+
 def _search_tile(
     queries: np.ndarray,
     vectors: np.ndarray,

@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -87,6 +89,50 @@ def test_the_share_of_pairs_scored_falls_as_the_table_grows(spark, layout, most)
     assert 0 < shares[1] < min(most, 0.6 * shares[0])
 
 
+def test_the_rows_shuffled_per_entity_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TILE_ROWS", 1024)
+    shuffled = []
+
+    def counted(step):
+        def run(*arguments):
+            rows = step(*arguments)
+            shuffled[-1] += rows.count()
+            return rows
+
+        return run
+
+    for name in ("_in_tiles", "over_tiles"):
+        monkeypatch.setattr(matching, name, counted(getattr(matching, name)))
+    for n in (20_000, 80_000):
+        shuffled.append(0)
+        vectors = LAYOUTS["formless"](np.random.default_rng(2), n)
+        search.best_anywhere(entities(spark, vectors), MODEL, 10)
+    assert 0 < shuffled[1] < 4.4 * shuffled[0]
+
+
+@pytest.mark.parametrize("layout", ["formless", "many copies", "all equal"])
+def test_search_finds_them_in_regions_of_many_large_cells(spark, monkeypatch, layout):
+    monkeypatch.setattr(search, "_LEAST_REGIONS", 3)
+    monkeypatch.setattr(matching, "TILE_ROWS", 100)
+    vectors = LAYOUTS[layout](np.random.default_rng(2), 1500)
+    found = search.best_anywhere(entities(spark, vectors), MODEL, 10)
+    assert_nine_tenths_are_hits(found, np.arange(1500), vectors, MODEL)
+
+
+@pytest.mark.parametrize("n", [1, 4, 150])
+def test_a_tile_matched_in_parts_gives_the_shortlists_of_the_whole(monkeypatch, n):
+    monkeypatch.setattr(matching, "TILE_ROWS", 13)
+    vectors = np.random.default_rng(1).normal(size=(n, D))
+    vectors[10::3], vectors[11::20] = 2 * vectors[0], 0
+    rows = matching.Entities(np.arange(n), vectors)
+    match = partial(matching.best_in_tile, matrix=MODEL.matrix, intercept=MODEL.intercept, top=5)
+
+    def split(seekers: np.ndarray, candidates: np.ndarray):
+        return ((rows.ids, members) for members in np.split(rows.ids, [2, 12, 90]))
+
+    assert matching._best_in_parts(rows, rows, split, match, 5) == match(rows, rows)
+
+
 def test_groups_do_not_depend_on_how_blocks_are_tiled(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(matching, "TILE_ROWS", 7)
     result, stated = scoring.resolve_entities(spark, awkward_tables), scoring.RESOLVE_ENTITIES_SQL
