model_leaderboard: size tasks by the number of scores

Symptom: Ranking models on a large table spilled to disk while scoring, counting and sorting.
Evidence: Tasks were sized for the input, but each model multiplies its rows. On 0.04 GB with 14 models, the three stages already held 285, 168 and 336 MB in a task.
Fix: Count the rows first and give each task about a million scores, by spreading the vectors before scoring and raising the shuffle partitions for the run. Ties are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1709 -> 1132 s, shuffle 3.75 -> 5.55 GB, spill 1.64 -> 0.00 GB, read 3.65 -> 4.26 GB, longest task 86 -> 2 s, peak JVM execution memory of a task 1041 -> 303 MB; at 6 GB of input CPU 7862 -> 6020 s, shuffle 22.36 -> 37.78 GB, spill 10.84 -> 0.00 GB, read 19.83 -> 23.66 GB, longest task 157 -> 3 s, peak JVM execution memory of a task 2584 -> 336 MB; with hot keys, at 1 GB of input CPU 1651 -> 1083 s, shuffle 3.75 -> 5.55 GB, spill 1.64 -> 0.00 GB, read 3.65 -> 4.26 GB, longest task 88 -> 3 s, peak JVM execution memory of a task 1041 -> 303 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,13 @@ from pairmargin.functions.scores import dense_score, hinge, predicted_class, vio
 from pairmargin.model import Model
 from pairmargin.operators.curves import class_counts, curve_summary, roc_areas_of_counts
 from pairmargin.operators.scoring import score_with_each
+from pairmargin.session import min_shuffle_partitions
+from pairmargin.sources.folders import materialize
 from pairmargin.sources.models import for_all_models
 
+# A task that counts or sorts scores holds up to about 200 bytes for each.
+SCORES_PER_TASK = 2**20
+
 
 def _per_model(values: Sequence, element_type: str) -> Column:
     """The one of ``values`` that belongs to a row's ``model_no``."""
@@ -44,12 +50,20 @@ def objectives(rows: DataFrame, models: DataFrame, d: int, reg_param: float) ->
 
 
 def leaderboard(rows: DataFrame, models: DataFrame, d: int) -> DataFrame:
-    """Both curve areas of every sound model of width ``d``, and its ``place`` by ROC area."""
+    """Both curve areas of every sound model of width ``d``, and its ``place`` by ROC area.
+
+    Each model multiplies the rows, so tasks are sized by the number of scores, not by the input.
+    """
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    n_rows, most_in_task = per_task.agg(F.sum("count"), F.max("count")).fillna(0).first()
 
     def evaluate(page: dict[str, Model]) -> DataFrame:
-        summary = curve_summary(score_with_each(rows, list(page.values()), d), ["model_no"])
+        tasks = math.ceil(n_rows * len(page) / SCORES_PER_TASK)
+        spread = rows.repartition(tasks) if most_in_task * len(page) > SCORES_PER_TASK else rows
         name = _per_model(list(page), "string")
-        return summary.select(name.alias("model_name"), "auroc", "auprc")
+        with min_shuffle_partitions(rows.sparkSession, tasks):
+            summary = curve_summary(score_with_each(spread, list(page.values()), d), ["model_no"])
+            return materialize(summary.select(name.alias("model_name"), "auroc", "auprc"))
 
     place = F.rank().over(Window.orderBy(F.desc("auroc")))
     return for_all_models(models, d, evaluate).withColumn("place", place)

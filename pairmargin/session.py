@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,27 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def min_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the session's shuffles at least so many partitions for the length of a ``with`` block.
+
+    This is for aggregations, which take their count from the session alone. A ``repartition``
+    ahead of one would send all rows of a hot key to a single task before they are combined.
+    """
+    own = shuffle_partitions(spark)
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(partitions, own)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with ExitStack() as undo:
+        # Spark merges small partitions, but leaves one for each core.
+        if partitions > min(own, spark.sparkContext.defaultParallelism):
+            for name, value in settings.items():
+                if (earlier := spark.conf.get(name, None)) is None:
+                    undo.callback(spark.conf.unset, name)
+                else:
+                    undo.callback(spark.conf.set, name, earlier)
+                spark.conf.set(name, value)
+        yield
