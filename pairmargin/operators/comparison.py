model_leaderboard: read stored counts back in small tasks

Symptom: With Spark's default 128 MB file splits, one stage of the ranking still held more per task as the table grew.
Evidence: Spark packed the stored score counts into a few large scan tasks, and beyond 200 partitions each buffers all its rows for the shuffle.
Fix: While the ranking runs, scans get the same least number of partitions as its shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1709 -> 1132 s, shuffle 3.75 -> 5.55 GB, spill 1.64 -> 0.00 GB, read 3.65 -> 4.26 GB, longest task 86 -> 2 s, peak JVM execution memory of a task 1041 -> 303 MB; at 6 GB of input CPU 7862 -> 6020 s, shuffle 22.36 -> 37.78 GB, spill 10.84 -> 0.00 GB, read 19.83 -> 23.66 GB, longest task 157 -> 3 s, peak JVM execution memory of a task 2584 -> 336 MB; with hot keys, at 1 GB of input CPU 1651 -> 1083 s, shuffle 3.75 -> 5.55 GB, spill 1.64 -> 0.00 GB, read 3.65 -> 4.26 GB, longest task 88 -> 3 s, peak JVM execution memory of a task 1041 -> 303 MB.

@@ -12,7 +12,7 @@ from pairmargin.functions.scores import dense_score, hinge, predicted_class, vio
 from pairmargin.model import Model
 from pairmargin.operators.curves import class_counts, curve_summary, roc_areas_of_counts
 from pairmargin.operators.scoring import score_with_each
-from pairmargin.session import min_shuffle_partitions
+from pairmargin.session import min_partitions
 from pairmargin.sources.folders import materialize
 from pairmargin.sources.models import for_all_models
 
@@ -61,7 +61,7 @@ def leaderboard(rows: DataFrame, models: DataFrame, d: int) -> DataFrame:
         tasks = math.ceil(n_rows * len(page) / SCORES_PER_TASK)
         spread = rows.repartition(tasks) if most_in_task * len(page) > SCORES_PER_TASK else rows
         name = _per_model(list(page), "string")
-        with min_shuffle_partitions(rows.sparkSession, tasks):
+        with min_partitions(rows.sparkSession, tasks):
             summary = curve_summary(score_with_each(spread, list(page.values()), d), ["model_no"])
             return materialize(summary.select(name.alias("model_name"), "auroc", "auprc"))
 

@@ -37,20 +37,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def min_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Give the session's shuffles at least so many partitions for the length of a ``with`` block.
+def min_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Ask for at least so many partitions in the session's shuffles and scans, within a block.
 
-    This is for aggregations, which take their count from the session alone. A ``repartition``
-    ahead of one would send all rows of a hot key to a single task before they are combined.
+    Aggregations take their count from the session alone: a ``repartition`` ahead of one would send
+    all rows of a hot key to a single task before they are combined. Scans would pack the files of
+    a stored result into a few large tasks again.
     """
     own = shuffle_partitions(spark)
+    own_splits = int(spark.conf.get("spark.sql.files.minPartitionNum", "1"))
+    cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.shuffle.partitions": str(max(partitions, own)),
+        "spark.sql.files.minPartitionNum": str(max(partitions, own_splits, cores)),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with ExitStack() as undo:
         # Spark merges small partitions, but leaves one for each core.
-        if partitions > min(own, spark.sparkContext.defaultParallelism):
+        if partitions > min(own, cores):
             for name, value in settings.items():
                 if (earlier := spark.conf.get(name, None)) is None:
                     undo.callback(spark.conf.unset, name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairmargin.operators import comparison, curves, running
 from pairmargin.queries.models import MODEL_LEADERBOARD_SQL, model_leaderboard
-from pairmargin.session import min_shuffle_partitions, shuffle_partitions
+from pairmargin.session import min_partitions, shuffle_partitions
 from pairmargin.sources.tables import STORED_MODELS
 from tests.compare import assert_matches_sql
 
@@ -18,6 +18,7 @@ def session(spark, monkeypatch):
     monkeypatch.setattr(running, "ROWS_PER_BUCKET", 10)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
     return session
 
 
@@ -44,10 +45,12 @@ def test_tasks_hold_a_bounded_number_of_scores_even_if_many_tie(session, monkeyp
         monkeypatch.setattr(curves, name, watched)
 
     watch("class_counts")
+    watch("with_running_totals")
     watch("summarize")
     found = ranked(session, 1000, {"flat": 0.0, "right": 1.0, "twin": 1.0, "wrong": -1.0})
     assert found == [("flat", 0.5, 3), ("right", 1, 1), ("twin", 1, 1), ("wrong", 0, 4)]
     assert largest["class_counts"] <= SCORES_PER_TASK
+    assert largest["with_running_totals"] <= SCORES_PER_TASK
     assert largest["summarize"] <= 1.5 * SCORES_PER_TASK
 
 
@@ -62,7 +65,7 @@ def test_nothing_is_ranked_without_rows_or_models(session):
 
 def test_the_session_gets_its_settings_back_after_a_failure(session):
     settings = session.conf.getAll
-    with pytest.raises(InterruptedError), min_shuffle_partitions(session, 50):
+    with pytest.raises(InterruptedError), min_partitions(session, 50):
         assert shuffle_partitions(session) == 50
         raise InterruptedError
     assert session.conf.getAll == settings
